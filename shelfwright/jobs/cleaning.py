@@ -56,11 +56,13 @@ def clean_records(records: DataFrame, output: str, mirror: str | None = None) ->
     return clean_feed(feed, output, mirror, csv.RECORD_ORDER)
 
 
-def clean_csv_folder(
-    spark: SparkSession, folder: str, output: str, mirror: str | None = None
+def clean_input(
+    spark: SparkSession, raw: DataFrame | str, output: str, mirror: str | None = None
 ) -> CleanTable:
-    """``clean_feed`` for a CSV file or a folder of them, taken in the order of their paths."""
-    return clean_records(csv.read_records(spark, folder), output, mirror)
+    """``clean_feed`` for a feed table, a CSV file, or a folder of CSV files in the order of paths."""
+    if isinstance(raw, str):
+        return clean_records(csv.read_records(spark, raw), output, mirror)
+    return clean_feed(raw, output, mirror)
 
 
 def _report(table: CleanTable, output: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.times import report_key
-from shelfwright.jobs.cleaning import CleanTable, clean_csv_folder, clean_feed
+from shelfwright.jobs.cleaning import CleanTable, clean_input
 from shelfwright.jobs.publishing import PublishRun, publish_products, read_ledger
 from shelfwright.operators.publishing import outcome_counts
 from shelfwright.operators.runs import run_summaries, upload_status
@@ -50,10 +50,7 @@ def run_daily(
     errors: dict[str, str] = {}
     stage_error = "etl_error"
     try:
-        if isinstance(raw, str):
-            clean = clean_csv_folder(spark, raw, locations.clean_table, locations.mirror)
-        else:
-            clean = clean_feed(raw, locations.clean_table, locations.mirror)
+        clean = clean_input(spark, raw, locations.clean_table, locations.mirror)
         stage_error = "publish_error"
         run = publish_products(clean.rows, services, locations.publishing, run_id_for(execution_at))
     except Exception as error:

@@ -36,9 +36,10 @@ def merge_feed(stored: DataFrame, feed: DataFrame, output: str) -> Merged:
     versions = product_versions(stored.drop("action"), clean_values(feed))
     lacks_sku = is_missing(F.col("sku"))
     without_sku = replace_table(versions.where(lacks_sku), f"{version}/without_sku")
-    # The products come last, because their commit makes the version current.
-    products = replace_table(newest_per_sku(versions.where(~lacks_sku)), f"{version}/products")
-    return Merged(products, without_sku)
+    (id_offset,) = versions.agg(F.zeroifnull(F.max("product_id") - F.min("row_id") + 1)).first()
+    products = newest_per_sku(versions.where(~lacks_sku), id_offset)
+    # The products are written last, because their commit makes the version current.
+    return Merged(replace_table(products, f"{version}/products"), without_sku)
 
 
 def current_products(spark: SparkSession, output: str) -> DataFrame:

@@ -22,11 +22,12 @@ def product_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return stored.unionByName(delivered.select(*shared, "row_id"), allowMissingColumns=True)
 
 
-def newest_per_sku(versions: DataFrame) -> DataFrame:
+def newest_per_sku(versions: DataFrame, id_offset: int) -> DataFrame:
     """Each sku's newest version, with the ``action`` that it means for the stored table.
 
     The greatest ``updated_at`` wins, null being oldest; on a tie a delivered row beats a stored
-    one, and then the higher id wins. An updated product keeps its ``product_id``.
+    one, and then the higher id wins. An updated product keeps its ``product_id``, and a new one
+    gets its ``row_id`` plus ``id_offset``.
     """
     is_stored = F.col("row_id").isNull()
     age = F.struct("updated_at", "row_id", "product_id")
@@ -41,7 +42,8 @@ def newest_per_sku(versions: DataFrame) -> DataFrame:
         .when(F.col("winner.row_id").isNotNull(), "updated")
         .otherwise("kept")
     )
-    return merged.select("product_id", "sku", "winner.*", action.alias("action")).drop("row_id")
+    product_id = F.coalesce("product_id", F.col("winner.row_id") + id_offset).alias("product_id")
+    return merged.select(product_id, "sku", "winner.*", action.alias("action")).drop("row_id")
 
 
 def catalog_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

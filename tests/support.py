@@ -80,6 +80,13 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def first_products(data_dir: str) -> dict[int, dict]:
+    """The first feed row of each title and sku, by ``row_id``."""
+    last_first = sorted(stored_rows(data_dir, "product_feed"), key=lambda row: -row["row_id"])
+    by_key = {(row["title"], row["sku"]): row for row in last_first}
+    return {row["row_id"]: row for row in by_key.values()}
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times that carry their zone."""
     return rows.toArrow().to_pylist()
