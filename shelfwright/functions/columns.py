@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
@@ -20,6 +21,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """``value``, as a column that is computed a single time even if later steps filter on it.
+
+    Spark moves a filter ahead of a projection by computing the projection's expression again. It
+    does not move one ahead of a generator, so this is a generator that yields one row.
+    """
+    return F.explode(F.array(value))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one condition is."""
     return reduce(operator.or_, conditions, F.lit(False))
@@ -35,6 +45,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array. ``lit`` would make one call into the JVM for each of its elements."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def digest(*texts: Column | str) -> Column:
     """A SHA-256 that stands for a tuple of texts. Null and empty text give different digests."""
     return F.sha2(F.to_json(F.array(*texts)), 256)

@@ -1,4 +1,4 @@
-"""Strict reading of JSON text.
+"""Writing JSON text, and reading it strictly.
 
 Values are parsed as variants, because ``from_json`` reads a number where a string is declared
 without telling, and the checks need to know what was really sent.
@@ -24,6 +24,11 @@ JSON_TYPES = {
 }
 
 
+def json_with_nulls(record: Column | str) -> Column:
+    """A struct as JSON text in which null members are written out."""
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
 def parse_whole(text: Column) -> Column:
     """The text as a variant; null unless it is one valid JSON value with nothing after it.
 

@@ -16,6 +16,7 @@ from shelfwright.record import Field, Kind
 # A scheme, a colon and something without white space; not the whole grammar of a URI.
 URI = r"\A[A-Za-z][A-Za-z0-9+.-]*+:\S++\z"
 
+MAX_BYTES_PER_CODE_POINT = 4
 VIOLATIONS_TYPE = "array<struct<field:string,rule:string>>"
 
 
@@ -36,7 +37,7 @@ def field_checks(field: Field, is_present: Column, value: Column) -> Iterator[Ch
         yield Check(field.name, "required", ~is_present)
     yield Check(field.name, "type", is_present & value.isNull())
     if field.length:
-        yield Check(field.name, "length", ~F.length(value).between(*field.length))
+        yield Check(field.name, "length", _length_outside(value, *field.length))
     if field.minimum is not None:
         yield Check(field.name, "minimum", value < field.minimum)
     if field.kind is Kind.URI_LIST:
@@ -66,6 +67,12 @@ def json_if_well_typed(field: Field, value: Column) -> Column:
     return F.when((json_type(value) == "number") & fits, number)
 
 
+def _length_outside(text: Column, shortest: int, longest: int) -> Column:
+    # Counting code points reads the text. Its size in bytes is known, and mostly decides the matter.
+    may_be_outside = ~F.octet_length(text).between(shortest * MAX_BYTES_PER_CODE_POINT, longest)
+    return may_be_outside & ~F.length(text).between(shortest, longest)
+
+
 def violation(field: Column | str, rule: str) -> Column:
     """One entry of a list of violations."""
     return F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule"))

@@ -50,10 +50,9 @@ def clean_feed(
     return table
 
 
-def clean_records(records: DataFrame, output: str, mirror: str | None = None) -> CleanTable:
-    """``clean_feed`` for CSV records. The first record of the first file wins."""
-    feed = csv.product_rows(records, csv.further_columns(records))
-    return clean_feed(feed, output, mirror, csv.RECORD_ORDER)
+def clean_uploads(files: csv.CsvFiles, output: str, mirror: str | None = None) -> CleanTable:
+    """``clean_feed`` for CSV files. The first record of the first file wins."""
+    return clean_feed(csv.all_product_columns(files), output, mirror, csv.RECORD_ORDER)
 
 
 def clean_input(
@@ -61,7 +60,7 @@ def clean_input(
 ) -> CleanTable:
     """``clean_feed`` for a feed table, a CSV file, or a folder of CSV files in the order of paths."""
     if isinstance(raw, str):
-        return clean_records(csv.read_records(spark, raw), output, mirror)
+        return clean_uploads(csv.read_files(spark, raw), output, mirror)
     return clean_feed(raw, output, mirror)
 
 

@@ -9,6 +9,7 @@ from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.columns import text_array
 from shelfwright.functions.text import keywords, tag_list
 from shelfwright.workspace import materialize
 
@@ -26,7 +27,7 @@ def discover_categories(products: DataFrame, count: int = 24, seed: int = 0) ->
     ``category_size``. They are null for a product that shares no term with any other.
     """
     described = materialize(
-        products.withColumn("terms", F.concat(keywords("title"), tag_list(F.col("tags")))), "terms"
+        products.withColumn("terms", F.concat(keywords("title"), tag_list(F.col("tags"))))
     )
     vocabulary = _shared_terms(described)
     if not vocabulary:
@@ -37,7 +38,7 @@ def discover_categories(products: DataFrame, count: int = 24, seed: int = 0) ->
                 "category_size": F.lit(None).cast("bigint"),
             }
         )
-    has_terms = F.arrays_overlap("terms", F.split(F.lit(",".join(vocabulary)), ","))
+    has_terms = F.arrays_overlap("terms", text_array(vocabulary))
     model = Pipeline(
         stages=[
             CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts"),
@@ -50,10 +51,10 @@ def discover_categories(products: DataFrame, count: int = 24, seed: int = 0) ->
     assigned = model.transform(described).select(
         *products.columns, F.when(has_terms, F.col("prediction")).alias("category_id")
     )
-    assigned = materialize(assigned, "categories")
+    assigned = materialize(assigned)
     # One row per category.
     sizes = assigned.groupBy("category_id").agg(
-        F.get(F.lit(names), "category_id").alias("category_name"), F.count("*").alias("category_size")
+        F.get(text_array(names), "category_id").alias("category_name"), F.count("*").alias("category_size")
     )
     return assigned.join(F.broadcast(sizes), "category_id", "left").select(
         *products.columns, *sizes.columns

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.products import stated_type
 from shelfwright.functions.text import tag_list
 from shelfwright.models.terms import terms
-from shelfwright.operators.skew import lookup_join, sized_lookup_join
+from shelfwright.operators.skew import lookup_join
 from shelfwright.workspace import materialize
 
 # Every product has this term. It votes, faintly, for the commonest labels.
@@ -86,7 +86,7 @@ def _learn(examples: DataFrame, voting: Voting) -> DataFrame:
     # Every example also gets a null label, which counts the products that have a term.
     label = F.explode(F.array_append("labels", F.lit(None).cast("string"))).alias("label")
     counts = materialize(
-        _by_term(examples).select("term", label).groupBy("term", "label").count(), "term-counts"
+        _by_term(examples).select("term", label).groupBy("term", "label").count()
     )
     totals = counts.where(F.col("label").isNull()).select("term", F.col("count").alias("products"))
     share = F.col("count") / (F.col("products") + voting.smoothing)
@@ -108,7 +108,7 @@ def _vote(products: DataFrame, model: DataFrame) -> DataFrame:
     """The ``score`` of each label per product. An untrained model gives one null label."""
     carried = [column for column in products.columns if column != "terms"]
     return (
-        sized_lookup_join(_by_term(products), model, ["term"], ["row_id"], "left")
+        lookup_join(_by_term(products), model, ["term"], ["row_id"], "left")
         .where(F.col("label").isNotNull() | (F.col("term") == ANY_PRODUCT))
         .groupBy(*carried, "label")
         .agg(F.sum("weight").cast("double").alias("score"))

@@ -28,9 +28,9 @@ def estimate_prices(catalog: DataFrame, products: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     text = terms(["title", "tags", "description"], ["vendor", "product_type"])
-    examples, count = materialize_counted(
-        catalog.where(is_real_price(price)).select(text, F.log(price).alias("label")), "examples"
-    )
+    hashing = HashingTF(numFeatures=FEATURE_COUNT, inputCol="terms", outputCol="features")
+    priced = catalog.where(is_real_price(price)).select(text, F.log(price).alias("label"))
+    examples, count = materialize_counted(hashing.transform(priced).drop("terms"))
     asked = products.select("row_id", F.when(is_real_price(price), price).alias("stated_price"), text)
     if count == 0:
         return asked.withColumn("estimated_price", F.lit(None).cast("double")).drop("terms")
@@ -39,10 +39,9 @@ def estimate_prices(catalog: DataFrame, products: DataFrame) -> DataFrame:
     def within_range(log_price: str) -> Column:
         return F.least(F.greatest(log_price, F.lit(low)), F.lit(high))
 
-    hashing = HashingTF(numFeatures=FEATURE_COUNT, inputCol="terms", outputCol="features")
     model = LinearRegression(
         regParam=RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=ITERATIONS
-    ).fit(hashing.transform(examples.withColumn("label", within_range("label"))))
+    ).fit(examples.withColumn("label", within_range("label")))
     return model.transform(hashing.transform(asked)).select(
         "row_id", "stated_price", F.exp(within_range("prediction")).alias("estimated_price")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.operators.skew import lookup_join
+from shelfwright.operators.skew import Lookup, lookup_join, measured
 from shelfwright.operators.tasks import ArrowBatches, map_batches
 from shelfwright.workspace import materialize, materialize_counted
 
@@ -36,12 +36,12 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
 
     Nodes are non-null texts. Each pass is stored, so a lost executor costs only its share of one.
     """
-    edges = materialize(edges, "edges")
+    edges = materialize(edges)
     passes = []
     while True:
-        moves = materialize(_choose_leaders(edges, seed=len(passes)), "leaders")
-        passes.append(moves)
-        edges, remaining = materialize_counted(_contract(edges, moves), "edges")
+        moves = measured(_choose_leaders(edges, seed=len(passes)))
+        passes.append(moves.table)
+        edges, remaining = materialize_counted(_contract(edges, moves))
         if remaining <= finish_edges:
             break
     schema = StructType.fromDDL("node string, component string")
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
         of_leaders = components.withColumnRenamed("node", "leader")
         followed = lookup_join(moves, of_leaders, ["leader"], ["node"])
         component = F.coalesce("component", "leader").alias("component")
-        components = materialize(followed.select("node", component), "components")
+        components = followed.select("node", component)
     return components
 
 
@@ -64,11 +64,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower")["name"].alias("leader"))
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, moves: Lookup) -> DataFrame:
     """The distinct edges between different leaders."""
     renamed = edges
     for end, other in (("a", "b"), ("b", "a")):
-        leaders = moves.toDF(end, f"leader_{end}")
+        leaders = Lookup(moves.table.toDF(end, f"leader_{end}"), moves.is_small)
         renamed = lookup_join(renamed, leaders, [end], [other], "inner", census=edges)
     ends = ("leader_a", "leader_b")
     ordered = renamed.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))

@@ -23,7 +23,7 @@ from shelfwright.workspace import materialize
 
 def ask_provider(products: DataFrame, provider: Provider, services: Services) -> DataFrame:
     """One provider's raw ``http_status``, ``reply`` and ``error_text`` for each ``product_id``."""
-    tasks = services.task_count(products.sparkSession)
+    tasks = services.tasks
 
     def connect() -> Handler:
         pacer = Pacer(provider.requests_per_minute, tasks)
@@ -41,7 +41,7 @@ def describe_products(products: DataFrame, services: Services) -> DataFrame:
     product. Without any, the source is ``template``.
     """
     providers = [provider for provider in services.providers if provider.has_credentials()]
-    tasks = services.task_count(products.sparkSession)
+    tasks = services.tasks
 
     def connect() -> Handler:
         pacers = [Pacer(provider.requests_per_minute, tasks) for provider in providers]
@@ -71,7 +71,7 @@ def plan_requests(products: DataFrame, batch_size: int = Services.batch_size) ->
     A request is named after the lowest ``product_id`` that shares it, and batches fill in that order.
     """
     prompts = materialize(
-        products.select("product_id", digest(*prompt_values()).alias("prompt")), "prompts"
+        products.select("product_id", digest(*prompt_values()).alias("prompt"))
     )
     requests = prompts.groupBy("prompt").agg(
         F.min("product_id").alias("request_product_id"), F.count("*").alias("shared_by")
@@ -131,8 +131,8 @@ def _with_requests(products: DataFrame, providers: list[Provider], services: Ser
     else:
         briefed = lookup_join(products, services.context, ["sku"], ["product_id"])
     bodies = F.array(*(chat_request(prompt(), provider.model) for provider in providers))
-    spread = briefed.repartition(services.task_count(products.sparkSession), "product_id")
-    return spread.withColumn("requests", F.struct(bodies.alias("bodies"), "context")).drop("context")
+    requests = F.struct(bodies.alias("bodies"), "context")
+    return services.share_out(briefed, "product_id").withColumn("requests", requests).drop("context")
 
 
 def _requests(inputs: dict) -> list[Request]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.operators.components import connected_components, link_by_shared
-from shelfwright.operators.skew import lookup_join
+from shelfwright.operators.skew import lookup_join, spread
 from shelfwright.workspace import materialize
 
 PLACEHOLDER_SKUS = ("N/A", "TBD", "0")
@@ -56,10 +56,10 @@ def vendor_groups(feed: DataFrame) -> DataFrame:
         .where(vendor != "")
         .groupBy(vendor)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("core", F.lower(F.regexp_replace(vendor, "[^A-Za-z0-9]+", ""))),
-        "spellings",
+        .withColumn("core", F.lower(F.regexp_replace(vendor, "[^A-Za-z0-9]+", "")))
     )
-    cores = spellings.select("core").where(F.length("core") >= MIN_LENGTH_FOR_SLIPS).distinct()
+    long_enough = spellings.select("core").where(F.length("core") >= MIN_LENGTH_FOR_SLIPS)
+    cores = spread(long_enough.distinct(), "core")
     components = connected_components(_one_slip_apart(cores)).withColumnRenamed("node", "core")
     # A spelling without a core stands alone, and its own text cannot be the core of another.
     group = F.when(F.col("core") == "", vendor).otherwise(F.coalesce("component", "core"))

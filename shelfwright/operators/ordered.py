@@ -25,7 +25,18 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The cuts come from a sample, so the result is stored: every reader must see the same ones.
     """
     ranged = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(ranged, "slices")
+    return materialize(ranged)
+
+
+def at_cuts(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the keys that end a slice, among which is every key that lies in several.
+
+    There is at most one such key per slice, and they have at most two parts per slice between them.
+    """
+    if not keys:
+        return sliced
+    last_keys = sliced.groupBy(SLICE).agg(F.max(F.struct(*keys)).alias("_last")).drop(SLICE)
+    return sliced.join(F.broadcast(last_keys), F.struct(*keys) == F.col("_last"), "left_semi")
 
 
 def with_running_sum(
@@ -68,17 +79,22 @@ def as_of_join(
     keys match nothing. Both sides are merged into one timeline, so rows and facts are never paired.
     """
     values = [column for column in facts.columns if column not in (*keys, known_from)]
-    fact_events = (
-        facts.dropna(subset=[*keys, known_from])
-        .groupBy(*keys, F.col(known_from).alias("_time"))
-        .agg(F.max(F.struct(known_from, *values)).alias("_fact"))
+
+    # At one time, facts take the negative turns and so come before rows. Turns are hashes, so that
+    # a slice can end among events that share both key and time.
+    def turn(columns: Sequence[str]) -> Column:
+        return F.shiftrightunsigned(F.hash(*columns), 1)
+
+    fact_events = facts.dropna(subset=[*keys, known_from]).select(
+        *keys,
+        F.col(known_from).alias("_time"),
+        (-1 - turn(facts.columns)).alias("_turn"),
+        F.struct(known_from, *values).alias("_fact"),
     )
-    # Facts have a null _turn and so come first at their time. The hash lets a slice end among
-    # rows that share both key and time.
-    row_events = rows.withColumns({"_time": F.col(at), "_turn": F.xxhash64(*rows.columns)})
+    row_events = rows.withColumns({"_time": F.col(at), "_turn": turn(rows.columns)})
     timeline = row_events.unionByName(fact_events, allowMissingColumns=True)
     latest = with_running_max(timeline, keys, ["_time", "_turn"], F.col("_fact"), "_latest")
-    return latest.where(F.col("_turn").isNotNull()).select(*rows.columns, "_latest.*")
+    return latest.where(F.col("_turn") >= 0).select(*rows.columns, "_latest.*")
 
 
 def _add(earlier: Column, own: Column) -> Column:
@@ -100,19 +116,17 @@ def _with_running(
     sliced = in_slices(rows, [*keys, *order])
     all_slices = Window.partitionBy(*keys)
     earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first and last key can reach into another: two rows per slice at most.
     carried = (
-        sliced.groupBy(*keys, SLICE)
+        at_cuts(sliced, keys)
+        .groupBy(*keys, SLICE)
         .agg(aggregate(value).alias("_part"))
         .withColumns(
             {
                 "_before": aggregate(F.col("_part")).over(earlier_slices),
                 "_overall": aggregate(F.col("_part")).over(all_slices),
-                "_slices": F.count("*").over(all_slices),
             }
         )
-        .where(F.col("_slices") > 1)
-        .drop("_part", "_slices")
+        .drop("_part")
     )
     own_slice = Window.partitionBy(*keys, SLICE)
     so_far = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.products import is_real_price
 from shelfwright.operators.dedup import keep_first
-from shelfwright.operators.ordered import SLICE, exact_quantile, in_slices
-from shelfwright.operators.skew import lookup_join, sized_lookup_join
+from shelfwright.operators.ordered import SLICE, at_cuts, exact_quantile, in_slices
+from shelfwright.operators.skew import Lookup, lookup_join, measured
 from shelfwright.workspace import materialize
 
 
@@ -26,10 +26,11 @@ def price_history(feed: DataFrame) -> DataFrame:
         .groupBy("sku", "updated_at")
         .agg(F.max_by("price", "row_id").alias("price"))
     )
-    runs = _runs_within_slices(in_slices(points, ["sku", "updated_at"]))
+    sliced = in_slices(points, ["sku", "updated_at"])
+    # At most two rows per slice.
+    carried = F.broadcast(_across_cuts(_runs_within_slices(at_cuts(sliced, ["sku"]))))
+    mended = _runs_within_slices(sliced).join(carried, ["sku", SLICE], "left")
     is_first, is_last = F.col("run_no") == 1, F.col("valid_to").isNull()
-    # Only a slice's first and last sku can reach into another: two rows per slice at most.
-    mended = runs.join(F.broadcast(_across_cuts(runs)), ["sku", SLICE], "left")
     return mended.where(~(is_first & F.col("continues").eqNullSafe(True))).select(
         "sku",
         (F.col("run_no") + F.zeroifnull("runs_before")).alias("version"),
@@ -46,21 +47,21 @@ def price_history(feed: DataFrame) -> DataFrame:
 def price_outliers(products: DataFrame, factor: float = 10) -> DataFrame:
     """The products priced more than ``factor`` times above or below their type's lower median."""
     price, median = F.col("price"), F.col("median_price")
-    priced = materialize(products.where(is_real_price(price)), "priced")
+    priced = materialize(products.where(is_real_price(price)))
     medians = exact_quantile(priced, ["product_type"], "price", Fraction(1, 2), "median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = sized_lookup_join(priced, medians, ["product_type"], ["row_id"], "inner")
+    compared = lookup_join(priced, medians, ["product_type"], ["row_id"], "inner")
     return compared.withColumn("direction", direction).dropna(subset="direction")
 
 
-def catalog_prices(stored: DataFrame) -> DataFrame:
+def catalog_prices(stored: DataFrame) -> Lookup:
     """Per sku, the ``product_id`` and ``stored_price`` of its first product with a real price."""
     prices = _priced(stored).select("sku", "product_id", F.col("price").alias("stored_price"))
-    return keep_first(prices, ["sku"], ["product_id"])
+    return measured(keep_first(prices, ["sku"], ["product_id"]))
 
 
 def price_alerts(
-    feed: DataFrame, known_prices: DataFrame, low: float = 0.5, high: float = 1.5
+    feed: DataFrame, known_prices: Lookup, low: float = 0.5, high: float = 1.5
 ) -> DataFrame:
     """The feed rows priced below ``low`` or above ``high`` times their sku's ``catalog_prices``."""
     new, stored = F.col("new_price"), F.col("stored_price")
@@ -131,7 +132,6 @@ def _across_cuts(runs: DataFrame) -> DataFrame:
                 "all_points": F.sum("points").over(Window.partitionBy("sku")),
             }
         )
-        .where(F.col("points") < F.col("all_points"))
         .withColumn("continues", F.col("price_before").eqNullSafe(F.col("head.price")))
         .select(
             "sku",

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.json_text import json_with_nulls
 from shelfwright.functions.listings import attempt_status, listing, listing_key
 from shelfwright.operators.skew import lookup_join
 from shelfwright.operators.tasks import Handler, call_in_batches
@@ -29,18 +32,18 @@ def send_listings(described: DataFrame, services: Services) -> DataFrame:
 
     The result is lazy and calls the storefront each time it is computed, so write it once.
     """
-    storefront, tasks = services.storefront, services.task_count(described.sparkSession)
+    storefront, tasks = services.storefront, services.tasks
 
     def connect() -> Handler:
         pacer = http.Pacer(storefront.requests_per_minute, tasks)
         return lambda batch: [
-            attempt(storefront.create, row["listing"], row["listing_key"])
+            attempt(storefront.create, json.loads(row["listing"]), row["listing_key"])
             for row in pacer.paced(batch)
         ]
 
-    calls = with_listing(described.repartition(tasks, "listing_key")).select(
-        "listing_key", "product_id", "title", "sku", F.struct("listing", "listing_key").alias("call")
-    )
+    call = F.struct(json_with_nulls("listing").alias("listing"), "listing_key").alias("call")
+    listings = with_listing(services.share_out(described, "listing_key"))
+    calls = listings.select("listing_key", "product_id", "title", "sku", call)
     answered = call_in_batches(calls, "call", "listing_id bigint, error_text string", connect)
     status = (
         F.when(F.col("error_text").isNotNull(), "error")

@@ -108,13 +108,13 @@ def cleaning_audit(feed: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:
     """The products whose copies still disagree after cleaning, so that the survivor matters."""
-    versions = feed.groupBy(
+    copies = feed.select(
         *PRODUCT_KEY,
         clean_vendor("vendor").alias("vendor"),
         clean_type("product_type").alias("product_type"),
         clean_price(F.col("price")).alias("price"),
         "description",
-    ).count()
+    )
     distinct_values = {
         "vendor_values": F.count_distinct("vendor"),
         "type_values": F.count_distinct("product_type"),
@@ -123,9 +123,9 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
         + F.max(F.col("description").isNull().cast("int")),
     }
     return (
-        versions.groupBy(*PRODUCT_KEY)
+        copies.groupBy(*PRODUCT_KEY)
         .agg(
-            F.sum("count").alias("copies"),
+            F.count("*").alias("copies"),
             *(values.alias(name) for name, values in distinct_values.items()),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),

@@ -15,8 +15,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwright.functions.columns import once
 from shelfwright.functions.text import ascii_words
-from shelfwright.operators.skew import lookup_join
+from shelfwright.operators.skew import lookup_join, spread
 from shelfwright.workspace import materialize
 
 # A title is short if it can lose no more than two words and has no more words than this.
@@ -32,8 +33,7 @@ def similar_titles(feed: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Dat
         .where((F.col("vendor") != "") & F.col("title").rlike("[A-Za-z0-9]"))
         .distinct()
         .withColumn("words", ascii_words(F.col("title")))
-        .withColumn("size", F.size("words")),
-        "titles",
+        .withColumn("size", F.size("words"))
     )
     longest_short = min(MAX_SHORT_WORDS, math.ceil(3 / (1 - threshold)) - 1)
     pairs = _short_pairs(titles.where(F.col("size") <= longest_short), threshold).unionByName(
@@ -61,7 +61,7 @@ def _side(name: str) -> Column:
 
 def _with_common(pairs: DataFrame) -> DataFrame:
     shared = F.array_intersect(ascii_words(F.col("one.title")), ascii_words(F.col("other.title")))
-    return pairs.withColumn("common", F.size(shared))
+    return pairs.withColumn("common", once(F.size(shared)))
 
 
 def _short_pairs(titles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -112,4 +112,4 @@ def _long_pairs(titles: DataFrame, shortest_long: int, threshold: Fraction) -> D
     smaller = rarest.select("vendor", "word", _side("other"))
     sizes_fit = F.col("one.size") - F.col("other.size") <= _times(F.col("one.size"), 1 - threshold)
     met = larger.join(smaller, ["vendor", "word"]).where((F.col("one") > F.col("other")) & sizes_fit)
-    return _with_common(met.drop("word").distinct())
+    return _with_common(spread(met.drop("word"), "one", "other").distinct())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +12,33 @@ from pyspark.sql import functions as F
 from shelfwright.functions.columns import all_of
 from shelfwright.workspace import materialize_counted
 
-# A key with more rows than this is split over several tasks.
+# A lookup table is broadcast only if it is measured to be no larger than this.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+# In a shuffled join, a key with more rows than this is split over several tasks.
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 4096
 # Bounds the broadcast list of hot keys. A key beyond it is joined unsplit, which is just as exact,
 # and holds less than one part in this many of the rows.
 MAX_HOT_KEYS = 10_000
-BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+class Lookup(NamedTuple):
+    """A stored table with one row or a few per key, and whether it may be broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+
+def measured(table: DataFrame) -> Lookup:
+    """Compute and store a lookup table, and take its size on the way."""
+    stored, size = materialize_counted(table, F.octet_length(F.to_json(F.struct(*table.columns))))
+    return Lookup(stored, size <= BROADCAST_BYTES)
 
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
@@ -29,15 +46,33 @@ def lookup_join(
     nulls_match: bool = False,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to ``rows`` the columns of ``lookup``, which has one row or a few per key.
+    """Add to ``rows`` the columns of ``lookup``, in a ``left`` or ``inner`` join.
 
-    Neither side needs to be small. The keys of ``rows`` are counted first. The rows of a hot key
-    are then salted by a hash of ``spread_by``, and only that key's lookup rows are repeated for
-    each salt. Spark's own skew handling cannot do this here, because it leaves alone any join
-    with an aggregate on one side.
+    The lookup is ``measured`` now, unless it already is. A small one is broadcast, so that ``rows``
+    is not shuffled; any other goes through ``salted_join``, which explains the other arguments.
+    """
+    table, is_small = lookup if isinstance(lookup, Lookup) else measured(lookup)
+    if is_small:
+        return join_on(rows, F.broadcast(table), keys, how, nulls_match)
+    return salted_join(rows, table, keys, spread_by, how, nulls_match=nulls_match, census=census)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` with a table of any size that has one row or a few per key.
 
-    ``how`` is ``left`` or ``inner``. If ``rows`` is costly to compute, pass as ``census`` a
-    cheaper table in which the same keys are hot; that changes only the speed.
+    The keys of ``rows`` are counted first. The rows of a hot key are then salted by a hash of
+    ``spread_by``, and only that key's lookup rows are repeated for each salt. If ``rows`` is costly
+    to compute, pass as ``census`` a cheaper table in which the same keys are hot; that changes only
+    the speed.
     """
     hot = F.broadcast(_hot_keys(rows if census is None else census, keys))
 
@@ -51,25 +86,11 @@ def lookup_join(
     return join_on(salted, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def sized_lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
-) -> DataFrame:
-    """``lookup_join`` for a lookup that is usually small, in which case ``rows`` is not shuffled.
-
-    The lookup is stored and measured, and broadcast only if it is small this time too.
-    """
-    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
-    stored, size = materialize_counted(lookup, "lookup", row_bytes)
-    if size <= BROADCAST_BYTES:
-        return join_on(rows, F.broadcast(stored), keys, how, nulls_match=False)
-    return lookup_join(rows, stored, keys, spread_by, how)
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
     """A left or inner join on equally named keys, which keeps one copy of them."""
-    equal = Column.eqNullSafe if nulls_match else Column.__eq__
+    equal = F.equal_null if nulls_match else operator.eq
     renamed = {key: f"_right_{key}" for key in keys}
     condition = all_of(equal(F.col(key), F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -86,6 +107,16 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` ahead of a step that does much work for few bytes.
+
+    Left to itself, Spark merges partitions by their size before that step, often into a single one.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the hottest keys, each with the number of salts that it needs."""
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))

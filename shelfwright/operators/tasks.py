@@ -39,8 +39,9 @@ def call_in_batches(
 ) -> DataFrame:
     """Hand the column ``inputs`` to a handler in batches, and replace it with the ``outputs``.
 
-    ``connect`` makes the handler, once per task. The other columns pass by in Arrow. The result
-    is lazy, so write it before using it twice if the handler has effects.
+    ``connect`` makes the handler, once per task. It gets structs as dictionaries and arrays as
+    NumPy arrays; the other columns pass by in Arrow. The result is lazy, so write it before using
+    it twice if the handler has effects.
     """
     added = StructType.fromDDL(outputs)
     arrow_fields = list(to_arrow_schema(added))
@@ -48,9 +49,11 @@ def call_in_batches(
     def call(batches: ArrowBatches) -> ArrowBatches:
         handle = connect()
         for batch in batches:
+            # This is several times as fast as to_pylist.
+            arguments = batch[inputs].to_pandas(integer_object_nulls=True).tolist()
             results = []
             for start in range(0, batch.num_rows, batch_size):
-                results += handle(batch[inputs].slice(start, batch_size).to_pylist())
+                results += handle(arguments[start : start + batch_size])
             answered = batch.drop_columns(inputs)
             for place, field in enumerate(arrow_fields):
                 values = pa.array([result[place] for result in results], field.type)

@@ -97,8 +97,7 @@ def resent_files(files: DataFrame) -> DataFrame:
     uploads = materialize(
         files.where(F.col("content") != "").select(
             "file_id", "path", "landed_at", F.sha2("content", 256).alias("digest")
-        ),
-        "digests",
+        )
     )
     originals = (
         uploads.groupBy("digest")

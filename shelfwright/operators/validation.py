@@ -47,7 +47,7 @@ def row_violations(
     checks = column_checks(rows, contract)
     checks += [Check(column, "unknown", named(column).isNotNull()) for column in undeclared]
     wanted = [check for check in checks if rules is None or check.rule in rules]
-    return rows.select(id_column, F.inline(violations(wanted)))
+    return _one_row_each(rows.withColumn("violations", violations(wanted)), id_column)
 
 
 def shared_skus(products: DataFrame) -> DataFrame:
@@ -124,9 +124,7 @@ def check_json(records: DataFrame, contract: RecordContract = PRODUCT) -> DataFr
 
 def json_violations(records: DataFrame, contract: RecordContract = PRODUCT) -> DataFrame:
     """One row per distinct ``(record_id, field, rule)`` that JSON records break."""
-    # An inner explode would make Spark filter first, and parse each payload once per check for it.
-    listed = check_json(records, contract).select("record_id", F.inline_outer("violations"))
-    return listed.dropna(subset="rule").distinct()
+    return _one_row_each(check_json(records, contract), "record_id").distinct()
 
 
 def json_field_census(records: DataFrame, contract: RecordContract = PRODUCT) -> DataFrame:
@@ -147,6 +145,11 @@ def distinct_sorted(part: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(F.col("violations")[part])), ",")
 
 
+def _one_row_each(checked: DataFrame, id_column: str) -> DataFrame:
+    # For an inner explode, Spark would first run all checks in a filter that drops empty lists.
+    return checked.select(id_column, F.inline_outer("violations")).dropna(subset="rule")
+
+
 def _stored_value(field: Field, members: Column) -> Column:
     """A checked JSON value as it is stored. The checks see every number as a plain double."""
     checked = F.col(field.name)

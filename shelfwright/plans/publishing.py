@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.functions.json_text import json_with_nulls
 from shelfwright.functions.listings import first_price_text, listed, listing_key
 from shelfwright.functions.numbers import plain_decimal
 from shelfwright.jobs.daily import Locations, run_daily
@@ -195,7 +196,7 @@ def listing_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
             "product_id",
             "listing.*",
             first_price_text(F.col("listing.variants")).alias("variant_price"),
-            F.to_json("listing", {"ignoreNullFields": "false"}).alias("listing_json"),
+            json_with_nulls("listing").alias("listing_json"),
         )
         .drop("variants")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.functions.json_text import json_with_nulls
 from shelfwright.functions.times import iso_text, report_key
 from shelfwright.operators import publishing, runs
 from shelfwright.plans import sql
@@ -51,8 +52,7 @@ def sink_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary of each date's latest run, and give the documents as JSON text."""
     reports = _written_reports(spark, data_dir)
     members = F.struct("execution_date", "workflow", "status", "components", "timestamp")
-    document = F.to_json(members, {"ignoreNullFields": "false"})
-    return reports.select("report_key", document.alias("document"))
+    return reports.select("report_key", json_with_nulls(members).alias("document"))
 
 
 SINK_RUN_REPORT_SQL = f"""

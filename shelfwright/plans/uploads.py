@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.jobs.cleaning import clean_records
+from shelfwright.jobs.cleaning import clean_uploads
 from shelfwright.operators import cleaning, uploads
 from shelfwright.plans import sql
 from shelfwright.record import CORE
@@ -40,7 +40,7 @@ cells AS (
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploads in one table of the core fields, whatever each file's columns."""
-    return csv.product_rows(_records(spark, data_dir))
+    return csv.product_rows(_files(spark, data_dir).records)
 
 
 _CORE_FIELDS = ", ".join(f"nullif(fields[list_position(names, '{n}')], '') AS {n}" for n in CORE.names)
@@ -53,7 +53,7 @@ SELECT file_id, record_no, {_CORE_FIELDS}, len(fields) <> len(names) AS malforme
 def catalog_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on all uploads: write the product table, check it and mirror it."""
     root = scratch_folder(spark, "etl")
-    table = clean_records(_records(spark, data_dir), f"{root}/clean", mirror=f"{root}/mirror")
+    table = clean_uploads(_files(spark, data_dir), f"{root}/clean", mirror=f"{root}/mirror")
     return table.rows.select(*csv.RECORD_ORDER, *CORE.names, "features")
 
 
@@ -66,7 +66,7 @@ FROM (SELECT * REPLACE ({sql.as_decimal("price")} AS price) FROM ({SCAN_CSV_FILE
 
 def coerce_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded record's price as a number; 0.0 where its text is missing or unreadable."""
-    rows = csv.product_rows(_records(spark, data_dir))
+    rows = csv.product_rows(_files(spark, data_dir).records)
     return cleaning.coerce_price(rows).select(*csv.RECORD_ORDER, "price")
 
 
@@ -78,7 +78,7 @@ FROM ({SCAN_CSV_FILES_SQL})
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types, which show junk among prices and skus that look like numbers."""
-    return uploads.infer_column_types(_records(spark, data_dir))
+    return uploads.infer_column_types(_files(spark, data_dir).records)
 
 
 INFER_CSV_SCHEMA_SQL = f"""{_RECORDS}
@@ -97,7 +97,7 @@ GROUP BY file_id, column_no, column_name
 
 def csv_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields whose text does not fit their type, such as prices that would become zero."""
-    return uploads.type_violations(_records(spark, data_dir))
+    return uploads.type_violations(_files(spark, data_dir).records)
 
 
 CSV_TYPE_VIOLATIONS_SQL = f"""{_RECORDS}
@@ -149,5 +149,5 @@ QUALIFY file_id <> original_file_id
 """
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv.records_of(read_table(spark, data_dir, "csv_files"))
+def _files(spark: SparkSession, data_dir: str) -> csv.CsvFiles:
+    return csv.from_contents(read_table(spark, data_dir, "csv_files"))

@@ -38,7 +38,7 @@ def post_json(url: str, headers: Mapping[str, str], body: str) -> tuple[int, str
 class Pacer:
     """Spaces out one task's calls, so that ``tasks`` such tasks together keep to a rate limit."""
 
-    def __init__(self, requests_per_minute: float | None, tasks: int = 1) -> None:
+    def __init__(self, requests_per_minute: float | None, tasks: int | None = 1) -> None:
         self._interval = 60 * tasks / requests_per_minute if requests_per_minute else 0.0
         self._next_call = time.monotonic()
 

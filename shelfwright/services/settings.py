@@ -25,7 +25,7 @@ class Services:
         template: the description of a product that no provider could describe.
         context: one row per ``sku`` whose ``context`` is handed to providers with each request.
         batch_size: the most products that a provider is handed at a time.
-        tasks: how many tasks share the calls and the rate limits; by default one per core.
+        tasks: how many tasks share the calls and the rate limits. If unset, rows are not shuffled.
         commits: in how many portions results are stored. A stop loses at most one of them.
     """
 
@@ -37,8 +37,14 @@ class Services:
     tasks: int | None = None
     commits: int = 1
 
-    def task_count(self, spark: SparkSession) -> int:
-        return self.tasks or spark.sparkContext.defaultParallelism
+    def __post_init__(self) -> None:
+        clients = [*self.providers, self.storefront]
+        if not self.tasks and any(client and client.requests_per_minute for client in clients):
+            raise ValueError("a rate limit is shared out among tasks, so it needs their number")
+
+    def share_out(self, rows: DataFrame, key: str) -> DataFrame:
+        """Give each of the calling tasks its part of the rows."""
+        return rows.repartition(self.tasks, key) if self.tasks else rows
 
 
 def configured_services(spark: SparkSession) -> Services:
@@ -66,6 +72,6 @@ def configured_services(spark: SparkSession) -> Services:
         ],
         storefront=HttpStorefront(**shop) if shop["url"] and shop["token"] else None,
         template=setting("template", LONG_TEMPLATE),
-        tasks=int(setting("tasks", "0")) or None,
+        tasks=int(setting("tasks", "0")) or spark.sparkContext.defaultParallelism,
         commits=int(setting("commits", "1")),
     )

@@ -7,10 +7,12 @@ file's ``header`` and its lower-case ``names``, and the record's ``fields`` as t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.functions.columns import named, text_array
 from shelfwright.functions.csv_text import (
     BYTE_ORDER_MARK,
     ends_inside_quotes,
@@ -27,7 +29,8 @@ from shelfwright.record import CORE, PRODUCT, Kind
 from shelfwright.workspace import materialize
 
 RECORD_ORDER = ("file_id", "record_no")
-OWN_COLUMNS = (*RECORD_ORDER, "malformed", "other_fields")
+# Header names that cannot become columns.
+RESERVED = (*RECORD_ORDER, "malformed", "other_fields", "row_id", "product_id", "")
 
 # A file up to this size is read in one piece. A larger one is shared out among tasks.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
@@ -37,6 +40,13 @@ MAX_FURTHER_COLUMNS = 200
 PARSERS = {Kind.NUMBER: parse_decimal, Kind.WHOLE_NUMBER: parse_whole_number, Kind.FLAG: parse_flag}
 
 
+class CsvFiles(NamedTuple):
+    """A set of CSV files: the ``names`` of each header, which are cheap to get, and the records."""
+
+    headers: DataFrame
+    records: DataFrame
+
+
 def read_uniform_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV files that all have the same header; without a schema, infer the column types."""
     return spark.read.csv(
@@ -44,85 +54,78 @@ def read_uniform_csv(spark: SparkSession, path: str, schema: str | None = None)
     )
 
 
-def read_records(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of a CSV file, or of all files under a folder. A file's id is its path."""
+def read_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> CsvFiles:
+    """A CSV file, or all files under a folder. A file's id is its path."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     is_small = F.col("length") <= whole_file_bytes
-    records = records_of(files.where(is_small).select(*_file_columns("content")))
+    small = from_contents(files.where(is_small).select(*_file_columns("content")))
     if files.where(~is_small).select("path").isEmpty():
-        return records
+        return small
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
-    return records.unionByName(_records_of_lines(large))
+    large = _from_lines(lines.where(F.col("_metadata.file_size") > whole_file_bytes))
+    return CsvFiles(small.headers.union(large.headers), small.records.union(large.records))
 
 
 def stream_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the CSV files that land under a folder, as a stream. Files are read whole."""
     files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    return records_of(files.select(*_file_columns("value")))
+    return from_contents(files.select(*_file_columns("value"))).records
 
 
-def records_of(files: DataFrame) -> DataFrame:
-    """The records of a table with one ``file_id`` and ``content`` per file."""
+def from_contents(files: DataFrame) -> CsvFiles:
+    """The files of a table that has a ``file_id`` and the whole ``content`` of each."""
     texts = _with_header(use_all_cores(files.select("file_id", "content")), "content").select(
         "*", F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
     )
-    return _as_records(texts)
-
-
-def written_field(name: str) -> Column:
-    """A record's field under the lower-case ``name``, as written; null if it has none."""
-    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+    return CsvFiles(_with_header(files, "content").select("names"), _as_records(texts))
 
 
-def product_rows(records: DataFrame, further: Sequence[Column] = ()) -> DataFrame:
-    """One row per record after the header, with the text of the core fields and any ``further``.
+def product_rows(
+    records: DataFrame, further: Sequence[str] = (), keep_others: bool = False
+) -> DataFrame:
+    """One row per record after the header, with the text of the core fields.
 
     Empty and absent fields are null. ``malformed`` marks a record with more or fewer fields than
-    its header; it is kept, since its first fields are usually right.
+    its header; it is kept, since its first fields are usually right. Each ``further`` name gets a
+    column too: declared numbers and flags are typed, and null where their text does not fit. With
+    ``keep_others``, all remaining fields go into the map ``other_fields``.
     """
-    return records.where(F.col("record_no") > 0).select(
+    names = (*CORE.names, *further)
+    written = records.where(F.col("record_no") > 0).select(
         *RECORD_ORDER,
-        *(field_value(written_field(name)).alias(name) for name in CORE.names),
-        *further,
+        *(_written_field(F.lit(name)).alias(name) for name in names),
+        *([_other_fields(names).alias("other_fields")] if keep_others else []),
         (F.size("fields") != F.size("names")).alias("malformed"),
     )
+    typed = (field for field in PRODUCT.only(further) if field.kind in PARSERS)
+    return written.withColumns({name: field_value(named(name)) for name in names}).withColumns(
+        {field.name: PARSERS[field.kind](F.col(field.name)) for field in typed}
+    )
 
 
-def further_column(name: str) -> Column:
-    """A field beyond the core: of its declared type, null if it does not fit, and else text."""
-    text = field_value(written_field(name))
-    parsers = (PARSERS.get(field.kind) for field in PRODUCT.only([name]))
-    parse = next(parsers, None)
-    return (parse(text) if parse else text).alias(name)
-
-
-def further_columns(records: DataFrame) -> list[Column]:
-    """Columns for all that the files' headers name beyond the core fields, the commonest first."""
-    taken = [*CORE.names, *OWN_COLUMNS, ""]
+def all_product_columns(files: CsvFiles) -> DataFrame:
+    """``product_rows`` with all that the headers name beyond the core, the commonest first."""
     name = F.col("name")
     commonest = (
-        records.where(F.col("record_no") == 0)
-        .select(F.explode("names").alias("name"))
+        files.headers.select(F.explode("names").alias("name"))
         .where(~name.isin(*CORE.names))
         .groupBy(name)
         .count()
         .orderBy(F.desc("count"), name)
         .take(MAX_FURTHER_COLUMNS + 1)
     )
-    names = [row.name for row in commonest[:MAX_FURTHER_COLUMNS] if row.name not in taken]
-    columns = [further_column(name) for name in names]
-    if len(names) < len(commonest):
-        columns.append(_other_fields([*CORE.names, *names]).alias("other_fields"))
-    return columns
+    names = [row.name for row in commonest[:MAX_FURTHER_COLUMNS] if row.name not in RESERVED]
+    return product_rows(files.records, names, keep_others=len(names) < len(commonest))
+
+
+def _written_field(name: Column) -> Column:
+    """A record's field under the lower-case ``name``, as written; null if it has none."""
+    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
 
 
-def _other_fields(covered: list[str]) -> Column:
-    names = F.array_except("names", F.lit(covered))
-    places = F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return F.map_from_arrays(names, F.transform(places, lambda at: field_value(F.get("fields", at))))
+def _other_fields(covered: Sequence[str]) -> Column:
+    names = F.array_except("names", text_array(covered))
+    return F.map_from_arrays(names, F.transform(names, lambda n: field_value(_written_field(n))))
 
 
 def _file_columns(content: str) -> list[Column]:
@@ -140,21 +143,21 @@ def _as_records(texts: DataFrame) -> DataFrame:
     return texts.select("file_id", F.col("record_no").cast("bigint"), "header", "names", fields)
 
 
-def _records_of_lines(text_lines: DataFrame) -> DataFrame:
-    """The records of files that were read line by line, with quoted line breaks put back."""
+def _from_lines(text_lines: DataFrame) -> CsvFiles:
+    """Files that were read line by line, with quoted line breaks put back."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    lines = materialize(text_lines.select(*_file_columns("value"), place.alias("place")), "lines")
+    lines = materialize(text_lines.select(*_file_columns("value"), place.alias("place")))
     in_order = F.sort_array(F.collect_list(F.struct("place", "content")))["content"]
     record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
     texts = materialize(
         lines.join(_record_numbers(lines), ["file_id", "place"])
         .groupBy("file_id", "record_no")
-        .agg(record.alias("record")),
-        "records",
+        .agg(record.alias("record"))
     )
     headers = _with_header(texts.where(F.col("record_no") == 0), "record")
     headers = headers.select("file_id", "header", "names")
-    return _as_records(lookup_join(texts, headers, ["file_id"], ["record_no"]))
+    records = _as_records(lookup_join(texts, headers, ["file_id"], ["record_no"]))
+    return CsvFiles(headers.select("names"), records)
 
 
 def _record_numbers(lines: DataFrame) -> DataFrame:

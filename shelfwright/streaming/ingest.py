@@ -27,7 +27,7 @@ def ingest_new_files(
     The files are Parquet with the feed's schema, or header CSV.
     """
     if file_format == "csv":
-        declared = [csv.further_column(name) for name in PRODUCT.names if name not in CORE.names]
+        declared = [name for name in PRODUCT.names if name not in CORE.names]
         feed = csv.product_rows(csv.stream_records(spark, folder), declared)
     elif file_format == "parquet":
         feed = stream_folder(spark, folder, "product_feed")

@@ -17,7 +17,6 @@ from shelfwright.sources.parquet import empty_table
 from shelfwright.streaming.dedup import thin_repeats
 from shelfwright.streaming.job import StreamJob, upserting
 from shelfwright.streaming.tables import BatchTable
-from shelfwright.workspace import materialize
 
 
 def feed_quality(feed: DataFrame, output: str, checkpoint: str) -> StreamJob:
@@ -32,7 +31,7 @@ def feed_quality(feed: DataFrame, output: str, checkpoint: str) -> StreamJob:
 def price_watch(feed: DataFrame, stored: DataFrame, output: str, checkpoint: str) -> StreamJob:
     """Append an alert for each delivered price that is far from the stored catalog's."""
     spark = feed.sparkSession
-    known = materialize(catalog_prices(stored), "catalog-prices")
+    known = catalog_prices(stored)
     alerts = BatchTable(spark, output, price_alerts(empty_table(spark, feed.schema), known).schema)
 
     # The join is made per batch and not on the stream, because only a batch can be salted.

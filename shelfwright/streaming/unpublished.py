@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.functions.times import shifted, slot_start
-from shelfwright.operators.skew import lookup_join
+from shelfwright.operators.skew import salted_join
 from shelfwright.services.http import CREATED, OK
 from shelfwright.streaming.job import StreamJob
 from shelfwright.streaming.tables import BatchTable, UpsertTable
@@ -90,6 +90,6 @@ def _judge(calls: DataFrame, creations: DataFrame, deadline: timedelta) -> DataF
     in_time = (F.col("last_here") >= F.col("called_at")) | (
         F.col("first_next") <= shifted("called_at", deadline)
     )
-    return lookup_join(slotted, _per_slot(creations), SLOT_KEY, ["call_id"]).select(
+    return salted_join(slotted, _per_slot(creations), SLOT_KEY, ["call_id"]).select(
         *CALL_COLUMNS, in_time.eqNullSafe(True).alias("matched")
     )

@@ -17,13 +17,15 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session may do without one; it is then given a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwright-"))
-    return context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="shelfwright-")
+    if not in_use:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,17 +34,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/shelfwright-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, without the lineage."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, once, into a checkpoint in the shared folder."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def materialize_counted(
-    rows: DataFrame, purpose: str, weight: Column | int = 1
-) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows or their total ``weight``, taken during the write."""
     written = Observation()
-    table = materialize(rows.observe(written, F.sum(F.lit(weight)).alias("total")), purpose)
+    table = materialize(rows.observe(written, F.sum(F.lit(weight)).alias("total")))
     return table, written.get["total"] or 0

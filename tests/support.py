@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from shelfwright.sources.tables import SCHEMAS, table_path
 
+# Many small queries finish sooner without the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
@@ -29,6 +32,9 @@ def start_session() -> SparkSession:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -14,8 +14,12 @@ from tests.awkward import csv_content
 from tests.support import dicts, settings, table, tuples
 
 
+def files_with(spark, *contents):
+    return csv.from_contents(table(spark, "csv_files", [{"content": text} for text in contents]))
+
+
 def records_of(spark, *contents):
-    return csv.records_of(table(spark, "csv_files", [{"content": content} for content in contents]))
+    return files_with(spark, *contents).records
 
 
 def test_what_a_csv_writer_writes_is_read_back(spark):
@@ -49,26 +53,26 @@ def test_files_shared_out_among_tasks_give_the_same_records(spark, tmp_path):
     random = Random(4)
     for number in range(12):
         (tmp_path / f"{number}.csv").write_bytes(csv_content(random, most_records=150).encode())
-    whole = tuples(csv.read_records(spark, str(tmp_path)))
+    whole = tuples(csv.read_files(spark, str(tmp_path)).records)
     small_tasks = {
         "spark.sql.files.maxPartitionBytes": "1000",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, small_tasks):
-        assert tuples(csv.read_records(spark, str(tmp_path), whole_file_bytes=900)) == whole
+        assert tuples(csv.read_files(spark, str(tmp_path), whole_file_bytes=900).records) == whole
     assert len(whole) > 500
 
 
 def test_a_single_file_can_be_read_even_if_it_is_not_utf8(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b"title,sku\nCaf\xe9,1\n")
-    rows = csv.product_rows(csv.read_records(spark, str(tmp_path / "one.csv")))
+    rows = csv.product_rows(csv.read_files(spark, str(tmp_path / "one.csv")).records)
     assert tuples(rows, "title", "sku") == [("Caf\N{REPLACEMENT CHARACTER}", "1")]
 
 
 def test_names_that_get_no_column_are_kept_in_a_map(spark, monkeypatch):
     monkeypatch.setattr(csv, "MAX_FURTHER_COLUMNS", 2)
-    records = records_of(spark, "sku,colour,file_id,size\nA,red,9,XL", "sku,colour\nB,blue")
-    rows = csv.product_rows(records, csv.further_columns(records)).orderBy("sku").collect()
+    files = files_with(spark, "sku,colour,file_id,size\nA,red,9,XL", "sku,colour\nB,blue")
+    rows = csv.all_product_columns(files).orderBy("sku").collect()
     assert [(row.file_id, row.colour, row.other_fields) for row in rows] == [
         (1, "red", {"file_id": "9", "size": "XL"}),
         (2, "blue", {}),

@@ -6,11 +6,15 @@ import re
 
 import pytest
 
+from shelfwright.operators import skew
 from shelfwright.plans import all_plans
 
 
 @pytest.fixture
-def plan_of(spark, sample, capsys):
+def plan_of(spark, sample, capsys, monkeypatch):
+    """The plan that a query has when no lookup table is small enough to broadcast."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+
     def explain(name):
         all_plans()[name](spark, sample).explain("formatted")
         return capsys.readouterr().out

@@ -16,10 +16,10 @@ def session(master, configured=None):
     return spark
 
 
-def test_the_clusters_checkpoint_folder_is_used_and_left_as_it_is():
+def test_the_folder_that_the_cluster_names_is_used():
     spark = session("yarn", "hdfs:///shared/")
     assert shared_root(spark) == "hdfs:///shared"
-    spark.sparkContext.setCheckpointDir.assert_not_called()
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
 
 
 def test_only_a_local_session_falls_back_on_a_temporary_folder():
@@ -30,7 +30,7 @@ def test_only_a_local_session_falls_back_on_a_temporary_folder():
         shared_root(session("yarn"))
 
 
-def test_a_materialized_table_lies_in_the_shared_folder(spark):
-    rows, count = materialize_counted(spark.range(5), "numbers")
+def test_materialized_rows_do_not_depend_on_any_executor(spark):
+    rows, count = materialize_counted(spark.range(5))
     assert count == rows.count() == 5
-    assert all(shared_root(spark).removeprefix("file:") in path for path in rows.inputFiles())
+    assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
