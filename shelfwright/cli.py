@@ -33,7 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfwright").setLevel(logging.INFO)
-    options.run(SparkSession.builder.appName("shelfwright").getOrCreate(), options)
+    builder = SparkSession.builder.appName("shelfwright")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    options.run(SparkSession.getActiveSession() or builder.getOrCreate(), options)
 
 
 def _clean(spark: SparkSession, options: Options) -> None:
@@ -73,7 +75,8 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 
 def _load_json(spark: SparkSession, options: Options) -> None:
     """Load a table of JSON records, and quarantine those that break the contract."""
-    load_json(spark.read.parquet(options.records), options.output).rows.groupBy("route").count().show()
+    routed = load_json(spark.read.parquet(options.records), options.output)
+    routed.rows.groupBy("route").count().show()
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
@@ -104,7 +107,7 @@ def _services_and_folder(spark: SparkSession, options: Options) -> tuple[Service
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfwright", description="Product-catalog jobs on Spark.")
+    parser = argparse.ArgumentParser("shelfwright", description="Product-catalog jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Command, *paths: str) -> argparse.ArgumentParser:
@@ -119,10 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     clean = command("clean", _clean, "raw", "output")
     command("describe", _describe, "table", "output")
     publish = command("publish", _publish, "table", "folder")
-    publish.add_argument("--run-id", type=int, required=True, help="repeat it to resume a run")
+    publish.add_argument("--run-id", type=int, required=True, help="repeat it to resume")
     daily = command("daily", _daily, "raw", "folder")
     daily.add_argument(
-        "--execution-at", type=datetime.fromisoformat, required=True, help="repeat it to resume a run"
+        "--execution-at", type=datetime.fromisoformat, required=True, help="repeat it to resume"
     )
     for subparser in (clean, daily):
         subparser.add_argument("--mirror", help="a second location for the clean table")

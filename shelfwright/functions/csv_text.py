@@ -53,6 +53,6 @@ def lower_all(names: Column) -> Column:
 
 
 def ends_inside_quotes(line: Column) -> Column:
-    """True if a line that starts a record ends within a quoted field, so that the record goes on."""
+    """True if a line that starts a record ends within a quoted field, so the record goes on."""
     closed_field = rf'(?:{QUOTED}|(?!")){BARE}'
     return line.rlike(rf'\A(?:{closed_field},)*+"(?:[^"]++|"")*+\z')

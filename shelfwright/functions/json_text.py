@@ -62,14 +62,29 @@ def json_type(value: Column) -> Column:
     return names[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
+def is_string(value: Column) -> Column:
+    """True for a variant that holds a string, even one of digits."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def is_flag(value: Column) -> Column:
+    """True for a variant that holds ``true`` or ``false``."""
+    return F.schema_of_variant(value) == "BOOLEAN"
+
+
+def is_number(value: Column) -> Column:
+    """True for a variant that holds a number of any kind."""
+    return json_type(value) == "number"
+
+
 def string_at(document: Column, path: str) -> Column:
     """The decoded string at a JSON path; null if anything else is there."""
     value = value_at(document, path)
-    return F.when(json_type(value) == "string", value.try_cast("string"))
+    return F.when(is_string(value), value.try_cast("string"))
 
 
 def whole_number_at(document: Column, path: str) -> Column:
     """The whole number at a JSON path, ``8.0`` included; null if anything else is there."""
     value = value_at(document, path)
-    is_whole = (json_type(value) == "number") & (value.try_cast("double") % 1 == 0)
+    is_whole = is_number(value) & (value.try_cast("double") % 1 == 0)
     return F.when(is_whole, value.try_cast("bigint"))

@@ -57,16 +57,6 @@ def parse_decimal(text: Column) -> Column:
     return F.when(reads_as(text, f"{DECIMAL}|[+-]?Infinity"), text.try_cast("double"))
 
 
-def parse_whole_number(text: Column) -> Column:
-    """The bigint that a whole decimal number stands for; null for any other text."""
-    return F.when(is_whole_number_text(text), text.try_cast("decimal(20,0)").try_cast("bigint"))
-
-
-def parse_flag(text: Column) -> Column:
-    """The boolean that ``true`` or ``false`` stands for; null for any other text."""
-    return F.when(is_flag_text(text), text.try_cast("boolean"))
-
-
 def is_finite(number: Column) -> Column:
     """False for NaN, which Spark orders above every number, and for both infinities."""
     return F.abs(number) < math.inf

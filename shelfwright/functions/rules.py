@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import any_of
-from shelfwright.functions.json_text import json_type
+from shelfwright.functions.json_text import is_flag, is_number, is_string
 from shelfwright.functions.numbers import is_finite
 from shelfwright.record import Field, Kind
 
@@ -59,16 +59,16 @@ def json_if_well_typed(field: Field, value: Column) -> Column:
         holds_strings = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
         return F.when(holds_strings, column_if_well_typed(field, value.try_cast(field.spark_type)))
     if field.kind is Kind.TEXT:
-        return F.when(json_type(value) == "string", value.try_cast("string"))
+        return F.when(is_string(value), value.try_cast("string"))
     if field.kind is Kind.FLAG:
-        return F.when(json_type(value) == "boolean", value.try_cast("boolean"))
+        return F.when(is_flag(value), value.try_cast("boolean"))
     number = value.try_cast("double")
     fits = F.rint(number) == number if field.kind is Kind.WHOLE_NUMBER else F.lit(True)
-    return F.when((json_type(value) == "number") & fits, number)
+    return F.when(is_number(value) & fits, number)
 
 
 def _length_outside(text: Column, shortest: int, longest: int) -> Column:
-    # Counting code points reads the text. Its size in bytes is known, and mostly decides the matter.
+    # Counting code points reads the text. Its size in bytes is known, and mostly decides.
     may_be_outside = ~F.octet_length(text).between(shortest * MAX_BYTES_PER_CODE_POINT, longest)
     return may_be_outside & ~F.length(text).between(shortest, longest)
 

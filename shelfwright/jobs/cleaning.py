@@ -1,4 +1,4 @@
-"""The cleaning job: from a feed table or raw CSV files to the clean Parquet table and its mirror."""
+"""The cleaning job: from a feed table or raw CSV files to the clean table and its mirror."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwright.operators.cleaning import clean_products
 from shelfwright.operators.quality import preview, project_summary, quality_counts
 from shelfwright.sources import csv
-from shelfwright.sources.parquet import mirror_table, replace_table, require_complete
+from shelfwright.sources.parquet import mirror_table, replace_table, require_apart, require_complete
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,7 @@ def clean_feed(
     Of repeated products the first by ``order_by`` is kept; the default is ``row_id`` if the feed
     has one. Missing values are only warned about. A table that does not read back whole raises.
     """
+    require_apart(feed.sparkSession, output, mirror)
     if order_by is None:
         order_by = ["row_id"] if "row_id" in feed.columns else []
     # The figures are observed after the shuffle, where a repeated task is not counted twice.
@@ -58,8 +59,9 @@ def clean_uploads(files: csv.CsvFiles, output: str, mirror: str | None = None) -
 def clean_input(
     spark: SparkSession, raw: DataFrame | str, output: str, mirror: str | None = None
 ) -> CleanTable:
-    """``clean_feed`` for a feed table, a CSV file, or a folder of CSV files in the order of paths."""
+    """``clean_feed`` for a feed table, a CSV file, or a folder of CSV files in path order."""
     if isinstance(raw, str):
+        require_apart(spark, raw, output, mirror)
         return clean_uploads(csv.read_files(spark, raw), output, mirror)
     return clean_feed(raw, output, mirror)
 

@@ -47,17 +47,15 @@ def run_daily(
     ``execution_at``, which is taken as UTC if it has no zone.
     """
     execution_at = in_utc(execution_at)
-    errors: dict[str, str] = {}
-    stage_error = "etl_error"
+    stage = "etl"
     try:
         clean = clean_input(spark, raw, locations.clean_table, locations.mirror)
-        stage_error = "publish_error"
+        stage = "publish"
         run = publish_products(clean.rows, services, locations.publishing, run_id_for(execution_at))
     except Exception as error:
-        errors[stage_error] = error_text(error)
-        _write_summary(spark, locations, execution_at, errors)
+        _write_summary(spark, locations, execution_at, errors={stage: error_text(error)})
         raise
-    _write_summary(spark, locations, execution_at, errors)
+    _write_summary(spark, locations, execution_at, errors={})
     return _figures(clean, run, services, execution_at)
 
 
@@ -81,8 +79,8 @@ def _write_summary(
             "run_id": F.lit(run_id),
             "execution_at": F.lit(execution_at),
             "finished_at": F.current_timestamp(),
-            "etl_error": F.lit(errors.get("etl_error")).cast("string"),
-            "publish_error": F.lit(errors.get("publish_error")).cast("string"),
+            "etl_error": F.lit(errors.get("etl")).cast("string"),
+            "publish_error": F.lit(errors.get("publish")).cast("string"),
         }
     )
     write_reports(run_summaries(run), locations.report_root)
@@ -92,7 +90,7 @@ def _figures(
     clean: CleanTable, run: PublishRun, services: Services, execution_at: datetime
 ) -> DataFrame:
     sources = [*(provider.name for provider in services.providers), "template"]
-    by_source = {f"from_{name}": F.count_if(F.col("description_source") == name) for name in sources}
+    by_source = {f"from_{s}": F.count_if(F.col("description_source") == s) for s in sources}
     counts = (
         run.outcomes.select("status")
         .unionByName(run.descriptions.select("description_source"), allowMissingColumns=True)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwright.functions.columns import digest
 from shelfwright.functions.listings import listing_key
+from shelfwright.functions.prompts import prompt_values
 from shelfwright.operators.cleaning import conform_columns
 from shelfwright.operators.dedup import keep_first
 from shelfwright.operators.describing import describe_products
@@ -36,7 +39,7 @@ from shelfwright.operators.publishing import (
     track_record,
     with_result,
 )
-from shelfwright.record import PRODUCT, PRODUCT_KEY
+from shelfwright.record import PRODUCT
 from shelfwright.services.errors import error_text
 from shelfwright.services.http import SERVER_ERROR
 from shelfwright.services.settings import Services
@@ -119,33 +122,35 @@ def describe_and_send(
     if services.storefront is None:
         raise ValueError("publishing needs a storefront")
 
-    def once(rows: DataFrame, step, table: str) -> DataFrame:
+    def recorded(rows: DataFrame, step: Callable[..., DataFrame], table: str) -> DataFrame:
         work = partial(step, services=services)
         path = _run_path(folder, table, run_id)
         return record_once(rows, "listing_key", work, path, services.commits)
 
-    descriptions = once(due, describe_products, "descriptions")
-    return descriptions, once(descriptions, send_listings, "ledger")
+    descriptions = recorded(due, describe_products, "descriptions")
+    return descriptions, recorded(descriptions, send_listings, "ledger")
 
 
 def describe_catalog(products: DataFrame, services: Services, output: str) -> DataFrame:
-    """Store a description of each product at ``output``; those that have one are not asked again."""
-    rows = publishable(products).drop("listing_key", "tags", "price")
+    """Store a description of each product at ``output``, and return the products with them.
+
+    A product that is already described there is asked about again only if its prompt has changed.
+    """
+    request_key = digest(F.col("product_id").cast("string"), "sku", *prompt_values())
+    rows = publishable(products).withColumn("request_key", request_key)
+    rows = rows.drop("listing_key", "tags", "price")
     work = partial(describe_products, services=services)
-    return record_once(rows, "product_id", work, output, services.commits)
+    return record_once(rows, "request_key", work, output, services.commits).drop("request_key")
 
 
 def publishable(products: DataFrame) -> DataFrame:
     """The columns that publishing needs, with a ``product_id`` and the ``listing_key``."""
-    if "product_id" not in products.columns:
-        products = _with_product_id(products)
-    price = [column for column in products.columns if column.lower() == "price"]
-    return conform_columns(products, LISTED_FIELDS).select(
-        listing_key().alias("listing_key"),
-        F.col("product_id").cast("bigint"),
-        *LISTED_FIELDS.names,
-        *(F.col(column).try_cast("double").alias("price") for column in price),
-    )
+    rows = conform_columns(products, LISTED_FIELDS)
+    columns = list(LISTED_FIELDS.names)
+    if "price" in map(str.lower, rows.columns):
+        rows = rows.withColumn("price", F.col("price").try_cast("double"))
+        columns.append("price")
+    return _with_product_id(rows, columns).withColumn("listing_key", listing_key())
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,12 +163,14 @@ def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, f"{folder}/descriptions", StructType.fromDDL(DESCRIPTION_SCHEMA))
 
 
-def _with_product_id(clean: DataFrame) -> DataFrame:
-    """Name the products of a clean table by their place in the input, as far as it tells."""
-    if "row_id" in clean.columns:
-        return clean.withColumnRenamed("row_id", "product_id")
-    order = RECORD_ORDER if set(RECORD_ORDER) <= set(clean.columns) else PRODUCT_KEY
-    return with_row_number(conform_columns(clean, LISTED_FIELDS), order, "product_id")
+def _with_product_id(products: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` with each product's own id, or else with its place in the input."""
+    for own_id in ("product_id", "row_id"):
+        if own_id in products.columns:
+            return products.select(F.col(own_id).cast("bigint").alias("product_id"), *columns)
+    order = RECORD_ORDER if set(RECORD_ORDER) <= set(products.columns) else columns
+    placed = products.select(F.struct(*order).alias("place"), *columns)
+    return with_row_number(placed, ["place"], "product_id").select("product_id", *columns)
 
 
 def _run_path(folder: str, table: str, run_id: int) -> str:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import text_array
 from shelfwright.functions.text import keywords, tag_list
-from shelfwright.workspace import materialize
+from shelfwright.workspace import materialize, materialize_counted
 
 # The vocabulary, and with it the size of the model, is limited to the commonest terms.
 VOCABULARY_SIZE = 2**14
@@ -19,60 +19,55 @@ MAX_TERM_LENGTH = 100
 ITERATIONS = 12
 NAME_TERMS = 3
 
+CATEGORY_TYPES = {"category_id": "int", "category_name": "string", "category_size": "bigint"}
+
 
 def discover_categories(products: DataFrame, count: int = 24, seed: int = 0) -> DataFrame:
-    """Give each product one of at most ``count`` categories, found by k-means on TF-IDF vectors.
+    """Put products into at most ``count`` categories, by spherical k-means on TF-IDF vectors.
 
     Adds ``category_id``, ``category_name``, made of the terms that weigh most in the category, and
-    ``category_size``. They are null for a product that shares no term with any other.
+    ``category_size``. They are null for a product that has no term of the vocabulary.
     """
-    described = materialize(
-        products.withColumn("terms", F.concat(keywords("title"), tag_list(F.col("tags"))))
-    )
-    vocabulary = _shared_terms(described)
-    if not vocabulary:
-        return products.withColumns(
-            {
-                "category_id": F.lit(None).cast("int"),
-                "category_name": F.lit(None).cast("string"),
-                "category_size": F.lit(None).cast("bigint"),
-            }
-        )
+    terms = F.array_union(keywords("title"), tag_list(F.col("tags")))
+    described, total = materialize_counted(products.withColumn("terms", terms))
+    frequencies = _shared_terms(described)
+    vocabulary = list(frequencies)
     has_terms = F.arrays_overlap("terms", text_array(vocabulary))
-    model = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts"),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=count, seed=seed, maxIter=ITERATIONS),
-        ]
-    ).fit(described.where(has_terms))
-    names = [_name(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
-    assigned = model.transform(described).select(
-        *products.columns, F.when(has_terms, F.col("prediction")).alias("category_id")
-    )
-    assigned = materialize(assigned)
-    # One row per category.
-    sizes = assigned.groupBy("category_id").agg(
-        F.get(text_array(names), "category_id").alias("category_name"), F.count("*").alias("category_size")
-    )
-    return assigned.join(F.broadcast(sizes), "category_id", "left").select(
-        *products.columns, *sizes.columns
+    no_category = (F.lit(None).cast(kind).alias(name) for name, kind in CATEGORY_TYPES.items())
+    left_out = described.where(~has_terms).select(*products.columns, *no_category)
+    if not vocabulary:
+        return left_out
+
+    vectors = materialize(_tf_idf(frequencies, total).transform(described.where(has_terms)))
+    k_means = KMeans(k=count, seed=seed, maxIter=ITERATIONS, distanceMeasure="cosine")
+    model = k_means.setPredictionCol("category_id").fit(vectors)
+    names = text_array(_name(centre, vocabulary) for centre in model.clusterCenters())
+    sizes = F.lit(model.summary.clusterSizes).cast("array<bigint>")
+    placed = model.transform(vectors).withColumns(
+        {"category_name": F.get(names, "category_id"), "category_size": F.get(sizes, "category_id")}
     )
+    return placed.select(*left_out.columns).union(left_out)
 
 
-def _shared_terms(described: DataFrame) -> list[str]:
-    """The commonest terms among those that at least two products have."""
+def _shared_terms(described: DataFrame) -> dict[str, int]:
+    """The commonest terms among those that at least two products have, with their counts."""
     commonest = (
-        described.select(F.explode(F.array_distinct("terms")).alias("term"))
+        described.select(F.explode("terms").alias("term"))
         .where(F.length("term") <= MAX_TERM_LENGTH)
         .groupBy("term")
         .count()
         .where(F.col("count") > 1)
         .orderBy(F.desc("count"), "term")
-        .take(VOCABULARY_SIZE)
     )
-    return [row.term for row in commonest]
+    return dict(commonest.take(VOCABULARY_SIZE))
+
+
+def _tf_idf(frequencies: dict[str, int], total: int) -> PipelineModel:
+    # No weight is zero, not even for a term of every product: a cosine needs vectors with a length.
+    weights = np.log1p(total / np.array(list(frequencies.values())))
+    presence = CountVectorizerModel.from_vocabulary(list(frequencies), "terms", "present")
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+    return PipelineModel([presence, weighing])
 
 
 def _name(centre: np.ndarray, vocabulary: list[str]) -> str:

@@ -61,7 +61,7 @@ def predict_types(catalog: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def suggest_tags(catalog: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product: the best tags for its title, type and description, and whether it has none yet."""
+    """Per product: the best tags for its title, type and description, and whether it has none."""
     text = terms(["title", "description"], ["product_type"])
     tags = tag_list(F.col("tags"))
     examples = catalog.where(F.size(tags) > 0).select(text, tags.alias("labels"))

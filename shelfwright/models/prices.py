@@ -18,23 +18,26 @@ RIDGE_PENALTY = 4.0
 ITERATIONS = 25
 # Prices in these tails are mostly slips, such as cents entered as whole units.
 TAIL_SHARE = 0.02
+LOWEST_PRICE = 0.01
 
 
 def estimate_prices(catalog: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product: its ``stated_price`` if real, and an ``estimated_price`` learnt from ``catalog``.
+    """Per product: its ``stated_price`` if real, and an ``estimated_price`` in whole cents.
 
-    The model is a ridge regression on the logarithm of the price, so that type, material and
-    vendor each act as a factor. Without any real price in the catalog, estimates are null.
+    The model is a ridge regression on the logarithm of the catalog's prices, so that type, material
+    and vendor each act as a factor. Without any real price in the catalog, estimates are null.
     """
     price = F.col("price")
     text = terms(["title", "tags", "description"], ["vendor", "product_type"])
     hashing = HashingTF(numFeatures=FEATURE_COUNT, inputCol="terms", outputCol="features")
     priced = catalog.where(is_real_price(price)).select(text, F.log(price).alias("label"))
     examples, count = materialize_counted(hashing.transform(priced).drop("terms"))
-    asked = products.select("row_id", F.when(is_real_price(price), price).alias("stated_price"), text)
+    stated_price = F.when(is_real_price(price), price).alias("stated_price")
+    asked = products.select("row_id", stated_price, text)
     if count == 0:
         return asked.withColumn("estimated_price", F.lit(None).cast("double")).drop("terms")
-    low, high = examples.approxQuantile("label", [TAIL_SHARE, 1 - TAIL_SHARE], TAIL_SHARE / 20)
+
+    low, high = _usual_range(examples)
 
     def within_range(log_price: str) -> Column:
         return F.least(F.greatest(log_price, F.lit(low)), F.lit(high))
@@ -42,6 +45,16 @@ def estimate_prices(catalog: DataFrame, products: DataFrame) -> DataFrame:
     model = LinearRegression(
         regParam=RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=ITERATIONS
     ).fit(examples.withColumn("label", within_range("label")))
-    return model.transform(hashing.transform(asked)).select(
-        "row_id", "stated_price", F.exp(within_range("prediction")).alias("estimated_price")
-    )
+    estimate = F.greatest(F.bround(F.exp(within_range("prediction")), 2), F.lit(LOWEST_PRICE))
+    predicted = model.transform(hashing.transform(asked))
+    return predicted.select("row_id", "stated_price", estimate.alias("estimated_price"))
+
+
+def _usual_range(examples: DataFrame) -> list[float]:
+    """The log prices at which the two tails begin.
+
+    To two decimals the logarithm of a double has under 150,000 values, so the percentile can be
+    exact, and thus the same in every run, at any size.
+    """
+    bounds = F.percentile(F.rint(F.col("label") * 100) / 100, [TAIL_SHARE, 1 - TAIL_SHARE])
+    return examples.agg(bounds).first()[0]

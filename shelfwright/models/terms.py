@@ -11,6 +11,6 @@ from shelfwright.functions.text import keywords
 
 
 def terms(texts: Sequence[str], values: Sequence[str] = ()) -> Column:
-    """The distinct words of the columns ``texts``, and one term for each whole column of ``values``."""
+    """The distinct words of the columns ``texts``, and each column of ``values`` as one term."""
     whole = (F.concat_ws("=", F.lit(column), F.lower(F.trim(column))) for column in values)
     return F.concat(keywords(*texts), F.array(*whole).cast("array<string>")).alias("terms")

@@ -119,9 +119,11 @@ def top_tags_by_type(products: DataFrame, count: int = 10) -> DataFrame:
     )
     top = _first_per_type(usage, count + 1, F.desc("products"), F.asc_nulls_first("tag"))
     share = F.col("products") / F.max("products").over(Window.partitionBy("product_type"))
-    return top.select(
-        "product_type", (F.col("place") - 1).alias("tag_rank"), "tag", "products", share.alias("share")
-    ).where(F.col("tag_rank") > 0)
+    return (
+        top.withColumns({"tag_rank": F.col("place") - 1, "share": share})
+        .where(F.col("tag_rank") > 0)
+        .select("product_type", "tag_rank", "tag", "products", "share")
+    )
 
 
 def sample_per_type(products: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:

@@ -1,7 +1,7 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node joins whichever of itself and its neighbours has the lowest hash. That
-shrinks a chain by a constant factor, so the number of passes grows with the logarithm of its length.
+shrinks a chain by a constant factor, so the passes grow only with the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from shelfwright.operators.skew import Lookup, lookup_join, measured
 from shelfwright.operators.tasks import ArrowBatches, map_batches
 from shelfwright.workspace import materialize, materialize_counted
 
-# Once contraction has left no more edges than this, one task finishes them.
-FINISH_EDGES = 250_000
+# Once contraction has left edges of no more than this size, one task finishes them.
+FINISH_BYTES = 8 * 1024 * 1024
 
 
 def link_by_shared(members: DataFrame, node: str, shared: str) -> DataFrame:
@@ -31,18 +31,19 @@ def link_by_shared(members: DataFrame, node: str, shared: str) -> DataFrame:
     return spokes.select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, finish_bytes: int = FINISH_BYTES) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``: the name of one node in it.
 
     Nodes are non-null texts. Each pass is stored, so a lost executor costs only its share of one.
     """
     edges = materialize(edges)
+    edge_bytes = F.octet_length("a") + F.octet_length("b")
     passes = []
     while True:
         moves = measured(_choose_leaders(edges, seed=len(passes)))
         passes.append(moves.table)
-        edges, remaining = materialize_counted(_contract(edges, moves))
-        if remaining <= finish_edges:
+        edges, size = materialize_counted(_contract(edges, moves), edge_bytes)
+        if size <= finish_bytes:
             break
     schema = StructType.fromDDL("node string, component string")
     components = map_batches(edges.repartition(1), _union_find, schema)

@@ -68,7 +68,7 @@ def describe_products(products: DataFrame, services: Services) -> DataFrame:
 def plan_requests(products: DataFrame, batch_size: int = Services.batch_size) -> DataFrame:
     """Give products with the same prompt one request, and each request a place in a batch.
 
-    A request is named after the lowest ``product_id`` that shares it, and batches fill in that order.
+    A request is named after its lowest ``product_id``, and batches fill in that order.
     """
     prompts = materialize(
         products.select("product_id", digest(*prompt_values()).alias("prompt"))
@@ -113,7 +113,10 @@ def description_freshness(feed: DataFrame, calls: DataFrame) -> DataFrame:
     return (
         lookup_join(deliveries, answered, ["sku"], ["row_id"])
         .groupBy("sku", "described_at")
-        .agg(F.max_by(row, arrival).alias("current"), F.max_by(row, arrival_if_known).alias("described"))
+        .agg(
+            F.max_by(row, arrival).alias("current"),
+            F.max_by(row, arrival_if_known).alias("described"),
+        )
         .select(
             "sku",
             "described_at",
@@ -132,7 +135,8 @@ def _with_requests(products: DataFrame, providers: list[Provider], services: Ser
         briefed = lookup_join(products, services.context, ["sku"], ["product_id"])
     bodies = F.array(*(chat_request(prompt(), provider.model) for provider in providers))
     requests = F.struct(bodies.alias("bodies"), "context")
-    return services.share_out(briefed, "product_id").withColumn("requests", requests).drop("context")
+    shared_out = services.share_out(briefed, "product_id")
+    return shared_out.withColumn("requests", requests).drop("context")
 
 
 def _requests(inputs: dict) -> list[Request]:

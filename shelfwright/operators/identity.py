@@ -87,7 +87,8 @@ def _one_slip_apart(cores: DataFrame) -> DataFrame:
         is_short = F.length(core) - replaced < SHA256_LENGTH
         return F.when(is_short, pattern).otherwise(F.sha2(pattern, 256))
 
-    patterns = cores.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(core) + 1))).select(
+    places = F.explode(F.sequence(F.lit(1), F.length(core) + 1))
+    patterns = cores.withColumn("place", places).select(
         core.alias("b"), F.explode(F.array(with_star(0), with_star(1))).alias("pattern")
     )
     starred = patterns.select(F.min("b").over(Window.partitionBy("pattern")).alias("a"), "b")

@@ -29,10 +29,12 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def at_cuts(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of the keys that end a slice, among which is every key that lies in several.
+    """All rows of the keys at the cuts, among which is every key that lies in several slices.
 
     There is at most one such key per slice, and they have at most two parts per slice between them.
     """
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.limit(0)
     if not keys:
         return sliced
     last_keys = sliced.groupBy(SLICE).agg(F.max(F.struct(*keys)).alias("_last")).drop(SLICE)

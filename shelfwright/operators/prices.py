@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwright.functions.listings import PRICE_TOLERANCE
 from shelfwright.functions.products import is_real_price
 from shelfwright.operators.dedup import keep_first
 from shelfwright.operators.ordered import SLICE, at_cuts, exact_quantile, in_slices
@@ -54,6 +57,24 @@ def price_outliers(products: DataFrame, factor: float = 10) -> DataFrame:
     return compared.withColumn("direction", direction).dropna(subset="direction")
 
 
+def channel_conflicts(channels: Mapping[str, DataFrame]) -> DataFrame:
+    """The skus whose last real price is not the same in all the channels that they came by.
+
+    Each channel gives ``sku``, ``price`` and ``arrival``, by which its rows are ordered. The result
+    has a ``<channel>_price`` for each, and the ``spread`` from the lowest to the highest.
+    """
+    columns = [f"{name}_price" for name in channels]
+    last_prices = [
+        _priced(rows).groupBy("sku").agg(F.max_by("price", "arrival").alias(column))
+        for column, rows in zip(columns, channels.values())
+    ]
+    return (
+        reduce(lambda a, b: a.join(b, "sku", "full"), last_prices)
+        .withColumn("spread", F.greatest(*columns) - F.least(*columns))
+        .where(F.col("spread") > PRICE_TOLERANCE)
+    )
+
+
 def catalog_prices(stored: DataFrame) -> Lookup:
     """Per sku, the ``product_id`` and ``stored_price`` of its first product with a real price."""
     prices = _priced(stored).select("sku", "product_id", F.col("price").alias("stored_price"))
@@ -118,7 +139,7 @@ def _across_cuts(runs: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("sku").orderBy(SLICE)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy("sku").orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    later = in_order.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     continues, end = F.col("continues"), F.col("end")
     start = end - F.col("points")
     change_time = F.when(continues, F.col("head.valid_to")).otherwise(F.col("head.valid_from"))

@@ -60,7 +60,7 @@ def with_warning(counts: DataFrame) -> DataFrame:
 
 
 def quality_before_and_after(feed: DataFrame) -> DataFrame:
-    """The quality counts of the feed (stage ``raw``) and of its products (``clean``), in one pass."""
+    """The quality counts of the feed (stage ``raw``) and its products (``clean``), in one pass."""
     products = feed.groupBy(*PRODUCT_KEY).agg(*quality_counts())
 
     def stage(name: str, total: Column, titles: Column, vendors: Column) -> Column:

@@ -15,8 +15,8 @@ WORKFLOW_NAME = "daily_catalog_run"
 
 def distinct_attempts(publish_log: DataFrame) -> DataFrame:
     """Each logged attempt once, with its ``run_id`` and ``status``."""
-    status = attempt_status(F.col("http_status")).alias("status")
-    return publish_log.select("attempt_id", "run_id", "http_status").distinct().select("run_id", status)
+    attempts = publish_log.select("attempt_id", "run_id", "http_status").distinct()
+    return attempts.select("run_id", attempt_status(F.col("http_status")).alias("status"))
 
 
 def with_attempt_counts(runs: DataFrame, publish_log: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def run_summaries(runs: DataFrame) -> DataFrame:
         report_key("execution_at").alias("report_key"),
         "run_id",
         iso_text("execution_at").alias("execution_date"),
-        F.lit(WORKFLOW_NAME).alias("workflow"),
+        F.lit(WORKFLOW_NAME).alias("pipeline"),
         status.alias("status"),
         stages.alias("components"),
         iso_text("finished_at").alias("timestamp"),

@@ -1,10 +1,10 @@
-"""All pairs of a vendor's titles whose word sets are nearly the same. The result is exact.
+"""The pairs of a vendor's titles whose word sets are nearly the same. The result is exact.
 
 Two sets with ``i`` words in common reach a Jaccard similarity ``t`` if they have at most
 ``i * (1 - t) / t`` other words between them. A short title can therefore lose only a word or two,
 and lists every subset that it could share; titles that meet on one are a true pair, so the work
 grows with the result and not with the size of a vendor. A long title has too many such subsets
-and is matched through its rarest words instead (prefix filtering, Bayardo et al., WWW 2007).
+and is matched through its rarest words instead (prefix and position filters, Xiao et al., 2008).
 """
 
 from __future__ import annotations
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import once
 from shelfwright.functions.text import ascii_words
-from shelfwright.operators.skew import lookup_join, spread
+from shelfwright.operators.skew import MAX_SALTS, lookup_join, spread
 from shelfwright.workspace import materialize
 
 # A title is short if it can lose no more than two words and has no more words than this.
 MAX_SHORT_WORDS = 14
+# The long titles that share a word are split into groups of about this many, for different tasks.
+TITLES_PER_SALT = 500
 
 
 def similar_titles(feed: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Each pair of different trimmed titles of one vendor with a similarity of ``threshold`` or more."""
+    """Each pair of a vendor's trimmed titles with a ``similarity`` of ``threshold`` or more."""
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     titles = materialize(
@@ -36,12 +38,11 @@ def similar_titles(feed: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Dat
         .withColumn("size", F.size("words"))
     )
     longest_short = min(MAX_SHORT_WORDS, math.ceil(3 / (1 - threshold)) - 1)
-    pairs = _short_pairs(titles.where(F.col("size") <= longest_short), threshold).unionByName(
-        _long_pairs(titles, longest_short + 1, threshold)
-    )
+    short_pairs = _short_pairs(titles.where(F.col("size") <= longest_short), threshold)
+    pairs = short_pairs.unionByName(_long_pairs(titles, longest_short + 1, threshold))
     common = F.col("common")
     either = F.col("one.size") + F.col("other.size") - common
-    return pairs.where(common * threshold.denominator >= either * threshold.numerator).select(
+    return pairs.where(_is_enough(common, threshold)).select(
         "vendor",
         F.least("one.title", "other.title").alias("title_a"),
         F.greatest("one.title", "other.title").alias("title_b"),
@@ -49,67 +50,91 @@ def similar_titles(feed: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Dat
     )
 
 
-def _times(count: Column, factor: Fraction) -> Column:
-    """``count * factor`` rounded down, free of the error that a binary fraction would bring."""
-    return F.floor(count * factor.numerator / factor.denominator).cast("int")
+def _short_pairs(titles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of short titles, each found on the subset that is its exact intersection."""
+    subsets = _subsets(titles, threshold)
+    lost = F.col("lost")
+    # The larger title names how many words its partner may lose, which makes that an equi-join.
+    slack = _times(F.col("size") - lost, (1 - threshold) / threshold)
+    allowed = F.explode(F.sequence(F.lit(0), F.least(lost, slack - lost)))
+    larger = subsets.select("subset", "vendor", allowed.alias("lost"), _side("one"))
+    smaller = subsets.where(lost * 2 <= slack).select("subset", "vendor", lost, _side("other"))
+    pairs = _with_common(_meet(larger, smaller))
+    return pairs.where(F.col("common") == F.col("other.size") - lost).drop("subset", "lost")
 
 
-def _side(name: str) -> Column:
-    """A title as one side of a pair. Sides are ordered by size, so ``one > other`` keeps a pair once."""
-    return F.struct("size", "title").alias(name)
+def _subsets(titles: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per ``subset`` that a title could share, with the number of words ``lost`` from it.
 
+    A subset is named by the XOR of its words' hashes, so that losing a word is one operation.
+    """
+    lost, hashes, nothing = F.col("lost"), F.col("hashes"), F.lit(0).cast("bigint")
 
-def _with_common(pairs: DataFrame) -> DataFrame:
-    shared = F.array_intersect(ascii_words(F.col("one.title")), ascii_words(F.col("other.title")))
-    return pairs.withColumn("common", once(F.size(shared)))
-
+    def with_each_earlier(word: Column, place: Column) -> Column:
+        return F.transform(F.slice(hashes, 1, place), lambda earlier: word.bitwiseXOR(earlier))
 
-def _short_pairs(titles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of short titles, each found on the subset that is its exact intersection."""
-    size, lost, hashes = F.col("size"), F.col("lost"), F.col("hashes")
-    # A subset's signature is the XOR of its words' hashes, so losing a word is one operation.
-    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
-    pairs_of_words = F.flatten(
-        F.transform(
-            hashes, lambda a, at: F.transform(F.slice(hashes, 1, at), lambda b: a.bitwiseXOR(b))
-        )
-    )
     losses = (
-        F.when(lost == 0, F.array(F.lit(0).cast("bigint")))
+        F.when(lost == 0, F.array(nothing))
         .when(lost == 1, hashes)
-        .otherwise(pairs_of_words)
+        .otherwise(F.flatten(F.transform(hashes, with_each_earlier)))
     )
-    subsets = (
+    return (
         titles.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-        .withColumn("whole", whole)
-        .withColumn("lost", F.explode(F.sequence(F.lit(0), _times(size, 1 - threshold))))
+        .withColumn("whole", F.aggregate(hashes, nothing, lambda a, b: a.bitwiseXOR(b)))
+        .withColumn("lost", F.explode(F.sequence(F.lit(0), _times(F.col("size"), 1 - threshold))))
         .withColumn("loss", F.explode(losses))
         .withColumn("subset", F.col("whole").bitwiseXOR(F.col("loss")))
     )
-    # The larger title names how many words its partner may lose, which makes that an equi-join.
-    slack = _times(size - lost, (1 - threshold) / threshold)
-    allowed = F.explode(F.sequence(F.lit(0), F.least(lost, slack - lost)))
-    larger = subsets.select("vendor", "subset", allowed.alias("lost"), _side("one"))
-    smaller = subsets.where(lost * 2 <= slack).select("vendor", "subset", lost, _side("other"))
-    met = larger.join(smaller, ["subset", "vendor", "lost"]).where(F.col("one") > F.col("other"))
-    return _with_common(met).where(F.col("common") == F.col("other.size") - lost).drop("subset", "lost")
 
 
 def _long_pairs(titles: DataFrame, shortest_long: int, threshold: Fraction) -> DataFrame:
     """The candidate pairs with a long title: those that share one of their rarest few words."""
-    size = F.col("size")
+    size, count = F.col("size"), F.col("count")
     uses = titles.where(size >= math.ceil(shortest_long * threshold)).select(
         "vendor", "title", size, F.explode("words").alias("word")
     )
     frequencies = uses.groupBy("vendor", "word").count()
-    rarity = F.row_number().over(Window.partitionBy("vendor", "title").orderBy("count", "word"))
+    rarest_first = Window.partitionBy("vendor", "title").orderBy(count, "word")
     rarest = (
         lookup_join(uses, frequencies, ["vendor", "word"], ["title"], "inner")
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= _times(size, 1 - threshold) + 1) & (F.col("count") > 1))
+        .withColumn("rarer", F.row_number().over(rarest_first) - 1)
+        .where((F.col("rarer") <= _times(size, 1 - threshold)) & (count > 1))
     )
-    larger = rarest.where(size >= shortest_long).select("vendor", "word", _side("one"))
-    smaller = rarest.select("vendor", "word", _side("other"))
-    sizes_fit = F.col("one.size") - F.col("other.size") <= _times(F.col("one.size"), 1 - threshold)
-    met = larger.join(smaller, ["vendor", "word"]).where((F.col("one") > F.col("other")) & sizes_fit)
-    return _with_common(spread(met.drop("word"), "one", "other").distinct())
+    salts = F.least(F.ceil(count / TITLES_PER_SALT), F.lit(MAX_SALTS))
+
+    def as_side(rows: DataFrame, name: str, salt: Column) -> DataFrame:
+        remaining = (size - F.col("rarer")).alias(f"{name}_remaining")
+        return rows.select("vendor", "word", salt.alias("salt"), _side(name), remaining)
+
+    larger = as_side(rarest.where(size >= shortest_long), "one", F.pmod(F.hash("title"), salts))
+    smaller = as_side(rarest, "other", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # At their rarest common word, titles can share no more words than remain from there on.
+    can_reach = _is_enough(F.least("one_remaining", "other_remaining"), threshold)
+    candidates = _meet(larger, smaller).where(can_reach).select("vendor", "one", "other")
+    return _with_common(spread(candidates.distinct(), "one", "other"))
+
+
+def _side(name: str) -> Column:
+    return F.struct("size", "title").alias(name)
+
+
+def _meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+    """Join the two sides on the columns that they share, with the larger title as ``one``."""
+    keys = [column for column in larger.columns if column in smaller.columns]
+    return larger.join(smaller, keys).where(F.col("one") > F.col("other"))
+
+
+def _with_common(pairs: DataFrame) -> DataFrame:
+    shared = F.array_intersect(ascii_words(F.col("one.title")), ascii_words(F.col("other.title")))
+    return pairs.withColumn("common", once(F.size(shared)))
+
+
+def _is_enough(common: Column, threshold: Fraction) -> Column:
+    """True if a pair with that many words in common reaches the threshold."""
+    either = F.col("one.size") + F.col("other.size") - common
+    return common * threshold.denominator >= either * threshold.numerator
+
+
+def _times(count: Column, factor: Fraction) -> Column:
+    """The whole part of ``count * factor``, free of the error of a binary fraction."""
+    return F.floor(count * factor.numerator / factor.denominator).cast("int")

@@ -1,4 +1,4 @@
-"""Estimates over the whole feed, from summaries of a fixed size instead of a shuffle of its rows."""
+"""Estimates over the whole feed, from summaries of a fixed size instead of shuffled rows."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def distinct_skus_per_day(feed: DataFrame) -> DataFrame:
-    """Per UTC day of arrival: its rows, and its and its trailing week's distinct skus, estimated."""
+    """Per UTC day of arrival: its rows, and the distinct skus of the day and trailing week."""
     sku = F.when(F.col("sku") != "", F.col("sku"))
     days = feed.groupBy(utc_date("received_at").alias("day")).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg(sku, HLL_PRECISION).alias("sketch")
@@ -55,12 +55,13 @@ def heavy_skus(feed: DataFrame, share: float = 0.002) -> DataFrame:
     heavy. A second pass counts just those, and all other skus together for the total.
     """
     skus = feed.select("sku").dropna()
-    (candidates,) = skus.freqItems(["sku"], share / 2).first()
-    counted = skus.groupBy(F.when(F.col("sku").isin(candidates), F.col("sku")).alias("sku")).agg(
-        F.count("*").alias("estimated_rows")
-    )
+    summary = skus.freqItems(["sku"], share / 2)
+    candidates = summary.select(F.explode("sku_freqItems").alias("candidate"))
     return (
-        counted.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
+        skus.join(F.broadcast(candidates), F.col("sku") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("sku"))
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
         .where(F.col("estimated_rows") / F.col("total_rows") >= share)
         .dropna(subset="sku")
     )

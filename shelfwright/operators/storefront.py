@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.listings import first_price_text, listed, listed_price, prices_agree
 from shelfwright.functions.products import clean_vendor, is_real_price
+from shelfwright.functions.times import shifted
 from shelfwright.operators.dedup import keep_first
 from shelfwright.operators.ordered import as_of_join
 from shelfwright.operators.skew import lookup_join
@@ -78,7 +81,10 @@ def audit_listing_prices(publish_log: DataFrame, feed: DataFrame, listings: Data
     attempts = created.select("attempt_id", "sku", "attempted_at", "listing_id").distinct()
     shown = listings.select("listing_id", listed_price(F.col("variants")).alias("listed_price"))
     supplied = feed.where(is_real_price(F.col("price"))).select(
-        "sku", "received_at", F.col("row_id").alias("feed_row_id"), F.col("price").alias("feed_price")
+        "sku",
+        "received_at",
+        F.col("row_id").alias("feed_row_id"),
+        F.col("price").alias("feed_price"),
     )
     priced = lookup_join(attempts, shown, ["listing_id"], ["attempt_id"], census=created)
     return as_of_join(priced, supplied, ["sku"], "attempted_at", "received_at").select(
@@ -91,6 +97,31 @@ def audit_listing_prices(publish_log: DataFrame, feed: DataFrame, listings: Data
     )
 
 
+def unconfirmed_listings(
+    publish_log: DataFrame, listings: DataFrame, within: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """The listings that the log does not know, each with the unanswered attempt that made it.
+
+    That is the last attempt with the listing's title that got no reply, if it was sent at most
+    ``within`` before the listing appeared. The storefront's times are cut to whole seconds.
+    """
+    logged_ids = publish_log.select("listing_id").dropna().distinct()
+    unknown = listings.join(logged_ids, "listing_id", "left_anti").select(
+        "listing_id",
+        listed("title"),
+        "created_at",
+        shifted("created_at", timedelta(seconds=1)).alias("sent_by"),
+    )
+    unanswered = publish_log.where(F.col("http_status").isNull()).select(
+        listed("title"), "attempted_at", "attempt_id", "run_id", "sku"
+    )
+    return (
+        as_of_join(unknown, unanswered, ["title"], "sent_by", "attempted_at")
+        .where(F.col("created_at") <= shifted("attempted_at", within))
+        .drop("sent_by")
+    )
+
+
 def publish_funnel(
     products: DataFrame, calls: DataFrame, publish_log: DataFrame, listings: DataFrame
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.columns import all_of
+from shelfwright.functions.columns import all_of, once
 from shelfwright.functions.csv_text import field_value, header_names, lower_all
 from shelfwright.functions.numbers import (
     DECIMAL,
@@ -83,7 +83,8 @@ def type_violations(records: DataFrame, contract: RecordContract = PRODUCT) -> D
         records.where(F.col("record_no") > 0)
         .select("*", F.posexplode("names").alias("place", "field"))
         .where(name.isin([field.name for field in typed]))
-        .select("file_id", "record_no", name, field_value(F.get("fields", "place")).alias("raw_value"))
+        .withColumn("raw_value", once(field_value(F.get("fields", "place"))))
+        .select("file_id", "record_no", name, text)
     )
     fits = F.coalesce(*(F.when(name == field.name, TEXT_FITS[field.kind](text)) for field in typed))
     return cells.where(text.isNotNull() & ~fits)
@@ -101,8 +102,11 @@ def resent_files(files: DataFrame) -> DataFrame:
     )
     originals = (
         uploads.groupBy("digest")
-        .agg(F.min(F.struct("landed_at", "file_id", "path")).alias("original"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(
+            F.min(F.struct("landed_at", "file_id", "path")).alias("original"),
+            F.count("*").alias("copies"),
+        )
+        .where(F.col("copies") > 1)
     )
     delay = micros_between("original.landed_at", "landed_at")
     return (

@@ -17,7 +17,7 @@ from shelfwright.functions.rules import (
     violation,
     violations,
 )
-from shelfwright.operators.skew import lookup_join
+from shelfwright.operators.skew import lookup_join, use_all_cores
 from shelfwright.record import PRODUCT, PRODUCT_KEY, Field, Kind, RecordContract
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -124,7 +124,7 @@ def check_json(records: DataFrame, contract: RecordContract = PRODUCT) -> DataFr
 
 def json_violations(records: DataFrame, contract: RecordContract = PRODUCT) -> DataFrame:
     """One row per distinct ``(record_id, field, rule)`` that JSON records break."""
-    return _one_row_each(check_json(records, contract), "record_id").distinct()
+    return _one_row_each(check_json(use_all_cores(records), contract), "record_id").distinct()
 
 
 def json_field_census(records: DataFrame, contract: RecordContract = PRODUCT) -> DataFrame:

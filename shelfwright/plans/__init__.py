@@ -19,7 +19,8 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def all_plans() -> dict[str, Plan]:
     """Every query of this package, by name."""
-    modules = [importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

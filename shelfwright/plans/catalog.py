@@ -115,16 +115,18 @@ pairs AS (
                      if(n.product_type IS DISTINCT FROM o.product_type, 'product_type', NULL),
                      if(n.tags IS DISTINCT FROM o.tags, 'tags', NULL),
                      if(n.price IS DISTINCT FROM o.price, 'price', NULL),
-                     if(n.description IS DISTINCT FROM o.description, 'description', NULL)) AS fields
+                     if(n.description IS DISTINCT FROM o.description, 'description', NULL))
+               AS fields
     FROM n FULL JOIN o ON n.title IS NOT DISTINCT FROM o.title AND n.sku IS NOT DISTINCT FROM o.sku)
-SELECT title, sku, change, if(change = 'changed', fields, NULL) AS changed_fields, product_id, row_id
+SELECT title, sku, change, if(change = 'changed', fields, NULL) AS changed_fields,
+       product_id, row_id
 FROM pairs
 WHERE change <> 'changed' OR fields <> ''
 """
 
 
 def catalog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean catalog's products, stock and stock value by type and vendor, by type, and in all."""
+    """Clean products, their stock and its value by type and vendor, by type, and in all."""
     vendor = clean_vendor("vendor").alias("vendor")
     products = _typed_products(spark, data_dir, vendor, "price", "inventory_quantity")
     return catalog.catalog_rollup(products)
@@ -133,7 +135,8 @@ def catalog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 CATALOG_ROLLUP_SQL = f"""
 SELECT ['vendor', 'type', '', 'all'][grouping(product_type, vendor) + 1] AS level, product_type,
        vendor, count(*) AS products, count(price) AS priced_products, avg(price) AS mean_price,
-       coalesce(sum(stock), 0)::BIGINT AS stock_units, coalesce(sum(price * stock), 0) AS stock_value
+       coalesce(sum(stock), 0)::BIGINT AS stock_units,
+       coalesce(sum(price * stock), 0) AS stock_value
 FROM (SELECT {sql.PRODUCT_TYPE} AS product_type, {sql.VENDOR} AS vendor,
              if({sql.REAL_PRICE}, price, NULL) AS price,
              if(inventory_quantity > 0, inventory_quantity, NULL) AS stock

@@ -89,7 +89,7 @@ FROM stored_products
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed row with spaces trimmed from title, vendor, type and tags, but not from the sku."""
+    """Every feed row with spaces trimmed from title, vendor, type and tags, but not the sku."""
     trimmed = cleaning.trim_text(read_table(spark, data_dir, "product_feed"))
     return trimmed.select("row_id", "sku", *cleaning.TRIMMED_COLUMNS)
 

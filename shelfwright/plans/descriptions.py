@@ -84,7 +84,7 @@ TEMPLATE_DESCRIPTION_SQL = f"SELECT row_id, {sql.TEMPLATE} AS body_html FROM pro
 
 
 def generate_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask the primary provider, answering as logged, about each stored product; keep raw replies."""
+    """The raw reply of the primary provider, answering as logged, for each stored product."""
     services = rehearsal_services(read_table(spark, data_dir, "provider_calls"))
     stored = read_table(spark, data_dir, "stored_products")
     asked = describing.ask_provider(stored, services.providers[0], services)

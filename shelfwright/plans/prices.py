@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwright.functions.columns import once
 from shelfwright.functions.products import clean_type
 from shelfwright.operators import prices
+from shelfwright.operators.cleaning import coerce_price
 from shelfwright.operators.dedup import first_deliveries
+from shelfwright.operators.skew import lookup_join
+from shelfwright.operators.validation import check_json
 from shelfwright.plans import sql
+from shelfwright.plans.uploads import SCAN_CSV_FILES_SQL
+from shelfwright.record import PRODUCT
+from shelfwright.sources import csv
 from shelfwright.sources.tables import read_table
 
 
@@ -21,7 +29,8 @@ WITH points AS (
     SELECT sku, updated_at, arg_max(price, row_id) AS price FROM product_feed
     WHERE sku <> '' AND updated_at IS NOT NULL AND {sql.REAL_PRICE} GROUP BY ALL),
 marked AS (
-    SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY sku ORDER BY updated_at) AS starts
+    SELECT *,
+           price IS DISTINCT FROM lag(price) OVER (PARTITION BY sku ORDER BY updated_at) AS starts
     FROM points),
 runs AS (
     SELECT sku, version, price, min(updated_at) AS valid_from, count(*) AS observations
@@ -36,7 +45,7 @@ WINDOW w AS (PARTITION BY sku ORDER BY version)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices that pass cleaning but are far off for their type, such as cents typed as units."""
+    """The prices that pass cleaning but are far off for their type, such as cents as units."""
     feed = read_table(spark, data_dir, "product_feed")
     products = first_deliveries(feed, clean_type("product_type").alias("product_type"), "price")
     return prices.price_outliers(products.drop("title"))
@@ -54,3 +63,50 @@ SELECT row_id, sku, product_type, price, median_price,
 FROM priced JOIN medians USING (product_type)
 WHERE price > 10 * median_price OR price * 10 < median_price
 """
+
+
+def channel_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skus for which the feed, the CSV uploads and the JSON records end on different prices."""
+    files = read_table(spark, data_dir, "csv_files")
+    uploaded = coerce_price(csv.product_rows(csv.from_contents(files).records))
+    dated = lookup_join(uploaded, files.select("file_id", "landed_at"), ["file_id"], ["record_no"])
+    payloads = read_table(spark, data_dir, "product_json")
+    records = check_json(payloads, PRODUCT.only(["sku", "price"]))
+
+    def channel(rows: DataFrame, *order: str) -> DataFrame:
+        """The rows as offers, parsed once though they are filtered on."""
+        offer = F.struct("sku", "price", F.struct(*order).alias("arrival"))
+        return rows.select(once(offer).alias("offer")).select("offer.*")
+
+    return prices.channel_conflicts(
+        {
+            "feed": channel(read_table(spark, data_dir, "product_feed"), "received_at", "row_id"),
+            "csv": channel(dated, "landed_at", *csv.RECORD_ORDER),
+            "json": channel(records, "received_at", "record_id"),
+        }
+    )
+
+
+CHANNEL_PRICE_CONFLICTS_SQL = f"""
+WITH offers AS (
+    SELECT 'feed' AS channel, sku, price, [epoch_us(received_at), row_id] AS arrival
+    FROM product_feed
+    UNION ALL
+    SELECT 'csv', sku, {sql.as_decimal("price")}, [epoch_us(landed_at), file_id, record_no]
+    FROM ({SCAN_CSV_FILES_SQL}) JOIN csv_files USING (file_id)
+    UNION ALL
+    SELECT 'json', doc ->> 'sku', try_cast(doc ->> 'price' AS DOUBLE),
+           [epoch_us(received_at), record_id]
+    FROM (SELECT *, {sql.strict_json("payload")} AS doc FROM product_json)
+    WHERE json_type(doc, 'sku') = 'VARCHAR'
+      AND json_type(doc, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')),
+last_offers AS (
+    FROM offers WHERE sku <> '' AND {sql.REAL_PRICE}
+    QUALIFY row_number() OVER (PARTITION BY channel, sku ORDER BY arrival DESC) = 1)
+SELECT sku, max(price) FILTER (channel = 'feed') AS feed_price,
+       max(price) FILTER (channel = 'csv') AS csv_price,
+       max(price) FILTER (channel = 'json') AS json_price, max(price) - min(price) AS spread
+FROM last_offers
+GROUP BY sku
+HAVING spread > 0.005
+"""

@@ -51,14 +51,15 @@ QUALIFY row_number() OVER (PARTITION BY report_key ORDER BY execution_at DESC, r
 def sink_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary of each date's latest run, and give the documents as JSON text."""
     reports = _written_reports(spark, data_dir)
-    members = F.struct("execution_date", "workflow", "status", "components", "timestamp")
+    members = F.struct("execution_date", "pipeline", "status", "components", "timestamp")
     return reports.select("report_key", json_with_nulls(members).alias("document"))
 
 
 SINK_RUN_REPORT_SQL = f"""
 SELECT report_key,
-       to_json({{execution_date: execution_date, workflow: 'daily_catalog_run', status: status,
-                components: {{etl: etl_status, processing: processing_status, upload: upload_status}},
+       to_json({{execution_date: execution_date, pipeline: 'daily_catalog_run', status: status,
+                components: {{etl: etl_status, processing: processing_status,
+                             upload: upload_status}},
                 "timestamp": report_timestamp}})::VARCHAR AS document
 FROM ({RUN_REPORTS_SQL})
 """
@@ -94,7 +95,8 @@ def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISH_RESULTS_SQL = f"""
 SELECT run_id, total_products, processed_count, failed_count,
        if(publish_error IS NULL, 200, 500) AS status_code,
-       coalesce(publish_error, 'Successfully processed ' || processed_count || ' products') AS message,
+       coalesce(publish_error, 'Successfully processed ' || processed_count || ' products')
+           AS message,
        if(publish_error IS NULL,
           json_object('message', message, 'total_products', total_products,
                       'processed_count', processed_count),

@@ -49,6 +49,12 @@ def strict_json(text: str) -> str:
     return f"CASE WHEN json_valid({text}) AND NOT {lenient} THEN {text} END"
 
 
+def tokens(counter: str) -> str:
+    is_number = f"json_type(reply, '$.usage.{counter}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    number = f"try_cast(json_extract(reply, '$.usage.{counter}') AS DOUBLE)"
+    return f"if({is_number} AND {number} % 1 = 0, {number}, 0)"
+
+
 def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
@@ -73,7 +79,8 @@ REPLIES = f"""(
 
 LATEST_REPLIES = f"""(
     SELECT * FROM {REPLIES}
-    QUALIFY row_number() OVER (PARTITION BY sku, provider ORDER BY called_at DESC, call_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY sku, provider ORDER BY called_at DESC, call_id DESC) = 1)"""
 
 
 def described(products: str) -> str:

@@ -45,8 +45,9 @@ WITH products AS (
     QUALIFY product_id = min(product_id) OVER (PARTITION BY title, vendor)),
 live AS (SELECT {_IDENTITY}, listing_id, listed_price FROM {_LISTINGS} WHERE published)
 SELECT title, vendor, product_id, count(listing_id) AS listings,
-       count(listing_id) FILTER (product_id IS NOT NULL
-                                 AND (abs(listed_price - price) <= 0.005) IS NOT TRUE) AS wrong_prices,
+       count(listing_id) FILTER (
+           product_id IS NOT NULL AND (abs(listed_price - price) <= 0.005) IS NOT TRUE
+       ) AS wrong_prices,
        CASE WHEN product_id IS NULL THEN 'orphan' WHEN listings = 0 THEN 'missing'
             WHEN wrong_prices > 0 THEN 'price_differs' ELSE 'in_sync' END AS state
 FROM products FULL JOIN live USING (title, vendor)
@@ -76,6 +77,24 @@ WHERE http_status = 201
 """
 
 
+def unconfirmed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings made by attempts that got no reply, whose products look unpublished."""
+    attempts = read_table(spark, data_dir, "publish_log")
+    return storefront.unconfirmed_listings(attempts, read_table(spark, data_dir, "store_listings"))
+
+
+UNCONFIRMED_LISTINGS_SQL = """
+SELECT l.listing_id, coalesce(l.title, 'Untitled Product') AS title, created_at, attempted_at,
+       attempt_id, run_id, sku
+FROM (FROM store_listings ANTI JOIN publish_log USING (listing_id)) l
+JOIN publish_log a ON coalesce(a.title, 'Untitled Product') = coalesce(l.title, 'Untitled Product')
+WHERE http_status IS NULL
+  AND epoch_us(created_at) - epoch_us(attempted_at) BETWEEN -1000000 AND 600000000
+QUALIFY row_number() OVER (
+    PARTITION BY l.listing_id ORDER BY attempted_at DESC, attempt_id DESC) = 1
+"""
+
+
 def publish_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, how many stored products were described, sent, created and are still live."""
     return storefront.publish_funnel(
@@ -88,7 +107,8 @@ def publish_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PUBLISH_FUNNEL_SQL = f"""
 SELECT {sql.VENDOR} AS vendor, count(*) AS products,
-       count(*) FILTER (sku IN (SELECT sku FROM provider_calls WHERE http_status = 200)) AS answered,
+       count(*) FILTER (sku IN (SELECT sku FROM provider_calls WHERE http_status = 200))
+           AS answered,
        count(*) FILTER (sku IN (SELECT sku FROM publish_log)) AS attempted,
        count(*) FILTER (sku IN (SELECT sku FROM publish_log WHERE http_status = 201)) AS created,
        count(*) FILTER (sku IN (SELECT sku FROM publish_log JOIN store_listings USING (listing_id)

@@ -73,7 +73,7 @@ GROUP BY record_id, received_at
 
 
 def stream_publish_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each arriving product once, with the template's text, to a sandbox that checks titles."""
+    """Send each arriving product once, with the template, to a sandbox that checks titles."""
     feed = stream_table(spark, data_dir, "product_feed")
     services = Services(storefront=SandboxStorefront(max_tags_length=None))
     sent = publish_new_products(feed, services, *_output_and_checkpoint(spark)).catch_up()
@@ -99,7 +99,7 @@ WHERE {sql.REAL_PRICE} AND (price > stored_price * 1.5 OR price < stored_price *
 
 
 def stream_provider_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's failure rate and latency over 15-minute windows that start every 5 minutes."""
+    """Each provider's failure rate and latency over 15-minute windows, one every 5 minutes."""
     calls = stream_table(spark, data_dir, "provider_calls")
     return monitors.provider_health(calls, *_output_and_checkpoint(spark)).catch_up()
 

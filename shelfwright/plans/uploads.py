@@ -43,7 +43,9 @@ def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.product_rows(_files(spark, data_dir).records)
 
 
-_CORE_FIELDS = ", ".join(f"nullif(fields[list_position(names, '{n}')], '') AS {n}" for n in CORE.names)
+_CORE_FIELDS = ", ".join(
+    f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in CORE.names
+)
 
 SCAN_CSV_FILES_SQL = f"""{_RECORDS}
 SELECT file_id, record_no, {_CORE_FIELDS}, len(fields) <> len(names) AS malformed FROM records
@@ -126,8 +128,8 @@ layouts AS (
 SELECT coalesce(array_to_string(names, ','), '') AS layout, file_count, first_landed, last_landed,
        coalesce(array_to_string([n FOR n IN core IF NOT list_contains(names, n)], ','), '')
            AS missing_columns,
-       coalesce(array_to_string([n FOR n IN names IF NOT list_contains(core || further, n)], ','), '')
-           AS undeclared_columns,
+       coalesce(array_to_string([n FOR n IN names IF NOT list_contains(core || further, n)], ','),
+                '') AS undeclared_columns,
        list_has_all(names, ['title', 'sku']) AS has_required
 FROM layouts
 """

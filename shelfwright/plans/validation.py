@@ -13,11 +13,13 @@ from shelfwright.record import PRODUCT
 from shelfwright.sources.tables import read_table
 from shelfwright.workspace import scratch_folder
 
-_LENGTHS = """(VALUES ('title', 1, 255), ('sku', 1, 100), ('vendor', 0, 100), ('product_type', 0, 100),
-        ('tags', 0, 500), ('description', 0, 2000), ('features', 0, 1000), ('barcode', 0, 50))
-    AS lengths(field, shortest, longest)"""
+_LENGTHS = """(
+    VALUES ('title', 1, 255), ('sku', 1, 100), ('vendor', 0, 100), ('product_type', 0, 100),
+           ('tags', 0, 500), ('description', 0, 2000), ('features', 0, 1000), ('barcode', 0, 50)
+) AS lengths(field, shortest, longest)"""
 _URI = r"[A-Za-z][A-Za-z0-9+.-]*:[^\t-\r ]+"
-_DECLARED = """('title', 'sku', 'vendor', 'product_type', 'tags', 'price', 'description', 'features',
+_DECLARED = """(
+    'title', 'sku', 'vendor', 'product_type', 'tags', 'price', 'description', 'features',
     'inventory_quantity', 'weight', 'requires_shipping', 'taxable', 'barcode', 'images')"""
 
 # The violations of a relation named "checked".
@@ -172,7 +174,8 @@ WHERE fits AND length(json_extract_string(member, '$')) NOT BETWEEN shortest AND
 UNION SELECT record_id, field, 'minimum' FROM sent WHERE fits AND amount < 0
 UNION SELECT record_id, field, 'uri' FROM sent
 WHERE fits AND field = 'images'
-  AND len([i FOR i IN json_extract_string(member, '$[*]') IF NOT regexp_full_match(i, '{_URI}')]) > 0
+  AND len([i FOR i IN json_extract_string(member, '$[*]')
+           IF NOT regexp_full_match(i, '{_URI}')]) > 0
 """
 
 

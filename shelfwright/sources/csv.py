@@ -22,10 +22,10 @@ from shelfwright.functions.csv_text import (
     split_fields,
     split_records,
 )
-from shelfwright.functions.numbers import parse_decimal, parse_flag, parse_whole_number
 from shelfwright.operators.ordered import with_running_max, with_running_sum
 from shelfwright.operators.skew import lookup_join, use_all_cores
-from shelfwright.record import CORE, PRODUCT, Kind
+from shelfwright.record import CORE
+from shelfwright.sources.tables import BYTES_PER_BATCH
 from shelfwright.workspace import materialize
 
 RECORD_ORDER = ("file_id", "record_no")
@@ -37,8 +37,6 @@ WHOLE_FILE_BYTES = 64 * 1024 * 1024
 # So many further names get a column each. Any others go into the map column other_fields.
 MAX_FURTHER_COLUMNS = 200
 
-PARSERS = {Kind.NUMBER: parse_decimal, Kind.WHOLE_NUMBER: parse_whole_number, Kind.FLAG: parse_flag}
-
 
 class CsvFiles(NamedTuple):
     """A set of CSV files: the ``names`` of each header, which are cheap to get, and the records."""
@@ -54,7 +52,9 @@ def read_uniform_csv(spark: SparkSession, path: str, schema: str | None = None)
     )
 
 
-def read_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> CsvFiles:
+def read_files(
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> CsvFiles:
     """A CSV file, or all files under a folder. A file's id is its path."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     is_small = F.col("length") <= whole_file_bytes
@@ -68,7 +68,8 @@ def read_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FIL
 
 def stream_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the CSV files that land under a folder, as a stream. Files are read whole."""
-    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
     return from_contents(files.select(*_file_columns("value"))).records
 
 
@@ -83,12 +84,11 @@ def from_contents(files: DataFrame) -> CsvFiles:
 def product_rows(
     records: DataFrame, further: Sequence[str] = (), keep_others: bool = False
 ) -> DataFrame:
-    """One row per record after the header, with the text of the core fields.
+    """One row per record after the header, with the text of the core and ``further`` fields.
 
     Empty and absent fields are null. ``malformed`` marks a record with more or fewer fields than
-    its header; it is kept, since its first fields are usually right. Each ``further`` name gets a
-    column too: declared numbers and flags are typed, and null where their text does not fit. With
-    ``keep_others``, all remaining fields go into the map ``other_fields``.
+    its header; it is kept, since its first fields are usually right. With ``keep_others``, all
+    remaining fields go into the map ``other_fields``.
     """
     names = (*CORE.names, *further)
     written = records.where(F.col("record_no") > 0).select(
@@ -97,10 +97,7 @@ def product_rows(
         *([_other_fields(names).alias("other_fields")] if keep_others else []),
         (F.size("fields") != F.size("names")).alias("malformed"),
     )
-    typed = (field for field in PRODUCT.only(further) if field.kind in PARSERS)
-    return written.withColumns({name: field_value(named(name)) for name in names}).withColumns(
-        {field.name: PARSERS[field.kind](F.col(field.name)) for field in typed}
-    )
+    return written.withColumns({name: field_value(named(name)) for name in names})
 
 
 def all_product_columns(files: CsvFiles) -> DataFrame:

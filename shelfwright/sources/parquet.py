@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,7 +52,8 @@ def output_gate(spark: SparkSession, path: str, expected_rows: int) -> DataFrame
     """One row that sets a table's ``row_count`` against ``expected_rows``; raises if absent."""
     if not Folder(spark, path).exists():
         raise IncompleteTableError(f"there is no table at {path}")
-    counted = spark.read.parquet(path).agg(F.count("*").alias("row_count"))
+    # With no columns to read, Spark takes the count from the files' footers.
+    counted = spark.read.schema(StructType()).parquet(path).agg(F.count("*").alias("row_count"))
     expected = F.lit(expected_rows).cast("bigint")
     return counted.withColumns({"expected_rows": expected, "ok": F.col("row_count") == expected})
 
@@ -69,6 +71,14 @@ def is_configured(location: str | None) -> bool:
     return bool(location) and PLACEHOLDER_BUCKET not in (location, urlsplit(location).netloc)
 
 
+def require_apart(spark: SparkSession, *locations: str | None) -> None:
+    """Raise if one configured location lies in another, since replacing that would destroy it."""
+    folders = [Folder(spark, location) for location in locations if is_configured(location)]
+    for one, other in combinations(folders, 2):
+        if one.overlaps(other):
+            raise ValueError(f"{one.path} and {other.path} must not overlap")
+
+
 def mirror_table(table: DataFrame, location: str | None) -> DataFrame | None:
     """Replace the mirror with a committed table and return it; None if none is configured.
 

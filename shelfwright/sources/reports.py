@@ -12,7 +12,7 @@ from shelfwright.sources.parquet import empty_table
 from shelfwright.sources.storage import Folder
 
 REPORT_SCHEMA = (
-    "report_key string, run_id bigint, execution_date string, workflow string, status string, "
+    "report_key string, run_id bigint, execution_date string, pipeline string, status string, "
     "components struct<etl:string,processing:string,upload:string>, timestamp string"
 )
 
@@ -23,7 +23,7 @@ def write_reports(reports: DataFrame, root: str) -> None:
     with folder.staging() as staging:
         staged = Folder(reports.sparkSession, f"{folder.path}/{staging}")
         keyed = reports.withColumn("key", F.col("report_key"))
-        keyed.write.mode("append").partitionBy("key").json(staged.path)
+        keyed.write.mode("append").partitionBy("key").json(staged.path, ignoreNullFields=False)
         for partition in staged.subfolders():
             key = unquote(partition.removeprefix("key="))
             folder.publish_part_file(f"{staging}/{partition}", key)

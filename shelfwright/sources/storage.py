@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +21,11 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._resolve(""))
 
+    def overlaps(self, other: Folder) -> bool:
+        """True if the two folders are the same, or one lies inside the other."""
+        outer, inner = sorted((self._qualified(), other._qualified()), key=len)
+        return inner.startswith(outer)
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside, in no order."""
         entries = self._files.listStatus(self._resolve("")) if self.exists() else ()
@@ -52,10 +58,13 @@ class Folder:
         finally:
             self._files.delete(self._resolve(name), True)
 
-    def _resolve(self, relative: str):
+    def _qualified(self) -> str:
+        return self._files.makeQualified(self._resolve("")).toString().rstrip("/") + "/"
+
+    def _resolve(self, relative: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{relative}")
 
-    def _rewrite(self, source, target) -> None:
+    def _rewrite(self, source: JavaObject, target: JavaObject) -> None:
         reader = self._files.open(source)
         try:
             writer = self._files.create(target, True)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.record import CORE, PRODUCT, RecordContract
 
+# A stream works off a backlog in batches of this size, so that a stop loses only one of them.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def _columns(contract: RecordContract) -> str:
     return ", ".join(f"{field.name} {field.spark_type}" for field in contract)
@@ -58,13 +61,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet files that land in ``folder`` as a stream of rows of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(folder)
 
 

@@ -1 +1 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint and neither loses nor repeats rows."""
+"""Structured Streaming jobs. Each resumes from its checkpoint, losing and repeating no row."""

@@ -41,7 +41,7 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _defaults(self.spark, _state_settings(self.spark)):
             return writer.start()
 
 
@@ -61,6 +61,14 @@ def upserting(aggregate: DataFrame, keys: Sequence[str], output: str, checkpoint
     return StreamJob(aggregate.sparkSession, writer, checkpoint, table.read)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition is a store of its own, so one machine gets no more than its cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return STATE_SETTINGS
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session does not make itself."""

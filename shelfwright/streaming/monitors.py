@@ -43,7 +43,11 @@ def price_watch(feed: DataFrame, stored: DataFrame, output: str, checkpoint: str
 
 
 def provider_health(
-    calls: DataFrame, output: str, checkpoint: str, length: str = "15 minutes", step: str = "5 minutes"
+    calls: DataFrame,
+    output: str,
+    checkpoint: str,
+    length: str = "15 minutes",
+    step: str = "5 minutes",
 ) -> StreamJob:
     """Keep each provider's failure rate and worst latency per sliding window."""
     narrow = calls.select("call_id", "provider", "called_at", "http_status", "latency_ms")

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwright.jobs.publishing import describe_and_send, publishable, read_descriptions, read_ledger
+from shelfwright.jobs.publishing import (
+    describe_and_send,
+    publishable,
+    read_descriptions,
+    read_ledger,
+)
 from shelfwright.operators.cleaning import clean_values
 from shelfwright.services.settings import Services
 from shelfwright.streaming.dedup import thin_repeats

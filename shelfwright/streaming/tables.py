@@ -36,7 +36,7 @@ class BatchTable:
         return self.batches(0, self.last_batch()).drop("batch_id")
 
     def last_batch(self) -> int:
-        """The newest committed batch, or -1. Batches are written in turn, so all before it are too."""
+        """The newest committed batch, or -1. All batches before it are committed too."""
         folder = Folder(self.spark, self.path)
         newest_first = reversed(folder.numbered("batch_id="))
         return next((n for n in newest_first if folder.is_committed(f"batch_id={n}")), -1)

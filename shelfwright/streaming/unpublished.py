@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,13 +26,11 @@ from shelfwright.streaming.tables import BatchTable, UpsertTable
 CALL_COLUMNS = ("call_id", "run_id", "sku", "provider", "called_at")
 SLOT_KEY = ("run_id", "sku", "slot")
 
-VERDICT_SCHEMA = (
+VERDICTS = (
     "call_id bigint, run_id bigint, sku string, provider string, called_at timestamp, "
     "matched boolean"
 )
-CREATION_SCHEMA = (
-    "run_id bigint, sku string, slot timestamp, last_here timestamp, first_next timestamp"
-)
+CREATIONS = "run_id bigint, sku string, slot timestamp, last_here timestamp, first_next timestamp"
 
 
 def unpublished_replies(
@@ -43,53 +41,66 @@ def unpublished_replies(
     deadline: timedelta = timedelta(minutes=10),
 ) -> StreamJob:
     """Keep a table of the answered calls whose run did not create their sku within ``deadline``."""
-    spark = calls.sparkSession
-    creations = BatchTable(spark, f"{output}/creations", StructType.fromDDL(CREATION_SCHEMA))
-    verdicts = UpsertTable(spark, f"{output}/calls", StructType.fromDDL(VERDICT_SCHEMA), ["call_id"])
-    matched = F.col("matched")
-
-    def decide(events: DataFrame, batch_id: int) -> None:
-        creations.write(_creations_by_slot(events.dropna(subset="attempted_at"), deadline), batch_id)
-        new_calls = events.dropna(subset="call_id").select(*CALL_COLUMNS)
-        # The filter lets Parquet skip the creations of all days before these calls.
-        (since,) = new_calls.agg(F.min(F.unix_micros(slot_start("called_at", deadline)))).first()
-        in_reach = F.col("slot") >= F.timestamp_micros(F.lit(since))
-        changes = _judge(new_calls.distinct(), creations.batches(0, batch_id).where(in_reach), deadline)
-        changes = changes.where(~matched)
-        if batch_id:
-            reported = verdicts.as_of(batch_id - 1).where(~matched)
-            withdrawn = _judge(reported, creations.batches(batch_id, batch_id), deadline)
-            changes = changes.unionByName(withdrawn.where(matched))
-        verdicts.upsert(changes, batch_id)
-
-    answered = calls.where(F.col("http_status") == OK).select(*CALL_COLUMNS)
-    created = publish_log.where(F.col("http_status") == CREATED).select("run_id", "sku", "attempted_at")
-    writer = answered.unionByName(created, allowMissingColumns=True).writeStream.foreachBatch(decide)
-    return StreamJob(spark, writer, checkpoint, lambda: verdicts.read().where(~matched).drop("matched"))
-
-
-def _creations_by_slot(created: DataFrame, deadline: timedelta) -> DataFrame:
-    """Each creation counts as ``last_here`` for its slot and as ``first_next`` for the one before."""
-    at, own_slot = F.col("attempted_at"), slot_start("attempted_at", deadline)
-    entries = created.withColumn("slot", F.explode(F.array(own_slot, shifted(own_slot, -deadline))))
-    is_own = F.col("slot") == own_slot
-    return _per_slot(
-        entries.withColumns({"last_here": F.when(is_own, at), "first_next": F.when(~is_own, at)})
+    answered = calls.where(F.col("http_status") == OK)
+    created = publish_log.where(F.col("http_status") == CREATED)
+    events = answered.select(*CALL_COLUMNS).unionByName(
+        created.select("run_id", "sku", "attempted_at"), allowMissingColumns=True
     )
+    matcher = _Matcher(calls.sparkSession, output, deadline)
+    writer = events.writeStream.foreachBatch(matcher.take)
+    return StreamJob(calls.sparkSession, writer, checkpoint, matcher.unmatched)
 
 
-def _per_slot(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*SLOT_KEY).agg(
-        F.max("last_here").alias("last_here"), F.min("first_next").alias("first_next")
-    )
+class _Matcher:
+    """The two tables of the job: the creations so far, and the calls that were ever reported."""
 
+    def __init__(self, spark: SparkSession, output: str, deadline: timedelta) -> None:
+        self.deadline = deadline
+        self.creations = BatchTable(spark, f"{output}/creations", StructType.fromDDL(CREATIONS))
+        self.verdicts = UpsertTable(
+            spark, f"{output}/calls", StructType.fromDDL(VERDICTS), ["call_id"]
+        )
 
-def _judge(calls: DataFrame, creations: DataFrame, deadline: timedelta) -> DataFrame:
-    """The calls, each with whether it is ``matched`` by one of the creations."""
-    slotted = calls.withColumn("slot", slot_start("called_at", deadline))
-    in_time = (F.col("last_here") >= F.col("called_at")) | (
-        F.col("first_next") <= shifted("called_at", deadline)
-    )
-    return salted_join(slotted, _per_slot(creations), SLOT_KEY, ["call_id"]).select(
-        *CALL_COLUMNS, in_time.eqNullSafe(True).alias("matched")
+    def unmatched(self) -> DataFrame:
+        return self.verdicts.read().where(~F.col("matched")).drop("matched")
+
+    def take(self, events: DataFrame, batch_id: int) -> None:
+        """Judge the new calls by all creations, and the reported calls by the new creations."""
+        matched = F.col("matched")
+        self.creations.write(self._by_slot(events.dropna(subset="attempted_at")), batch_id)
+        new_calls = events.dropna(subset="call_id").select(*CALL_COLUMNS)
+        creations = self._in_reach(self.creations.batches(0, batch_id), new_calls)
+        changes = self._judge(new_calls, creations).where(~matched).distinct()
+        if batch_id:
+            reported = self.verdicts.as_of(batch_id - 1).where(~matched)
+            judged_again = self._judge(reported, self.creations.batches(batch_id, batch_id))
+            changes = changes.unionByName(judged_again.where(matched))
+        self.verdicts.upsert(changes, batch_id)
+
+    def _by_slot(self, created: DataFrame) -> DataFrame:
+        """A creation is a ``last_here`` for its slot and a ``first_next`` for the one before."""
+        at, own_slot = F.col("attempted_at"), slot_start("attempted_at", self.deadline)
+        slots = F.explode(F.array(own_slot, shifted(own_slot, -self.deadline)))
+        is_own = F.col("slot") == own_slot
+        times = {"last_here": F.when(is_own, at), "first_next": F.when(~is_own, at)}
+        return _one_per_slot(created.withColumn("slot", slots).withColumns(times))
+
+    def _in_reach(self, creations: DataFrame, calls: DataFrame) -> DataFrame:
+        """Leave out the slots before the first call, which Parquet does without reading them."""
+        (since,) = calls.agg(F.min(F.unix_micros(slot_start("called_at", self.deadline)))).first()
+        return creations.where(F.col("slot") >= F.timestamp_micros(F.lit(since)))
+
+    def _judge(self, calls: DataFrame, creations: DataFrame) -> DataFrame:
+        """The calls, each with whether it is ``matched`` by one of the creations."""
+        slotted = calls.withColumn("slot", slot_start("called_at", self.deadline))
+        in_own_slot = F.col("last_here") >= F.col("called_at")
+        in_next_slot = F.col("first_next") <= shifted("called_at", self.deadline)
+        return salted_join(slotted, _one_per_slot(creations), SLOT_KEY, ["call_id"]).select(
+            *CALL_COLUMNS, (in_own_slot | in_next_slot).eqNullSafe(True).alias("matched")
+        )
+
+
+def _one_per_slot(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*SLOT_KEY).agg(
+        F.max("last_here").alias("last_here"), F.min("first_next").alias("first_next")
     )

@@ -12,9 +12,11 @@ from random import Random
 from tests.support import at
 
 TITLES = [
-    None, "", " ", "Mug", " Mug", "Mug ", "mug", "\tMug\xa0", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}",
-    "Untitled Product", "Unknown Product", "A & <b>{vendor}</b> 100%s", 'Pan 12", "deep"\\',
-    "Big Blue Steel Pan", "Pan, big blue steel", "Big Blue Steel Pan II", "\N{HERB}" * 255, "x" * 256,
+    None, "", " ", "Mug", " Mug", "Mug ", "mug", "\tMug\xa0", "Caf\xe9",
+    "Cafe\N{COMBINING ACUTE ACCENT}", "Untitled Product", "Unknown Product",
+    "A & <b>{vendor}</b> 100%s", 'Pan 12", "deep"\\',
+    "Big Blue Steel Pan", "Pan, big blue steel", "Big Blue Steel Pan II",
+    "\N{HERB}" * 255, "x" * 256,
 ]
 SKUS = [None, "", " ", "A", "a", "A ", "B", "C", "D", "007", "N/A", "0", "s" * 101]
 VENDORS = [
@@ -47,8 +49,9 @@ BROKEN_JSON = [
 ]
 
 REPLY_CONTENTS = [
-    None, 7, ["list"], "", " \n", "\xa0A MUG.\N{IDEOGRAPHIC SPACE}", "Buy-now", "Shopping is buying",
-    "order " + "word " * 9, "order " + "word " * 10, "word " * 149, "word\xa0" * 150, "w " * 201,
+    None, 7, ["list"], "", " \n", "\xa0A MUG.\N{IDEOGRAPHIC SPACE}", "Buy-now",
+    "Shopping is buying", "order " + "word " * 9, "order " + "word " * 10,
+    "word " * 149, "word\xa0" * 150, "w " * 201,
 ]
 
 CSV_HEADERS = [
@@ -58,8 +61,9 @@ CSV_HEADERS = [
     "title, sku",
 ]
 CSV_FIELDS = [
-    "", '""', " ", "Mug", " Mug", '"Mug"', '"Mug"  ', '"a,b"', '"say ""hi"""', '""""', '"two\nlines"',
-    '"gap\r\n\r\nbetween"', "back\\", '12" pan', "007", "+5", " 8.0 ", "1.5", ".75", "1e2", "-3",
+    "", '""', " ", "Mug", " Mug", '"Mug"', '"Mug"  ', '"a,b"', '"say ""hi"""', '""""',
+    '"two\nlines"', '"gap\r\n\r\nbetween"', "back\\", '12" pan',
+    "007", "+5", " 8.0 ", "1.5", ".75", "1e2", "-3",
     "NaN", "Infinity", "$5", '"12,50"', "1.5d", "TRUE", "yes", "9223372036854775808",
 ]
 
@@ -83,7 +87,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def moment():
         # Day 8 is one on which the tests' time zone changes its clocks.
         day, hour = pick([(0, 2), (0, 2), (1, 23), (8, 2), (8, 10)])
-        return at(days=day, hours=hour, minutes=pick([0, 5, 10, 14, 20]), microseconds=pick([0, 0, 10]))
+        minute, microsecond = pick([0, 5, 10, 14, 20]), pick([0, 0, 10])
+        return at(days=day, hours=hour, minutes=minute, microseconds=microsecond)
 
     def rows(count, id_column, make, repeated=False):
         made = [{id_column: number, **make()} for number in range(1, count + 1)]
@@ -121,12 +126,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return {"path": pick(["a.csv", "b.csv"]), "landed_at": moment(), "content": pick(contents)}
 
     def record():
-        members = {name: pick(JSON_VALUES) for name in random.sample(JSON_NAMES, pick([0, 1, 1, 3]))}
+        names = random.sample(JSON_NAMES, pick([0, 1, 1, 3]))
+        members = {name: pick(JSON_VALUES) for name in names}
         sound = json.dumps({"title": "Mug", "sku": "A"} | members, indent=pick([None, 2]))
         return {"received_at": moment(), "payload": pick([sound, sound, sound, pick(BROKEN_JSON)])}
 
     def call():
-        choice = {"message": {"content": pick(REPLY_CONTENTS)}, "finish_reason": pick(["stop", "length"])}
+        message = {"content": pick(REPLY_CONTENTS)}
+        choice = {"message": message, "finish_reason": pick(["stop", "length"])}
         usage = {"prompt_tokens": pick([3, "4", 5.0, 0.5, None]), "completion_tokens": 11}
         body = json.dumps({"choices": pick([[choice], [choice], [{}, choice], []]), "usage": usage})
         return {
@@ -152,17 +159,19 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def listing():
         price = pick([None, "None", "NaN", "Infinity", "10.00", "10.0", "10.004", "10.01", "1e2"])
+        variant = {"price": price}
         return {
             "created_at": moment(),
             "title": pick(TITLES),
             "vendor": pick(VENDORS[:10]),
             "published": pick([True, *FLAGS]),
-            "variants": pick([None, [], [None], [{"price": price}], [{"price": price}, {"price": "1"}]]),
+            "variants": pick([None, [], [None], [variant], [variant, {"price": "1"}]]),
         }
 
     def run():
+        day = random.randrange(4, 10)
         return {
-            "execution_at": at(days=random.randrange(4, 10), hours=2, microseconds=pick([0, 0, 500])),
+            "execution_at": at(days=day, hours=2, microseconds=pick([0, 0, 500])),
             "finished_at": pick([None, moment()]),
             "etl_error": pick([None, None, None, "", "lost"]),
             "publish_error": pick([None, None, "", 'no "table"']),

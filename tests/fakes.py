@@ -68,7 +68,7 @@ class ScriptedProvider(Provider):
 
 @dataclass(frozen=True)
 class WatchedStorefront(Storefront):
-    """The sandbox, with a journal. Its task dies on the title ``fatal``, as a lost executor would."""
+    """The sandbox, with a journal. Its task dies on the title ``fatal``, like a lost executor."""
 
     journal: Journal
     fatal: str | None = None

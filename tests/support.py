@@ -64,7 +64,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def arrow_rows(name: str, rows: Iterable[dict]) -> pa.Table:
-    """Rows of one of the shop's tables. The id counts from 1 and other columns are null if unset."""
+    """Rows of one of the shop's tables. Unless given, ids count from 1 and values are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     numbered = [{schema.names[0]: number, **row} for number, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(numbered, schema)

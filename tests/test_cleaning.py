@@ -18,22 +18,24 @@ from tests.support import dicts, stored_rows, table, tuples
 
 
 def test_a_mixed_feed_is_cleaned_and_only_warned_about(spark, tmp_path, caplog):
-    kettle = {"title": " Kettle ", "sku": "K", "vendor": "Acme", "product_type": "Pots", "price": 9.5}
+    kettle = {"title": " Kettle ", "sku": "K", "vendor": "Acme", "product_type": "Pots"}
     feed = table(
         spark,
         "product_feed",
         [
-            kettle | {"description": "", "barcode": "007"},
+            kettle | {"price": 9.5, "description": "", "barcode": "007"},
             kettle | {"price": 1.0},
             {"title": "", "sku": "L", "vendor": " ", "price": -2.0, "features": "overwritten"},
         ],
     )
     with caplog.at_level(logging.INFO, "shelfwright"):
         clean = clean_feed(feed, str(tmp_path / "clean"))
-    assert tuples(clean.rows, "title", "vendor", "product_type", "price", "features", "barcode") == [
-        ("", "Unknown Vendor", "General", 0.0, "High-quality product with excellent features", None),
-        ("Kettle", "Acme", "Pots", 9.5, "", "007"),
+    assert tuples(clean.rows, "title", "vendor", "product_type", "price", "barcode") == [
+        ("", "Unknown Vendor", "General", 0.0, None),
+        ("Kettle", "Acme", "Pots", 9.5, "007"),
     ]
+    features = dict(tuples(clean.rows, "sku", "features"))
+    assert features == {"K": "", "L": "High-quality product with excellent features"}
     assert (clean.raw_rows, clean.total_products) == (3, 2)
     assert (logging.WARNING, "1 lack a title, 0 a vendor") in [r[1:] for r in caplog.record_tuples]
     assert "Kettle" in caplog.text
@@ -50,7 +52,7 @@ def test_absent_columns_count_as_null_and_further_ones_pass_through(spark):
 @pytest.mark.parametrize(
     ("kind", "prices", "expected"),
     [
-        ("double", [7.0, -5.0, None, -0.0, math.nan, math.inf], [7.0, 0.0, 0.0, 0.0, 0.0, math.inf]),
+        ("double", [7.0, -5.0, None, -0.0, math.nan, math.inf], [7.0, *[0.0] * 4, math.inf]),
         ("string", [" 1e2 ", "$5", "", "NaN", "-1"], [100.0, 0.0, 0.0, 0.0, 0.0]),
         ("int", [3, -3], [3.0, 0.0]),
     ],
@@ -83,7 +85,8 @@ def test_a_csv_folder_with_differing_columns_replaces_table_and_mirror(spark, tm
     raw, output, mirror = (tmp_path / name for name in ("raw", "clean", "mirror"))
     (raw / "b").mkdir(parents=True)
     (raw / "a.csv").write_text('title,sku,tags,price\n"Bowl",007,"wood,oak",45.50\nCup,C,"x" ')
-    (raw / "b" / "more.csv").write_text("SKU,Title,Weight,colour\r\n007,Bowl,1,late\r\nJ,Jug,2.5,red")
+    later = "SKU,Title,Weight,colour\r\n007,Bowl,1,late\r\nJ,Jug,3 g,red"
+    (raw / "b" / "more.csv").write_text(later)
     for path in (output, mirror):
         spark.range(3).write.parquet(str(path))
     for _ in range(2):
@@ -91,17 +94,26 @@ def test_a_csv_folder_with_differing_columns_replaces_table_and_mirror(spark, tm
         assert tuples(clean.rows, "title", "sku", "tags", "price", "weight", "colour") == [
             ("Bowl", "007", "wood,oak", 45.5, None, None),
             ("Cup", "C", "x", 0.0, None, None),
-            ("Jug", "J", None, 0.0, 2.5, "red"),
+            ("Jug", "J", None, 0.0, "3 g", "red"),
         ]
         assert tuples(spark.read.parquet(str(mirror))) == tuples(clean.rows)
 
 
+@pytest.mark.parametrize(("output", "mirror"), [(".", "mirror"), ("clean", "."), ("a/clean", "a")])
+def test_no_location_is_replaced_if_another_lies_inside_it(spark, tmp_path, output, mirror):
+    raw = tmp_path / "raw.csv"
+    raw.write_text("title\nMug")
+    with pytest.raises(ValueError, match="must not overlap"):
+        clean_input(spark, str(raw), str(tmp_path / output), (tmp_path / mirror).as_uri())
+    assert raw.exists()
+
+
 def test_an_absent_input_fails_the_job(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         clean_input(spark, str(tmp_path / "nowhere"), str(tmp_path / "clean"))
 
 
-@pytest.mark.parametrize("location", [None, "", " ", "your-bucket-name", "s3a://your-bucket-name/x"])
+@pytest.mark.parametrize("location", [None, "", " ", "your-bucket-name", "gs://your-bucket-name/x"])
 def test_no_mirror_is_written_without_a_real_location(spark, location):
     assert parquet.mirror_table(spark.range(1), location) is None
 

@@ -38,7 +38,8 @@ def test_publishing_without_a_storefront_fails(run, awkward, tmp_path):
 
 
 def test_the_daily_run_prints_its_figures(run, raw, tmp_path):
-    figures = json.loads(run("daily", raw, tmp_path, "--execution-at", "2025-03-17T02:00", "--sandbox"))
+    printed = run("daily", raw, tmp_path, "--execution-at", "2025-03-17T02:00", "--sandbox")
+    figures = json.loads(printed)
     assert (figures["raw_rows"], figures["status"]) == (3, "completed")
     assert (tmp_path / "sandbox" / figures["report_key"]).is_file()
 

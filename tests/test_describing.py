@@ -55,6 +55,12 @@ def test_products_are_asked_for_in_batches_and_never_twice(spark, tmp_path):
     assert provider.asked() == titles
 
 
+def test_a_stored_description_is_not_reused_for_a_changed_product(spark, tmp_path):
+    for title in ("Mug", "Jug"):
+        described = describe_catalog(products_titled(spark, title), Services(), str(tmp_path / "o"))
+        assert [title in row.body_html for row in described.collect()] == [True]
+
+
 def test_a_provider_that_fails_for_a_whole_batch_is_passed_over():
     class Down(Provider):
         name = "down"
@@ -84,7 +90,8 @@ def test_all_tasks_together_keep_to_a_chat_providers_rate_limit(spark, tmp_path)
     provider = ChatProvider("live", "https://llm.example", "m", "t0k", 1200, transport=transport)
     products = products_titled(spark, *map(str, range(44)))
     described = describe_catalog(products, Services([provider], tasks=4), str(tmp_path / "out"))
-    assert tuples(described.groupBy("description_source").count()) == [("live", 43), ("template", 1)]
+    sources = described.groupBy("description_source").count()
+    assert tuples(sources) == [("live", 43), ("template", 1)]
     calls = sorted(journal.entries())
     assert {tuple(call[1:]) for call in calls} == {("https://llm.example", "Bearer t0k", "m")}
     # After each task's first call, 40 remain, which take two seconds at 20 a second.
@@ -141,10 +148,13 @@ GOOD_COPY = LONG_TEMPLATE.format(title="Oak Bowl 20", vendor="Acme", product_typ
     ids=["sound", "invented", "open slot", "cut off", "stuffed", "flat", "empty"],
 )
 def test_poor_copy_is_held_back_with_its_reasons(spark, copy, reasons, claims):
-    calls = table(spark, "provider_calls", [{"sku": "B", "http_status": 200, "body": reply_body(copy)}])
-    products = table(spark, "stored_products", [{"sku": "B", "title": "Oak Bowl 20", "tags": "kitchen"}])
-    scored = score_descriptions(calls, products)
-    assert tuples(scored, "reasons", "unsupported_claims", "held_back") == [(reasons, claims, bool(reasons))]
+    call = {"sku": "B", "http_status": 200, "body": reply_body(copy)}
+    product = {"sku": "B", "title": "Oak Bowl 20", "tags": "kitchen"}
+    (scored,) = score_descriptions(
+        table(spark, "provider_calls", [call]), table(spark, "stored_products", [product])
+    ).collect()
+    assert (scored.reasons, scored.unsupported_claims) == (reasons, claims)
+    assert scored.held_back == bool(reasons)
 
 
 def test_every_generated_text_gets_one_score(spark, awkward):

@@ -49,7 +49,9 @@ def test_each_type_has_five_different_products_in_the_sample(spark, data_dir):
     sizes = Counter(map(type_of, products.values()))
     sample = dicts(review_sample(spark, data_dir))
     assert sorted((row["product_type"], row["slot"], row["type_products"]) for row in sample) == [
-        (kind, slot + 1, size) for kind, size in sorted(sizes.items()) for slot in range(min(size, 5))
+        (kind, slot + 1, size)
+        for kind, size in sorted(sizes.items())
+        for slot in range(min(size, 5))
     ]
     assert len({row["row_id"] for row in sample}) == len(sample)
     for row in sample:

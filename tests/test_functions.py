@@ -31,7 +31,8 @@ def apply(spark):
 
 def test_stripping_and_splitting_agree_on_what_white_space_is(apply):
     # Python also counts four control characters that Unicode does not.
-    spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
+    characters = map(chr, range(sys.maxunicode))
+    spaces = [c for c in characters if c.isspace() and not "\x1c" <= c <= "\x1f"]
     samples = [f"{space}a{space}b{space}" for space in spaces]
     assert apply(text.strip_white_space, samples) == [sample[1:-1] for sample in samples]
     assert apply(text.words, samples) == [["a", "b"]] * len(samples)
@@ -62,7 +63,8 @@ def test_price_text_is_the_shortest_plain_decimal(apply):
     prices = [45.5, 0.0, -0.0, -3.0, 0.0005, 1e7, 23456789.1, 2e23, 2.82879384806159e17, 5e-324]
     prices += [float(f"{random.uniform(-9, 9):.{n % 15}f}e{n % 41 - 20}") for n in range(600)]
     plain = [f"{Decimal(repr(price)):f}" for price in prices]
-    assert apply(numbers.plain_decimal, prices, "double") == [p if "." in p else p + ".0" for p in plain]
+    with_point = [digits if "." in digits else f"{digits}.0" for digits in plain]
+    assert apply(numbers.plain_decimal, prices, "double") == with_point
     assert apply(numbers.plain_decimal, [None, math.nan, math.inf], "double") == [None] * 3
 
 
@@ -79,9 +81,9 @@ def test_only_decimal_text_is_read_as_a_number(apply):
 
 
 def test_whole_numbers_are_told_by_their_digits(apply):
-    whole = {"8": 8, " -8.00 ": -8, "1.5e1": 15, "1200e-2": 12, "0.0e-9": 0, f"{2**63 - 1}.0": 2**63 - 1}
+    whole = ["8", " -8.00 ", "1.5e1", "1200e-2", "0.0e-9", f"{2**63 - 1}.0", "1e400"]
     fractions = ["8.5", "1e-1", "1201e-2", "9007199254740993.5", "1e-400", "eight"]
-    assert apply(numbers.parse_whole_number, whole) == list(whole.values())
+    assert set(apply(numbers.is_whole_number_text, whole)) == {True}
     assert set(apply(numbers.is_whole_number_text, fractions)) == {False}
 
 
@@ -98,9 +100,11 @@ def test_json_is_valid_only_as_a_whole(apply):
 
 
 def test_tasks_and_expressions_read_a_reply_alike(apply):
+    def content(body):
+        return replies.reply_content(replies.parse_reply(F.lit(200), body))
+
     bodies = [call["body"] for call in awkward_tables(seed=2)["provider_calls"]]
-    contents = apply(lambda body: replies.reply_content(replies.parse_reply(F.lit(200), body)), bodies)
-    assert contents == [Reply(200, body).content() for body in bodies]
+    assert apply(content, bodies) == [Reply(200, body).content() for body in bodies]
 
 
 def test_times_are_shown_in_utc_across_clock_changes(apply):
@@ -109,10 +113,12 @@ def test_times_are_shown_in_utc_across_clock_changes(apply):
     clocks = [moment.astimezone(timezone.utc).replace(tzinfo=None) for moment in moments]
     assert apply(times.iso_text, moments, "timestamp") == [clock.isoformat() for clock in clocks]
     assert apply(times.utc_date, moments, "timestamp") == [clock.date() for clock in clocks]
-    assert apply(times.report_key, [at(), None], "timestamp") == ["reports/summary_20250301.json", None]
+    keys = apply(times.report_key, [at(), None], "timestamp")
+    assert keys == ["reports/summary_20250301.json", None]
 
 
 def test_digests_tell_nulls_empties_and_boundaries_apart(spark):
-    keys = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("null", "a"), ('a","b', "c"), ("a", 'b","c')]
+    keys = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("null", "a")]
+    keys += [('a","b', "c"), ("a", 'b","c')]
     digests = spark.createDataFrame(keys, "one string, two string").select(digest("one", "two"))
     assert digests.distinct().count() == len(keys)

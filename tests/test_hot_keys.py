@@ -88,8 +88,8 @@ def test_price_runs_are_mended_across_any_number_of_slices(spark, tmp_path, chan
     random = Random(6)
     changes = accumulate(random.random() < change_rate for _ in range(400))
     feed = [
-        {"sku": random.choice("AAAAAABBC"), "updated_at": at(minutes=minute), "price": 1.0 + count % 2}
-        for minute, count in enumerate(changes)
+        {"sku": random.choice("AAAAAABBC"), "updated_at": at(minutes=minute), "price": 1.0 + n % 2}
+        for minute, n in enumerate(changes)
     ]
     data_dir = write_tables(tmp_path, {"product_feed": feed})
     assert_matches_sql(price_history(spark, data_dir), PRICE_HISTORY_SQL, data_dir)

@@ -16,11 +16,12 @@ from shelfwright.plans.matching import VENDOR_NAME_GROUPS_SQL, vendor_name_group
 from tests.support import assert_matches_sql, table, tuples, write_tables
 
 
-@pytest.mark.parametrize("finish_edges", [0, 10_000])
-def test_chains_stars_and_rings_each_form_one_component(spark, finish_edges):
-    chain, star, ring = ([f"{shape}{n:02}" for n in range(40)] for shape in ("chain", "star", "ring"))
+@pytest.mark.parametrize("finish_bytes", [0, 10_000])
+def test_chains_stars_and_rings_each_form_one_component(spark, finish_bytes):
+    shapes = ("chain", "star", "ring")
+    chain, star, ring = ([f"{shape}{n:02}" for n in range(40)] for shape in shapes)
     edges = [*pairwise(chain), *((star[0], ray) for ray in star), *pairwise([*ring, ring[0]])]
-    components = connected_components(spark.createDataFrame(edges, ["a", "b"]), finish_edges)
+    components = connected_components(spark.createDataFrame(edges, ["a", "b"]), finish_bytes)
     members = defaultdict(list)
     for node, component in tuples(components):
         members[component].append(node)
@@ -28,8 +29,9 @@ def test_chains_stars_and_rings_each_form_one_component(spark, finish_edges):
 
 
 def test_placeholders_and_zero_barcodes_link_nothing(spark):
-    labels = [("c", "1"), ("b", "1"), ("b", "2"), ("a", "2"), ("N/A", "2"), ("N/A", "3"), ("x", "3")]
-    labels += [("x", "000"), ("y", "000"), ("y", "01"), ("", "1"), (None, "1"), ("z", None)]
+    labels = [("c", "1"), ("b", "1"), ("b", "2"), ("a", "2"), ("N/A", "2"), ("N/A", "3")]
+    labels += [("x", "3"), ("x", "000"), ("y", "000"), ("y", "01")]
+    labels += [("", "1"), (None, "1"), ("z", None)]
     feed = table(spark, "product_feed", [{"sku": sku, "barcode": code} for sku, code in labels])
     assert tuples(identity_groups(feed)) == [
         ("N/A", "N/A", 1),
@@ -45,7 +47,8 @@ def test_slips_are_found_in_names_of_any_length(spark, tmp_path):
         name = "".join(random.choices("abc1", k=length))
         for _ in range(5):
             place = random.choice([0, len(name) - 1, random.randrange(len(name))])
-            name = name[:place] + random.choice(["", "x", "X-", "xy"]) + name[place + random.randrange(2) :]
+            slip = random.choice(["", "x", "X-", "xy"])
+            name = name[:place] + slip + name[place + random.randrange(2) :]
             names += [name] * random.randrange(1, 3)
     data_dir = write_tables(tmp_path, {"product_feed": [{"vendor": name} for name in names]})
     assert_matches_sql(vendor_name_groups(spark, data_dir), VENDOR_NAME_GROUPS_SQL, data_dir)
@@ -58,7 +61,8 @@ def test_exactly_the_similar_pairs_are_found_at_every_length(spark, threshold):
     titles = set()
     for length in range(1, 33):
         family = random.sample(vocabulary, length + 2)
-        titles.update(" ".join(random.sample(family, length + random.randrange(3))) for _ in range(9))
+        for _ in range(9):
+            titles.add(" ".join(random.sample(family, length + random.randrange(3))))
     expected = []
     for a, b in combinations(sorted(titles), 2):
         one, other = set(a.split()), set(b.split())

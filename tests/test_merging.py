@@ -13,7 +13,8 @@ from tests.support import at, table, tuples
 @pytest.fixture
 def stored(spark):
     skus = ("fixed", "late", "tied", None)
-    return table(spark, "stored_products", [{"sku": s, "price": -1.0, "updated_at": at()} for s in skus])
+    rows = [{"sku": sku, "price": -1.0, "updated_at": at()} for sku in skus]
+    return table(spark, "stored_products", rows)
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def test_merging_the_same_feed_again_changes_no_value(spark, stored, feed, tmp_p
     assert tuples(twice.drop("action")) == tuples(once.drop("action"))
 
 
-def test_a_stopped_merge_leaves_the_earlier_table_and_a_rerun_finishes(spark, stored, feed, tmp_path):
+def test_a_stopped_merge_leaves_the_earlier_table_until_a_rerun(spark, stored, feed, tmp_path):
     output = str(tmp_path)
     with pytest.raises(IncompleteTableError):
         current_products(spark, output)

@@ -48,7 +48,8 @@ def test_suggested_tags_beat_the_commonest_tags(spark, sample, stored, unseen):
     suggested = defaultdict(set)
     for row_id, tag in tuples(learning.suggest_tags(spark, sample), "row_id", "tag"):
         suggested[row_id].add(tag)
-    commonest = {tag for tag, _ in Counter(t for row in stored for t in tags_of(row)).most_common(3)}
+    usage = Counter(tag for row in stored for tag in tags_of(row))
+    commonest = {tag for tag, _ in usage.most_common(3)}
     own = {row_id: tags_of(row) for row_id, row in unseen.items() if tags_of(row)}
     hits = mean(bool(tags & suggested[row_id]) for row_id, tags in own.items())
     assert hits > mean(bool(tags & commonest) for tags in own.values()) + 0.35
@@ -56,7 +57,7 @@ def test_suggested_tags_beat_the_commonest_tags(spark, sample, stored, unseen):
 
 def test_estimated_prices_beat_the_median_price(spark, sample, stored, unseen):
     estimates = tuples(learning.estimate_prices(spark, sample))
-    judged = [(stated, estimate) for row_id, stated, estimate in estimates if stated and row_id in unseen]
+    judged = [(stated, guess) for key, stated, guess in estimates if stated and key in unseen]
     usual = median(row["price"] for row in stored if 0 < (row["price"] or 0) < math.inf)
     error = median(abs(math.log(estimate / stated)) for stated, estimate in judged)
     assert error < 0.55 * median(abs(math.log(usual / stated)) for stated, _ in judged)
@@ -97,14 +98,15 @@ def test_discovered_categories_follow_the_types_that_they_are_not_shown(spark, s
     found = categories.discover_categories(products.where(F.trim("product_type") != ""))
     members = defaultdict(list)
     for row in dicts(found.dropna(subset="category_id")):
-        members[row["category_id"], row["category_name"], row["category_size"]].append(row["product_type"].strip())
+        category = (row["category_id"], row["category_name"], row["category_size"])
+        members[category].append(row["product_type"].strip())
     assert all(name and size == len(types) for (_, name, size), types in members.items())
     in_majority = sum(Counter(types).most_common(1)[0][1] for types in members.values())
     assert in_majority / found.count() > 0.6
 
 
 def test_only_untyped_products_are_given_a_category(spark, awkward):
-    products = first_products(awkward)
-    untyped = [key for key, row in products.items() if (row["product_type"] or "").strip() in ("", "General")]
+    types = {key: row["product_type"] or "" for key, row in first_products(awkward).items()}
+    untyped = [key for key, name in types.items() if name.strip() in ("", "General")]
     found = learning.discover_product_categories(spark, awkward)
     assert tuples(found, "row_id") == [(row_id,) for row_id in sorted(untyped)]

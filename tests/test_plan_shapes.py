@@ -8,15 +8,17 @@ import pytest
 
 from shelfwright.operators import skew
 from shelfwright.plans import all_plans
+from tests.support import settings
 
 
 @pytest.fixture
 def plan_of(spark, sample, capsys, monkeypatch):
-    """The plan that a query has when no lookup table is small enough to broadcast."""
+    """The plan that a query has on large tables: many splits, and no lookup is broadcast."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
 
     def explain(name):
-        all_plans()[name](spark, sample).explain("formatted")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            all_plans()[name](spark, sample).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -42,7 +44,7 @@ def steps(plan):
 def test_work_stays_in_the_jvm_with_no_spare_shuffle(plan_of, name, shuffles):
     plan = steps(plan_of(name))
     assert plan.count("Exchange") == shuffles
-    assert not [step for step in plan if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(plan))
 
 
 @pytest.mark.parametrize(

@@ -53,8 +53,9 @@ def test_each_key_is_sent_once_and_a_failure_costs_only_its_product(products, st
 
 
 def test_a_later_run_tries_only_what_failed(products, storefront, tmp_path):
+    services = Services(storefront=storefront)
     for run_id in (1, 2):
-        run = publish_products(products, Services(storefront=storefront), str(tmp_path / "out"), run_id)
+        run = publish_products(products, services, str(tmp_path / "out"), run_id)
     assert tuples(run.outcomes, "product_id", "status", "earlier_attempts") == [
         (1, "already_published", 1),
         (2, "already_published", 1),
@@ -109,13 +110,14 @@ def test_the_http_storefront_tells_creation_from_refusal_and_error():
         shop.create({"answer": 503}, "key")
 
 
-def test_the_daily_run_reports_a_stop_and_a_rerun_replaces_only_its_date(spark, storefront, tmp_path):
+def test_a_stop_is_reported_and_a_rerun_replaces_only_its_date(spark, storefront, tmp_path):
     raw = tmp_path / "raw.csv"
     locations, services = Locations.under(str(tmp_path)), Services(storefront=storefront)
     raw.write_text("title,sku\nMug,M\n Mug,M\n")
     run_daily(spark, str(raw), locations, services, datetime(2025, 3, 1, 2))
     first_day = report(tmp_path, "20250301")
-    assert (first_day["execution_date"], first_day["status"]) == ("2025-03-01T02:00:00", "completed")
+    assert first_day["execution_date"] == "2025-03-01T02:00:00"
+    assert first_day["status"] == "completed"
 
     raw.write_text("title,sku\nMug,M\nJug,J\nJug,J\n ,E\n")
     with pytest.raises(Exception, match="executor lost"):
@@ -143,7 +145,7 @@ def test_the_daily_run_reports_a_stop_and_a_rerun_replaces_only_its_date(spark,
     assert [title for title in storefront.sent() if title] == ["Jug", "Mug"]
 
 
-def test_nothing_is_published_from_a_table_that_fails_the_gate(spark, storefront, tmp_path, monkeypatch):
+def test_nothing_is_published_if_the_gate_fails(spark, storefront, tmp_path, monkeypatch):
     def write_with_a_stray_row(rows, path):
         written = replace_table(rows, path)
         written.limit(1).write.mode("append").parquet(path)
@@ -151,7 +153,8 @@ def test_nothing_is_published_from_a_table_that_fails_the_gate(spark, storefront
 
     monkeypatch.setattr(cleaning, "replace_table", write_with_a_stray_row)
     feed = table(spark, "product_feed", [{"title": "Mug"}])
+    locations = Locations.under(str(tmp_path))
     with pytest.raises(IncompleteTableError):
-        run_daily(spark, feed, Locations.under(str(tmp_path)), Services(storefront=storefront), at())
+        run_daily(spark, feed, locations, Services(storefront=storefront), at())
     assert storefront.sent() == []
     assert set(report(tmp_path, "20250301")["components"].values()) == {"failed"}

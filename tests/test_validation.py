@@ -47,7 +47,8 @@ def test_rows_and_json_records_are_held_to_the_same_bounds(spark):
 
 
 def test_a_table_may_lack_columns_add_others_or_hold_numbers_as_text(spark):
-    rows = spark.createDataFrame([(1, "A", "free", "red"), (2, "B", "2", None)], "id int, title string, price string, colour string")
+    values = [(1, "A", "free", "red"), (2, "B", "2", None)]
+    rows = spark.createDataFrame(values, ["id", "title", "price", "colour"])
     assert tuples(row_violations(rows, "id")) == [
         (1, "colour", "unknown"),
         (1, "price", "type"),
@@ -58,7 +59,8 @@ def test_a_table_may_lack_columns_add_others_or_hold_numbers_as_text(spark):
 
 def test_each_json_record_is_accepted_or_quarantined_once(spark, tmp_path):
     exact = SOUND | {"inventory_quantity": 2**63 - 1, "price": -0.0, "images": [], "vendor": " x "}
-    records = json_records(spark, exact, SOUND | {"inventory_quantity": 8.0}, SOUND | {"sku": 7}, [])
+    whole = SOUND | {"inventory_quantity": 8.0}
+    records = json_records(spark, exact, whole, SOUND | {"sku": 7}, [])
     load_json(json_records(spark, *[SOUND] * 9, *[{}] * 9), str(tmp_path))
     routed = load_json(records.union(records), str(tmp_path))
     first, second = dicts(routed.accepted.orderBy("record_id"))
