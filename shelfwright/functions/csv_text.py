@@ -26,12 +26,12 @@ def split_records(content: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    """The texts of a record's fields. An empty one is null, whether it is quoted or not."""
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.transform(written, _unquoted)
 
 
-def field_value(field: Column) -> Column:
-    """The text that a written field stands for; null if it is empty, quoted or not."""
+def _unquoted(field: Column) -> Column:
     closed = F.rtrim(field)
     inside = F.replace(F.substr(closed, F.lit(2), F.length(closed) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & closed.endswith('"') & (closed != '"')
@@ -41,9 +41,7 @@ def field_value(field: Column) -> Column:
 def header_names(content: Column) -> Column:
     """The names in the first record of a CSV text, as written; none if there is no record."""
     first_record = F.regexp_substr(content, F.lit(RECORD))
-    names = F.transform(
-        split_fields(first_record), lambda field: F.coalesce(field_value(field), F.lit(""))
-    )
+    names = F.transform(split_fields(first_record), lambda name: F.coalesce(name, F.lit("")))
     return F.coalesce(names, F.array().cast("array<string>"))
 
 

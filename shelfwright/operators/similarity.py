@@ -35,8 +35,7 @@ def similar_titles(feed: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Dat
         .where((F.col("vendor") != "") & F.col("title").rlike("[A-Za-z0-9]"))
         .distinct()
         .withColumn("words", ascii_words(F.col("title")))
-        .withColumn("size", F.size("words"))
-    )
+    ).withColumn("size", F.size("words"))
     longest_short = min(MAX_SHORT_WORDS, math.ceil(3 / (1 - threshold)) - 1)
     short_pairs = _short_pairs(titles.where(F.col("size") <= longest_short), threshold)
     pairs = short_pairs.unionByName(_long_pairs(titles, longest_short + 1, threshold))

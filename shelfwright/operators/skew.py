@@ -97,12 +97,13 @@ def join_on(
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than there are cores, ahead of heavy per-row work.
+    """Spread a small scan evenly over the cores, ahead of heavy per-row work.
 
-    A large input has more partitions than that, and so is never shuffled.
+    Its rows may all lie in one or two Parquet row groups. A large input has more partitions than
+    there are cores, and is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.columns import all_of, once
-from shelfwright.functions.csv_text import field_value, header_names, lower_all
+from shelfwright.functions.columns import all_of
+from shelfwright.functions.csv_text import header_names, lower_all
 from shelfwright.functions.numbers import (
     DECIMAL,
     is_bigint_text,
@@ -59,7 +59,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
         "file_id",
         (F.col("place") + 1).alias("column_no"),
         "column_name",
-        F.when(F.col("record_no") > 0, field_value(F.get("fields", "place"))).alias("value"),
+        F.when(F.col("record_no") > 0, F.get("fields", "place")).alias("value"),
     )
     fits = {
         "bigint": is_bigint_text(value),
@@ -83,7 +83,7 @@ def type_violations(records: DataFrame, contract: RecordContract = PRODUCT) -> D
         records.where(F.col("record_no") > 0)
         .select("*", F.posexplode("names").alias("place", "field"))
         .where(name.isin([field.name for field in typed]))
-        .withColumn("raw_value", once(field_value(F.get("fields", "place"))))
+        .withColumn("raw_value", F.get("fields", "place"))
         .select("file_id", "record_no", name, text)
     )
     fits = F.coalesce(*(F.when(name == field.name, TEXT_FITS[field.kind](text)) for field in typed))

@@ -88,12 +88,12 @@ def generate_description(spark: SparkSession, data_dir: str) -> DataFrame:
     services = rehearsal_services(read_table(spark, data_dir, "provider_calls"))
     stored = read_table(spark, data_dir, "stored_products")
     asked = describing.ask_provider(stored, services.providers[0], services)
-    replies = replace_table(asked, scratch_folder(spark, "replies"))
-    return replies.withColumn("raised", F.col("error_text").isNotNull()).drop("error_text")
+    return replace_table(asked, scratch_folder(spark, "replies"))
 
 
 GENERATE_DESCRIPTION_SQL = f"""
-SELECT product_id, http_status, body AS reply, call_id IS NULL AS raised
+SELECT product_id, http_status, body AS reply,
+       if(call_id IS NULL, 'no reply is recorded for this product', NULL) AS error_text
 FROM stored_products p LEFT JOIN {sql.LATEST_REPLIES} r ON r.sku = p.sku AND provider = 'primary'
 """
 

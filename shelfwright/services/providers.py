@@ -39,6 +39,9 @@ class Reply(NamedTuple):
         return storable(content) if isinstance(content, str) else None
 
 
+NOT_RECORDED = Reply(error_text="no reply is recorded for this product")
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
@@ -107,9 +110,7 @@ class RecordedProvider(Provider):
 
     def complete(self, request: Request) -> Reply:
         recorded = (request.context or {}).get(self.name)
-        if recorded is None:
-            raise LookupError(f"{self.name} was never asked about this product")
-        return Reply(**recorded)
+        return Reply(**recorded) if recorded else NOT_RECORDED
 
 
 class Answer(NamedTuple):

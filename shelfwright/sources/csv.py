@@ -1,7 +1,7 @@
 """Reading suppliers' header CSV files, whose columns differ from file to file.
 
 Files become *records*: rows with ``file_id``, ``record_no`` (0 for the header, then from 1), the
-file's ``header`` and its lower-case ``names``, and the record's ``fields`` as they are written.
+file's ``header`` and its lower-case ``names``, and the texts of the record's ``fields``.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.functions.columns import named, text_array
+from shelfwright.functions.columns import text_array
 from shelfwright.functions.csv_text import (
     BYTE_ORDER_MARK,
     ends_inside_quotes,
-    field_value,
     header_names,
     lower_all,
     split_fields,
@@ -91,13 +90,12 @@ def product_rows(
     remaining fields go into the map ``other_fields``.
     """
     names = (*CORE.names, *further)
-    written = records.where(F.col("record_no") > 0).select(
+    return records.where(F.col("record_no") > 0).select(
         *RECORD_ORDER,
-        *(_written_field(F.lit(name)).alias(name) for name in names),
+        *(_field(F.lit(name)).alias(name) for name in names),
         *([_other_fields(names).alias("other_fields")] if keep_others else []),
         (F.size("fields") != F.size("names")).alias("malformed"),
     )
-    return written.withColumns({name: field_value(named(name)) for name in names})
 
 
 def all_product_columns(files: CsvFiles) -> DataFrame:
@@ -115,14 +113,14 @@ def all_product_columns(files: CsvFiles) -> DataFrame:
     return product_rows(files.records, names, keep_others=len(names) < len(commonest))
 
 
-def _written_field(name: Column) -> Column:
-    """A record's field under the lower-case ``name``, as written; null if it has none."""
+def _field(name: Column) -> Column:
+    """A record's field under the lower-case ``name``; null if it has none."""
     return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
 
 
 def _other_fields(covered: Sequence[str]) -> Column:
     names = F.array_except("names", text_array(covered))
-    return F.map_from_arrays(names, F.transform(names, lambda n: field_value(_written_field(n))))
+    return F.map_from_arrays(names, F.transform(names, _field))
 
 
 def _file_columns(content: str) -> list[Column]:

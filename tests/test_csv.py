@@ -8,7 +8,6 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from shelfwright.functions.csv_text import field_value
 from shelfwright.sources import csv
 from tests.awkward import csv_content
 from tests.support import dicts, settings, table, tuples
@@ -30,7 +29,7 @@ def test_what_a_csv_writer_writes_is_read_back(spark):
     ]
     text = io.StringIO()
     python_csv.writer(text).writerows(rows)
-    values = F.transform("fields", lambda field: F.coalesce(field_value(field), F.lit("")))
+    values = F.transform("fields", lambda field: F.coalesce(field, F.lit("")))
     read = records_of(spark, text.getvalue()).select("record_no", values)
     assert tuples(read) == list(enumerate(rows))
 
