@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -102,7 +103,8 @@ def _services_and_folder(spark: SparkSession, options: Options) -> tuple[Service
     """A sandbox run gets a subfolder, or real runs would take its listings for published."""
     services = configured_services(spark)
     if options.sandbox:
-        return replace(services, storefront=SandboxStorefront()), f"{options.folder}/sandbox"
+        folder = posixpath.join(options.folder, "sandbox")
+        return replace(services, storefront=SandboxStorefront()), folder
     return services, options.folder
 
 

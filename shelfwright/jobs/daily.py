@@ -30,6 +30,7 @@ class Locations:
     @classmethod
     def under(cls, root: str, mirror: str | None = None) -> Locations:
         """The usual layout within one folder."""
+        root = root.rstrip("/")
         return cls(f"{root}/clean", f"{root}/publishing", root, mirror)
 
 

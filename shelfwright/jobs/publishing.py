@@ -39,6 +39,7 @@ from shelfwright.operators.publishing import (
     track_record,
     with_result,
 )
+from shelfwright.operators.skew import measured
 from shelfwright.record import PRODUCT
 from shelfwright.services.errors import error_text
 from shelfwright.services.http import SERVER_ERROR
@@ -102,9 +103,9 @@ def publish_products(
     earlier_attempts = read_ledger(products.sparkSession, folder).where(F.col("run_id") != run_id)
     if history is not None:
         earlier_attempts = earlier_attempts.unionByName(history, allowMissingColumns=True)
-    earlier = track_record(earlier_attempts)
+    earlier = measured(track_record(earlier_attempts))
     due = keep_first(keyed, ["listing_key"], ["product_id"]).join(
-        earlier.where("was_created"), "listing_key", "left_anti"
+        earlier.table.where("was_created"), "listing_key", "left_anti"
     )
     descriptions, attempts = describe_and_send(due, services, folder, run_id)
     outcomes = replace_table(

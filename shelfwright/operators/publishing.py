@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.json_text import json_with_nulls
 from shelfwright.functions.listings import attempt_status, listing, listing_key
-from shelfwright.operators.skew import lookup_join
+from shelfwright.operators.skew import Lookup, lookup_join
 from shelfwright.operators.tasks import Handler, call_in_batches
 from shelfwright.services import http
 from shelfwright.services.errors import attempt
@@ -70,7 +70,7 @@ def track_record(attempts: DataFrame) -> DataFrame:
     )
 
 
-def product_outcomes(products: DataFrame, earlier: DataFrame, attempts: DataFrame) -> DataFrame:
+def product_outcomes(products: DataFrame, earlier: Lookup, attempts: DataFrame) -> DataFrame:
     """What a run made of each product, given the ``track_record`` before it and its own attempts.
 
     A product that was not sent is ``already_published``, or ``skipped`` for one with the same key.

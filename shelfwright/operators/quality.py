@@ -59,6 +59,11 @@ def with_warning(counts: DataFrame) -> DataFrame:
     return counts.withColumn("has_warning", F.col("missing_titles") + F.col("missing_vendors") > 0)
 
 
+def quality_report(products: DataFrame) -> DataFrame:
+    """One row with the quality counts of a table, raw or clean, and ``has_warning``."""
+    return with_warning(products.agg(*quality_counts()))
+
+
 def quality_before_and_after(feed: DataFrame) -> DataFrame:
     """The quality counts of the feed (stage ``raw``) and its products (``clean``), in one pass."""
     products = feed.groupBy(*PRODUCT_KEY).agg(*quality_counts())

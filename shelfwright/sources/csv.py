@@ -13,32 +13,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import text_array
-from shelfwright.functions.csv_text import (
-    BYTE_ORDER_MARK,
-    ends_inside_quotes,
-    header_names,
-    lower_all,
-    split_fields,
-    split_records,
-)
-from shelfwright.operators.ordered import with_running_max, with_running_sum
-from shelfwright.operators.skew import lookup_join, use_all_cores
+from shelfwright.functions.csv_text import header_names, lower_all, split_fields, split_records
+from shelfwright.operators.skew import lookup_join, spread, use_all_cores
 from shelfwright.record import CORE
-from shelfwright.sources.tables import BYTES_PER_BATCH
-from shelfwright.workspace import materialize
+from shelfwright.sources.csv_lines import records_from_lines
 
 RECORD_ORDER = ("file_id", "record_no")
 # Header names that cannot become columns.
 RESERVED = (*RECORD_ORDER, "malformed", "other_fields", "row_id", "product_id", "")
 
-# A file up to this size is read in one piece. A larger one is shared out among tasks.
+# One task parses a file of up to this size. A longer one's records are dealt out to all tasks.
+ONE_TASK_BYTES = 1024 * 1024
+# A file beyond this size is not even read in one piece, but line by line by many tasks.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 # So many further names get a column each. Any others go into the map column other_fields.
 MAX_FURTHER_COLUMNS = 200
 
 
 class CsvFiles(NamedTuple):
-    """A set of CSV files: the ``names`` of each header, which are cheap to get, and the records."""
+    """A set of CSV files: the ``names`` of each header, and all the records."""
 
     headers: DataFrame
     records: DataFrame
@@ -51,33 +44,36 @@ def read_uniform_csv(spark: SparkSession, path: str, schema: str | None = None)
     )
 
 
-def read_files(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> CsvFiles:
-    """A CSV file, or all files under a folder. A file's id is its path."""
+def read_files(spark: SparkSession, path: str) -> CsvFiles:
+    """A CSV file, or all files under a folder, of any size. A file's id is its path."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    is_small = F.col("length") <= whole_file_bytes
-    small = from_contents(files.where(is_small).select(*_file_columns("content")))
-    if files.where(~is_small).select("path").isEmpty():
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    small = read_whole(files.where(~is_large))
+    if files.where(is_large).select("path").isEmpty():
         return small
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    large = _from_lines(lines.where(F.col("_metadata.file_size") > whole_file_bytes))
+    large = read_by_line(spark, path, is_large)
     return CsvFiles(small.headers.union(large.headers), small.records.union(large.records))
 
 
-def stream_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the CSV files that land under a folder, as a stream. Files are read whole."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    return from_contents(files.select(*_file_columns("value"))).records
+def read_whole(binary_files: DataFrame) -> CsvFiles:
+    """The files of a ``binaryFile`` scan or stream."""
+    return _from_sized(_with_file(binary_files, "content"))
+
+
+def read_by_line(spark: SparkSession, path: str, which: Column) -> CsvFiles:
+    """The files under ``path`` whose ``_metadata`` meets a condition, each read by many tasks."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(which)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    texts = records_from_lines(_with_file(lines, "value", place.alias("place")))
+    headers = _with_header(texts.where(F.col("record_no") == 0), "record")
+    headers = headers.select("file_id", "header", "names")
+    records = _as_records(lookup_join(texts, headers, ["file_id"], ["record_no"]))
+    return CsvFiles(headers.select("names"), records)
 
 
 def from_contents(files: DataFrame) -> CsvFiles:
     """The files of a table that has a ``file_id`` and the whole ``content`` of each."""
-    texts = _with_header(use_all_cores(files.select("file_id", "content")), "content").select(
-        "*", F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
-    )
-    return CsvFiles(_with_header(files, "content").select("names"), _as_records(texts))
+    return _from_sized(files.select("file_id", "content", F.octet_length("content").alias("size")))
 
 
 def product_rows(
@@ -123,9 +119,22 @@ def _other_fields(covered: Sequence[str]) -> Column:
     return F.map_from_arrays(names, F.transform(names, _field))
 
 
-def _file_columns(content: str) -> list[Column]:
-    text = F.make_valid_utf8(F.col(content).cast("string"))
-    return [F.col("_metadata.file_path").alias("file_id"), text.alias("content")]
+def _with_file(scan: DataFrame, text: str, *further: Column) -> DataFrame:
+    """What a file scan read, as ``content``, with the ``file_id`` and ``size`` of its file."""
+    return scan.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_size").alias("size"),
+        F.make_valid_utf8(F.col(text).cast("string")).alias("content"),
+        *further,
+    )
+
+
+def _from_sized(files: DataFrame) -> CsvFiles:
+    is_long = F.col("size") > ONE_TASK_BYTES
+    of_short = _record_texts(use_all_cores(files.where(~is_long)))
+    of_long = spread(_record_texts(files.where(is_long)), *RECORD_ORDER)
+    headers = _with_header(files, "content").select("names")
+    return CsvFiles(headers, _as_records(of_short.union(of_long)))
 
 
 def _with_header(rows: DataFrame, text: str) -> DataFrame:
@@ -133,51 +142,11 @@ def _with_header(rows: DataFrame, text: str) -> DataFrame:
     return headed.withColumn("names", lower_all(F.col("header")))
 
 
+def _record_texts(contents: DataFrame) -> DataFrame:
+    records = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
+    return _with_header(contents, "content").select("file_id", "header", "names", records)
+
+
 def _as_records(texts: DataFrame) -> DataFrame:
     fields = split_fields(F.col("record")).alias("fields")
     return texts.select("file_id", F.col("record_no").cast("bigint"), "header", "names", fields)
-
-
-def _from_lines(text_lines: DataFrame) -> CsvFiles:
-    """Files that were read line by line, with quoted line breaks put back."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    lines = materialize(text_lines.select(*_file_columns("value"), place.alias("place")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "content")))["content"]
-    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
-    texts = materialize(
-        lines.join(_record_numbers(lines), ["file_id", "place"])
-        .groupBy("file_id", "record_no")
-        .agg(record.alias("record"))
-    )
-    headers = _with_header(texts.where(F.col("record_no") == 0), "record")
-    headers = headers.select("file_id", "header", "names")
-    records = _as_records(lookup_join(texts, headers, ["file_id"], ["record_no"]))
-    return CsvFiles(headers.select("names"), records)
-
-
-def _record_numbers(lines: DataFrame) -> DataFrame:
-    """The ``record_no`` of each line, leaving out the empty lines between records.
-
-    Whether a line ends inside quotes depends on whether it starts inside them. It *settles* the
-    matter if it ends alike either way; otherwise it keeps the state or *flips* it. The state at
-    any line is thus that of the last settling line, flipped as often as lines flipped since.
-    """
-    by_file = (["file_id"], ["place"])
-    line = F.ltrim("content", F.lit(BYTE_ORDER_MARK))
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    marks = lines.select(
-        "file_id",
-        "place",
-        line.isin("", "\r").alias("is_empty"),
-        ends_inside_quotes(line).cast("int").alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), line)).cast("int").alias("from_inside"),
-    )
-    marks = with_running_sum(marks, *by_file, (from_outside > from_inside).cast("int"), "flips")
-    settles = F.struct("place", (from_outside + F.col("flips")).alias("state"))
-    marks = with_running_max(marks, *by_file, F.when(from_outside == from_inside, settles), "last")
-    ends_record = (F.zeroifnull("last.state") + F.col("flips")) % 2 == 0
-    marks = marks.where(~(ends_record & F.col("is_empty"))).select(
-        "file_id", "place", ends_record.cast("int").alias("ends")
-    )
-    marks = with_running_sum(marks, *by_file, F.col("ends"), "ended")
-    return marks.select("file_id", "place", (F.col("ended") - F.col("ends")).alias("record_no"))

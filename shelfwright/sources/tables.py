@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from shelfwright.record import CORE, PRODUCT, RecordContract
 
@@ -61,10 +63,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of files with a declared schema, in batches of a limited size."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
 def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet files that land in ``folder`` as a stream of rows of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(folder)
+    return file_stream(spark, SCHEMAS[name]).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,11 +12,11 @@ from shelfwright.functions.times import slot_start, utc_date
 from shelfwright.jobs.quarantine import route_json
 from shelfwright.operators.cleaning import clean_values, conform_columns
 from shelfwright.operators.dedup import keep_last
-from shelfwright.record import CORE, PRODUCT, PRODUCT_KEY
-from shelfwright.sources import csv
+from shelfwright.record import PRODUCT_KEY
 from shelfwright.sources.tables import stream_folder
 from shelfwright.streaming.dedup import thin_repeats
 from shelfwright.streaming.job import StreamJob, appending, upserting
+from shelfwright.streaming.uploads import uploaded_products
 
 
 def ingest_new_files(
@@ -27,13 +27,12 @@ def ingest_new_files(
     The files are Parquet with the feed's schema, or header CSV.
     """
     if file_format == "csv":
-        declared = [name for name in PRODUCT.names if name not in CORE.names]
-        feed = csv.product_rows(csv.stream_records(spark, folder), declared)
+        feed = uploaded_products(spark, folder, staging=f"{checkpoint}/large_files")
     elif file_format == "parquet":
         feed = stream_folder(spark, folder, "product_feed")
     else:
         raise ValueError(f"raw files must be csv or parquet, not {file_format}")
-    return new_products(feed, output, checkpoint).catch_up()
+    return new_products(feed, output, f"{checkpoint}/products").catch_up()
 
 
 def new_products(feed: DataFrame, output: str, checkpoint: str) -> StreamJob:

@@ -9,7 +9,7 @@ import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from shelfwright.services.providers import Provider, Reply
 from shelfwright.services.storefronts import SandboxStorefront, Storefront
@@ -79,5 +79,18 @@ class WatchedStorefront(Storefront):
         self.journal.add({"key": idempotency_key, **listing})
         return SandboxStorefront().create(listing, idempotency_key)
 
+    def keys(self) -> set[str]:
+        return {entry["key"] for entry in self.journal.entries()}
+
     def sent(self) -> list[str]:
         return sorted(entry["title"] for entry in self.journal.entries())
+
+
+class InterruptedStorefront(WatchedStorefront):
+    """The first attempt at its task dies just after the third listing was created."""
+
+    def create(self, listing, idempotency_key):
+        listing_id = super().create(listing, idempotency_key)
+        if TaskContext.get().attemptNumber() == 0 and len(self.sent()) == 3:
+            raise SystemExit("executor lost")
+        return listing_id

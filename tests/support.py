@@ -25,9 +25,9 @@ START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
 def start_session() -> SparkSession:
-    """A local session. Its time zone is not UTC, so that any reliance on that shows."""
+    """A local session that retries a failed task once. It is not in UTC, to show reliance on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from shelfwright.jobs.cleaning import clean_feed, clean_input
 from shelfwright.operators.cleaning import clean_products
 from shelfwright.operators.dedup import keep_any
+from shelfwright.operators.quality import quality_report
 from shelfwright.plans.cleaning import dedup_by_key
 from shelfwright.record import CORE, PRODUCT_KEY
 from shelfwright.sources import parquet
@@ -37,6 +38,8 @@ def test_a_mixed_feed_is_cleaned_and_only_warned_about(spark, tmp_path, caplog):
     features = dict(tuples(clean.rows, "sku", "features"))
     assert features == {"K": "", "L": "High-quality product with excellent features"}
     assert (clean.raw_rows, clean.total_products) == (3, 2)
+    assert tuples(quality_report(clean.rows)) == [(2, 1, 0, True)]
+    assert tuples(quality_report(feed.limit(0))) == [(0, 0, 0, False)]
     assert (logging.WARNING, "1 lack a title, 0 a vendor") in [r[1:] for r in caplog.record_tuples]
     assert "Kettle" in caplog.text
 

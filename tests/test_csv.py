@@ -6,9 +6,11 @@ import csv as python_csv
 import io
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.sources import csv
+from shelfwright.operators.cleaning import clean_products
+from shelfwright.sources import csv, csv_lines
 from tests.awkward import csv_content
 from tests.support import dicts, settings, table, tuples
 
@@ -48,7 +50,7 @@ def test_short_and_long_records_are_kept_and_marked(spark):
     ]
 
 
-def test_files_shared_out_among_tasks_give_the_same_records(spark, tmp_path):
+def test_files_shared_out_among_tasks_give_the_same_records(spark, tmp_path, monkeypatch):
     random = Random(4)
     for number in range(12):
         (tmp_path / f"{number}.csv").write_bytes(csv_content(random, most_records=150).encode())
@@ -57,11 +59,22 @@ def test_files_shared_out_among_tasks_give_the_same_records(spark, tmp_path):
         "spark.sql.files.maxPartitionBytes": "1000",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
+    monkeypatch.setattr(csv, "ONE_TASK_BYTES", 1500)
+    assert tuples(csv.read_files(spark, str(tmp_path)).records) == whole
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 900)
     with settings(spark, small_tasks):
-        assert tuples(csv.read_files(spark, str(tmp_path), whole_file_bytes=900).records) == whole
+        assert tuples(csv.read_files(spark, str(tmp_path)).records) == whole
     assert len(whole) > 500
 
 
+def test_an_unclosed_quote_in_a_large_file_fails_the_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "broken.csv").write_text('title\nMug\n"Jug\n' + "Cup\n" * 100)
+    with pytest.raises(ValueError, match="record 2 of .*broken.csv has an unclosed quote"):
+        csv.read_files(spark, str(tmp_path))
+
+
 def test_a_single_file_can_be_read_even_if_it_is_not_utf8(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b"title,sku\nCaf\xe9,1\n")
     rows = csv.product_rows(csv.read_files(spark, str(tmp_path / "one.csv")).records)
@@ -71,7 +84,7 @@ def test_a_single_file_can_be_read_even_if_it_is_not_utf8(spark, tmp_path):
 def test_names_that_get_no_column_are_kept_in_a_map(spark, monkeypatch):
     monkeypatch.setattr(csv, "MAX_FURTHER_COLUMNS", 2)
     files = files_with(spark, "sku,colour,file_id,size\nA,red,9,XL", "sku,colour\nB,blue")
-    rows = csv.all_product_columns(files).orderBy("sku").collect()
+    rows = clean_products(csv.all_product_columns(files), ["file_id"]).orderBy("sku").collect()
     assert [(row.file_id, row.colour, row.other_fields) for row in rows] == [
         (1, "red", {"file_id": "9", "size": "XL"}),
         (2, "blue", {}),

@@ -14,7 +14,7 @@ from shelfwright.jobs.publishing import publish_products, publish_table, read_le
 from shelfwright.services.settings import Services
 from shelfwright.services.storefronts import HttpStorefront
 from shelfwright.sources.parquet import IncompleteTableError, replace_table
-from tests.fakes import Journal, ScriptedProvider, WatchedStorefront
+from tests.fakes import InterruptedStorefront, Journal, ScriptedProvider, WatchedStorefront
 from tests.support import at, dicts, table, tuples
 
 
@@ -81,7 +81,15 @@ def test_a_stopped_run_resumes_from_its_ledger(spark, storefront, tmp_path):
     assert tuples(read_ledger(spark, folder), "title") == [(title,) for title in titles]
     assert provider.asked() == titles
     assert all(storefront.sent().count(title) == 1 for title in recorded)
-    assert len({entry["key"] for entry in storefront.journal.entries()}) == len(titles)
+    assert len(storefront.keys()) == len(titles)
+
+
+def test_a_repeated_task_reuses_its_keys_and_is_recorded_once(spark, tmp_path):
+    storefront, folder = InterruptedStorefront(Journal(tmp_path / "listings")), str(tmp_path / "o")
+    products = table(spark, "stored_products", [{"title": title} for title in "abcde"])
+    publish_products(products, Services(storefront=storefront, tasks=1), folder, 1)
+    assert (len(storefront.sent()), len(storefront.keys())) == (3 + 5, 5)
+    assert tuples(read_ledger(spark, folder), "title") == [(title,) for title in "abcde"]
 
 
 def test_a_table_without_ids_or_prices_gives_listings_without_variants(spark, storefront, tmp_path):

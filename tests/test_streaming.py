@@ -12,6 +12,7 @@ import pytest
 
 from shelfwright.plans import streams
 from shelfwright.services.settings import Services
+from shelfwright.sources import csv
 from shelfwright.sources.tables import stream_folder
 from shelfwright.streaming import ingest, monitors, tables
 from shelfwright.streaming.dedup import thin_repeats
@@ -40,7 +41,7 @@ class Site:
 
     def lose_last_commit(self):
         """Leave the checkpoint as after a stop between a batch's writes and its commit."""
-        commits = self.root / "checkpoint" / "commits"
+        (commits,) = (self.root / "checkpoint").rglob("commits")
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
@@ -125,12 +126,14 @@ def test_each_key_is_ingested_once_as_one_of_its_rows(spark, site, feed):
     assert run().count() == len(clean)
 
 
-def test_csv_files_are_ingested_and_a_written_key_never_changes(spark, site):
+def test_csv_files_of_any_size_are_ingested_and_a_key_never_changes(spark, site, monkeypatch):
+    # The second upload is then too large to be read whole.
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 25)
     folder = Path(site.folder("raw"))
     assert ingest.ingest_new_files(spark, str(folder), *site.paths, "csv").count() == 0
     uploads = ["title,sku,price\nMug,M,5", "sku,Title,weight\nM,Mug,1\nJ,Jug,2"]
     for number, text in enumerate(uploads):
-        (folder / f"{number}.csv").write_text(text)
+        (folder / f"upload [{number}].csv").write_text(text)
         clean = ingest.ingest_new_files(spark, str(folder), *site.paths, "csv")
     assert tuples(clean, "title", "price", "weight") == [("Jug", 0.0, "2"), ("Mug", 5.0, None)]
 
