@@ -54,11 +54,15 @@ LISTED_FIELDS = PRODUCT.only(("title", "sku", "vendor", "product_type", "tags",
 
 LEDGER_SCHEMA = (
     "listing_key string, product_id bigint, title string, sku string, listing_id bigint, "
-    "error_text string, status string, attempted_at timestamp, run_id bigint"
+    "error_text string, status string, attempted_at timestamp"
 )
 DESCRIPTION_SCHEMA = (
     "listing_key string, product_id bigint, description_source string, body_html string, "
-    "calls_made int, run_id bigint"
+    "calls_made int"
+)
+OUTCOME_SCHEMA = (
+    "product_id bigint, title string, sku string, earlier_attempts bigint, "
+    "earlier_listing_id bigint, status string, listing_id bigint, error_text string"
 )
 
 
@@ -154,14 +158,31 @@ def publishable(products: DataFrame) -> DataFrame:
     return _with_product_id(rows, columns).withColumn("listing_key", listing_key())
 
 
+def read_run(spark: SparkSession, folder: str, run_id: int) -> PublishRun:
+    """The tables that a finished run left behind."""
+
+    def table(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(_run_path(folder, name, run_id))
+
+    return PublishRun(
+        table("descriptions", DESCRIPTION_SCHEMA),
+        table("outcomes", OUTCOME_SCHEMA),
+        table("dead_letters", OUTCOME_SCHEMA),
+    )
+
+
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The attempts of all runs."""
-    return read_or_empty(spark, f"{folder}/ledger", StructType.fromDDL(LEDGER_SCHEMA))
+    """The attempts of all runs, each with its ``run_id``."""
+    return _of_all_runs(spark, f"{folder}/ledger", LEDGER_SCHEMA)
 
 
 def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    """The descriptions of all runs."""
-    return read_or_empty(spark, f"{folder}/descriptions", StructType.fromDDL(DESCRIPTION_SCHEMA))
+    """The descriptions of all runs, each with its ``run_id``."""
+    return _of_all_runs(spark, f"{folder}/descriptions", DESCRIPTION_SCHEMA)
+
+
+def _of_all_runs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return read_or_empty(spark, path, StructType.fromDDL(f"{schema}, run_id bigint"))
 
 
 def _with_product_id(products: DataFrame, columns: list[str]) -> DataFrame:

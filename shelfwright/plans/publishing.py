@@ -15,14 +15,15 @@ from shelfwright.functions.json_text import json_with_nulls
 from shelfwright.functions.listings import first_price_text, listed, listing_key
 from shelfwright.functions.numbers import plain_decimal
 from shelfwright.jobs.daily import Locations, run_daily
-from shelfwright.jobs.publishing import publish_products
+from shelfwright.jobs.publishing import publish_products, publish_table, read_run
 from shelfwright.operators import publishing, tasks
 from shelfwright.operators.provider_log import rehearsal_services
 from shelfwright.plans import sql
+from shelfwright.services.http import OK
 from shelfwright.services.settings import Services
 from shelfwright.services.storefronts import SandboxStorefront
 from shelfwright.sources.parquet import replace_table
-from shelfwright.sources.tables import read_table
+from shelfwright.sources.tables import read_table, table_path
 from shelfwright.workspace import scratch_folder
 
 REHEARSAL_TIME = datetime(2025, 3, 17, 2, tzinfo=timezone.utc)
@@ -64,12 +65,12 @@ FROM sent
 
 def enrich_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe and send the stored products, and give each one's description and outcome."""
-    run = publish_products(
-        read_table(spark, data_dir, "stored_products"),
-        rehearsal_services(read_table(spark, data_dir, "provider_calls")),
-        scratch_folder(spark, "publishing"),
-        run_id=1,
-    )
+    services = rehearsal_services(read_table(spark, data_dir, "provider_calls"))
+    table, folder = table_path(data_dir, "stored_products"), scratch_folder(spark, "publishing")
+    result = publish_table(spark, table, services, folder, run_id=1)
+    if result["statusCode"] != OK:
+        raise RuntimeError(result["body"])
+    run = read_run(spark, folder, run_id=1)
     texts = run.descriptions.select("product_id", "description_source", "body_html")
     return run.outcomes.join(texts, "product_id", "left").select(
         "product_id", listed("title"), "description_source", "body_html", "status", "error_text"
