@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def named(name: str) -> Column:
@@ -16,6 +17,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def nulls(schema: StructType) -> list[Column]:
+    """A null column for each field of a schema."""
+    return [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with a costly ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -29,7 +29,7 @@ from shelfwright.functions.listings import listing_key
 from shelfwright.functions.prompts import prompt_values
 from shelfwright.operators.cleaning import conform_columns
 from shelfwright.operators.dedup import keep_first
-from shelfwright.operators.describing import describe_products
+from shelfwright.operators.describing import ANSWER_COLUMNS, describe_products
 from shelfwright.operators.ordered import with_row_number
 from shelfwright.operators.publishing import (
     FAILED_STATUSES,
@@ -56,10 +56,7 @@ LEDGER_SCHEMA = (
     "listing_key string, product_id bigint, title string, sku string, listing_id bigint, "
     "error_text string, status string, attempted_at timestamp"
 )
-DESCRIPTION_SCHEMA = (
-    "listing_key string, product_id bigint, description_source string, body_html string, "
-    "calls_made int"
-)
+DESCRIPTION_SCHEMA = f"listing_key string, product_id bigint, {ANSWER_COLUMNS}"
 OUTCOME_SCHEMA = (
     "product_id bigint, title string, sku string, earlier_attempts bigint, "
     "earlier_listing_id bigint, status string, listing_id bigint, error_text string"

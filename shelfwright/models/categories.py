@@ -8,8 +8,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwright.functions.columns import text_array
+from shelfwright.functions.columns import nulls, text_array
 from shelfwright.functions.text import keywords, tag_list
 from shelfwright.workspace import materialize, materialize_counted
 
@@ -19,7 +20,7 @@ MAX_TERM_LENGTH = 100
 ITERATIONS = 12
 NAME_TERMS = 3
 
-CATEGORY_TYPES = {"category_id": "int", "category_name": "string", "category_size": "bigint"}
+CATEGORY_COLUMNS = "category_id int, category_name string, category_size bigint"
 
 
 def discover_categories(products: DataFrame, count: int = 24, seed: int = 0) -> DataFrame:
@@ -33,7 +34,7 @@ def discover_categories(products: DataFrame, count: int = 24, seed: int = 0) ->
     frequencies = _shared_terms(described)
     vocabulary = list(frequencies)
     has_terms = F.arrays_overlap("terms", text_array(vocabulary))
-    no_category = (F.lit(None).cast(kind).alias(name) for name, kind in CATEGORY_TYPES.items())
+    no_category = nulls(StructType.fromDDL(CATEGORY_COLUMNS))
     left_out = described.where(~has_terms).select(*products.columns, *no_category)
     if not vocabulary:
         return left_out

@@ -1,15 +1,16 @@
 """Having products described by text providers, with a template for when none answers.
 
-These results are lazy and call the providers each time they are computed. The jobs write them
-once and read them back.
+A result that holds providers' answers is lazy, and calls them each time that it is computed. The
+jobs therefore write it once and read it back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwright.functions.columns import digest
+from shelfwright.functions.columns import digest, nulls
 from shelfwright.functions.prompts import chat_request, prompt, prompt_values, template_description
 from shelfwright.functions.text import strip_white_space
 from shelfwright.operators.ordered import with_row_number
@@ -20,9 +21,14 @@ from shelfwright.services.providers import Provider, Request, ask_batch, ask_in_
 from shelfwright.services.settings import Services
 from shelfwright.workspace import materialize
 
+ANSWER_COLUMNS = (
+    "description_source string, body_html string, calls_made int, provider_errors string"
+)
 
-def ask_provider(products: DataFrame, provider: Provider, services: Services) -> DataFrame:
+
+def ask_provider(products: DataFrame, services: Services, name: str) -> DataFrame:
     """One provider's raw ``http_status``, ``reply`` and ``error_text`` for each ``product_id``."""
+    provider = {provider.name: provider for provider in services.providers}[name]
     tasks = services.tasks
 
     def connect() -> Handler:
@@ -38,7 +44,7 @@ def describe_products(products: DataFrame, services: Services) -> DataFrame:
     """Add ``description_source``, ``body_html`` and ``calls_made`` to each product.
 
     The first provider with a usable reply wins, and the later ones are not asked about that
-    product. Without any, the source is ``template``.
+    product. Without any, the source is ``template``. ``provider_errors`` tells why calls failed.
     """
     providers = [provider for provider in services.providers if provider.has_credentials()]
     tasks = services.tasks
@@ -48,19 +54,16 @@ def describe_products(products: DataFrame, services: Services) -> DataFrame:
         return lambda batch: ask_in_turn(providers, pacers, [_requests(row) for row in batch])
 
     if providers:
-        outputs = "description_source string, body_html string, calls_made int"
         requests = _with_requests(products, providers, services)
-        asked = call_in_batches(requests, "requests", outputs, connect, services.batch_size)
+        asked = call_in_batches(requests, "requests", ANSWER_COLUMNS, connect, services.batch_size)
     else:
-        nothing = F.lit(None).cast("string")
-        asked = products.withColumns(
-            {"description_source": nothing, "body_html": nothing, "calls_made": F.lit(0)}
-        )
+        asked = products.select("*", *nulls(StructType.fromDDL(ANSWER_COLUMNS)))
     fallback = template_description(services.template)
     return asked.withColumns(
         {
             "description_source": F.coalesce("description_source", F.lit("template")),
             "body_html": F.coalesce(strip_white_space(F.col("body_html")), fallback),
+            "calls_made": F.zeroifnull("calls_made"),
         }
     )
 
@@ -70,9 +73,7 @@ def plan_requests(products: DataFrame, batch_size: int = Services.batch_size) ->
 
     A request is named after its lowest ``product_id``, and batches fill in that order.
     """
-    prompts = materialize(
-        products.select("product_id", digest(*prompt_values()).alias("prompt"))
-    )
+    prompts = materialize(products.select("product_id", digest(*prompt_values()).alias("prompt")))
     requests = prompts.groupBy("prompt").agg(
         F.min("product_id").alias("request_product_id"), F.count("*").alias("shared_by")
     )

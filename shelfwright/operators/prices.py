@@ -1,4 +1,4 @@
-"""Prices over time, and prices that look wrong."""
+"""Finding prices that look wrong."""
 
 from __future__ import annotations
 
@@ -6,45 +6,20 @@ from collections.abc import Mapping
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.listings import PRICE_TOLERANCE
 from shelfwright.functions.products import is_real_price
 from shelfwright.operators.dedup import keep_first
-from shelfwright.operators.ordered import SLICE, at_cuts, exact_quantile, in_slices
+from shelfwright.operators.ordered import exact_quantile
 from shelfwright.operators.skew import Lookup, lookup_join, measured
 from shelfwright.workspace import materialize
 
 
-def price_history(feed: DataFrame) -> DataFrame:
-    """One row per sku and unbroken run of equal prices, in the order of ``updated_at``.
-
-    A repricing tool can give one sku a large part of the feed, so no window spans a whole sku.
-    Runs are found within slices of the timeline, and mended where a cut falls inside a sku.
-    """
-    points = (
-        _priced(feed)
-        .dropna(subset="updated_at")
-        .groupBy("sku", "updated_at")
-        .agg(F.max_by("price", "row_id").alias("price"))
-    )
-    sliced = in_slices(points, ["sku", "updated_at"])
-    # At most two rows per slice.
-    carried = F.broadcast(_across_cuts(_runs_within_slices(at_cuts(sliced, ["sku"]))))
-    mended = _runs_within_slices(sliced).join(carried, ["sku", SLICE], "left")
-    is_first, is_last = F.col("run_no") == 1, F.col("valid_to").isNull()
-    return mended.where(~(is_first & F.col("continues").eqNullSafe(True))).select(
-        "sku",
-        (F.col("run_no") + F.zeroifnull("runs_before")).alias("version"),
-        "price",
-        F.coalesce("previous_price", "price_before").alias("previous_price"),
-        "valid_from",
-        F.coalesce("valid_to", "next_change").alias("valid_to"),
-        (F.col("observations") + F.zeroifnull(F.when(is_last, F.col("overhang")))).alias(
-            "observations"
-        ),
-    )
+def priced_skus(rows: DataFrame) -> DataFrame:
+    """The rows that have both a sku and a real price."""
+    return rows.where((F.col("sku") != "") & is_real_price(F.col("price")))
 
 
 def price_outliers(products: DataFrame, factor: float = 10) -> DataFrame:
@@ -65,7 +40,7 @@ def channel_conflicts(channels: Mapping[str, DataFrame]) -> DataFrame:
     """
     columns = [f"{name}_price" for name in channels]
     last_prices = [
-        _priced(rows).groupBy("sku").agg(F.max_by("price", "arrival").alias(column))
+        priced_skus(rows).groupBy("sku").agg(F.max_by("price", "arrival").alias(column))
         for column, rows in zip(columns, channels.values())
     ]
     return (
@@ -77,7 +52,7 @@ def channel_conflicts(channels: Mapping[str, DataFrame]) -> DataFrame:
 
 def catalog_prices(stored: DataFrame) -> Lookup:
     """Per sku, the ``product_id`` and ``stored_price`` of its first product with a real price."""
-    prices = _priced(stored).select("sku", "product_id", F.col("price").alias("stored_price"))
+    prices = priced_skus(stored).select("sku", "product_id", F.col("price").alias("stored_price"))
     return measured(keep_first(prices, ["sku"], ["product_id"]))
 
 
@@ -86,7 +61,7 @@ def price_alerts(
 ) -> DataFrame:
     """The feed rows priced below ``low`` or above ``high`` times their sku's ``catalog_prices``."""
     new, stored = F.col("new_price"), F.col("stored_price")
-    delivered = _priced(feed).select("row_id", "sku", F.col("price").alias("new_price"))
+    delivered = priced_skus(feed).select("row_id", "sku", F.col("price").alias("new_price"))
     direction = F.when(new > stored * high, "up").when(new < stored * low, "down")
     return (
         lookup_join(delivered, known_prices, ["sku"], ["row_id"], "inner")
@@ -94,75 +69,3 @@ def price_alerts(
         .withColumns({"ratio": new / stored, "direction": direction})
         .dropna(subset="direction")
     )
-
-
-def _priced(rows: DataFrame) -> DataFrame:
-    return rows.where((F.col("sku") != "") & is_real_price(F.col("price")))
-
-
-def _runs_within_slices(points: DataFrame) -> DataFrame:
-    """The runs of equal prices, as if each slice held all there is of its skus."""
-    part = Window.partitionBy("sku", SLICE)
-    in_time = part.orderBy("updated_at")
-    starts = points.withColumns(
-        {
-            "previous_price": F.lag("price").over(in_time),
-            "place": F.row_number().over(in_time),
-            "end": F.count("*").over(part) + 1,
-        }
-    ).where(~F.col("previous_price").eqNullSafe(F.col("price")))
-    return starts.select(
-        "sku",
-        SLICE,
-        F.row_number().over(in_time).alias("run_no"),
-        "price",
-        "previous_price",
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(in_time).alias("valid_to"),
-        (F.coalesce(F.lead("place").over(in_time), "end") - F.col("place")).alias("observations"),
-    )
-
-
-def _across_cuts(runs: DataFrame) -> DataFrame:
-    """What each part of a sku that lies in several slices needs to know of the other parts.
-
-    Looking back: the ``price_before`` it, whether its first run ``continues`` that price, and the
-    ``runs_before`` that first run. Looking ahead: the time of the ``next_change`` after the part,
-    and the ``overhang``, which is the number of observations that its last run has beyond it.
-    """
-    first_run = F.struct("price", "valid_from", "valid_to", "observations")
-    parts = runs.groupBy("sku", SLICE).agg(
-        F.count("*").alias("runs"),
-        F.sum("observations").alias("points"),
-        F.min_by(first_run, "run_no").alias("head"),
-        F.max_by("price", "run_no").alias("last_price"),
-    )
-    in_order = Window.partitionBy("sku").orderBy(SLICE)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = in_order.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    continues, end = F.col("continues"), F.col("end")
-    start = end - F.col("points")
-    change_time = F.when(continues, F.col("head.valid_to")).otherwise(F.col("head.valid_from"))
-    change_place = F.when(continues, start + F.col("head.observations")).otherwise(start)
-    next_place = F.min(F.when(change_time.isNotNull(), change_place)).over(later)
-    return (
-        parts.withColumns(
-            {
-                "price_before": F.lag("last_price").over(in_order),
-                "end": F.sum("points").over(so_far),
-                "all_points": F.sum("points").over(Window.partitionBy("sku")),
-            }
-        )
-        .withColumn("continues", F.col("price_before").eqNullSafe(F.col("head.price")))
-        .select(
-            "sku",
-            SLICE,
-            "price_before",
-            continues,
-            (F.sum(F.col("runs") - continues.cast("int")).over(so_far) - F.col("runs")).alias(
-                "runs_before"
-            ),
-            F.min(change_time).over(later).alias("next_change"),
-            (F.coalesce(next_place, "all_points") - end).alias("overhang"),
-        )
-    )

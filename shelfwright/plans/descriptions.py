@@ -87,7 +87,7 @@ def generate_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reply of the primary provider, answering as logged, for each stored product."""
     services = rehearsal_services(read_table(spark, data_dir, "provider_calls"))
     stored = read_table(spark, data_dir, "stored_products")
-    asked = describing.ask_provider(stored, services.providers[0], services)
+    asked = describing.ask_provider(stored, services, "primary")
     return replace_table(asked, scratch_folder(spark, "replies"))
 
 

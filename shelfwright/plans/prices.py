@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import once
 from shelfwright.functions.products import clean_type
+from shelfwright.operators import price_history as history
 from shelfwright.operators import prices
 from shelfwright.operators.cleaning import coerce_price
 from shelfwright.operators.dedup import first_deliveries
@@ -21,7 +22,7 @@ from shelfwright.sources.tables import read_table
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sku's price periods, from the repeated and late deliveries that cleaning discards."""
-    return prices.price_history(read_table(spark, data_dir, "product_feed"))
+    return history.price_history(read_table(spark, data_dir, "product_feed"))
 
 
 PRICE_HISTORY_SQL = f"""

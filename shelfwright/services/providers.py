@@ -38,6 +38,10 @@ class Reply(NamedTuple):
             return None
         return storable(content) if isinstance(content, str) else None
 
+    def fault(self) -> str:
+        """Why a reply has no ``content``."""
+        return self.error_text or f"no text in a reply with status {self.http_status}"
+
 
 NOT_RECORDED = Reply(error_text="no reply is recorded for this product")
 
@@ -119,6 +123,14 @@ class Answer(NamedTuple):
     description_source: str | None
     content: str | None
     calls_made: int
+    provider_errors: str | None
+
+    def after(self, provider: str, reply: Reply) -> Answer:
+        """How things stand once one more provider has replied."""
+        if (content := reply.content()) is not None:
+            return Answer(provider, content, self.calls_made + 1, self.provider_errors)
+        earlier = f"{self.provider_errors}; " if self.provider_errors else ""
+        return Answer(None, None, self.calls_made + 1, f"{earlier}{provider}: {reply.fault()}")
 
 
 def ask_batch(provider: Provider, pacer: Pacer, requests: Sequence[Request]) -> list[Reply]:
@@ -134,14 +146,12 @@ def ask_in_turn(
 
     ``batch`` holds, for each product, one request per provider. Nothing is retried.
     """
-    answers: dict[int, Answer] = {}
+    answers = [Answer(None, None, 0, None)] * len(batch)
     for turn, (provider, pacer) in enumerate(zip(providers, pacers)):
-        waiting = [place for place in range(len(batch)) if place not in answers]
+        waiting = [place for place, answer in enumerate(answers) if answer.content is None]
         if not waiting:
             break
         replies = ask_batch(provider, pacer, [batch[place][turn] for place in waiting])
         for place, reply in zip(waiting, replies, strict=True):
-            if (content := reply.content()) is not None:
-                answers[place] = Answer(provider.name, content, turn + 1)
-    unanswered = Answer(None, None, len(providers))
-    return [answers.get(place, unanswered) for place in range(len(batch))]
+            answers[place] = answers[place].after(provider.name, reply)
+    return answers

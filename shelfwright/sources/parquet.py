@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwright.functions.columns import nulls
 from shelfwright.sources.storage import Folder
 
 # The bucket name in sample configurations. A mirror location that still has it is not set.
@@ -22,8 +23,7 @@ class IncompleteTableError(RuntimeError):
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(*nulls(schema)).limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """Watching the feed and the providers while a run is under way.
 
-No job here has a watermark: deliveries and log rows can be weeks late, and they still count.
+No job here has a watermark unless it is asked to: rows can be weeks late, and they still count.
 """
 
 from __future__ import annotations
@@ -48,9 +48,17 @@ def provider_health(
     checkpoint: str,
     length: str = "15 minutes",
     step: str = "5 minutes",
+    max_delay: str | None = None,
 ) -> StreamJob:
-    """Keep each provider's failure rate and worst latency per sliding window."""
+    """Keep each provider's failure rate and worst latency per sliding window.
+
+    The state holds every call id. A ``max_delay`` such as ``"7 days"`` bounds it, at the price of
+    ignoring the rows that are logged later than that.
+    """
     narrow = calls.select("call_id", "provider", "called_at", "http_status", "latency_ms")
+    arrivals = thin_repeats(narrow, ["call_id"])
+    if max_delay:
+        arrivals = arrivals.withWatermark("called_at", max_delay)
     failed_calls = F.count_if(call_failed(F.col("http_status")))
     figures = {
         "calls": F.count("*"),
@@ -59,8 +67,7 @@ def provider_health(
         "max_latency_ms": F.max("latency_ms"),
     }
     health = (
-        thin_repeats(narrow, ["call_id"])
-        .dropDuplicates(["call_id"])
+        arrivals.dropDuplicates(["call_id", "called_at"])
         .groupBy("provider", F.window("called_at", length, step))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("provider", F.col("window.start").alias("window_start"), *figures)

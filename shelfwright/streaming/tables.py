@@ -46,15 +46,16 @@ class BatchTable:
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
         if last < max(first, 0):
             return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows.where(F.col("batch_id").between(first, last))
+        folders = (f"{self.path}/batch_id={batch_id}" for batch_id in range(first, last + 1))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 @dataclass(frozen=True)
 class UpsertTable(BatchTable):
     """A table in which a batch's rows replace those with the same ``keys``.
 
-    A batch writes only what it changes, so its cost does not grow with the table.
+    A batch writes only what it changes, but for a snapshot now and then. The folders before the
+    last two snapshots are never read again.
     """
 
     keys: Sequence[str]

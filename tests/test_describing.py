@@ -73,7 +73,7 @@ def test_a_provider_that_fails_for_a_whole_batch_is_passed_over():
 
     working = ChatProvider("up", "https://up.example", transport=lambda *_: (200, reply_body("")))
     (answer,) = ask_in_turn([Down(), working], [Pacer(None)] * 2, [[Request("{}")] * 2])
-    assert answer == ("up", "", 2)
+    assert answer == ("up", "", 2, "down: ConnectionError: down")
 
 
 def test_a_lone_surrogate_in_a_reply_is_made_storable():
@@ -92,6 +92,8 @@ def test_all_tasks_together_keep_to_a_chat_providers_rate_limit(spark, tmp_path)
     described = describe_catalog(products, Services([provider], tasks=4), str(tmp_path / "out"))
     sources = described.groupBy("description_source").count()
     assert tuples(sources) == [("live", 43), ("template", 1)]
+    errors = described.select("provider_errors").dropna()
+    assert tuples(errors) == [("live: no text in a reply with status 429",)]
     calls = sorted(journal.entries())
     assert {tuple(call[1:]) for call in calls} == {("https://llm.example", "Bearer t0k", "m")}
     # After each task's first call, 40 remain, which take two seconds at 20 a second.

@@ -103,6 +103,15 @@ def test_a_split_and_stopped_stream_gives_the_batch_result(site, awkward, job, i
     assert_same_rows(result.select(*expected.column_names).toArrow(), expected)
 
 
+def test_provider_health_ignores_late_calls_only_beyond_a_given_delay(site):
+    job = monitors.provider_health(site.stream("provider_calls"), *site.paths, max_delay="2 days")
+    for days in ([10], [10, 9, 1]):
+        calls = [{"call_id": day, "provider": "primary", "called_at": at(days=day)} for day in days]
+        site.land("provider_calls", calls)
+        windows = tuples(job.catch_up(), "window_start", "calls")
+    assert windows == [(at(days=day, minutes=back), 1) for day in (9, 10) for back in (-10, -5, 0)]
+
+
 def test_price_alerts_are_neither_lost_nor_repeated(spark, site, awkward, feed):
     stored = spark.read.parquet(f"{awkward}/stored_products.parquet")
     job = monitors.price_watch(site.stream("product_feed"), stored, *site.paths)
