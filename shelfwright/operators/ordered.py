@@ -116,6 +116,7 @@ def _with_running(
     ``merge`` joins what earlier slices gave, which may be null, with what the row's own gives.
     """
     sliced = in_slices(rows, [*keys, *order])
+    # These two windows see one row per slice, even if there are no keys.
     all_slices = Window.partitionBy(*keys)
     earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (

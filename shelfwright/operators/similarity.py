@@ -120,7 +120,8 @@ def _side(name: str) -> Column:
 def _meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
     """Join the two sides on the columns that they share, with the larger title as ``one``."""
     keys = [column for column in larger.columns if column in smaller.columns]
-    return larger.join(smaller, keys).where(F.col("one") > F.col("other"))
+    # Spark underrates the size of exploded rows, and without the hint might broadcast them.
+    return larger.join(smaller.hint("merge"), keys).where(F.col("one") > F.col("other"))
 
 
 def _with_common(pairs: DataFrame) -> DataFrame:

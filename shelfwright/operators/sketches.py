@@ -52,7 +52,8 @@ def heavy_skus(feed: DataFrame, share: float = 0.002) -> DataFrame:
     """The skus that hold at least ``share`` of the rows that have one.
 
     A frequent-items summary names at most ``2 / share`` candidates and misses none that is so
-    heavy. A second pass counts just those, and all other skus together for the total.
+    heavy. A second pass counts just those, and all other skus as one, so the total is a window
+    over no more rows than that.
     """
     skus = feed.select("sku").dropna()
     summary = skus.freqItems(["sku"], share / 2)

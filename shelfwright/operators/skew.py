@@ -83,7 +83,8 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    # The hint keeps Spark from broadcasting a side on the strength of an estimate.
+    return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def join_on(

@@ -38,6 +38,7 @@ def as_if_large(spark, monkeypatch):
         "listing_price_audit",
         "price_history",
         "price_outliers",
+        "product_identity_groups",
         "provider_fallback",
         "provider_outages",
         "provider_usage",
@@ -48,6 +49,7 @@ def as_if_large(spark, monkeypatch):
         "stale_descriptions",
         "storefront_reconciliation",
         "validate_clean_catalog",
+        "vendor_name_groups",
     ],
 )
 def test_salting_and_slicing_change_no_result(spark, awkward, name):
