@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
 import posixpath
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -22,11 +22,33 @@ from shelfwright.plans import all_plans
 from shelfwright.services.http import OK
 from shelfwright.services.settings import Services, configured_services
 from shelfwright.services.storefronts import SandboxStorefront
-from shelfwright.sources.parquet import replace_table
-from shelfwright.streaming.ingest import ingest_new_files
-
-Options = argparse.Namespace
-Command = Callable[[SparkSession, Options], None]
+from shelfwright.sources.parquet import replace_table, require_apart
+from shelfwright.sources.tables import stream_folder
+from shelfwright.streaming import ingest, monitors
+from shelfwright.streaming.job import StreamJob
+from shelfwright.streaming.publishing import publish_new_products
+from shelfwright.streaming.unpublished import unpublished_replies
+
+# Each streaming job, with the tables that it reads as streams and those that it reads as they are.
+STREAM_INPUTS = {
+    ingest.latest_products: (["product_feed"], []),
+    ingest.daily_products: (["product_feed"], []),
+    ingest.validated_records: (["product_json"], []),
+    monitors.feed_quality: (["product_feed"], []),
+    monitors.price_watch: (["product_feed"], ["stored_products"]),
+    monitors.provider_health: (["provider_calls"], []),
+    unpublished_replies: (["provider_calls", "publish_log"], []),
+}
+
+OPTIONS = {
+    "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "of the raw files"},
+    "--mirror": {"help": "a second location for the clean table"},
+    "--sandbox": {"action": "store_true", "help": "ask providers and check listings; create none"},
+    "--run-id": {"type": int, "required": True, "help": "repeat it to resume"},
+    "--execution-at": {"type": datetime.fromisoformat, "required": True, "help": "in UTC"},
+    "--every": {"help": "keep running at an interval such as '1 minute'; else stop when caught up"},
+    "--output": {"help": "write the result there instead of showing its start"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,106 +61,132 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(SparkSession.getActiveSession() or builder.getOrCreate(), options)
 
 
-def _clean(spark: SparkSession, options: Options) -> None:
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("shelfwright", description="Product-catalog jobs on Spark.")
+    command = _subcommands(parser, "run", "command")
+    command("clean", _clean, "raw", "output", "--format", "--mirror")
+    command("describe", _describe, "table", "output")
+    command("publish", _publish, "table", "folder", "--run-id", "--sandbox")
+    command("daily", _daily, "raw", "folder", "--execution-at", "--format", "--mirror", "--sandbox")
+    command("ingest", _ingest, "raw", "output", "checkpoint", "--format")
+    command("load-json", _load_json, "records", "output")
+    command("merge", _merge, "table", "feed", "output")
+    command("publish-new", _publish_new, "feed", "folder", "checkpoint", "--every", "--sandbox")
+    stream = _subcommands(command("stream", _stream), "job", "job")
+    for job, (streamed, static) in STREAM_INPUTS.items():
+        stream(job.__name__, job, *streamed, *static, "output", "checkpoint", "--every")
+    query = _subcommands(command("query", _query), "plan", "name")
+    for name, plan in sorted(all_plans().items()):
+        query(name, plan, "data_dir", "--output")
+    return parser
+
+
+def _subcommands(parent: ArgumentParser, target: str, label: str) -> Callable[..., ArgumentParser]:
+    """A way to add subcommands, each of which sets the option ``target`` to its function."""
+    choices = parent.add_subparsers(required=True, metavar=label)
+
+    def add(name: str, function: Callable, *arguments: str) -> ArgumentParser:
+        purpose = inspect.getdoc(function).replace("``", "")
+        parser = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        parser.set_defaults(**{target: function})
+        for argument in arguments:
+            parser.add_argument(argument, **OPTIONS.get(argument, {}))
+        return parser
+
+    return add
+
+
+def _clean(spark: SparkSession, options: Namespace) -> None:
     """Clean raw products into a Parquet table."""
-    clean_input(spark, _raw(spark, options), options.output, options.mirror)
+    clean_input(spark, _raw(spark, options, options.output), options.output, options.mirror)
 
 
-def _describe(spark: SparkSession, options: Options) -> None:
+def _describe(spark: SparkSession, options: Namespace) -> None:
     """Store a description for each product of a table that has none yet."""
     products = spark.read.parquet(options.table)
     described = describe_catalog(products, configured_services(spark), options.output)
     described.groupBy("description_source").count().show()
 
 
-def _publish(spark: SparkSession, options: Options) -> None:
+def _publish(spark: SparkSession, options: Namespace) -> None:
     """Describe and publish the products of a Parquet table."""
-    services, folder = _services_and_folder(spark, options)
+    services, folder = _services(spark, options), _own(options.folder, options)
     result = publish_table(spark, options.table, services, folder, options.run_id)
     print(json.dumps(result))
     if result["statusCode"] != OK:
         raise SystemExit(1)
 
 
-def _daily(spark: SparkSession, options: Options) -> None:
-    """Clean, check, describe, publish and report."""
-    services, folder = _services_and_folder(spark, options)
-    locations = Locations.under(folder, options.mirror)
-    figures = run_daily(spark, _raw(spark, options), locations, services, options.execution_at)
+def _daily(spark: SparkSession, options: Namespace) -> None:
+    """Clean, check, describe, publish and report. The same execution time resumes a run."""
+    locations = Locations.under(_own(options.folder, options), options.mirror)
+    raw = _raw(spark, options, locations.clean_table)
+    figures = run_daily(spark, raw, locations, _services(spark, options), options.execution_at)
     print(json.dumps(figures.first().asDict()))
 
 
-def _ingest(spark: SparkSession, options: Options) -> None:
+def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Add the new products of the raw files that no earlier run has seen."""
-    table = ingest_new_files(spark, options.raw, options.output, options.checkpoint, options.format)
+    locations = (options.raw, options.output, options.checkpoint)
+    table = ingest.ingest_new_files(spark, *locations, options.format)
     print(f"{options.output} holds {table.count()} products")
 
 
-def _load_json(spark: SparkSession, options: Options) -> None:
+def _load_json(spark: SparkSession, options: Namespace) -> None:
     """Load a table of JSON records, and quarantine those that break the contract."""
+    require_apart(spark, options.records, options.output)
     routed = load_json(spark.read.parquet(options.records), options.output)
     routed.rows.groupBy("route").count().show()
 
 
-def _merge(spark: SparkSession, options: Options) -> None:
+def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a feed into a product table by sku."""
     stored, feed = spark.read.parquet(options.table), spark.read.parquet(options.feed)
     merge_feed(stored, feed, options.output).products.groupBy("action").count().show()
 
 
-def _query(spark: SparkSession, options: Options) -> None:
+def _publish_new(spark: SparkSession, options: Namespace) -> None:
+    """Clean, describe and publish products as their feed files arrive, each only once."""
+    feed = stream_folder(spark, options.feed, "product_feed")
+    locations = (_own(options.folder, options), _own(options.checkpoint, options))
+    _run_stream(publish_new_products(feed, _services(spark, options), *locations), options)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job over folders in which Parquet files land."""
+    streamed, static = STREAM_INPUTS[options.job]
+    inputs = [stream_folder(spark, getattr(options, name), name) for name in streamed]
+    inputs += [spark.read.parquet(getattr(options, name)) for name in static]
+    _run_stream(options.job(*inputs, options.output, options.checkpoint), options)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of the shop's tables."""
-    result = all_plans()[options.name](spark, options.data_dir)
+    require_apart(spark, options.data_dir, options.output)
+    result = options.plan(spark, options.data_dir)
     if options.output:
         replace_table(result, options.output)
     else:
         result.show(truncate=40)
 
 
-def _raw(spark: SparkSession, options: Options) -> DataFrame | str:
+def _run_stream(job: StreamJob, options: Namespace) -> None:
+    if options.every:
+        job.start(options.every).awaitTermination()
+    else:
+        print(f"caught up; the output holds {job.catch_up().count()} rows")
+
+
+def _raw(spark: SparkSession, options: Namespace, clean_table: str) -> DataFrame | str:
+    require_apart(spark, options.raw, clean_table, options.mirror)
     return options.raw if options.format == "csv" else spark.read.parquet(options.raw)
 
 
-def _services_and_folder(spark: SparkSession, options: Options) -> tuple[Services, str]:
-    """A sandbox run gets a subfolder, or real runs would take its listings for published."""
+def _services(spark: SparkSession, options: Namespace) -> Services:
     services = configured_services(spark)
-    if options.sandbox:
-        folder = posixpath.join(options.folder, "sandbox")
-        return replace(services, storefront=SandboxStorefront()), folder
-    return services, options.folder
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfwright", description="Product-catalog jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Command, *paths: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        for path in paths:
-            subparser.add_argument(path)
-        if "raw" in paths:
-            subparser.add_argument("--format", choices=["csv", "parquet"], default="csv")
-        return subparser
-
-    clean = command("clean", _clean, "raw", "output")
-    command("describe", _describe, "table", "output")
-    publish = command("publish", _publish, "table", "folder")
-    publish.add_argument("--run-id", type=int, required=True, help="repeat it to resume")
-    daily = command("daily", _daily, "raw", "folder")
-    daily.add_argument(
-        "--execution-at", type=datetime.fromisoformat, required=True, help="repeat it to resume"
-    )
-    for subparser in (clean, daily):
-        subparser.add_argument("--mirror", help="a second location for the clean table")
-    for subparser in (publish, daily):
-        subparser.add_argument("--sandbox", action="store_true", help="check listings, create none")
-    command("ingest", _ingest, "raw", "output", "checkpoint")
-    command("load-json", _load_json, "records", "output")
-    command("merge", _merge, "table", "feed", "output")
-    queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="name")
-    for name, plan in sorted(all_plans().items()):
-        query = queries.add_parser(name, help=inspect.getdoc(plan).splitlines()[0])
-        query.add_argument("data_dir")
-        query.add_argument("--output", help="write the result there instead of showing its start")
-    return parser
+    return replace(services, storefront=SandboxStorefront()) if options.sandbox else services
+
+
+def _own(folder: str, options: Namespace) -> str:
+    """A sandbox run keeps to a subfolder, or real runs would take its listings for published."""
+    return posixpath.join(folder, "sandbox") if options.sandbox else folder

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwright.cli import main
+from tests.support import arrow_rows
 
 
 @pytest.fixture
@@ -51,6 +53,18 @@ def test_ingest_load_and_merge_say_what_they_wrote(run, raw, awkward, tmp_path):
     assert "updated" in run("merge", *tables, tmp_path / "merged")
 
 
+def test_streaming_jobs_stop_when_they_have_caught_up(run, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(arrow_rows("product_feed", [{"sku": "M", "price": 9.0}]), landing / "1.parquet")
+    pq.write_table(arrow_rows("stored_products", [{"sku": "M", "price": 1.0}]), tmp_path / "stored")
+    outputs = (tmp_path / "alerts", tmp_path / "alerts-checkpoint")
+    assert "1 rows" in run("stream", "price_watch", landing, tmp_path / "stored", *outputs)
+    outputs = (tmp_path / "sent", tmp_path / "sent-checkpoint")
+    assert "1 rows" in run("publish-new", landing, *outputs, "--sandbox")
+    assert [[path.name for path in folder.iterdir()] for folder in outputs] == [["sandbox"]] * 2
+
+
 def test_any_query_can_be_run_by_name(spark, run, awkward, tmp_path):
     assert "500" in run("query", "row_count", awkward)
     run("query", "quality_report", awkward, "--output", tmp_path / "report")
