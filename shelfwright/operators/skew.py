@@ -116,7 +116,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    # On the keys themselves, the shuffle would be dropped after an aggregation by the same ones.
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), F.hash(*keys))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

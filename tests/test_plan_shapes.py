@@ -61,6 +61,11 @@ def test_scans_read_only_the_columns_that_are_used(plan_of, name, columns):
     assert set(re.findall(r"(\w+):", schemas)) == columns
 
 
+def test_spread_rows_are_not_merged_into_one_task_again(spark):
+    keys = spark.range(100).selectExpr("id % 50 AS key").distinct()
+    assert skew.spread(keys, "key").rdd.getNumPartitions() >= 8
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "PushedFilters: [Or(IsNull(title),EqualTo(title,))]" in plan_of("filter_missing_title")
 
