@@ -6,18 +6,12 @@ shrinks a chain by a constant factor, so the passes grow only with the logarithm
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfwright.operators.skew import Lookup, lookup_join, measured
-from shelfwright.operators.tasks import ArrowBatches, map_batches
 from shelfwright.workspace import materialize, materialize_counted
 
-# Once contraction has left edges of no more than this size, one task finishes them.
-FINISH_BYTES = 8 * 1024 * 1024
-
 
 def link_by_shared(members: DataFrame, node: str, shared: str) -> DataFrame:
     """Edges that join all nodes with the same ``shared`` value: a star, not every pair."""
@@ -31,37 +25,29 @@ def link_by_shared(members: DataFrame, node: str, shared: str) -> DataFrame:
     return spokes.select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 
-def connected_components(edges: DataFrame, finish_bytes: int = FINISH_BYTES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``: the name of one node in it.
 
-    Nodes are non-null texts. Each pass is stored, so a lost executor costs only its share of one.
+    Nodes are non-null. The first pass prefers the ``a`` end, so that stars given centre first are
+    done at once. Each pass is stored, so a lost executor costs only its share of one.
     """
-    edges = materialize(edges)
-    edge_bytes = F.octet_length("a") + F.octet_length("b")
-    passes = []
-    while True:
-        moves = measured(_choose_leaders(edges, seed=len(passes)))
-        passes.append(moves.table)
-        edges, size = materialize_counted(_contract(edges, moves), edge_bytes)
-        if size <= finish_bytes:
-            break
-    schema = StructType.fromDDL("node string, component string")
-    components = map_batches(edges.repartition(1), _union_find, schema)
-    for moves in reversed(passes):
-        of_leaders = components.withColumnRenamed("node", "leader")
-        followed = lookup_join(moves, of_leaders, ["leader"], ["node"])
-        component = F.coalesce("component", "leader").alias("component")
-        components = followed.select("node", component)
-    return components
+    edges, passes, edges_left = materialize(edges), [], True
+    while edges_left:
+        passes.append(measured(_choose_leaders(edges, seed=len(passes))))
+        edges, edges_left = materialize_counted(_contract(edges, passes[-1]))
+    # Joining neighbouring passes, and then those, takes fewer steps than one pass after another.
+    while len(passes) > 1:
+        pairs = (passes[first : first + 2] for first in range(0, len(passes), 2))
+        passes = [_in_turn(*pair) for pair in pairs]
+    return passes[0].table.withColumnRenamed("leader", "component")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("name"))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("lower")
-    )
+    lower = F.least(rank("a"), rank("b")) if seed else rank("a")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["name"].alias("leader"))
 
 
@@ -76,18 +62,10 @@ def _contract(edges: DataFrame, moves: Lookup) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _union_find(batches: ArrowBatches) -> ArrowBatches:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    columns = (pa.array(names, pa.string()) for names in (nodes, [root(node) for node in nodes]))
-    yield pa.record_batch(list(columns), names=["node", "component"])
+def _in_turn(earlier: Lookup, later: Lookup | None = None) -> Lookup:
+    """Where two passes lead each node of the earlier one."""
+    if later is None:
+        return earlier
+    onward = Lookup(later.table.toDF("leader", "next"), later.is_small)
+    followed = lookup_join(earlier.table, onward, ["leader"], ["node"])
+    return measured(followed.select("node", F.coalesce("next", "leader").alias("leader")))

@@ -16,12 +16,11 @@ from shelfwright.plans.matching import VENDOR_NAME_GROUPS_SQL, vendor_name_group
 from tests.support import assert_matches_sql, table, tuples, write_tables
 
 
-@pytest.mark.parametrize("finish_bytes", [0, 10_000])
-def test_chains_stars_and_rings_each_form_one_component(spark, finish_bytes):
+def test_chains_stars_and_rings_each_form_one_component(spark):
     shapes = ("chain", "star", "ring")
     chain, star, ring = ([f"{shape}{n:02}" for n in range(40)] for shape in shapes)
     edges = [*pairwise(chain), *((star[0], ray) for ray in star), *pairwise([*ring, ring[0]])]
-    components = connected_components(spark.createDataFrame(edges, ["a", "b"]), finish_bytes)
+    components = connected_components(spark.createDataFrame(edges, ["a", "b"]))
     members = defaultdict(list)
     for node, component in tuples(components):
         members[component].append(node)
