@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 
 def named(name: str) -> Column:
@@ -22,6 +22,30 @@ def nulls(schema: StructType) -> list[Column]:
     return [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
 
 
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row takes: eight bytes for each value, and those of its texts."""
+    return sum((_value_bytes(named(field.name), field.dataType) for field in schema), F.lit(8))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    def total(values: Column, inner: DataType) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda n, v: n + _value_bytes(v, inner))
+
+    match kind:
+        case StringType() | BinaryType():
+            contents = [F.octet_length(value)]
+        case StructType():
+            contents = [_value_bytes(value[field.name], field.dataType) for field in kind]
+        case ArrayType():
+            contents = [total(value, kind.elementType)]
+        case MapType():
+            keys, values = F.map_keys(value), F.map_values(value)
+            contents = [total(keys, kind.keyType), total(values, kind.valueType)]
+        case _:
+            contents = []
+    return sum(map(F.zeroifnull, contents), F.lit(8).cast("long"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with a costly ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

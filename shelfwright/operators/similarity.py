@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import once
 from shelfwright.functions.text import ascii_words
-from shelfwright.operators.skew import MAX_SALTS, lookup_join, spread
+from shelfwright.operators.skew import lookup_join, spread
 from shelfwright.workspace import materialize
 
 # A title is short if it can lose no more than two words and has no more words than this.
@@ -99,7 +99,7 @@ def _long_pairs(titles: DataFrame, shortest_long: int, threshold: Fraction) -> D
         .withColumn("rarer", F.row_number().over(rarest_first) - 1)
         .where((F.col("rarer") <= _times(size, 1 - threshold)) & (count > 1))
     )
-    salts = F.least(F.ceil(count / TITLES_PER_SALT), F.lit(MAX_SALTS))
+    salts = F.ceil(count / TITLES_PER_SALT)
 
     def as_side(rows: DataFrame, name: str, salt: Column) -> DataFrame:
         remaining = (size - F.col("rarer")).alias(f"{name}_remaining")

@@ -6,10 +6,10 @@ import operator
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.functions.columns import all_of
+from shelfwright.functions.columns import all_of, row_bytes
 from shelfwright.workspace import materialize_counted
 
 # A lookup table is broadcast only if it is measured to be no larger than this.
@@ -17,10 +17,9 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 
 # In a shuffled join, a key with more rows than this is split over several tasks.
 ROWS_PER_SALT = 50_000
-MAX_SALTS = 4096
-# Bounds the broadcast list of hot keys. A key beyond it is joined unsplit, which is just as exact,
-# and holds less than one part in this many of the rows.
-MAX_HOT_KEYS = 10_000
+# If such keys hold so many rows that they would need more salts than this in all, each salt takes
+# more rows instead. That bounds the broadcast list of hot keys, and no key is left larger.
+TOTAL_SALTS = 500_000
 
 
 class Lookup(NamedTuple):
@@ -32,7 +31,7 @@ class Lookup(NamedTuple):
 
 def measured(table: DataFrame) -> Lookup:
     """Compute and store a lookup table, and take its size on the way."""
-    stored, size = materialize_counted(table, F.octet_length(F.to_json(F.struct(*table.columns))))
+    stored, size = materialize_counted(table, row_bytes(table.schema))
     return Lookup(stored, size <= BROADCAST_BYTES)
 
 
@@ -114,20 +113,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself, Spark merges partitions by their size before that step, often into a single one.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # On the keys themselves, the shuffle would be dropped after an aggregation by the same ones.
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), F.hash(*keys))
+    return rows.repartition(task_count(rows.sparkSession), F.hash(*keys))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, but at least one for each core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the hottest keys, each with the number of salts that it needs."""
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", salts.alias("_salts"))
-    )
+    """The hashes of the keys that need several salts, each with their number."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    large, total = materialize_counted(counts.where(F.col("count") > ROWS_PER_SALT), F.col("count"))
+    salts = F.ceil(F.col("count") / max(ROWS_PER_SALT, total / TOTAL_SALTS))
+    return large.where(salts > 1).select("_key_hash", salts.alias("_salts"))

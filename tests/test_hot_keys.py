@@ -19,7 +19,6 @@ from tests.support import assert_matches_sql, at, settings, tuples, write_tables
 def as_if_large(spark, monkeypatch):
     """A key with a few rows is hot, nothing is small enough to broadcast, and slices stay apart."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 6)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
