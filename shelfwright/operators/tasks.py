@@ -22,11 +22,16 @@ ArrowBatches = Iterator[pa.RecordBatch]
 Handler = Callable[[list[Any]], Sequence[tuple]]
 
 
+def send_code_along() -> None:
+    """Have this package's code travel with its tasks, so that executors need not have it."""
+    cloudpickle.register_pickle_by_value(shelfwright)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[ArrowBatches], ArrowBatches], schema: StructType
 ) -> DataFrame:
-    """``mapInArrow``, with this package's code sent along so that executors need not have it."""
-    cloudpickle.register_pickle_by_value(shelfwright)
+    """``mapInArrow`` for functions of this package."""
+    send_code_along()
     return rows.mapInArrow(function, schema)
 
 

@@ -21,10 +21,14 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._resolve(""))
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._resolve("")).toString().rstrip("/")
+
     def overlaps(self, other: Folder) -> bool:
         """True if the two folders are the same, or one lies inside the other."""
-        outer, inner = sorted((self._qualified(), other._qualified()), key=len)
-        return inner.startswith(outer)
+        outer, inner = sorted((self.uri(), other.uri()), key=len)
+        return f"{inner}/".startswith(f"{outer}/")
 
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside, in no order."""
@@ -58,9 +62,6 @@ class Folder:
         finally:
             self._files.delete(self._resolve(name), True)
 
-    def _qualified(self) -> str:
-        return self._files.makeQualified(self._resolve("")).toString().rstrip("/") + "/"
-
     def _resolve(self, relative: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{relative}")
 
