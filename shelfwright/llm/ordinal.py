@@ -15,9 +15,10 @@ import numpy as np
 from shelfwright.llm.arrays import Ragged
 
 # A feature gets a weight only if the mean grade of its examples is this many standard errors off.
-MIN_EVIDENCE = 3.5
+MIN_EVIDENCE = 3.0
 RIDGE = 0.3
-ITERATIONS = 80
+FITS, ITERATIONS = 3, 60
+NEGLIGIBLE_WEIGHT = 0.001
 
 
 class OrdinalModel(NamedTuple):
@@ -39,17 +40,26 @@ class OrdinalModel(NamedTuple):
 def fit_ordinal(features: Ragged, grades: np.ndarray, dimension: int) -> OrdinalModel:
     """Maximise the likelihood of at least one example under a normal prior on the weights.
 
-    A weight's prior is the wider the more its feature tells by itself, as in Wang and Manning's
-    "Baselines and bigrams" (2012). So the thousands of idle words of a long text add no noise.
+    At first a weight's prior is the wider the more its feature tells by itself, as in Wang and
+    Manning's "Baselines and bigrams" (2012). Each further fit takes the widths from the weights of
+    the one before, which approaches a lasso: the many idle words of a long text add no noise.
     """
     known_grades, levels = np.unique(grades, return_inverse=True)
-    steps = len(known_grades) - 1
-    weights = np.zeros(dimension, np.float32)
-    if not steps:
-        return OrdinalModel(weights, np.empty(0), known_grades)
-    relevance = _relevance(features, levels, dimension)
-    is_used = relevance > 0
-    scale = relevance[is_used]
+    if len(known_grades) == 1:
+        return OrdinalModel(np.zeros(dimension, np.float32), np.empty(0), known_grades)
+    widths = _relevance(features, levels, dimension)
+    for _ in range(FITS):
+        weights, thresholds = _fit_once(features, levels, widths)
+        widths = np.sqrt(np.abs(weights)) * (np.abs(weights) > NEGLIGIBLE_WEIGHT)
+    return OrdinalModel(weights, thresholds, known_grades)
+
+
+def _fit_once(
+    features: Ragged, levels: np.ndarray, widths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest weights and thresholds for priors of the given widths."""
+    steps, is_used = levels.max(), widths > 0
+    scale = widths[is_used]
     used = features.where(is_used[features.values])
     columns = (np.cumsum(is_used) - 1)[used.values]
 
@@ -71,8 +81,9 @@ def fit_ordinal(features: Ragged, grades: np.ndarray, dimension: int) -> Ordinal
         return loss, np.concatenate([by_gap, by_weight * scale + RIDGE * free])
 
     best = _minimise(loss_and_slope, np.zeros(steps + len(scale)))
+    weights = np.zeros(len(widths), np.float32)
     weights[is_used] = best[steps:] * scale
-    return OrdinalModel(weights, thresholds(best), known_grades)
+    return weights, thresholds(best)
 
 
 def _relevance(features: Ragged, levels: np.ndarray, dimension: int) -> np.ndarray:
