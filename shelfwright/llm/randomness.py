@@ -28,6 +28,7 @@ ALPHABETS = {
     "base62": DIGITS + UPPER + LOWER,
     "base64": "+/" + DIGITS + UPPER + LOWER,
     "base64url": "-_" + DIGITS + UPPER + LOWER,
+    "mixed": "+/-_" + DIGITS + UPPER + LOWER,
 }
 # For the chi-squared test, neighbouring symbols are pooled until a cell expects this many.
 EXPECTED_PER_CELL = 4
