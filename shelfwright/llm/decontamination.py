@@ -209,7 +209,7 @@ def _united(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), F.slice(spans, 1, 0), add)
 
 
-def _spans(words: Words, text: int, base: int, firsts: np.ndarray, ends: np.ndarray) -> list[tuple]:
+def _spans(words: Words, text: int, base: int, firsts: np.ndarray, ends: np.ndarray) -> list[dict]:
     """Unite one text's leaks, given by ascending ends, and find them among its code points."""
     firsts = np.minimum.accumulate(firsts[::-1])[::-1]
     is_apart = firsts[1:] > ends[:-1]
@@ -218,4 +218,5 @@ def _spans(words: Words, text: int, base: int, firsts: np.ndarray, ends: np.ndar
     data = words.data[origin : words.text_starts[text + 1]]
     characters = origin + np.flatnonzero(data & 0xC0 != 0x80)
     edges = np.searchsorted(characters, [words.starts[firsts], words.ends[ends - 1]])
-    return list(zip(*edges.tolist(), (firsts - base).tolist(), (ends - base).tolist()))
+    spans = np.column_stack([*edges, firsts - base, ends - base]).tolist()
+    return [dict(zip(("start", "end", "first_word", "end_word"), span)) for span in spans]
