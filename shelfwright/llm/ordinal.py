@@ -14,7 +14,7 @@ import numpy as np
 
 from shelfwright.llm.arrays import Ragged
 
-# A feature gets a weight only if the mean grade of its examples is this many standard errors off.
+# A feature gets a weight only if some grade's share of its examples is so many standard errors off.
 MIN_EVIDENCE = 3.0
 RIDGE = 0.3
 FITS, ITERATIONS = 3, 60
@@ -87,13 +87,21 @@ def _fit_once(
 
 
 def _relevance(features: Ragged, levels: np.ndarray, dimension: int) -> np.ndarray:
-    """How far each feature's examples lie from all others, less what chance can explain."""
-    holders, totals = np.zeros((2, dimension))
-    for example, level in enumerate((levels - levels.mean()) / levels.std()):
-        holders[features.row(example)] += 1
-        totals[features.row(example)] += level
-    information = np.maximum(holders * (1 - holders / len(levels)), 1)
-    return np.maximum(np.abs(totals) - MIN_EVIDENCE * np.sqrt(information), 0) / information
+    """How well each feature tells some grade from those above, less what chance can explain.
+
+    Lower grades are left out of each comparison, or the marks of a middle grade would cancel out.
+    """
+    holders = np.zeros((levels.max() + 1, dimension), np.int32)
+    for example, level in enumerate(levels):
+        holders[level, features.row(example)] += 1
+    relevance = np.zeros(dimension)
+    for level in range(levels.max()):
+        compared, present = levels[levels >= level] == level, holders[level:].sum(axis=0)
+        surplus = np.abs(holders[level] - present * compared.mean()) / compared.std()
+        information = np.maximum(present * (1 - present / len(compared)), 1)
+        beyond_chance = surplus - MIN_EVIDENCE * np.sqrt(information)
+        relevance = np.maximum(relevance, beyond_chance / information)
+    return relevance
 
 
 def _minimise(
