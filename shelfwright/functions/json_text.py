@@ -6,10 +6,11 @@ without telling, and the checks need to know what was really sent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import let
+from shelfwright.functions.numbers import is_whole_number_text
 
 # JSON's name for each type that a parsed variant can have, by the start of Spark's name for it.
 JSON_TYPES = {
@@ -34,8 +35,11 @@ def parse_whole(text: Column) -> Column:
 
     Spark's parser stops after the first value. The text is therefore parsed as the first of two
     array elements, and accepted only if the parser arrives at the second, a hash of the text.
-    An object that repeats a name is not valid.
+
+    If an object repeats a name, the last value wins. Spark takes that rule only from the session,
+    so it is switched on there.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marker = F.xxhash64(text)
     pair = F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]"))
     return let(
@@ -77,6 +81,12 @@ def is_number(value: Column) -> Column:
     return json_type(value) == "number"
 
 
+def is_whole_number(value: Column) -> Column:
+    """True for a variant that holds a number without a fraction, ``8.0`` included."""
+    is_integer = F.schema_of_variant(value) == "BIGINT"
+    return is_integer | (is_number(value) & is_whole_number_text(value.try_cast("string")))
+
+
 def string_at(document: Column, path: str) -> Column:
     """The decoded string at a JSON path; null if anything else is there."""
     value = value_at(document, path)
@@ -86,5 +96,4 @@ def string_at(document: Column, path: str) -> Column:
 def whole_number_at(document: Column, path: str) -> Column:
     """The whole number at a JSON path, ``8.0`` included; null if anything else is there."""
     value = value_at(document, path)
-    is_whole = is_number(value) & (value.try_cast("double") % 1 == 0)
-    return F.when(is_whole, value.try_cast("bigint"))
+    return F.when(is_whole_number(value), value.try_cast("bigint"))

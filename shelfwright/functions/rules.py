@@ -1,4 +1,4 @@
-"""The rules of a record contract as conditions, for typed columns and for JSON values alike."""
+"""The rules of a record contract as conditions, for typed columns, text and JSON values alike."""
 
 from __future__ import annotations
 
@@ -9,16 +9,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import any_of
-from shelfwright.functions.json_text import is_flag, is_number, is_string
-from shelfwright.functions.numbers import is_finite
+from shelfwright.functions.json_text import is_flag, is_number, is_string, is_whole_number
+from shelfwright.functions.numbers import (
+    is_decimal_text,
+    is_finite,
+    is_flag_text,
+    is_whole_number_text,
+)
 from shelfwright.record import Field, Kind
 
 # A scheme, a colon and something without white space; not the whole grammar of a URI.
 URI = r"\A[A-Za-z][A-Za-z0-9+.-]*+:\S++\z"
 
+# A table that was typed from text keeps in this map column, by field, the text that did not fit.
+MISFITS = "misfits"
+
 MAX_BYTES_PER_CODE_POINT = 4
 VIOLATIONS_TYPE = "array<struct<field:string,rule:string>>"
 
+TEXT_FITS = {
+    Kind.NUMBER: is_decimal_text,
+    Kind.WHOLE_NUMBER: is_whole_number_text,
+    Kind.FLAG: is_flag_text,
+}
+
 
 class Check(NamedTuple):
     """One rule for one field. ``broken`` is false or null where the rule is kept."""
@@ -62,9 +76,22 @@ def json_if_well_typed(field: Field, value: Column) -> Column:
         return F.when(is_string(value), value.try_cast("string"))
     if field.kind is Kind.FLAG:
         return F.when(is_flag(value), value.try_cast("boolean"))
-    number = value.try_cast("double")
-    fits = F.rint(number) == number if field.kind is Kind.WHOLE_NUMBER else F.lit(True)
-    return F.when(is_number(value) & fits, number)
+    fits = is_whole_number if field.kind is Kind.WHOLE_NUMBER else is_number
+    return F.when(fits(value), value.try_cast("double"))
+
+
+def text_if_well_typed(field: Field, text: Column) -> Column:
+    """The value that a text stands for, or null if it does not fit the declared type or its range.
+
+    A list is a JSON array, or else its items stand between white space or vertical bars.
+    """
+    if field.kind is Kind.TEXT:
+        return text
+    if field.kind is Kind.URI_LIST:
+        items = F.regexp_extract_all(text, F.lit(r"[^\s|]+"), 0)
+        return F.coalesce(F.when(text.startswith("["), F.from_json(text, field.spark_type)), items)
+    readable = text.try_cast("decimal(38)") if field.kind is Kind.WHOLE_NUMBER else text
+    return F.when(TEXT_FITS[field.kind](text), readable.try_cast(field.spark_type))
 
 
 def _length_outside(text: Column, shortest: int, longest: int) -> Column:

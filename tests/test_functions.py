@@ -104,6 +104,8 @@ def test_tasks_and_expressions_read_a_reply_alike(apply):
         return replies.reply_content(replies.parse_reply(F.lit(200), body))
 
     bodies = [call["body"] for call in awkward_tables(seed=2)["provider_calls"]]
+    bodies.append('{"id":"a","id":"b","choices":[{"message":{"content":"old","content":"new"}}]}')
+    assert Reply(200, bodies[-1]).content() == "new"
     assert apply(content, bodies) == [Reply(200, body).content() for body in bodies]
 
 
