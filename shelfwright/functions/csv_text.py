@@ -14,10 +14,10 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # A quote only has a meaning at the start of a field, so that 12" in a bare field is plain text.
 QUOTED = r'"(?:[^"]++|"")*+"'
-BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
+BARE = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 FIELD = rf"(?:{QUOTED})?+{BARE}"
 # No record starts at a byte order mark, on an empty line or at the end of the text.
-RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z){FIELD}(?:,{FIELD})*+"
+RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\r?\z){FIELD}(?:,{FIELD})*+"
 
 
 def split_records(content: Column) -> Column:
@@ -54,3 +54,8 @@ def ends_inside_quotes(line: Column) -> Column:
     """True if a line that starts a record ends within a quoted field, so the record goes on."""
     closed_field = rf'(?:{QUOTED}|(?!")){BARE}'
     return line.rlike(rf'\A(?:{closed_field},)*+"(?:[^"]++|"")*+\z')
+
+
+def could_close_quotes(line: Column) -> Column:
+    """True if a line has a quote that is not one of a doubled pair."""
+    return F.replace(line, F.lit('""')).contains('"')

@@ -51,9 +51,9 @@ def clean_feed(
     return table
 
 
-def clean_uploads(files: csv.CsvFiles, output: str, mirror: str | None = None) -> CleanTable:
-    """``clean_feed`` for CSV files. The first record of the first file wins."""
-    return clean_feed(csv.all_product_columns(files), output, mirror, csv.RECORD_ORDER)
+def clean_uploads(records: DataFrame, output: str, mirror: str | None = None) -> CleanTable:
+    """``clean_feed`` for the records of CSV files. The first record of the first file wins."""
+    return clean_feed(csv.typed_products(records), output, mirror, csv.RECORD_ORDER)
 
 
 def clean_input(

@@ -7,25 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.columns import all_of
 from shelfwright.functions.csv_text import header_names, lower_all
-from shelfwright.functions.numbers import (
-    DECIMAL,
-    is_bigint_text,
-    is_decimal_text,
-    is_flag_text,
-    is_whole_number_text,
-    reads_as,
-)
+from shelfwright.functions.numbers import DECIMAL, is_bigint_text, is_flag_text, reads_as
+from shelfwright.functions.rules import TEXT_FITS
 from shelfwright.functions.times import micros_between
 from shelfwright.operators.skew import lookup_join
-from shelfwright.record import CORE, PRODUCT, Kind, RecordContract
+from shelfwright.record import CORE, PRODUCT, RecordContract
 from shelfwright.workspace import materialize
 
-TEXT_FITS = {
-    Kind.NUMBER: is_decimal_text,
-    Kind.WHOLE_NUMBER: is_whole_number_text,
-    Kind.FLAG: is_flag_text,
-}
-
 
 def header_layouts(files: DataFrame, contract: RecordContract = PRODUCT) -> DataFrame:
     """One row per list of lower-case header names, with the columns that it lacks and adds."""

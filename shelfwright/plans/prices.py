@@ -69,7 +69,7 @@ WHERE price > 10 * median_price OR price * 10 < median_price
 def channel_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skus for which the feed, the CSV uploads and the JSON records end on different prices."""
     files = read_table(spark, data_dir, "csv_files")
-    uploaded = coerce_price(csv.product_rows(csv.from_contents(files).records))
+    uploaded = coerce_price(csv.product_rows(csv.from_contents(files)))
     dated = lookup_join(uploaded, files.select("file_id", "landed_at"), ["file_id"], ["record_no"])
     payloads = read_table(spark, data_dir, "product_json")
     records = check_json(payloads, PRODUCT.only(["sku", "price"]))

@@ -37,10 +37,12 @@ cells AS (
     FROM (SELECT *, unnest(range(1, len(names) + 1)) AS column_no FROM records))
 """
 
+CSV_CELLS_SQL = f"{_RECORDS} FROM cells"
+
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploads in one table of the core fields, whatever each file's columns."""
-    return csv.product_rows(_files(spark, data_dir).records)
+    return csv.product_rows(_records(spark, data_dir))
 
 
 _CORE_FIELDS = ", ".join(
@@ -55,7 +57,7 @@ SELECT file_id, record_no, {_CORE_FIELDS}, len(fields) <> len(names) AS malforme
 def catalog_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on all uploads: write the product table, check it and mirror it."""
     root = scratch_folder(spark, "etl")
-    table = clean_uploads(_files(spark, data_dir), f"{root}/clean", mirror=f"{root}/mirror")
+    table = clean_uploads(_records(spark, data_dir), f"{root}/clean", mirror=f"{root}/mirror")
     return table.rows.select(*csv.RECORD_ORDER, *CORE.names, "features")
 
 
@@ -68,7 +70,7 @@ FROM (SELECT * REPLACE ({sql.as_decimal("price")} AS price) FROM ({SCAN_CSV_FILE
 
 def coerce_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded record's price as a number; 0.0 where its text is missing or unreadable."""
-    rows = csv.product_rows(_files(spark, data_dir).records)
+    rows = csv.product_rows(_records(spark, data_dir))
     return cleaning.coerce_price(rows).select(*csv.RECORD_ORDER, "price")
 
 
@@ -80,7 +82,7 @@ FROM ({SCAN_CSV_FILES_SQL})
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types, which show junk among prices and skus that look like numbers."""
-    return uploads.infer_column_types(_files(spark, data_dir).records)
+    return uploads.infer_column_types(_records(spark, data_dir))
 
 
 INFER_CSV_SCHEMA_SQL = f"""{_RECORDS}
@@ -99,7 +101,7 @@ GROUP BY file_id, column_no, column_name
 
 def csv_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields whose text does not fit their type, such as prices that would become zero."""
-    return uploads.type_violations(_files(spark, data_dir).records)
+    return uploads.type_violations(_records(spark, data_dir))
 
 
 CSV_TYPE_VIOLATIONS_SQL = f"""{_RECORDS}
@@ -151,5 +153,5 @@ QUALIFY file_id <> original_file_id
 """
 
 
-def _files(spark: SparkSession, data_dir: str) -> csv.CsvFiles:
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.from_contents(read_table(spark, data_dir, "csv_files"))

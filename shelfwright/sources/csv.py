@@ -1,140 +1,170 @@
-"""Reading suppliers' header CSV files, whose columns differ from file to file.
+"""Reading suppliers' header CSV files, plain or compressed, whose columns differ from file to file.
 
 Files become *records*: rows with ``file_id``, ``record_no`` (0 for the header, then from 1), the
 file's ``header`` and its lower-case ``names``, and the texts of the record's ``fields``.
+
+A quote at the start of a field opens a quoted field only if the file closes it; otherwise it is
+plain text. A file's size decides how many tasks read it, and never what its records are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from shelfwright.functions.columns import text_array
 from shelfwright.functions.csv_text import header_names, lower_all, split_fields, split_records
+from shelfwright.functions.numbers import DECIMAL, reads_as
+from shelfwright.functions.rules import MISFITS, text_if_well_typed
 from shelfwright.operators.skew import lookup_join, spread, use_all_cores
-from shelfwright.record import CORE
+from shelfwright.record import CORE, PRODUCT, Kind
 from shelfwright.sources.csv_lines import records_from_lines
 
 RECORD_ORDER = ("file_id", "record_no")
-# Header names that cannot become columns.
-RESERVED = (*RECORD_ORDER, "malformed", "other_fields", "row_id", "product_id", "")
 
-# One task parses a file of up to this size. A longer one's records are dealt out to all tasks.
-ONE_TASK_BYTES = 1024 * 1024
-# A file beyond this size is not even read in one piece, but line by line by many tasks.
+# A file beyond this size is not read in one piece, but line by line.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
-# So many further names get a column each. Any others go into the map column other_fields.
-MAX_FURTHER_COLUMNS = 200
-
+# The endings of files that Spark decompresses, and how much larger they are assumed to get.
+COMPRESSED, EXPANSION = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", 64
+# The records of a file that lies in a table's cell are dealt out to the tasks in such bundles.
+RECORDS_PER_BUNDLE = 1000
 
-class CsvFiles(NamedTuple):
-    """A set of CSV files: the ``names`` of each header, and all the records."""
+READ_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False}
 
-    headers: DataFrame
-    records: DataFrame
+# The types that a column can be inferred to have, narrowest first, and how their values look.
+INFERRED_TYPES = {
+    "int": "[+-]?[0-9]++",
+    "bigint": "[+-]?[0-9]++",
+    "double": f"{DECIMAL}|NaN|[+-]?Inf(?:inity)?",
+    "boolean": "(?i:true|false)",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2}.*",
+}
 
 
 def read_uniform_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read CSV files that all have the same header; without a schema, infer the column types."""
-    return spark.read.csv(
-        path, schema, header=True, escape='"', multiLine=True, inferSchema=schema is None
+    """Read CSV files that all have the same header; without a schema, infer the column types.
+
+    A value that does not fit its declared type is null.
+    """
+    records = read_files(spark, path)
+    rows = records.where(F.col("record_no") > 0)
+    columns = StructType.fromDDL(schema) if schema else _inferred_schema(records)
+    return rows.select(
+        [F.get("fields", at).try_cast(c.dataType).alias(c.name) for at, c in enumerate(columns)]
     )
 
 
-def read_files(spark: SparkSession, path: str) -> CsvFiles:
-    """A CSV file, or all files under a folder, of any size. A file's id is its path."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    small = read_whole(files.where(~is_large))
-    if files.where(is_large).select("path").isEmpty():
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file, or of all files under a folder. A file's id is its path."""
+    reader = spark.read.options(**READ_OPTIONS)
+    small = from_whole_files(reader.text(path, wholetext=True).where(~is_large_file()))
+    if reader.load(path, "binaryFile").where(is_large_file()).select("path").isEmpty():
         return small
-    large = read_by_line(spark, path, is_large)
-    return CsvFiles(small.headers.union(large.headers), small.records.union(large.records))
+    return small.union(read_by_line(spark, path, is_large_file()))
+
+
+def is_large_file() -> Column:
+    """True in a file scan if the file is too large for one task. Spark decides that unread."""
+    factor = F.when(F.col("_metadata.file_name").rlike(COMPRESSED), EXPANSION).otherwise(1)
+    return F.col("_metadata.file_size") * factor > WHOLE_FILE_BYTES
 
 
-def read_whole(binary_files: DataFrame) -> CsvFiles:
-    """The files of a ``binaryFile`` scan or stream."""
-    return _from_sized(_with_file(binary_files, "content"))
+def from_whole_files(scan: DataFrame) -> DataFrame:
+    """The records of a scan, or a stream, that gives each file as one text."""
+    records = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
+    files = _with_header(use_all_cores(_with_file(scan)), "content")
+    return _as_records(files.select("file_id", "header", "names", records))
 
 
-def read_by_line(spark: SparkSession, path: str, which: Column) -> CsvFiles:
-    """The files under ``path`` whose ``_metadata`` meets a condition, each read by many tasks."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(which)
+def read_by_line(spark: SparkSession, path: str, which: Column) -> DataFrame:
+    """The records of the files whose ``_metadata`` meets a condition, each read by many tasks."""
+    lines = spark.read.options(**READ_OPTIONS).text(path, lineSep="\n").where(which)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    texts = records_from_lines(_with_file(lines, "value", place.alias("place")))
+    texts = records_from_lines(_with_file(lines, place.alias("place")))
     headers = _with_header(texts.where(F.col("record_no") == 0), "record")
     headers = headers.select("file_id", "header", "names")
-    records = _as_records(lookup_join(texts, headers, ["file_id"], ["record_no"]))
-    return CsvFiles(headers.select("names"), records)
+    return _as_records(lookup_join(texts, headers, ["file_id"], ["record_no"]))
 
 
-def from_contents(files: DataFrame) -> CsvFiles:
-    """The files of a table that has a ``file_id`` and the whole ``content`` of each."""
-    return _from_sized(files.select("file_id", "content", F.octet_length("content").alias("size")))
+def from_contents(files: DataFrame) -> DataFrame:
+    """The records of a table that has a ``file_id`` and the whole ``content`` of each file."""
+    all_records = F.col("records")
+    cut = _with_header(files, "content").withColumn("records", split_records(F.col("content")))
+    firsts = F.sequence(F.lit(0), F.size(all_records), F.lit(RECORDS_PER_BUNDLE))
+    bundles = F.transform(firsts, lambda first: F.slice(all_records, first + 1, RECORDS_PER_BUNDLE))
+    file = ("file_id", "header", "names")
+    bundled = cut.select(*file, F.posexplode(bundles).alias("bundle", "records"))
+    dealt = spread(bundled, "file_id", "bundle")
+    texts = dealt.select(*file, "bundle", F.posexplode("records").alias("place", "record"))
+    record_no = F.col("bundle").cast("bigint") * RECORDS_PER_BUNDLE + F.col("place")
+    return _as_records(texts.withColumn("record_no", record_no))
 
 
-def product_rows(
-    records: DataFrame, further: Sequence[str] = (), keep_others: bool = False
-) -> DataFrame:
-    """One row per record after the header, with the text of the core and ``further`` fields.
+def product_rows(records: DataFrame) -> DataFrame:
+    """One row per record after the header, with the text of the core fields.
 
     Empty and absent fields are null. ``malformed`` marks a record with more or fewer fields than
-    its header; it is kept, since its first fields are usually right. With ``keep_others``, all
-    remaining fields go into the map ``other_fields``.
+    its header; it is kept, since its first fields are usually right.
+    """
+    return _named_fields(records, CORE.names)
+
+
+def typed_products(records: DataFrame) -> DataFrame:
+    """``product_rows`` with all declared fields, in one layout whichever columns the files have.
+
+    Fields have their declared types, but for the price, which cleaning reads from its text. Text
+    that does not fit a field's type is kept in the map ``misfits``, and undeclared columns in the
+    map ``other_fields``.
     """
-    names = (*CORE.names, *further)
+    undeclared = F.array_except("names", text_array(PRODUCT.names))
+    others = F.map_from_arrays(undeclared, F.transform(undeclared, _field)).alias("other_fields")
+    converted = (field for field in PRODUCT if field.kind is not Kind.TEXT)
+    typed = {field.name: text_if_well_typed(field, F.col(field.name)) for field in converted}
+    unfit = (F.when(value.isNull(), F.col(name)) for name, value in typed.items())
+    misfits = F.map_from_arrays(text_array(typed), F.array(*unfit))
+    del typed["price"]
+    return _named_fields(records, PRODUCT.names, others).withColumns(
+        {**typed, MISFITS: F.map_filter(misfits, lambda _, text: text.isNotNull())}
+    )
+
+
+def _named_fields(records: DataFrame, names: Sequence[str], *further: Column) -> DataFrame:
     return records.where(F.col("record_no") > 0).select(
         *RECORD_ORDER,
         *(_field(F.lit(name)).alias(name) for name in names),
-        *([_other_fields(names).alias("other_fields")] if keep_others else []),
+        *further,
         (F.size("fields") != F.size("names")).alias("malformed"),
     )
 
 
-def all_product_columns(files: CsvFiles) -> DataFrame:
-    """``product_rows`` with all that the headers name beyond the core, the commonest first."""
-    name = F.col("name")
-    commonest = (
-        files.headers.select(F.explode("names").alias("name"))
-        .where(~name.isin(*CORE.names))
-        .groupBy(name)
-        .count()
-        .orderBy(F.desc("count"), name)
-        .take(MAX_FURTHER_COLUMNS + 1)
-    )
-    names = [row.name for row in commonest[:MAX_FURTHER_COLUMNS] if row.name not in RESERVED]
-    return product_rows(files.records, names, keep_others=len(names) < len(commonest))
-
-
 def _field(name: Column) -> Column:
     """A record's field under the lower-case ``name``; null if it has none."""
     return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
 
 
-def _other_fields(covered: Sequence[str]) -> Column:
-    names = F.array_except("names", text_array(covered))
-    return F.map_from_arrays(names, F.transform(names, _field))
+def _inferred_schema(records: DataFrame) -> StructType:
+    """The names of the first file's header, each with the narrowest type that all values fit."""
+    value = F.col("value")
+    cells = records.select("*", F.posexplode("header").alias("place", "name"))
+    cells = cells.withColumn("value", F.when(F.col("record_no") > 0, F.get("fields", "place")))
 
+    def if_all_fit(kind: str, pattern: str) -> Column:
+        fits = reads_as(value, pattern) & value.try_cast(kind).isNotNull()
+        return F.when(F.bool_and(F.when(value.isNotNull(), fits)), kind)
 
-def _with_file(scan: DataFrame, text: str, *further: Column) -> DataFrame:
-    """What a file scan read, as ``content``, with the ``file_id`` and ``size`` of its file."""
-    return scan.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_size").alias("size"),
-        F.make_valid_utf8(F.col(text).cast("string")).alias("content"),
-        *further,
-    )
+    kinds = F.coalesce(*(if_all_fit(*item) for item in INFERRED_TYPES.items()), F.lit("string"))
+    columns = sorted(cells.groupBy("place").agg(F.min_by("name", "file_id"), kinds).collect())
+    return StructType([StructField(name, DataType.fromDDL(kind)) for _, name, kind in columns])
 
 
-def _from_sized(files: DataFrame) -> CsvFiles:
-    is_long = F.col("size") > ONE_TASK_BYTES
-    of_short = _record_texts(use_all_cores(files.where(~is_long)))
-    of_long = spread(_record_texts(files.where(is_long)), *RECORD_ORDER)
-    headers = _with_header(files, "content").select("names")
-    return CsvFiles(headers, _as_records(of_short.union(of_long)))
+def _with_file(scan: DataFrame, *further: Column) -> DataFrame:
+    """What a text scan read, as ``content``, with the ``file_id`` of its file."""
+    content = F.make_valid_utf8("value").alias("content")
+    return scan.select(F.col("_metadata.file_path").alias("file_id"), content, *further)
 
 
 def _with_header(rows: DataFrame, text: str) -> DataFrame:
@@ -142,11 +172,6 @@ def _with_header(rows: DataFrame, text: str) -> DataFrame:
     return headed.withColumn("names", lower_all(F.col("header")))
 
 
-def _record_texts(contents: DataFrame) -> DataFrame:
-    records = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
-    return _with_header(contents, "content").select("file_id", "header", "names", records)
-
-
 def _as_records(texts: DataFrame) -> DataFrame:
     fields = split_fields(F.col("record")).alias("fields")
     return texts.select("file_id", F.col("record_no").cast("bigint"), "header", "names", fields)

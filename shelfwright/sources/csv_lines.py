@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.csv_text import BYTE_ORDER_MARK, ends_inside_quotes
+from shelfwright.functions.csv_text import could_close_quotes, ends_inside_quotes
 from shelfwright.operators.ordered import with_running_max, with_running_sum
+from shelfwright.operators.skew import lookup_join
 from shelfwright.workspace import materialize
 
-# Only a quote that is never closed makes a record longer than this.
+# A longer record is refused: it takes two stray quotes, far apart, to make one.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
 
@@ -37,10 +38,13 @@ def _record_numbers(lines: DataFrame) -> DataFrame:
 
     Whether a line ends inside quotes depends on whether it starts inside them. It *settles* the
     matter if it ends alike either way; otherwise it keeps the state or *flips* it. The state at
-    any line is thus that of the last settling line, flipped as often as lines flipped since.
+    any line is thus that of the last settling line, flipped as often as lines flipped since. From
+    a file's last quote on, nothing could close a field, so there every line ends its record.
     """
     by_file = (["file_id"], ["place"])
-    line = F.ltrim("content", F.lit(BYTE_ORDER_MARK))
+    line = F.col("content")
+    quoting = lines.where(could_close_quotes(line))
+    last_quotes = quoting.groupBy("file_id").agg(F.max("place").alias("last_quote"))
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     marks = lines.select(
         "file_id",
@@ -53,7 +57,9 @@ def _record_numbers(lines: DataFrame) -> DataFrame:
     marks = with_running_sum(marks, *by_file, (from_outside > from_inside).cast("int"), "flips")
     settles = F.struct("place", (from_outside + F.col("flips")).alias("state"))
     marks = with_running_max(marks, *by_file, F.when(from_outside == from_inside, settles), "last")
-    ends_record = (F.zeroifnull("last.state") + F.col("flips")) % 2 == 0
+    marks = lookup_join(marks, last_quotes, ["file_id"], ["place"], census=lines)
+    is_outside = (F.zeroifnull("last.state") + F.col("flips")) % 2 == 0
+    ends_record = is_outside | (F.col("place") >= F.col("last_quote"))
     marks = marks.where(~(ends_record & F.col("is_empty"))).select(
         "file_id", "place", "bytes", ends_record.cast("int").alias("ends")
     )
@@ -65,4 +71,4 @@ def _refuse_runaway_records(numbers: DataFrame) -> None:
     """Fail before the rest of a file is gathered into one task as a single record."""
     sizes = numbers.groupBy("file_id", "record_no").agg(F.sum("bytes").alias("bytes"))
     if runaway := sizes.where(F.col("bytes") > MAX_RECORD_BYTES).first():
-        raise ValueError(f"record {runaway.record_no} of {runaway.file_id} has an unclosed quote")
+        raise ValueError(f"record {runaway.record_no} of {runaway.file_id} has stray quotes")

@@ -5,35 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.record import CORE, PRODUCT
 from shelfwright.sources import csv
 from shelfwright.sources.parquet import empty_table
 from shelfwright.sources.tables import file_stream
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FURTHER_FIELDS = tuple(name for name in PRODUCT.names if name not in CORE.names)
 
 
 def uploaded_products(spark: SparkSession, folder: str, staging: str) -> DataFrame:
-    """The declared fields, as text, of the records of the CSV files under ``folder``.
+    """The ``typed_products`` of the CSV files under ``folder``, just as the batch job reads them.
 
     A stream can only read a file in one piece. The files that are too large for that, and that no
     earlier call has seen, are therefore converted to Parquet under ``staging`` now, and the stream
     takes them from there. A stop in that step can stage rows twice, so remove repeats afterwards.
     """
-    files = file_stream(spark, FILE_SCHEMA).load(folder, "binaryFile", recursiveFileLookup=True)
-    is_large = F.col("length") > csv.WHOLE_FILE_BYTES
-    direct = csv.product_rows(csv.read_whole(files.where(~is_large)).records, FURTHER_FIELDS)
+    texts = file_stream(spark, "value string").load(folder, "text", wholetext=True, **csv.READ_OPTIONS)
+    direct = csv.typed_products(csv.from_whole_files(texts.where(~csv.is_large_file())))
     staged = f"{staging}/rows"
     empty_table(spark, direct.schema).write.mode("ignore").parquet(staged)
 
     def convert(large_files: DataFrame, batch_id: int) -> None:
-        # A batch is limited in bytes, so it names a few thousand large files at most.
+        # A batch is limited in bytes, and so in the number of large files that it names.
         if paths := [row.file_path for row in large_files.collect()]:
             large = csv.read_by_line(spark, folder, F.col("_metadata.file_path").isin(paths))
-            csv.product_rows(large.records, FURTHER_FIELDS).write.mode("append").parquet(staged)
+            csv.typed_products(large).write.mode("append").parquet(staged)
 
-    conversion = files.where(is_large).select("_metadata.file_path").writeStream
+    files = file_stream(spark, FILE_SCHEMA).load(folder, "binaryFile", **csv.READ_OPTIONS)
+    conversion = files.where(csv.is_large_file()).select("_metadata.file_path").writeStream
     conversion = conversion.foreachBatch(convert).trigger(availableNow=True)
     conversion.start(checkpointLocation=f"{staging}/checkpoint").awaitTermination()
     return direct.union(file_stream(spark, direct.schema).parquet(staged))

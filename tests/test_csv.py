@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv as python_csv
+import gzip
 import io
 from random import Random
 
@@ -10,20 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwright.operators.cleaning import clean_products
+from shelfwright.record import PRODUCT
 from shelfwright.sources import csv, csv_lines
 from tests.awkward import csv_content
 from tests.support import dicts, settings, table, tuples
 
 
-def files_with(spark, *contents):
-    return csv.from_contents(table(spark, "csv_files", [{"content": text} for text in contents]))
-
-
 def records_of(spark, *contents):
-    return files_with(spark, *contents).records
+    return csv.from_contents(table(spark, "csv_files", [{"content": text} for text in contents]))
 
 
-def test_what_a_csv_writer_writes_is_read_back(spark):
+def test_what_a_csv_writer_writes_is_read_back(spark, monkeypatch):
+    monkeypatch.setattr(csv, "RECORDS_PER_BUNDLE", 50)
     random = Random(3)
     rows = [
         ["".join(random.choices('ab ,"\r\n\\\xe9', k=random.randrange(5))) for _ in range(3)]
@@ -52,42 +51,64 @@ def test_short_and_long_records_are_kept_and_marked(spark):
 
 def test_files_shared_out_among_tasks_give_the_same_records(spark, tmp_path, monkeypatch):
     random = Random(4)
-    for number in range(12):
-        (tmp_path / f"{number}.csv").write_bytes(csv_content(random, most_records=150).encode())
-    whole = tuples(csv.read_files(spark, str(tmp_path)).records)
+    # The second kind of file is deliberately corrupted: its quotes stand anywhere.
+    contents = [csv_content(random, most_records=150) for _ in range(12)]
+    contents += ["".join(random.choices('ab,,""\r\n\n', k=random.randrange(60))) for _ in range(60)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    whole = tuples(csv.read_files(spark, str(tmp_path)))
     small_tasks = {
         "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.files.openCostInBytes": "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    monkeypatch.setattr(csv, "ONE_TASK_BYTES", 1500)
-    assert tuples(csv.read_files(spark, str(tmp_path)).records) == whole
-    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 900)
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 10)
     with settings(spark, small_tasks):
-        assert tuples(csv.read_files(spark, str(tmp_path)).records) == whole
+        assert tuples(csv.read_files(spark, str(tmp_path))) == whole
     assert len(whole) > 500
 
 
-def test_an_unclosed_quote_in_a_large_file_fails_the_read(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 10], ids=["whole", "by line"])
+def test_size_and_compression_change_no_row(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", whole_file_bytes)
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
+    content = b'title\nMug\n"Jug\n' + b"Cup\n" * 100
+    (tmp_path / "plain.csv").write_bytes(content)
+    (tmp_path / "small.csv.gz").write_bytes(gzip.compress(content))
+    rows = tuples(csv.product_rows(csv.read_files(spark, str(tmp_path))))
+    assert [row[2] for row in rows] == ["Mug", '"Jug', *["Cup"] * 100] * 2
+
+
+def test_a_file_that_was_cut_off_fails_the_read(spark, tmp_path):
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(b"title\n" + b"Mug\n" * 99)[:-12])
+    with pytest.raises(Exception, match="cut.csv.gz"):
+        csv.read_files(spark, str(tmp_path)).collect()
+
+
+def test_two_stray_quotes_far_apart_fail_the_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 100)
     monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
-    (tmp_path / "broken.csv").write_text('title\nMug\n"Jug\n' + "Cup\n" * 100)
-    with pytest.raises(ValueError, match="record 2 of .*broken.csv has an unclosed quote"):
+    (tmp_path / "broken.csv").write_text('title\nMug\n"Jug\n' + "Cup\n" * 100 + '12" Pan')
+    with pytest.raises(ValueError, match="record 2 of .*broken.csv has stray quotes"):
         csv.read_files(spark, str(tmp_path))
 
 
 def test_a_single_file_can_be_read_even_if_it_is_not_utf8(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b"title,sku\nCaf\xe9,1\n")
-    rows = csv.product_rows(csv.read_files(spark, str(tmp_path / "one.csv")).records)
+    rows = csv.product_rows(csv.read_files(spark, str(tmp_path / "one.csv")))
     assert tuples(rows, "title", "sku") == [("Caf\N{REPLACEMENT CHARACTER}", "1")]
 
 
-def test_names_that_get_no_column_are_kept_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr(csv, "MAX_FURTHER_COLUMNS", 2)
-    files = files_with(spark, "sku,colour,file_id,size\nA,red,9,XL", "sku,colour\nB,blue")
-    rows = clean_products(csv.all_product_columns(files), ["file_id"]).orderBy("sku").collect()
-    assert [(row.file_id, row.colour, row.other_fields) for row in rows] == [
-        (1, "red", {"file_id": "9", "size": "XL"}),
-        (2, "blue", {}),
+def test_the_layout_is_the_same_however_many_names_occur(spark):
+    names = ",".join(f"name{number}" for number in range(300))
+    contents = ["sku,colour,file_id,barcode\nA,red,9,007", f"sku,{names}\nB,{names}"]
+    one, both = (csv.typed_products(records_of(spark, *contents[:n])) for n in (1, 2))
+    assert one.schema == both.schema
+    clean = clean_products(both, ["file_id"])
+    assert {(field.name, field.spark_type) for field in PRODUCT} <= set(clean.dtypes)
+    assert [(r.file_id, r.barcode, r.other_fields) for r in clean.orderBy("sku").collect()] == [
+        (1, "007", {"colour": "red", "file_id": "9"}),
+        (2, None, {name: name for name in names.split(",")}),
     ]
 
 
@@ -96,3 +117,14 @@ def test_uniform_files_have_their_types_inferred_unless_declared(spark, tmp_path
     assert tuples(csv.read_uniform_csv(spark, str(tmp_path))) == [('A "big", pan', 7, 45.5)]
     declared = csv.read_uniform_csv(spark, str(tmp_path), "title string, sku string, price double")
     assert tuples(declared, "sku") == [("007",)]
+
+
+def test_one_large_uniform_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 1000)
+    lines = (f'{number * 10**9},"two\nlines",TRUE,2025-03-01\n' for number in range(200))
+    (tmp_path / "large.csv").write_text("id,text,flag,day\n" + "".join(lines))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = csv.read_uniform_csv(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "string", "boolean", "date"]
+    tasks = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) == 200 and max(tasks) < 100

@@ -66,6 +66,10 @@ def test_spread_rows_are_not_merged_into_one_task_again(spark):
     assert skew.spread(keys, "key").rdd.getNumPartitions() >= 8
 
 
+def test_the_contents_of_uploads_are_scanned_once(plan_of):
+    assert steps(plan_of("scan_csv_files")).count("Scan") == 1
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "PushedFilters: [Or(IsNull(title),EqualTo(title,))]" in plan_of("filter_missing_title")
 
