@@ -9,12 +9,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators.validation import ACCEPTED, QUARANTINED, check_catalog, check_json
+from shelfwright.operators.cleaning import clean_products
+from shelfwright.operators.validation import (
+    ACCEPTED,
+    QUARANTINED,
+    check_catalog,
+    check_json,
+    check_rows,
+)
 from shelfwright.record import PRODUCT, RecordContract
-from shelfwright.sources.parquet import replace_table
+from shelfwright.sources import csv
+from shelfwright.sources.parquet import replace_table, require_apart
 
 
 @dataclass(frozen=True)
@@ -43,6 +51,17 @@ def load_json(records: DataFrame, output: str, contract: RecordContract = PRODUC
     return Routed(replace_table(route_json(records.distinct(), contract), output, ["route"]))
 
 
+def load_csv(spark: SparkSession, raw: str, output: str) -> Routed:
+    """Clean a folder of CSV files, plain or compressed, into a table with the declared types.
+
+    Quarantined products keep the text that did not fit in ``misfits``. A file that cannot be read
+    fails the job.
+    """
+    require_apart(spark, raw, output)
+    clean = clean_products(csv.typed_products(csv.read_files(spark, raw)), csv.RECORD_ORDER)
+    return Routed(replace_table(check_rows(clean), output, ["route"]))
+
+
 def validate_catalog(
     products: DataFrame, id_column: str, output: str, contract: RecordContract = PRODUCT
 ) -> Routed:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from shelfwright.functions.columns import named
 from shelfwright.functions.json_text import json_type, object_members
 from shelfwright.functions.rules import (
+    MISFITS,
     Check,
     column_if_well_typed,
     field_checks,
     json_if_well_typed,
+    text_if_well_typed,
     violation,
     violations,
 )
@@ -24,15 +26,26 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
 def column_checks(rows: DataFrame, contract: RecordContract = PRODUCT) -> list[Check]:
-    """The contract's checks on a typed table. A declared column that it lacks counts as null."""
-    checks: list[Check] = []
+    """The contract's checks on a table, typed or of text. A column that it lacks counts as null.
+
+    A field that is named in the table's ``misfits`` breaks the rule ``type``.
+    """
+    kinds, checks = dict(rows.dtypes), []
     for field in contract:
-        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
-        typed = column_if_well_typed(field, value.try_cast(field.spark_type))
-        checks += field_checks(field, value.isNotNull(), typed)
+        value = F.col(field.name) if field.name in kinds else F.lit(None)
+        is_text = kinds.get(field.name) == "string"
+        typed = text_if_well_typed(field, value) if is_text else value.try_cast(field.spark_type)
+        unfit = F.col(MISFITS)[field.name].isNotNull() if MISFITS in kinds else F.lit(False)
+        well_typed = F.when(~unfit, column_if_well_typed(field, typed))
+        checks += field_checks(field, value.isNotNull() | unfit, well_typed)
     return checks
 
 
+def check_rows(rows: DataFrame, contract: RecordContract = PRODUCT) -> DataFrame:
+    """Add to each row the ``violations`` that it has by itself, and its ``route``."""
+    return _with_route(rows.withColumn("violations", violations(column_checks(rows, contract))))
+
+
 def row_violations(
     rows: DataFrame,
     id_column: str,

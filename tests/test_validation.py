@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import math
 
-from shelfwright.jobs.quarantine import load_json, validate_catalog
+from shelfwright.jobs.cleaning import clean_input
+from shelfwright.jobs.quarantine import load_csv, load_json, validate_catalog
 from shelfwright.operators.cleaning import clean_products
+from shelfwright.operators.uploads import type_violations
 from shelfwright.operators.validation import json_violations, row_violations
 from shelfwright.record import PRODUCT, Field, Kind, RecordContract
+from shelfwright.sources import csv
 from tests.support import dicts, table, tuples
 
 SOUND = {"title": "Mug", "sku": "M"}
@@ -22,6 +26,11 @@ LONGEST = {
     "features": 1000,
     "barcode": 50,
 }
+UPLOAD = """title,sku,price,inventory_quantity,weight,taxable,images
+Mug,M,-5, 8.0 ,1e2,TRUE,https://a.example/1 | https://a.example/2
+Jug,J,$5,8.5,1.5d,yes,"[""https://a.example/3""]"
+Pan,P,,-3,,,front.png
+"""
 
 
 def json_records(spark, *records):
@@ -94,3 +103,39 @@ def test_cleaning_can_itself_break_the_contract(spark, tmp_path):
         (2, "title", "length"),
         (3, "sku", "unique"),
     ]
+
+
+def test_a_fraction_counts_even_if_a_double_cannot_hold_it(spark):
+    quantities = ["9007199254740992.5", "8.00000000000000000001", "8.0", "1.5e1", "1e300", "8"]
+    payloads = (f'{{"title": "a", "sku": "b", "inventory_quantity": {n}}}' for n in quantities)
+    records = table(spark, "product_json", [{"payload": payload} for payload in payloads])
+    assert tuples(json_violations(records)) == [(n, "inventory_quantity", "type") for n in (1, 2)]
+
+
+def test_text_fits_a_type_alike_in_files_in_text_tables_and_after_cleaning(spark, tmp_path):
+    raw = tmp_path / "raw.csv"
+    raw.write_text(UPLOAD)
+    unfit = ["inventory_quantity", "price", "taxable", "weight"]
+    listed = type_violations(csv.read_files(spark, str(raw)))
+    assert tuples(listed, "record_no", "field") == [(2, name) for name in unfit]
+    expected = [("J", name, "type") for name in unfit]
+    expected += [("P", "images", "uri"), ("P", "inventory_quantity", "minimum")]
+    as_text = spark.read.csv(str(raw), header=True, escape='"')
+    assert tuples(row_violations(as_text, "sku")) == sorted([*expected, ("M", "price", "minimum")])
+    clean = clean_input(spark, str(raw), str(tmp_path / "clean")).rows
+    routed = validate_catalog(clean, "record_no", str(tmp_path / "checked"))
+    assert tuples(routed.quarantined.selectExpr("sku", "inline(violations)")) == expected
+
+
+def test_uploads_are_loaded_with_their_types_and_a_rerun_replaces_them(spark, tmp_path):
+    raw, output = tmp_path / "upload.csv.gz", str(tmp_path / "catalog")
+    for content in ("title,sku\nOld,O\n,\n", UPLOAD):
+        raw.write_bytes(gzip.compress(content.encode()))
+        routed = load_csv(spark, str(raw), output)
+    assert tuples(routed.accepted, "price", "inventory_quantity", "weight", "taxable", "images") == [
+        (0.0, 8, 100.0, True, ["https://a.example/1", "https://a.example/2"])
+    ]
+    assert {row.sku: row.misfits for row in routed.quarantined.collect()} == {
+        "J": {"price": "$5", "inventory_quantity": "8.5", "weight": "1.5d", "taxable": "yes"},
+        "P": {},
+    }
