@@ -60,10 +60,11 @@ def vendor_groups(feed: DataFrame) -> DataFrame:
     )
     long_enough = spellings.select("core").where(F.length("core") >= MIN_LENGTH_FOR_SLIPS)
     cores = spread(long_enough.distinct(), "core")
-    components = connected_components(_one_slip_apart(cores)).withColumnRenamed("node", "core")
+    components = connected_components(_one_slip_apart(cores))
     # A spelling without a core stands alone, and its own text cannot be the core of another.
-    group = F.when(F.col("core") == "", vendor).otherwise(F.coalesce("component", "core"))
-    members = lookup_join(spellings, components, ["core"], ["vendor"]).withColumn("group", group)
+    group = F.when(F.col("core") == "", vendor).otherwise(F.coalesce("component", "node"))
+    named = spellings.withColumn("node", _shortened(F.col("core")))
+    members = lookup_join(named, components, ["node"], ["vendor"]).withColumn("group", group)
     groups = members.groupBy("group").agg(
         F.min_by(vendor, F.struct(-F.col("row_count"), vendor)).alias("standard_vendor"),
         F.count("*").alias("spellings"),
@@ -74,22 +75,25 @@ def vendor_groups(feed: DataFrame) -> DataFrame:
 
 
 def _one_slip_apart(cores: DataFrame) -> DataFrame:
-    """Edges that join the cores within one edit of each other, without comparing any pairs.
+    """Edges that join the ``_shortened`` cores within one edit of each other, comparing no pairs.
 
     Each core gives its patterns with a ``*`` put in place of a character or between two. Cores
     share a pattern exactly if they are within one edit. No more than 37 cores can share one, a
     letter, a digit or nothing standing for the ``*``, so the window stays small.
     """
     core = F.col("core")
-
-    def with_star(replaced: int) -> Column:
-        pattern = F.overlay(core, F.lit("*"), "place", F.lit(replaced))
-        is_short = F.length(core) - replaced < SHA256_LENGTH
-        return F.when(is_short, pattern).otherwise(F.sha2(pattern, 256))
-
+    starred_forms = (F.overlay(core, F.lit("*"), "place", F.lit(replaced)) for replaced in (0, 1))
     places = F.explode(F.sequence(F.lit(1), F.length(core) + 1))
-    patterns = cores.withColumn("place", places).select(
-        core.alias("b"), F.explode(F.array(with_star(0), with_star(1))).alias("pattern")
+    patterns = (
+        cores.withColumn("b", _shortened(core))
+        .withColumn("place", places)
+        .select("b", F.explode(F.array(*starred_forms)).alias("form"))
+        .select("b", _shortened(F.col("form")).alias("pattern"))
     )
     starred = patterns.select(F.min("b").over(Window.partitionBy("pattern")).alias("a"), "b")
     return starred.where(F.col("a") != F.col("b"))
+
+
+def _shortened(text: Column) -> Column:
+    """An ASCII text, or its digest if that is no longer; what is shuffled then stays small."""
+    return F.when(F.octet_length(text) < SHA256_LENGTH, text).otherwise(F.sha2(text, 256))

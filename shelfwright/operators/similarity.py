@@ -5,25 +5,32 @@ Two sets with ``i`` words in common reach a Jaccard similarity ``t`` if they hav
 and lists every subset that it could share; titles that meet on one are a true pair, so the work
 grows with the result and not with the size of a vendor. A long title has too many such subsets
 and is matched through its rarest words instead (prefix and position filters, Xiao et al., 2008).
+Where even those are popular, titles must also agree on a part of the vocabulary (the signatures
+of Arasu, Ganti and Kaushik, 2006).
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwright.functions.columns import once
+from shelfwright.functions.columns import let, once
 from shelfwright.functions.text import ascii_words
-from shelfwright.operators.skew import lookup_join, spread
+from shelfwright.operators.skew import lookup_join, pairing_join, spread
 from shelfwright.workspace import materialize
 
 # A title is short if it can lose no more than two words and has no more words than this.
 MAX_SHORT_WORDS = 14
-# The long titles that share a word are split into groups of about this many, for different tasks.
-TITLES_PER_SALT = 500
+# A word is popular if more than this many of a vendor's long titles have it.
+POPULAR_FROM = 32
+# A block of the vocabulary has this many groups, of which a signature leaves out two.
+GROUPS_PER_BLOCK = 5
+# The number of signatures grows with a title's words, so longer titles than this get none.
+MAX_SIGNED_WORDS = 128
 
 
 def similar_titles(feed: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -94,25 +101,68 @@ def _long_pairs(titles: DataFrame, shortest_long: int, threshold: Fraction) -> D
     )
     frequencies = uses.groupBy("vendor", "word").count()
     rarest_first = Window.partitionBy("vendor", "title").orderBy(count, "word")
-    rarest = (
+    entry = F.struct("word", "rarer", (count > POPULAR_FROM).alias("is_popular"))
+    rarest = materialize(
         lookup_join(uses, frequencies, ["vendor", "word"], ["title"], "inner")
         .withColumn("rarer", F.row_number().over(rarest_first) - 1)
         .where((F.col("rarer") <= _times(size, 1 - threshold)) & (count > 1))
+        .groupBy("vendor", "title", size)
+        .agg(F.collect_list(entry).alias("rarest"))
     )
-    salts = F.ceil(count / TITLES_PER_SALT)
 
-    def as_side(rows: DataFrame, name: str, salt: Column) -> DataFrame:
+    def blocks_for(larger_size: Column) -> Column:
+        """So many that in one of them a similar pair differs by two words at most."""
+        differences = _times(larger_size, 2 * (1 - threshold) / (1 + threshold))
+        return F.when(larger_size <= MAX_SIGNED_WORDS, F.floor(differences / 3) + 1).otherwise(0)
+
+    def as_side(rows: DataFrame, name: str, larger_sizes: Column) -> DataFrame:
+        """Popular words go with each signature. Others go with no blocks, and so with just one."""
+        blocks, needed = F.col("blocks"), F.transform(larger_sizes, blocks_for)
+
+        def fits(word: Column) -> Column:
+            is_needed = F.array_contains("needed", blocks)
+            return F.when(word["is_popular"], is_needed).otherwise(blocks == 0)
+
+        signed = (
+            rows.withColumn("needed", needed)
+            .withColumn("blocks", F.explode(F.array_union("needed", F.array(F.lit(0)))))
+            .withColumn("rarest", F.filter("rarest", fits))
+            .withColumn("signature", F.explode(F.when(F.size("rarest") > 0, _signatures(blocks))))
+            .select("*", F.inline("rarest"))
+        )
         remaining = (size - F.col("rarer")).alias(f"{name}_remaining")
-        return rows.select("vendor", "word", salt.alias("salt"), _side(name), remaining)
+        return signed.select("vendor", "word", "signature", _side(name), remaining)
 
-    larger = as_side(rarest.where(size >= shortest_long), "one", F.pmod(F.hash("title"), salts))
-    smaller = as_side(rarest, "other", F.explode(F.sequence(F.lit(0), salts - 1)))
+    larger = as_side(rarest.where(size >= shortest_long), "one", F.array(size))
+    smaller = as_side(rarest, "other", F.sequence(size, _times(size, 1 / threshold)))
     # At their rarest common word, titles can share no more words than remain from there on.
     can_reach = _is_enough(F.least("one_remaining", "other_remaining"), threshold)
     candidates = _meet(larger, smaller).where(can_reach).select("vendor", "one", "other")
     return _with_common(spread(candidates.distinct(), "one", "other"))
 
 
+def _signatures(blocks: Column) -> Column:
+    """For each block, and each way to leave out two of its groups: a hash of the title's words."""
+    groups = blocks * GROUPS_PER_BLOCK
+
+    def contents(hashes: Column, group: Column) -> Column:
+        own = F.filter(hashes, lambda word: F.pmod(word, groups) == group)
+        return F.xxhash64(groups, group, own)
+
+    def of_block(all_contents: Column, first: Column) -> Column:
+        own = [F.get(all_contents, (first + n).cast("int")) for n in range(GROUPS_PER_BLOCK)]
+        return F.array(*(F.xxhash64(*kept) for kept in combinations(own, GROUPS_PER_BLOCK - 2)))
+
+    def of_groups(all_contents: Column) -> Column:
+        firsts = F.sequence(F.lit(0), groups - 1, F.lit(GROUPS_PER_BLOCK))
+        return F.flatten(F.transform(firsts, lambda first: of_block(all_contents, first)))
+
+    words = F.sort_array(F.transform(ascii_words(F.col("title")), lambda word: F.xxhash64(word)))
+    numbers = F.sequence(F.lit(0), groups - 1)
+    by_group = let(words, lambda hashes: F.transform(numbers, lambda n: contents(hashes, n)))
+    return F.when(blocks > 0, let(by_group, of_groups)).otherwise(F.array(F.lit(0)))
+
+
 def _side(name: str) -> Column:
     return F.struct("size", "title").alias(name)
 
@@ -120,8 +170,7 @@ def _side(name: str) -> Column:
 def _meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
     """Join the two sides on the columns that they share, with the larger title as ``one``."""
     keys = [column for column in larger.columns if column in smaller.columns]
-    # Spark underrates the size of exploded rows, and without the hint might broadcast them.
-    return larger.join(smaller.hint("merge"), keys).where(F.col("one") > F.col("other"))
+    return pairing_join(larger, smaller, keys, ["one"]).where(F.col("one") > F.col("other"))
 
 
 def _with_common(pairs: DataFrame) -> DataFrame:

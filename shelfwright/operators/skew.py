@@ -17,6 +17,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 
 # In a shuffled join, a key with more rows than this is split over several tasks.
 ROWS_PER_SALT = 50_000
+# Where the rows of a key are paired with each other, it is split much sooner.
+PAIRED_ROWS_PER_SALT = 32
 # If such keys hold so many rows that they would need more salts than this in all, each salt takes
 # more rows instead. That bounds the broadcast list of hot keys, and no key is left larger.
 TOTAL_SALTS = 500_000
@@ -35,6 +37,16 @@ def measured(table: DataFrame) -> Lookup:
     return Lookup(stored, size <= BROADCAST_BYTES)
 
 
+def narrowed(lookup: Lookup, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The part of a large lookup that a few ``rows`` need, picked out without shuffling it."""
+    if lookup.is_small:
+        return lookup
+    wanted, are_few = measured(rows.select(*keys).distinct())
+    if not are_few:
+        return lookup
+    return measured(lookup.table.join(F.broadcast(wanted), list(keys), "left_semi"))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Lookup,
@@ -73,23 +85,31 @@ def salted_join(
     to compute, pass as ``census`` a cheaper table in which the same keys are hot; that changes only
     the speed.
     """
-    hot = F.broadcast(_hot_keys(rows if census is None else census, keys))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
-
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    hot = _hot_keys(rows if census is None else census, keys, ROWS_PER_SALT)
+    salted, repeated = _with_salts(rows, lookup, keys, spread_by, hot)
     # The hint keeps Spark from broadcasting a side on the strength of an estimate.
     return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def pairing_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join whose keys may have many rows on both sides, and so far more pairs than rows.
+
+    Spark judges a task by its input, and would neither split such a key nor keep tasks apart.
+    """
+    hot, salted_keys = _hot_keys(left, keys, PAIRED_ROWS_PER_SALT), [*keys, "_salt"]
+    salted, repeated = (
+        side.repartition(task_count(left.sparkSession), *salted_keys)
+        for side in _with_salts(left, right, keys, spread_by, hot)
+    )
+    return salted.join(repeated.hint("merge"), salted_keys).drop("_salt")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
-    """A left or inner join on equally named keys, which keeps one copy of them."""
+    """A left, inner or anti join on equally named keys, which keeps one copy of them."""
     equal = F.equal_null if nulls_match else operator.eq
     renamed = {key: f"_right_{key}" for key in keys}
     condition = all_of(equal(F.col(key), F.col(other)) for key, other in renamed.items())
@@ -123,9 +143,24 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The hashes of the keys that need several salts, each with their number."""
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    large, total = materialize_counted(counts.where(F.col("count") > ROWS_PER_SALT), F.col("count"))
-    salts = F.ceil(F.col("count") / max(ROWS_PER_SALT, total / TOTAL_SALTS))
-    return large.where(salts > 1).select("_key_hash", salts.alias("_salts"))
+    large, total = materialize_counted(counts.where(F.col("count") > rows_per_salt), F.col("count"))
+    salts = F.ceil(F.col("count") / max(rows_per_salt, total / TOTAL_SALTS))
+    return large.where((salts > 1) & F.lit(total > 0)).select("_key_hash", salts.alias("_salts"))
+
+
+def _with_salts(
+    split: DataFrame, whole: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``split`` one ``_salt`` of its key, and each row of ``whole`` all of them."""
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        marked = hashed.join(F.broadcast(hot), "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt, all_salts = F.pmod(F.xxhash64(*spread_by), salts), F.sequence(F.lit(0), salts - 1)
+    return with_salt(split, own_salt), with_salt(whole, F.explode(all_salts))

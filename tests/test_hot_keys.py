@@ -65,6 +65,12 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, hot_key):
     assert sum(task[2] for task in tasks) == 2000 * 2000 + 1000
 
 
+def test_with_few_salts_to_give_the_largest_keys_get_them(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TOTAL_SALTS", 10)
+    rows = spark.range(1000).selectExpr("if(id < 500, -1, id % 50) AS key")
+    assert tuples(skew._hot_keys(rows, ["key"], 3), "_salts") == [(5,)]
+
+
 def test_a_hot_key_covers_many_slices(spark):
     rows = spark.range(4000).selectExpr("id", "if(id < 3500, 'hot', string(id)) AS key")
     parts = ordered.in_slices(rows, ["key", "id"]).groupBy("key", ordered.SLICE).count()

@@ -6,9 +6,12 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwright.operators import similarity as matching
 from shelfwright.operators.components import connected_components
 from shelfwright.operators.identity import identity_groups
 from shelfwright.operators.similarity import similar_titles
@@ -70,3 +73,20 @@ def test_exactly_the_similar_pairs_are_found_at_every_length(spark, threshold):
     rows = [{"vendor": "Acme", "title": title} for title in titles]
     rows += [{"vendor": vendor, "title": min(titles).upper()} for vendor in ("acme", "", None)]
     assert tuples(similar_titles(table(spark, "product_feed", rows), threshold)) == expected
+
+
+def test_the_pairs_of_one_large_family_come_from_many_tasks(spark):
+    titles = (f"one two three four five six seven eight model{number}" for number in range(600))
+    pairs = similar_titles(table(spark, "product_feed", [{"vendor": "A", "title": t} for t in titles]))
+    tasks = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) == 600 * 599 // 2 and max(tasks) < sum(tasks) / 3
+
+
+def test_long_titles_from_few_words_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_with_common", Mock(wraps=matching._with_common))
+    random, vocabulary = Random(9), [f"w{number}" for number in range(60)]
+    titles = [" ".join(random.sample(vocabulary, 16)) for _ in range(1000)]
+    rows = [{"vendor": "A", "title": title} for title in (*titles, f"{titles[0]} x y z")]
+    assert tuples(similar_titles(table(spark, "product_feed", rows)), "similarity") == [(16 / 19,)]
+    (candidates,) = matching._with_common.call_args.args
+    assert candidates.count() < 1000 * 999 / 2 / 50
