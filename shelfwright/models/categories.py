@@ -1,22 +1,22 @@
-"""Proposing categories for products by clustering their titles and tags."""
+"""Proposing categories for products by clustering their titles, tags and descriptions."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.functions.columns import nulls, text_array
-from shelfwright.functions.text import keywords, tag_list
+from shelfwright.functions.columns import nulls
+from shelfwright.functions.text import keywords, tag_list, words
+from shelfwright.operators.cleaning import conform_columns
 from shelfwright.workspace import materialize, materialize_counted
 
-# The vocabulary, and with it the size of the model, is limited to the commonest terms.
-VOCABULARY_SIZE = 2**14
-MAX_TERM_LENGTH = 100
+# Terms are hashed, which fixes the model's size whatever the vocabulary is.
+FEATURE_COUNT = 2**14
+# A term of the title or the tags counts this many times as much as one of the description.
+HEADLINE_WEIGHT = 3
 ITERATIONS = 12
 NAME_TERMS = 3
 
@@ -26,51 +26,49 @@ CATEGORY_COLUMNS = "category_id int, category_name string, category_size bigint"
 def discover_categories(products: DataFrame, count: int = 24, seed: int = 0) -> DataFrame:
     """Put products into at most ``count`` categories, by spherical k-means on TF-IDF vectors.
 
-    Adds ``category_id``, ``category_name``, made of the terms that weigh most in the category, and
-    ``category_size``. They are null for a product that has no term of the vocabulary.
+    Adds ``category_id``, ``category_name``, made of the terms that best tell the category from the
+    others, and ``category_size``. They are null only for a product without any text.
     """
-    terms = F.array_union(keywords("title"), tag_list(F.col("tags")))
-    described, total = materialize_counted(products.withColumn("terms", terms))
-    frequencies = _shared_terms(described)
-    vocabulary = list(frequencies)
-    has_terms = F.arrays_overlap("terms", text_array(vocabulary))
+    headline = F.array_union(keywords("title"), tag_list(F.col("tags")))
+    terms = F.concat(F.flatten(F.array_repeat(headline, HEADLINE_WEIGHT)), keywords("description"))
+    last_resort = words(F.concat_ws(" ", "title", "description"))
+    terms = F.coalesce(F.nullif(terms, F.array()), last_resort)
+    described = conform_columns(products).withColumn("terms", terms)
+    has_terms = F.size("terms") > 0
+    described, with_text = materialize_counted(described, has_terms.cast("int"))
     no_category = nulls(StructType.fromDDL(CATEGORY_COLUMNS))
     left_out = described.where(~has_terms).select(*products.columns, *no_category)
-    if not vocabulary:
+    if not with_text:
         return left_out
 
-    vectors = materialize(_tf_idf(frequencies, total).transform(described.where(has_terms)))
+    vectors = materialize(_with_tf_idf(described.where(has_terms)))
     k_means = KMeans(k=count, seed=seed, maxIter=ITERATIONS, distanceMeasure="cosine")
-    model = k_means.setPredictionCol("category_id").fit(vectors)
-    names = text_array(_name(centre, vocabulary) for centre in model.clusterCenters())
-    sizes = F.lit(model.summary.clusterSizes).cast("array<bigint>")
-    placed = model.transform(vectors).withColumns(
-        {"category_name": F.get(names, "category_id"), "category_size": F.get(sizes, "category_id")}
-    )
-    return placed.select(*left_out.columns).union(left_out)
-
+    placed = k_means.setPredictionCol("category_id").fit(vectors).transform(vectors)
+    sizes = placed.groupBy("category_id").agg(F.count("*").alias("category_size"))
+    categories = F.broadcast(sizes.join(_names(placed), "category_id"))
+    return placed.join(categories, "category_id").select(*left_out.columns).union(left_out)
 
-def _shared_terms(described: DataFrame) -> dict[str, int]:
-    """The commonest terms among those that at least two products have, with their counts."""
-    commonest = (
-        described.select(F.explode("terms").alias("term"))
-        .where(F.length("term") <= MAX_TERM_LENGTH)
-        .groupBy("term")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "term")
-    )
-    return dict(commonest.take(VOCABULARY_SIZE))
 
-
-def _tf_idf(frequencies: dict[str, int], total: int) -> PipelineModel:
+def _with_tf_idf(described: DataFrame) -> DataFrame:
+    hashing = HashingTF(numFeatures=FEATURE_COUNT, inputCol="terms", outputCol="counts")
+    counted = hashing.transform(described)
     # No weight is zero, not even for a term of every product: a cosine needs vectors with a length.
-    weights = np.log1p(total / np.array(list(frequencies.values())))
-    presence = CountVectorizerModel.from_vocabulary(list(frequencies), "terms", "present")
-    weighing = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
-    return PipelineModel([presence, weighing])
+    weights = IDF(inputCol="counts").fit(counted).idf.toArray() + 0.1
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    return weighing.transform(counted).drop("counts")
 
 
-def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:NAME_TERMS]
-    return " / ".join(vocabulary[place].title() for place in heaviest if centre[place] > 0)
+def _names(placed: DataFrame) -> DataFrame:
+    """Name each category by its most used terms, weighted by its share of all their uses."""
+    uses = placed.select("category_id", F.explode("terms").alias("term"))
+    counted = uses.groupBy("category_id", "term").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
+    best_first = Window.partitionBy("category_id").orderBy(F.desc("weight"), "term")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        counted.withColumn("weight", F.col("count") * share)
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= NAME_TERMS)
+        .groupBy("category_id")
+        .agg(F.initcap(F.array_join(in_order, " / ")).alias("category_name"))
+    )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.products import is_real_price
 from shelfwright.models.terms import terms
+from shelfwright.operators.skew import lookup_join
 from shelfwright.workspace import materialize_counted
 
 # Terms are hashed, which fixes the model's size whatever the vocabulary is.
@@ -16,8 +20,9 @@ FEATURE_COUNT = 2**16
 # The penalty pulls a term's weight to zero as hard as this many examples would.
 RIDGE_PENALTY = 4.0
 ITERATIONS = 25
-# Prices in these tails are mostly slips, such as cents entered as whole units.
-TAIL_SHARE = 0.02
+# A price this many times above or below its type's median is learned as if it lay just there.
+# Such prices are mostly slips, such as cents entered as whole units.
+MAX_FACTOR = 8
 LOWEST_PRICE = 0.01
 
 
@@ -30,31 +35,31 @@ def estimate_prices(catalog: DataFrame, products: DataFrame) -> DataFrame:
     price = F.col("price")
     text = terms(["title", "tags", "description"], ["vendor", "product_type"])
     hashing = HashingTF(numFeatures=FEATURE_COUNT, inputCol="terms", outputCol="features")
-    priced = catalog.where(is_real_price(price)).select(text, F.log(price).alias("label"))
-    examples, count = materialize_counted(hashing.transform(priced).drop("terms"))
+    priced = catalog.where(is_real_price(price)).withColumn("label", F.log(price))
+    usual, reach = F.col("usual"), math.log(MAX_FACTOR)
+    label = F.least(F.greatest("label", usual - reach), usual + reach).alias("label")
+    compared = lookup_join(priced, _medians(priced), ["product_type"], ["title"], nulls_match=True)
+    featured = hashing.transform(compared.select(text, label))
+    examples, count = materialize_counted(featured.drop("terms"))
     stated_price = F.when(is_real_price(price), price).alias("stated_price")
     asked = products.select("row_id", stated_price, text)
     if count == 0:
         return asked.withColumn("estimated_price", F.lit(None).cast("double")).drop("terms")
 
-    low, high = _usual_range(examples)
-
-    def within_range(log_price: str) -> Column:
-        return F.least(F.greatest(log_price, F.lit(low)), F.lit(high))
-
     model = LinearRegression(
         regParam=RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=ITERATIONS
-    ).fit(examples.withColumn("label", within_range("label")))
-    estimate = F.greatest(F.bround(F.exp(within_range("prediction")), 2), F.lit(LOWEST_PRICE))
+    ).fit(examples)
+    finite = F.least(F.exp("prediction"), F.lit(sys.float_info.max))
+    estimate = F.greatest(F.bround(finite, 2), F.lit(LOWEST_PRICE))
     predicted = model.transform(hashing.transform(asked))
     return predicted.select("row_id", "stated_price", estimate.alias("estimated_price"))
 
 
-def _usual_range(examples: DataFrame) -> list[float]:
-    """The log prices at which the two tails begin.
+def _medians(priced: DataFrame) -> DataFrame:
+    """The ``usual`` log price of each product type.
 
-    To two decimals the logarithm of a double has under 150,000 values, so the percentile can be
-    exact, and thus the same in every run, at any size.
+    To two decimals the logarithm of a double has under 150,000 values, so the median can be exact,
+    and thus the same in every run, at any size.
     """
-    bounds = F.percentile(F.rint(F.col("label") * 100) / 100, [TAIL_SHARE, 1 - TAIL_SHARE])
-    return examples.agg(bounds).first()[0]
+    rounded = F.rint(F.col("label") * 100) / 100
+    return priced.groupBy("product_type").agg(F.median(rounded).alias("usual"))

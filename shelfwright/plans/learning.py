@@ -31,8 +31,8 @@ def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed, named category for each delivered product that has no type."""
-    untyped = _products(spark, data_dir).where(stated_type("product_type").isNull())
-    return categories.discover_categories(untyped.drop("product_type"))
+    untyped = _products(spark, data_dir, "description").where(stated_type("product_type").isNull())
+    return categories.discover_categories(untyped.drop("product_type")).drop("description")
 
 
 def _products(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -15,6 +15,8 @@ from shelfwright.plans import learning
 from shelfwright.sources.tables import read_table
 from tests.support import dicts, first_products, stored_rows, table, tuples
 
+TEXT_COLUMNS = ("title", "tags", "description")
+
 
 @pytest.fixture(scope="module")
 def stored(sample):
@@ -94,7 +96,8 @@ def test_answers_come_from_the_catalog_and_never_from_the_product(spark, example
 
 
 def test_discovered_categories_follow_the_types_that_they_are_not_shown(spark, sample):
-    products = first_deliveries(read_table(spark, sample, "product_feed"), "tags", "product_type")
+    feed = read_table(spark, sample, "product_feed")
+    products = first_deliveries(feed, "tags", "description", "product_type")
     found = categories.discover_categories(products.where(F.trim("product_type") != ""))
     members = defaultdict(list)
     for row in dicts(found.dropna(subset="category_id")):
@@ -110,3 +113,19 @@ def test_only_untyped_products_are_given_a_category(spark, awkward):
     untyped = [key for key, name in types.items() if name.strip() in ("", "General")]
     found = learning.discover_product_categories(spark, awkward)
     assert tuples(found, "row_id") == [(row_id,) for row_id in sorted(untyped)]
+
+
+def test_every_product_with_text_gets_a_category_however_many_terms_there_are(spark):
+    term = F.translate(F.format_string("%05d", F.col("id") % 20_000), "0123456789", "abcdefghij")
+    texts = {name: F.when(F.col("id") % 3 == n, term) for n, name in enumerate(TEXT_COLUMNS)}
+    found = categories.discover_categories(spark.range(-1, 40_000).withColumns(texts), count=4)
+    assert tuples(found.where("category_name IS NULL"), "id") == [(-1,)]
+    assert found.count() == 40_001
+
+
+def test_a_rare_and_dear_type_gets_its_price_despite_a_slip(spark):
+    mugs = [{"title": "Plain mug", "product_type": "Mugs", "price": 10.0}] * 3000
+    piano = {"title": "Grand piano", "product_type": "Pianos", "price": 9000.0}
+    catalog = table(spark, "stored_products", [*mugs, *[piano] * 30, piano | {"price": 9e9}])
+    estimate = prices.estimate_prices(catalog, table(spark, "product_feed", [piano])).first()
+    assert 4500 < estimate.estimated_price < 12_000
