@@ -44,6 +44,10 @@ class Folder:
         """True if a Spark job has finished writing to the subfolder."""
         return self._files.exists(self._resolve(f"{subfolder}/_SUCCESS"))
 
+    def size(self, subfolder: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._resolve(subfolder)).getLength()
+
     def publish_part_file(self, subfolder: str, target: str) -> None:
         """Give the only part file that Spark wrote to ``subfolder`` its final name, ``target``."""
         (part,) = self._files.globStatus(self._resolve(f"{subfolder}/part-*"))

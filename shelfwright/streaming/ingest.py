@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.products import clean_price
-from shelfwright.functions.times import slot_start, utc_date
+from shelfwright.functions.times import utc_date
 from shelfwright.jobs.quarantine import route_json
 from shelfwright.operators.cleaning import clean_values, conform_columns
-from shelfwright.operators.dedup import keep_last
+from shelfwright.operators.dedup import keep_any, keep_last
+from shelfwright.operators.skew import join_on
 from shelfwright.record import PRODUCT_KEY
+from shelfwright.sources.parquet import read_or_empty
+from shelfwright.sources.storage import Folder
 from shelfwright.sources.tables import stream_folder
 from shelfwright.streaming.dedup import thin_repeats
 from shelfwright.streaming.job import StreamJob, appending, upserting
 from shelfwright.streaming.uploads import uploaded_products
 
+# How Spark writes a null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def ingest_new_files(
     spark: SparkSession, folder: str, output: str, checkpoint: str, file_format: str = "parquet"
@@ -45,21 +49,27 @@ def new_products(feed: DataFrame, output: str, checkpoint: str) -> StreamJob:
     return appending(clean, output, checkpoint)
 
 
-def daily_products(feed: DataFrame, output: str, checkpoint: str, open_days: int = 2) -> StreamJob:
+def daily_products(feed: DataFrame, output: str, checkpoint: str) -> StreamJob:
     """Append each product once per UTC day on which it is received, with its price clamped.
 
-    Rows must come in the order of ``received_at``, give or take: only the newest ``open_days``
-    take rows, and the keys of the days before them are forgotten.
+    The table has a folder per ``feed_date``, and is the job's only memory. A batch is set against
+    the keys of just the days that it touches. So finished days cost nothing, rows may come in any
+    order, and a batch that is repeated after a stop adds only what is missing.
     """
-    keys = ["day", *PRODUCT_KEY]
-    dated = feed.withColumn("day", slot_start("received_at", timedelta(days=1)))
-    survivors = (
-        thin_repeats(dated, keys)
-        .withWatermark("day", f"{open_days} days")
-        .dropDuplicates(keys)
-        .withColumns({"feed_date": utc_date("day"), "price": clean_price(F.col("price"))})
-    )
-    return appending(survivors.drop("day"), output, checkpoint)
+    spark, keys = feed.sparkSession, ["feed_date", *PRODUCT_KEY]
+    added = {"price": clean_price(F.col("price")), "feed_date": utc_date("received_at")}
+    dated = feed.withColumns(added)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = keep_any(batch, keys)
+        if folders := _folders_of_days(batch, output):
+            reader = batch.sparkSession.read.schema(batch.schema).option("basePath", output)
+            written = reader.parquet(*folders).select(*keys).hint("merge")
+            new = join_on(new, written, keys, "left_anti", nulls_match=True)
+        new.write.mode("append").partitionBy("feed_date").parquet(output)
+
+    writer = dated.writeStream.foreachBatch(append_new)
+    return StreamJob(spark, writer, checkpoint, lambda: read_or_empty(spark, output, dated.schema))
 
 
 def latest_products(feed: DataFrame, output: str, checkpoint: str) -> StreamJob:
@@ -83,3 +93,11 @@ def validated_records(records: DataFrame, output: str, checkpoint: str) -> Strea
     """
     first_seen = thin_repeats(records, ["record_id"]).dropDuplicates(["record_id"])
     return appending(route_json(first_seen), output, checkpoint, partition_by=["route"])
+
+
+def _folders_of_days(batch: DataFrame, output: str) -> list[str]:
+    """The folders that ``output`` already has for the batch's days."""
+    existing = set(Folder(batch.sparkSession, output).subfolders())
+    days = batch.select(F.col("feed_date").cast("string")).distinct().collect() if existing else []
+    touched = {f"feed_date={day or NULL_PARTITION}" for (day,) in days}
+    return [f"{output}/{name}" for name in existing & touched]

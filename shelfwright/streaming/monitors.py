@@ -13,6 +13,7 @@ from shelfwright.functions.replies import call_failed
 from shelfwright.functions.times import utc_date
 from shelfwright.operators.prices import catalog_prices, price_alerts
 from shelfwright.operators.quality import quality_counts, with_warning
+from shelfwright.operators.skew import narrowed
 from shelfwright.sources.parquet import empty_table
 from shelfwright.streaming.dedup import thin_repeats
 from shelfwright.streaming.job import StreamJob, upserting
@@ -36,7 +37,7 @@ def price_watch(feed: DataFrame, stored: DataFrame, output: str, checkpoint: str
 
     # The join is made per batch and not on the stream, because only a batch can be salted.
     def check(batch: DataFrame, batch_id: int) -> None:
-        alerts.write(price_alerts(batch, known), batch_id)
+        alerts.write(price_alerts(batch, narrowed(known, batch, ["sku"])), batch_id)
 
     writer = feed.select("row_id", "sku", "price").writeStream.foreachBatch(check)
     return StreamJob(spark, writer, checkpoint, alerts.read)

@@ -6,10 +6,11 @@ only committed folders. Together with the checkpoint, that gives every row exact
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,8 +18,8 @@ from shelfwright.operators.dedup import keep_last
 from shelfwright.sources.parquet import empty_table
 from shelfwright.sources.storage import Folder
 
-# Every so many batches, an upserted table is written whole, so that reading it stays cheap.
-SNAPSHOT_EVERY = 20
+# Every so many batches, an upserted table's changes are weighed against its last snapshot.
+WEIGH_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,10 @@ class BatchTable:
     def read(self) -> DataFrame:
         return self.batches(0, self.last_batch()).drop("batch_id")
 
-    def last_batch(self) -> int:
-        """The newest committed batch, or -1. All batches before it are committed too."""
+    def last_batch(self, at_most: float = math.inf) -> int:
+        """The newest committed batch, or -1."""
         folder = Folder(self.spark, self.path)
-        newest_first = reversed(folder.numbered("batch_id="))
+        newest_first = (n for n in reversed(folder.numbered("batch_id=")) if n <= at_most)
         return next((n for n in newest_first if folder.is_committed(f"batch_id={n}")), -1)
 
     def batches(self, first: int, last: int) -> DataFrame:
@@ -54,29 +55,42 @@ class BatchTable:
 class UpsertTable(BatchTable):
     """A table in which a batch's rows replace those with the same ``keys``.
 
-    A batch writes only what it changes, but for a snapshot now and then. The folders before the
-    last two snapshots are never read again.
+    A batch writes only what it changes. Once the changes outweigh the last snapshot, the table is
+    written whole again, less the rows that are not ``worth_keeping``. So the work of snapshots
+    grows with the changes and not with the table. What lies before a snapshot is not read again.
     """
 
     keys: Sequence[str]
+    worth_keeping: str = "true"
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Write rows with distinct keys."""
-        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
-            current = changes.withColumn("batch_id", F.lit(batch_id))
-            changes = self._newest(self._since_snapshot(batch_id - 1).unionByName(current))
         self.write(changes, batch_id)
+        if batch_id and batch_id % WEIGH_EVERY == 0 and self._changes_outweigh_snapshot(batch_id):
+            rows = self._merged(self._snapshots.last_batch(batch_id - 1), batch_id, F.lit(True))
+            self._snapshots.write(rows.where(self.worth_keeping), batch_id)
 
     def read(self) -> DataFrame:
-        return self.as_of(self.last_batch())
-
-    def as_of(self, batch_id: int) -> DataFrame:
-        """The table as it stood after a batch."""
-        rows = self._since_snapshot(batch_id)
-        return self._newest(rows) if batch_id % SNAPSHOT_EVERY else rows.drop("batch_id")
-
-    def _since_snapshot(self, batch_id: int) -> DataFrame:
-        return self.batches(batch_id - batch_id % SNAPSHOT_EVERY, batch_id)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self.keys, ["batch_id"]).drop("batch_id")
+        return self.as_of(self.last_batch(), F.lit(True))
+
+    def as_of(self, batch_id: int, wanted: Column) -> DataFrame:
+        """The ``wanted`` rows as they stood after a batch. A key's rows must all be so, or none."""
+        return self._merged(self._snapshots.last_batch(batch_id), batch_id, wanted)
+
+    @property
+    def _snapshots(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/snapshots", self.schema)
+
+    def _changes_outweigh_snapshot(self, batch_id: int) -> bool:
+        folder, snapshot = Folder(self.spark, self.path), self._snapshots.last_batch(batch_id - 1)
+        # Until there is a snapshot, the first batch stands for one.
+        base = f"snapshots/batch_id={snapshot}" if snapshot > 0 else "batch_id=0"
+        since = range(max(snapshot, 0) + 1, batch_id + 1)
+        return sum(folder.size(f"batch_id={number}") for number in since) >= folder.size(base)
+
+    def _merged(self, snapshot: int, batch_id: int, wanted: Column) -> DataFrame:
+        base = self._snapshots.batches(snapshot, snapshot)
+        rows = base.union(self.batches(snapshot + 1, batch_id)).where(wanted)
+        if batch_id > max(snapshot, 0):
+            rows = keep_last(rows, self.keys, ["batch_id"])
+        return rows.drop("batch_id")

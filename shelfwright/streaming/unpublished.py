@@ -52,13 +52,13 @@ def unpublished_replies(
 
 
 class _Matcher:
-    """The two tables of the job: the creations so far, and the calls that were ever reported."""
+    """The two tables of the job: the creations so far, and the calls that were reported."""
 
     def __init__(self, spark: SparkSession, output: str, deadline: timedelta) -> None:
         self.deadline = deadline
         self.creations = BatchTable(spark, f"{output}/creations", StructType.fromDDL(CREATIONS))
         self.verdicts = UpsertTable(
-            spark, f"{output}/calls", StructType.fromDDL(VERDICTS), ["call_id"]
+            spark, f"{output}/calls", StructType.fromDDL(VERDICTS), ["call_id"], "NOT matched"
         )
 
     def unmatched(self) -> DataFrame:
@@ -69,12 +69,14 @@ class _Matcher:
         matched = F.col("matched")
         self.creations.write(self._by_slot(events.dropna(subset="attempted_at")), batch_id)
         new_calls = events.dropna(subset="call_id").select(*CALL_COLUMNS)
-        creations = self._in_reach(self.creations.batches(0, batch_id), new_calls)
+        of_calls = self._in_reach("slot", new_calls.select(slot_start("called_at", self.deadline)))
+        creations = self.creations.batches(0, batch_id).where(of_calls)
         changes = self._judge(new_calls, creations).where(~matched).distinct()
         if batch_id:
-            reported = self.verdicts.as_of(batch_id - 1).where(~matched)
-            judged_again = self._judge(reported, self.creations.batches(batch_id, batch_id))
-            changes = changes.unionByName(judged_again.where(matched))
+            new_creations = self.creations.batches(batch_id, batch_id)
+            in_reach = self._in_reach("called_at", new_creations.select("slot"))
+            reported = self.verdicts.as_of(batch_id - 1, in_reach).where(~matched)
+            changes = changes.unionByName(self._judge(reported, new_creations).where(matched))
         self.verdicts.upsert(changes, batch_id)
 
     def _by_slot(self, created: DataFrame) -> DataFrame:
@@ -85,10 +87,12 @@ class _Matcher:
         times = {"last_here": F.when(is_own, at), "first_next": F.when(~is_own, at)}
         return _one_per_slot(created.withColumn("slot", slots).withColumns(times))
 
-    def _in_reach(self, creations: DataFrame, calls: DataFrame) -> DataFrame:
-        """Leave out the slots before the first call, which Parquet does without reading them."""
-        (since,) = calls.agg(F.min(F.unix_micros(slot_start("called_at", self.deadline)))).first()
-        return creations.where(F.col("slot") >= F.timestamp_micros(F.lit(since)))
+    def _in_reach(self, time: str, slots: DataFrame) -> Column:
+        """True from the first of the slots to the end of the last. Parquet skips all else unread."""
+        starts = slots.toDF("slot").select(F.unix_micros("slot").alias("start"))
+        extremes = starts.agg(F.min("start"), F.max("start")).first()
+        first, last = (F.timestamp_micros(F.lit(start)) for start in extremes)
+        return (F.col(time) >= first) & (F.col(time) < shifted(last, self.deadline))
 
     def _judge(self, calls: DataFrame, creations: DataFrame) -> DataFrame:
         """The calls, each with whether it is ``matched`` by one of the creations."""

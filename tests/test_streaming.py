@@ -6,10 +6,13 @@ import html
 import uuid
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from shelfwright.operators import skew
+from shelfwright.operators.cleaning import clean_products
 from shelfwright.plans import streams
 from shelfwright.services.settings import Services
 from shelfwright.sources import csv
@@ -137,20 +140,27 @@ def test_each_key_is_ingested_once_as_one_of_its_rows(spark, site, feed):
 
 def test_csv_files_of_any_size_are_ingested_and_a_key_never_changes(spark, site, monkeypatch):
     # The second upload is then too large to be read whole.
-    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 25)
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 30)
     folder = Path(site.folder("raw"))
     assert ingest.ingest_new_files(spark, str(folder), *site.paths, "csv").count() == 0
-    uploads = ["title,sku,price\nMug,M,5", "sku,Title,weight\nM,Mug,1\nJ,Jug,2"]
+    uploads = ["title,sku,price,a\nMug,M,5,1", "sku,Title,weight,size\nM,Mug,1,S\nJ,Jug,2,XL"]
     for number, text in enumerate(uploads):
         (folder / f"upload [{number}].csv").write_text(text)
         clean = ingest.ingest_new_files(spark, str(folder), *site.paths, "csv")
-    assert tuples(clean, "title", "price", "weight") == [("Jug", 0.0, "2"), ("Mug", 5.0, None)]
-
-
-def test_a_product_passes_once_on_each_day(site, feed):
-    in_order = sorted(feed, key=lambda row: row["received_at"])
+    assert tuples(clean, "title", "price", "weight") == [("Jug", 0.0, 2.0), ("Mug", 5.0, None)]
+    assert tuples(clean, "sku", "other_fields") == [("J", [("size", "XL")]), ("M", [("a", "1")])]
+    batch = clean_products(csv.typed_products(csv.read_files(spark, str(folder))))
+    assert clean.drop("raw_title").dtypes == batch.dtypes
+
+
+def test_a_product_passes_once_on_each_day_in_any_order(site, feed, monkeypatch):
+    # Each file is then a batch of its own.
+    monkeypatch.setattr("shelfwright.sources.tables.BYTES_PER_BATCH", 1)
+    feed.append(feed[0] | {"row_id": 0, "received_at": at(days=-20)})
+    for start in (0, 100):
+        site.land("product_feed", feed[start : start + 100])
     job = ingest.daily_products(site.stream("product_feed"), *site.paths)
-    survivors = dicts(site.run_in_parts(job.catch_up, {"product_feed": in_order}))
+    survivors = dicts(site.run_in_parts(job.catch_up, {"product_feed": feed[200:]}))
     keys = {row["row_id"]: (row["received_at"].date(), row["title"], row["sku"]) for row in feed}
     prices = {row["row_id"]: clamped(row["price"]) for row in feed}
     assert Counter(keys[row["row_id"]] for row in survivors) == Counter(set(keys.values()))
@@ -159,14 +169,16 @@ def test_a_product_passes_once_on_each_day(site, feed):
         assert row["price"] == prices[row["row_id"]]
 
 
-def test_the_keys_of_finished_days_are_forgotten(site):
+def test_the_keys_of_finished_days_are_neither_held_nor_read(site):
     site.land("product_feed", [{"sku": "A", "received_at": at(days=day)} for day in range(10)])
     job = ingest.daily_products(site.stream("product_feed"), *site.paths)
-    query = job.start(every="0 seconds")
-    query.processAllAvailable()
-    query.stop()
-    assert job.read().count() == 10
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    job.catch_up()
+    # Deliberately corrupted, so that reading the first day again would fail.
+    for path in site.root.glob("output/feed_date=2025-03-01/*.parquet"):
+        path.write_bytes(b"no longer Parquet")
+    site.land("product_feed", [{"sku": sku, "received_at": at(days=9)} for sku in "AB"])
+    assert tuples(job.catch_up().where("feed_date = '2025-03-10'"), "sku") == [("A",), ("B",)]
+    assert not list(site.root.glob("checkpoint/state"))
 
 
 def test_a_restarted_stream_sends_no_product_twice(site, feed):
@@ -191,17 +203,45 @@ def test_streamed_products_are_sent_clean_with_the_template(spark, awkward, feed
         assert sent["status"] == ("created" if title_fits else "rejected")
 
 
-def test_an_upserted_table_is_read_from_its_last_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
-    batches = [[("a", 0), ("b", 0)], [("b", 1), ("c", 1)], [("c", 2)], [("a", 3)], [("b", 4)]]
-    frames = [spark.createDataFrame(rows, "key string, value int") for rows in batches]
-    table = tables.UpsertTable(spark, str(tmp_path), frames[0].schema, ["key"])
+def test_an_upserted_table_is_rewritten_only_once_its_changes_outweigh_it(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "WEIGH_EVERY", 1)
+    sizes = [3000, 1, 2, 4000, 1]
+    batches = [spark.range(size).selectExpr("id", f"{n} AS value") for n, size in enumerate(sizes)]
+    table = tables.UpsertTable(spark, str(tmp_path), batches[0].schema, ["id"], "id < 3500")
     assert tuples(table.read()) == []
-    for batch_id, changes in enumerate(frames):
-        table.upsert(changes, batch_id)
-    assert tuples(table.batches(4, 4), "key", "value") == [("a", 3), ("b", 4), ("c", 2)]
-    (tmp_path / "batch_id=4" / "_SUCCESS").unlink()
-    assert tuples(table.read()) == [("a", 3), ("b", 1), ("c", 2)]
+    for batch_id, changes in enumerate(batches):
+        table.upsert(changes.coalesce(1), batch_id)
+    (snapshot,) = (tmp_path / "snapshots").iterdir()
+    assert snapshot.name == "batch_id=3"
+    assert tuples(table.read().groupBy("value").count()) == [(3, 3499), (4, 1)]
+    for unfinished in (snapshot, tmp_path / "batch_id=3", tmp_path / "batch_id=4"):
+        (unfinished / "_SUCCESS").unlink()
+    assert tuples(table.read().groupBy("value").count()) == [(0, 2998), (2, 2)]
+
+
+def test_a_small_batch_does_not_shuffle_a_large_catalog(spark, site, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(skew, "salted_join", Mock(wraps=skew.salted_join))
+    stored = spark.range(5000).selectExpr("id AS product_id", "string(id) AS sku", "10D AS price")
+    job = monitors.price_watch(site.stream("product_feed"), stored, *site.paths)
+    skew.salted_join.reset_mock()
+    site.land("product_feed", [{"sku": "7", "price": 99.0}, {"sku": "8", "price": 10.0}])
+    assert tuples(job.catch_up(), "sku", "direction") == [("7", "up")]
+    skew.salted_join.assert_not_called()
+
+
+def test_a_late_creation_is_set_only_against_the_calls_of_its_time(site, monkeypatch):
+    call = {"run_id": 1, "sku": "A", "http_status": 200}
+    site.land("provider_calls", [call | {"called_at": at(days=day)} for day in range(30)])
+    job = unpublished_replies(*map(site.stream, ("provider_calls", "publish_log")), *site.paths)
+    assert job.catch_up().count() == 30
+    joined = Mock(wraps=skew.salted_join)
+    monkeypatch.setattr("shelfwright.streaming.unpublished.salted_join", joined)
+    site.land("publish_log", [call | {"http_status": 201, "attempted_at": at(days=3, minutes=10)}])
+    assert job.catch_up().count() == 29
+    assert joined.call_args.args[0].count() == 1
 
 
 def test_thinning_leaves_one_row_of_a_hot_key_per_batch(spark):
