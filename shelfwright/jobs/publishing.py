@@ -5,58 +5,56 @@ The job keeps all it knows in one folder, which is to be the same from run to ru
     descriptions/run_id=N   what was written for each product, stored before anything is sent
     ledger/run_id=N         one row per listing sent; only ever added to
     outcomes/run_id=N       one row per product of the run, sent or not
-    dead_letters/run_id=N   the products that were refused or met an error
+    dead_letters/run_id=N   the products that were refused, held back or met an error
 
 A run that is started again under its ``run_id`` does only what is left. A new run leaves out what
-any other has created, and tries the failed products again. Calls that were made but not yet
-recorded when a run stopped are repeated under the same idempotency key.
+any other has created, and tries the failed products again, with the text that was paid for as long
+as their prompt is the same. Results are committed in bounded portions. The calls of the portion
+that was under way when a run stopped are repeated under the same idempotency key.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.functions.columns import digest
-from shelfwright.functions.listings import listing_key
-from shelfwright.functions.prompts import prompt_values
-from shelfwright.operators.cleaning import conform_columns
-from shelfwright.operators.dedup import keep_first
-from shelfwright.operators.describing import ANSWER_COLUMNS, describe_products
-from shelfwright.operators.ordered import with_row_number
+from shelfwright.functions.copy_rules import CopyRules
+from shelfwright.functions.prompts import product_info
+from shelfwright.jobs.describing import describe_once
+from shelfwright.operators.copy_checks import review_copy
+from shelfwright.operators.dedup import keep_first, keep_last
+from shelfwright.operators.describing import ANSWER_COLUMNS, TEMPLATE_SOURCE
 from shelfwright.operators.publishing import (
     FAILED_STATUSES,
+    HELD_BACK,
     outcome_counts,
     product_outcomes,
+    publishable,
     send_listings,
     track_record,
     with_result,
 )
 from shelfwright.operators.skew import measured
-from shelfwright.record import PRODUCT
 from shelfwright.services.errors import error_text
 from shelfwright.services.http import SERVER_ERROR
 from shelfwright.services.settings import Services
-from shelfwright.sources.csv import RECORD_ORDER
-from shelfwright.sources.ledger import record_once
+from shelfwright.sources.ledger import portions, record_once
 from shelfwright.sources.parquet import read_or_empty, replace_table
+from shelfwright.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
-LISTED_FIELDS = PRODUCT.only(("title", "sku", "vendor", "product_type", "tags", "features"))
-
 LEDGER_SCHEMA = (
     "listing_key string, product_id bigint, title string, sku string, listing_id bigint, "
     "error_text string, status string, attempted_at timestamp"
 )
-DESCRIPTION_SCHEMA = f"listing_key string, product_id bigint, {ANSWER_COLUMNS}"
+DESCRIPTION_SCHEMA = f"listing_key string, product_id bigint, prompt_key string, {ANSWER_COLUMNS}"
 OUTCOME_SCHEMA = (
     "product_id bigint, title string, sku string, earlier_attempts bigint, "
     "earlier_listing_id bigint, status string, listing_id bigint, error_text string"
@@ -79,11 +77,17 @@ class PublishRun:
 
 
 def publish_table(
-    spark: SparkSession, table: str, services: Services, folder: str, run_id: int
+    spark: SparkSession,
+    table: str,
+    services: Services,
+    folder: str,
+    run_id: int,
+    history: DataFrame | None = None,
 ) -> dict:
     """Publish a Parquet product table. Gives 200 with the counts, or 500 with the stage's error."""
     try:
-        return publish_products(spark.read.parquet(table), services, folder, run_id).result()
+        products = spark.read.parquet(table)
+        return publish_products(products, services, folder, run_id, history).result()
     except Exception as error:
         log.exception("publishing run %d failed", run_id)
         return {"statusCode": SERVER_ERROR, "body": json.dumps({"error": error_text(error)})}
@@ -98,7 +102,8 @@ def publish_products(
 ) -> PublishRun:
     """Send the first product of each title and sku that no other run has created.
 
-    ``history`` holds attempts from before the folder was kept, as ``logged_attempts`` gives them.
+    ``history`` holds attempts from before the folder was kept, as ``logged_attempts`` and
+    ``unconfirmed_creations`` give them.
     """
     keyed = publishable(products)
     earlier_attempts = read_ledger(products.sparkSession, folder).where(F.col("run_id") != run_id)
@@ -108,7 +113,8 @@ def publish_products(
     due = keep_first(keyed, ["listing_key"], ["product_id"]).join(
         earlier.table.where("was_created"), "listing_key", "left_anti"
     )
-    descriptions, attempts = describe_and_send(due, services, folder, run_id)
+    paid_for = _paid_for(products.sparkSession, folder, run_id)
+    descriptions, attempts = describe_and_send(due, services, folder, run_id, paid_for)
     outcomes = replace_table(
         product_outcomes(keyed, earlier, attempts), _run_path(folder, "outcomes", run_id)
     )
@@ -118,41 +124,28 @@ def publish_products(
 
 
 def describe_and_send(
-    due: DataFrame, services: Services, folder: str, run_id: int
+    due: DataFrame, services: Services, folder: str, run_id: int, paid_for: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Describe and send ``publishable`` products with distinct keys; give both written tables."""
-    if services.storefront is None:
-        raise ValueError("publishing needs a storefront")
-
-    def recorded(rows: DataFrame, step: Callable[..., DataFrame], table: str) -> DataFrame:
-        work = partial(step, services=services)
-        path = _run_path(folder, table, run_id)
-        return record_once(rows, "listing_key", work, path, services.commits)
-
-    descriptions = recorded(due, describe_products, "descriptions")
-    return descriptions, recorded(descriptions, send_listings, "ledger")
-
+    """Describe and send ``publishable`` products with distinct keys; give both written tables.
 
-def describe_catalog(products: DataFrame, services: Services, output: str) -> DataFrame:
-    """Store a description of each product at ``output``, and return the products with them.
-
-    A product that is already described there is asked about again only if its prompt has changed.
+    A product whose ``prompt_key`` is in ``paid_for`` gets that answer, and no provider is asked.
     """
-    request_key = digest(F.col("product_id").cast("string"), "sku", *prompt_values())
-    rows = publishable(products).withColumn("request_key", request_key)
-    rows = rows.drop("listing_key", "tags", "price")
-    work = partial(describe_products, services=services)
-    return record_once(rows, "request_key", work, output, services.commits).drop("request_key")
+    if services.storefront is None:
+        raise ValueError("publishing needs a storefront")
 
+    def send(pending: DataFrame) -> list[DataFrame]:
+        if services.review:
+            pending = _reviewed(pending, services.review)
+        parts = portions(pending, "listing_key", services.commits_for)
+        return [send_listings(part, services) for part in parts]
 
-def publishable(products: DataFrame) -> DataFrame:
-    """The columns that publishing needs, with a ``product_id`` and the ``listing_key``."""
-    rows = conform_columns(products, LISTED_FIELDS)
-    columns = list(LISTED_FIELDS.names)
-    if "price" in map(str.lower, rows.columns):
-        rows = rows.withColumn("price", F.col("price").try_cast("double"))
-        columns.append("price")
-    return _with_product_id(rows, columns).withColumn("listing_key", listing_key())
+    path = _run_path(folder, "descriptions", run_id)
+    due = due.withColumn("prompt_key", digest("listing_key", product_info()))
+    if paid_for is not None:
+        record_once(due, "listing_key", lambda rows: [rows.join(paid_for, "prompt_key")], path)
+    described = describe_once(due, "listing_key", services, path)
+    ledger = _run_path(folder, "ledger", run_id)
+    return described, record_once(described, "listing_key", send, ledger)
 
 
 def read_run(spark: SparkSession, folder: str, run_id: int) -> PublishRun:
@@ -178,18 +171,30 @@ def read_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return _of_all_runs(spark, f"{folder}/descriptions", DESCRIPTION_SCHEMA)
 
 
-def _of_all_runs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return read_or_empty(spark, path, StructType.fromDDL(f"{schema}, run_id bigint"))
+def _paid_for(spark: SparkSession, folder: str, run_id: int) -> DataFrame | None:
+    """Per ``prompt_key``, the last text from a provider that was not held back; None at first."""
+    if not set(Folder(spark, f"{folder}/descriptions").numbered("run_id=")) - {run_id}:
+        return None
+    held_back = read_ledger(spark, folder).where(F.col("status") == HELD_BACK)
+    texts = (
+        read_descriptions(spark, folder)
+        .where(F.col("description_source") != TEMPLATE_SOURCE)
+        .join(held_back, ["listing_key", "run_id"], "left_anti")
+        .drop("listing_key", "product_id")
+        .withColumns({"calls_made": F.lit(0), "provider_errors": F.lit(None).cast("string")})
+    )
+    return keep_last(texts, ["prompt_key"], ["run_id"]).drop("run_id")
+
+
+def _reviewed(described: DataFrame, rules: CopyRules) -> DataFrame:
+    """Add the ``objections`` to a provider's text. The template is the shop's own, and has none."""
+    is_poor = F.col("held_back") & (F.col("description_source") != TEMPLATE_SOURCE)
+    objections = F.when(is_poor, F.col("reasons")).alias("objections")
+    return review_copy(described, "body_html", rules).select(*described.columns, objections)
 
 
-def _with_product_id(products: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` with each product's own id, or else with its place in the input."""
-    for own_id in ("product_id", "row_id"):
-        if own_id in products.columns:
-            return products.select(F.col(own_id).cast("bigint").alias("product_id"), *columns)
-    order = RECORD_ORDER if set(RECORD_ORDER) <= set(products.columns) else columns
-    placed = products.select(F.struct(*order).alias("place"), *columns)
-    return with_row_number(placed, ["place"], "product_id").select("product_id", *columns)
+def _of_all_runs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return read_or_empty(spark, path, StructType.fromDDL(f"{schema}, run_id bigint"))
 
 
 def _run_path(folder: str, table: str, run_id: int) -> str:

@@ -21,6 +21,7 @@ from shelfwright.services.providers import Provider, Request, ask_batch, ask_in_
 from shelfwright.services.settings import Services
 from shelfwright.workspace import materialize
 
+TEMPLATE_SOURCE = "template"
 ANSWER_COLUMNS = (
     "description_source string, body_html string, calls_made int, provider_errors string"
 )
@@ -46,8 +47,7 @@ def describe_products(products: DataFrame, services: Services) -> DataFrame:
     The first provider with a usable reply wins, and the later ones are not asked about that
     product. Without any, the source is ``template``. ``provider_errors`` tells why calls failed.
     """
-    providers = [provider for provider in services.providers if provider.has_credentials()]
-    tasks = services.tasks
+    providers, tasks = services.usable_providers(), services.tasks
 
     def connect() -> Handler:
         pacers = [Pacer(provider.requests_per_minute, tasks) for provider in providers]
@@ -61,13 +61,20 @@ def describe_products(products: DataFrame, services: Services) -> DataFrame:
     fallback = template_description(services.template)
     return asked.withColumns(
         {
-            "description_source": F.coalesce("description_source", F.lit("template")),
+            "description_source": F.coalesce("description_source", F.lit(TEMPLATE_SOURCE)),
             "body_html": F.coalesce(strip_white_space(F.col("body_html")), fallback),
             "calls_made": F.zeroifnull("calls_made"),
         }
     )
 
 
+def with_context(products: DataFrame, services: Services) -> DataFrame:
+    """Add the ``context`` for each product's sku. Describing does so unless it has been done."""
+    if services.context is None:
+        return products.withColumn("context", F.lit(None).cast("string"))
+    return lookup_join(products, services.context, ["sku"], ["product_id"])
+
+
 def plan_requests(products: DataFrame, batch_size: int = Services.batch_size) -> DataFrame:
     """Give products with the same prompt one request, and each request a place in a batch.
 
@@ -130,10 +137,7 @@ def description_freshness(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _with_requests(products: DataFrame, providers: list[Provider], services: Services) -> DataFrame:
     """Spread the products over the calling tasks, each with a request body for every provider."""
-    if services.context is None:
-        briefed = products.withColumn("context", F.lit(None).cast("string"))
-    else:
-        briefed = lookup_join(products, services.context, ["sku"], ["product_id"])
+    briefed = products if "context" in products.columns else with_context(products, services)
     bodies = F.array(*(chat_request(prompt(), provider.model) for provider in providers))
     requests = F.struct(bodies.alias("bodies"), "context")
     shared_out = services.share_out(briefed, "product_id")

@@ -9,18 +9,35 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.json_text import json_with_nulls
 from shelfwright.functions.listings import attempt_status, listing, listing_key
+from shelfwright.operators.cleaning import conform_columns
+from shelfwright.operators.ordered import with_row_number
 from shelfwright.operators.skew import Lookup, lookup_join
 from shelfwright.operators.tasks import Handler, call_in_batches
+from shelfwright.record import PRODUCT
 from shelfwright.services import http
-from shelfwright.services.errors import attempt
 from shelfwright.services.settings import Services
+from shelfwright.services.storefronts import try_to_create
+from shelfwright.sources.csv import RECORD_ORDER
 
-FAILED_STATUSES = ("rejected", "error")
+LISTED_FIELDS = PRODUCT.only(("title", "sku", "vendor", "product_type", "tags", "features"))
+
+HELD_BACK = "held_back"
+FAILED_STATUSES = ("rejected", "error", HELD_BACK)
 
 # The message of a publishing stage that ran to its end.
 SUCCESS_MESSAGE = "Successfully processed %d products"
 
 
+def publishable(products: DataFrame) -> DataFrame:
+    """The columns that publishing needs, with a ``product_id`` and the ``listing_key``."""
+    rows = conform_columns(products, LISTED_FIELDS)
+    columns = list(LISTED_FIELDS.names)
+    if "price" in map(str.lower, rows.columns):
+        rows = rows.withColumn("price", F.col("price").try_cast("double"))
+        columns.append("price")
+    return _with_product_id(rows, columns).withColumn("listing_key", listing_key())
+
+
 def with_listing(products: DataFrame, body_html: str = "body_html") -> DataFrame:
     """Add each product's ``listing``, with the column ``body_html`` as its text."""
     price = F.col("price").cast("double") if "price" in products.columns else None
@@ -30,27 +47,27 @@ def with_listing(products: DataFrame, body_html: str = "body_html") -> DataFrame
 def send_listings(described: DataFrame, services: Services) -> DataFrame:
     """Create each product's listing under its ``listing_key``, and give the attempt's ``status``.
 
-    The result is lazy and calls the storefront each time it is computed, so write it once.
+    A product with ``objections`` is not sent but held back, with them as its ``error_text``. The
+    result is lazy and calls the storefront each time it is computed, so write it once.
     """
     storefront, tasks = services.storefront, services.tasks
 
+    def send(listing: str, listing_key: str, objections: str | None = None) -> tuple:
+        if objections:
+            return None, objections, HELD_BACK
+        return try_to_create(storefront, json.loads(listing), listing_key)
+
     def connect() -> Handler:
         pacer = http.Pacer(storefront.requests_per_minute, tasks)
-        return lambda batch: [
-            attempt(storefront.create, json.loads(row["listing"]), row["listing_key"])
-            for row in pacer.paced(batch)
-        ]
+        return lambda batch: [send(**call) for call in pacer.paced(batch)]
 
-    call = F.struct(json_with_nulls("listing").alias("listing"), "listing_key").alias("call")
+    inputs = (column for column in ("listing_key", "objections") if column in described.columns)
+    call = F.struct(json_with_nulls("listing").alias("listing"), *inputs).alias("call")
     listings = with_listing(services.share_out(described, "listing_key"))
     calls = listings.select("listing_key", "product_id", "title", "sku", call)
-    answered = call_in_batches(calls, "call", "listing_id bigint, error_text string", connect)
-    status = (
-        F.when(F.col("error_text").isNotNull(), "error")
-        .when(F.col("listing_id").isNull(), "rejected")
-        .otherwise("created")
-    )
-    return answered.withColumns({"status": status, "attempted_at": F.current_timestamp()})
+    outputs = "listing_id bigint, error_text string, status string"
+    answered = call_in_batches(calls, "call", outputs, connect)
+    return answered.withColumn("attempted_at", F.current_timestamp())
 
 
 def logged_attempts(publish_log: DataFrame) -> DataFrame:
@@ -140,3 +157,13 @@ def dead_letters(publish_log: DataFrame) -> DataFrame:
         .where(~F.col("was_created"))
         .select("title", "sku", "attempts", "first_attempt_at", "last_attempt_at", "last.*")
     )
+
+
+def _with_product_id(products: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` with each product's own id, or else with its place in the input."""
+    for own_id in ("product_id", "row_id"):
+        if own_id in products.columns:
+            return products.select(F.col(own_id).cast("bigint").alias("product_id"), *columns)
+    order = RECORD_ORDER if set(RECORD_ORDER) <= set(products.columns) else columns
+    placed = products.select(F.struct(*order).alias("place"), *columns)
+    return with_row_number(placed, ["place"], "product_id").select("product_id", *columns)

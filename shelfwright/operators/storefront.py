@@ -7,13 +7,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.listings import first_price_text, listed, listed_price, prices_agree
+from shelfwright.functions.json_text import json_with_nulls
+from shelfwright.functions.listings import (
+    first_price_text,
+    listed,
+    listed_price,
+    listing,
+    listing_key,
+    prices_agree,
+    variants,
+)
+from shelfwright.functions.numbers import plain_decimal
 from shelfwright.functions.products import clean_vendor, is_real_price
 from shelfwright.functions.times import shifted
 from shelfwright.operators.dedup import keep_first
 from shelfwright.operators.ordered import as_of_join
 from shelfwright.operators.skew import lookup_join
 from shelfwright.services.http import CREATED, OK
+from shelfwright.workspace import materialize
 
 # Listings carry no sku, so this is all that ties them to each other and to a product.
 LISTING_IDENTITY = ("title", "vendor")
@@ -75,6 +86,53 @@ def reconcile(products: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def needed_requests(products: DataFrame, publish_log: DataFrame, listings: DataFrame) -> DataFrame:
+    """What to send so that the first product of each title and sku has one right, live listing.
+
+    A listing belongs to the product for which the log first records its creation; others are left
+    alone. Of a product's published listings the oldest stays, to ``reprice`` if the product has a
+    real price that it does not show, and the rest are to ``unpublish``. A product is to ``create``
+    unless some listing belongs to it or has its title and vendor. ``body`` is the JSON to send.
+    """
+    created = publish_log.where(F.col("http_status") == CREATED)
+    first_key = F.min_by(listing_key(), "attempt_id").alias("listing_key")
+    owners = created.groupBy("listing_id").agg(first_key).hint("merge")
+    shown = listings.select("listing_id", "created_at", "published", "variants")
+    owned = materialize(shown.join(owners, "listing_id"))
+    age = F.when(F.col("published"), F.struct("created_at", "listing_id"))
+    live = owned.groupBy("listing_key").agg(
+        F.min_by(F.struct("listing_id", "variants"), age).alias("live"), F.lit(True).alias("owns")
+    )
+    keyed = products.withColumn("listing_key", listing_key())
+    firsts = keep_first(keyed, ["listing_key"], ["product_id"])
+    catalog = materialize(firsts.join(live.hint("merge"), "listing_key", "left"))
+
+    def request(rows: DataFrame, action: str, target: Column, price: Column, body: Column):
+        sent = {"listing_id": target, "action": F.lit(action), "price_sent": price}
+        columns = {**sent, "body": json_with_nulls(body)}
+        return rows.withColumns(columns).select("product_id", "listing_key", *columns)
+
+    price, nothing, live_id = F.col("price"), F.lit(None), F.col("live.listing_id")
+    price_text, live_variants = plain_decimal(price), F.col("live.variants")
+    names = listings.select(F.struct(*LISTING_IDENTITY).alias("name")).distinct().hint("merge")
+    is_namesake = F.col("name") == F.struct(*map(listed, LISTING_IDENTITY))
+    missing = catalog.where(F.col("owns").isNull()).join(names, is_namesake, "left_anti")
+    creations = request(missing, "create", nothing, price_text, listing(F.col("description"), price))
+
+    is_right = prices_agree(listed_price(live_variants), price).eqNullSafe(True)
+    mispriced = catalog.where(live_id.isNotNull() & is_real_price(price) & ~is_right)
+    later_variants = F.coalesce(F.filter(live_variants, lambda _, place: place > 0), F.array())
+    repriced = F.struct(F.concat(variants(price), later_variants).alias("variants"))
+    corrections = request(mispriced, "reprice", live_id, price_text, repriced)
+
+    keepers = catalog.select("listing_key", "product_id", live_id.alias("live_id")).dropna()
+    copies = lookup_join(owned.where("published"), keepers, ["listing_key"], ["listing_id"], "inner")
+    surplus = copies.where(F.col("listing_id") != F.col("live_id"))
+    hidden = F.struct(F.lit(False).alias("published"))
+    removals = request(surplus, "unpublish", F.col("listing_id"), nothing, hidden)
+    return creations.union(corrections).union(removals)
+
+
 def audit_listing_prices(publish_log: DataFrame, feed: DataFrame, listings: DataFrame) -> DataFrame:
     """Set each created listing's price against the supplier's, as it was known at the attempt."""
     created = publish_log.where(F.col("http_status") == CREATED)
@@ -122,6 +180,15 @@ def unconfirmed_listings(
     )
 
 
+def unconfirmed_creations(publish_log: DataFrame, listings: DataFrame) -> DataFrame:
+    """The ``unconfirmed_listings`` as history for publishing, so that they are not made again."""
+    found = unconfirmed_listings(publish_log, listings).select("attempt_id", "listing_id")
+    unanswered = publish_log.where(F.col("http_status").isNull())
+    keys = unanswered.select("attempt_id", listing_key().alias("listing_key")).distinct()
+    created = F.lit("created").alias("status")
+    return found.join(keys, "attempt_id").select("listing_key", created, "listing_id")
+
+
 def publish_funnel(
     products: DataFrame, calls: DataFrame, publish_log: DataFrame, listings: DataFrame
 ) -> DataFrame:

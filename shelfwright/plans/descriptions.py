@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions import prompts
 from shelfwright.functions.text import words
-from shelfwright.jobs.publishing import describe_catalog
+from shelfwright.jobs.describing import describe_catalog
+from shelfwright.jobs.merging import merge_feed
 from shelfwright.operators import describing
 from shelfwright.operators.provider_log import rehearsal_services
 from shelfwright.plans import sql
 from shelfwright.services.providers import Provider
-from shelfwright.services.settings import configured_services
+from shelfwright.services.settings import SETTINGS_PREFIX, configured_services
 from shelfwright.sources.parquet import replace_table
 from shelfwright.sources.tables import read_table
 from shelfwright.workspace import scratch_folder
 
+FIRST_REFRESH = datetime(2025, 3, 1, tzinfo=timezone.utc)
+
 _PROMPTS = f"""(
     SELECT product_id,
            concat_ws(chr(10), 'Product: ' || coalesce(title, 'Unknown Product'),
@@ -115,15 +120,64 @@ FROM {sql.described("stored_products")}
 """
 
 
-def live_seo_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the catalog before and after the feed is merged in, and pay only for what changed.
+
+    The first run gets the replies logged before March 2025, and the second gets all of them.
+    """
+    stored, feed, calls = (
+        read_table(spark, data_dir, name)
+        for name in ("stored_products", "product_feed", "provider_calls")
+    )
+    root, earlier = scratch_folder(spark, "refresh"), F.col("called_at") < FIRST_REFRESH
+    for delivered, logged in ((feed.limit(0), calls.where(earlier)), (feed, calls)):
+        products = merge_feed(stored, delivered, f"{root}/products").products
+        described = describe_catalog(products, rehearsal_services(logged), f"{root}/store", ["sku"])
+    return described.select("sku", "action", "description_source", "body_html", "calls_made")
+
+
+_CALLS_BEFORE = f"(FROM provider_calls WHERE called_at < TIMESTAMPTZ '{FIRST_REFRESH}')"
+
+REFRESH_DESCRIPTIONS_SQL = f"""
+WITH versions AS (
+    SELECT sku, false AS is_new, product_id AS id, updated_at, title, vendor, product_type, features
+    FROM stored_products
+    UNION ALL
+    SELECT sku, true, row_id, updated_at, trim(title, ' '), {sql.VENDOR}, {sql.PRODUCT_TYPE},
+           {sql.FEATURES}
+    FROM product_feed),
+ranked AS (
+    SELECT *, [coalesce(title, 'Unknown Product'), coalesce(product_type, 'General'),
+               coalesce(vendor, 'Unknown Vendor'), coalesce(features, 'N/A')] AS prompt,
+           row_number() OVER (
+               PARTITION BY sku ORDER BY updated_at DESC NULLS LAST, is_new DESC, id DESC) AS place
+    FROM versions WHERE sku <> ''),
+stored AS (FROM ranked WHERE NOT is_new QUALIFY place = min(place) OVER (PARTITION BY sku)),
+first_run AS {sql.described("stored").replace(sql.CALLS, _CALLS_BEFORE)},
+second_run AS {sql.described("(FROM ranked WHERE place = 1)")}
+SELECT sku,
+       CASE WHEN a.prompt IS NULL THEN 'new' WHEN a.prompt <> b.prompt THEN 'changed'
+            WHEN a.description_source = 'template' THEN 'retried' ELSE 'reused' END AS action,
+       if(action = 'reused', a.description_source, b.description_source) AS description_source,
+       if(action = 'reused', a.body_html, b.body_html) AS body_html,
+       if(action = 'reused', 0, if(b.description_source = 'primary', 1, 2)) AS calls_made
+FROM second_run b LEFT JOIN first_run a USING (sku)
+"""
+
+
+def live_seo_descriptions(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Have the session's configured providers describe each stored product, and store the copy.
 
-    Without credentials nobody is called, and every product gets the full-length template.
+    The ``store`` defaults to the setting ``spark.shelfwright.descriptions``, and else to a new
+    scratch folder. Without credentials nobody is called, and all get the full-length template.
     """
+    store = store or spark.conf.get(f"{SETTINGS_PREFIX}.descriptions", None)
     described = describe_catalog(
         read_table(spark, data_dir, "stored_products"),
         configured_services(spark),
-        scratch_folder(spark, "descriptions"),
+        store or scratch_folder(spark, "descriptions"),
     )
     count = F.size(words(F.col("body_html")))
     return described.select(

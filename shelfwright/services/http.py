@@ -5,12 +5,13 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import TypeVar
 
 OK = 200
 CREATED = 201
 REFUSED = 422
+TOO_MANY_REQUESTS = 429
 SERVER_ERROR = 500
 
 TIMEOUT_SECONDS = 60
@@ -23,7 +24,28 @@ T = TypeVar("T")
 
 def post_json(url: str, headers: Mapping[str, str], body: str) -> tuple[int, str]:
     """Send one request. An error status is returned; only getting no answer raises."""
-    request = urllib.request.Request(url, body.encode(), {"Content-Type": "application/json"})
+    return _send("POST", url, headers, body)
+
+
+def put_json(url: str, headers: Mapping[str, str], body: str) -> tuple[int, str]:
+    """As ``post_json``, for changing something that exists."""
+    return _send("PUT", url, headers, body)
+
+
+def backing_off(send: Callable[[], tuple[int, str]], pauses: Sequence[float]) -> tuple[int, str]:
+    """Send a request, and again after each pause, in seconds, while the answer is to slow down."""
+    status, body = send()
+    for pause in pauses:
+        if status != TOO_MANY_REQUESTS:
+            break
+        time.sleep(pause)
+        status, body = send()
+    return status, body
+
+
+def _send(method: str, url: str, headers: Mapping[str, str], body: str) -> tuple[int, str]:
+    content_type = {"Content-Type": "application/json"}
+    request = urllib.request.Request(url, body.encode(), content_type, method=method)
     for name, value in headers.items():
         # Credentials must not follow a redirect to another host.
         request.add_unredirected_header(name, value)

@@ -7,10 +7,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, NamedTuple
 
 from shelfwright.services.errors import attempt, storable
-from shelfwright.services.http import OK, Pacer, Transport, post_json
+from shelfwright.services.http import OK, Pacer, Transport, backing_off, post_json
 
 
 class Request(NamedTuple):
@@ -54,12 +55,14 @@ class Provider(ABC):
     """A service that writes descriptions.
 
     Every task gets its own copy, so a subclass must be picklable and should open connections
-    when it is first called. ``requests_per_minute`` is the limit for the whole job.
+    when it is first called. ``requests_per_minute`` is the limit for the whole job. With a
+    ``word_range``, a text of any other length counts as a failed call.
     """
 
     name: str
     model: str = "default"
     requests_per_minute: float | None = None
+    word_range: range | None = None
 
     def has_credentials(self) -> bool:
         """A provider without credentials is never called."""
@@ -81,7 +84,7 @@ class Provider(ABC):
 
 @dataclass(frozen=True)
 class ChatProvider(Provider):
-    """A chat completion endpoint that takes a bearer token."""
+    """A chat completion endpoint that takes a bearer token. See ``backing_off`` for ``pauses``."""
 
     name: str
     url: str | None
@@ -89,6 +92,8 @@ class ChatProvider(Provider):
     token: str | None = field(default=None, repr=False)
     requests_per_minute: float | None = None
     connections_per_task: int = 4
+    word_range: range | None = None
+    pauses: Sequence[float] = ()
     transport: Transport = field(default=post_json, repr=False)
 
     def has_credentials(self) -> bool:
@@ -96,7 +101,8 @@ class ChatProvider(Provider):
 
     def complete(self, request: Request) -> Reply:
         headers = {"Authorization": f"Bearer {self.token}"}
-        return Reply(*self.transport(self.url, headers, request.body))
+        send = partial(self.transport, self.url, headers, request.body)
+        return Reply(*backing_off(send, self.pauses))
 
     def complete_batch(self, requests: Iterable[Request]) -> list[Reply]:
         with ThreadPoolExecutor(self.connections_per_task) as pool:
@@ -125,12 +131,16 @@ class Answer(NamedTuple):
     calls_made: int
     provider_errors: str | None
 
-    def after(self, provider: str, reply: Reply) -> Answer:
+    def after(self, provider: Provider, reply: Reply) -> Answer:
         """How things stand once one more provider has replied."""
-        if (content := reply.content()) is not None:
-            return Answer(provider, content, self.calls_made + 1, self.provider_errors)
+        if (content := reply.content()) is None:
+            fault = reply.fault()
+        elif provider.word_range and len(content.split()) not in provider.word_range:
+            fault = f"a text of {len(content.split())} words"
+        else:
+            return Answer(provider.name, content, self.calls_made + 1, self.provider_errors)
         earlier = f"{self.provider_errors}; " if self.provider_errors else ""
-        return Answer(None, None, self.calls_made + 1, f"{earlier}{provider}: {reply.fault()}")
+        return Answer(None, None, self.calls_made + 1, f"{earlier}{provider.name}: {fault}")
 
 
 def ask_batch(provider: Provider, pacer: Pacer, requests: Sequence[Request]) -> list[Reply]:
@@ -144,7 +154,7 @@ def ask_in_turn(
 ) -> list[Answer]:
     """Ask each provider about the products that those before it could not describe.
 
-    ``batch`` holds, for each product, one request per provider. Nothing is retried.
+    ``batch`` holds, for each product, one request per provider. No provider gets a second turn.
     """
     answers = [Answer(None, None, 0, None)] * len(batch)
     for turn, (provider, pacer) in enumerate(zip(providers, pacers)):
@@ -153,5 +163,5 @@ def ask_in_turn(
             break
         replies = ask_batch(provider, pacer, [batch[place][turn] for place in waiting])
         for place, reply in zip(waiting, replies, strict=True):
-            answers[place] = answers[place].after(provider.name, reply)
+            answers[place] = answers[place].after(provider, reply)
     return answers

@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.functions.prompts import LONG_TEMPLATE, SHORT_TEMPLATE
+from shelfwright.functions.copy_rules import CopyRules
+from shelfwright.functions.prompts import LONG_TEMPLATE, MAX_WORDS, MIN_WORDS, SHORT_TEMPLATE
 from shelfwright.services.providers import ChatProvider, Provider
 from shelfwright.services.storefronts import HttpStorefront, Storefront
 
 PROVIDER_ORDER = ("primary", "secondary")
 SETTINGS_PREFIX = "spark.shelfwright"
 
+# By default a stop loses no more than a third of a step's calls, a million calls, or what the
+# tightest rate limit allows in five minutes; but a commit is not smaller than a batch.
+MIN_COMMITS, ROWS_PER_COMMIT, MINUTES_PER_COMMIT = 3, 1_000_000, 5
+# The seconds for which a live service that asks to slow down is left alone, time after time.
+LIVE_PAUSES = (1, 4, 16)
+# The settings of the storefront's protocol, and the attributes of the client that they set.
+STOREFRONT_SETTINGS = {
+    "tokenHeader": "token_header",
+    "tokenPrefix": "token_prefix",
+    "wrapper": "wrapper",
+    "idPath": "id_path",
+    "updateUrl": "update_url",
+}
+
 
 @dataclass(frozen=True)
 class Services:
@@ -26,7 +42,9 @@ class Services:
         context: one row per ``sku`` whose ``context`` is handed to providers with each request.
         batch_size: the most products that a provider is handed at a time.
         tasks: how many tasks share the calls and the rate limits. If unset, rows are not shuffled.
-        commits: in how many portions results are stored. A stop loses at most one of them.
+        commits: in how many portions results are stored. A stop loses at most one of them. If
+            unset, it follows from the number of rows and the rate limits.
+        review: if set, a provider's text that breaks these rules is held back and not sent.
     """
 
     providers: Sequence[Provider] = ()
@@ -35,23 +53,38 @@ class Services:
     context: DataFrame | None = None
     batch_size: int = 100
     tasks: int | None = None
-    commits: int = 1
+    commits: int | None = None
+    review: CopyRules | None = None
 
     def __post_init__(self) -> None:
-        clients = [*self.providers, self.storefront]
-        if not self.tasks and any(client and client.requests_per_minute for client in clients):
+        if not self.tasks and self._rate_limits():
             raise ValueError("a rate limit is shared out among tasks, so it needs their number")
 
+    def usable_providers(self) -> list[Provider]:
+        """The providers that have credentials."""
+        return [provider for provider in self.providers if provider.has_credentials()]
+
+    def commits_for(self, rows: int) -> int:
+        """In how many portions the results for so many rows are stored."""
+        by_time = (MINUTES_PER_COMMIT * limit for limit in self._rate_limits())
+        per_commit = min(math.ceil(rows / MIN_COMMITS), ROWS_PER_COMMIT, *by_time)
+        return self.commits or math.ceil(rows / max(per_commit, self.batch_size))
+
     def share_out(self, rows: DataFrame, key: str) -> DataFrame:
         """Give each of the calling tasks its part of the rows."""
         return rows.repartition(self.tasks, key) if self.tasks else rows
 
+    def _rate_limits(self) -> list[float]:
+        clients = filter(None, [*self.providers, self.storefront])
+        return [client.requests_per_minute for client in clients if client.requests_per_minute]
+
 
 def configured_services(spark: SparkSession) -> Services:
     """The live services that the session's ``spark.shelfwright.*`` settings name.
 
     Each of ``primary``, ``secondary`` and ``storefront`` has a ``url``, a ``token`` and optionally
     ``requestsPerMinute``; a provider also has a ``model``. Spark hides tokens in its logs.
+    Live providers must keep to the length that the prompt asks for.
     """
 
     def setting(name: str, default: str | None = None) -> str | None:
@@ -62,16 +95,22 @@ def configured_services(spark: SparkSession) -> Services:
             "url": setting(f"{service}.url"),
             "token": setting(f"{service}.token"),
             "requests_per_minute": float(setting(f"{service}.requestsPerMinute", "0")) or None,
+            "pauses": LIVE_PAUSES,
         }
 
-    shop = endpoint("storefront")
+    def provider(name: str) -> Provider:
+        model, lengths = setting(f"{name}.model", Provider.model), range(MIN_WORDS, MAX_WORDS + 1)
+        return ChatProvider(name, model=model, word_range=lengths, **endpoint(name))
+
+    shop = endpoint("storefront") | {
+        attribute: setting(f"storefront.{name}", getattr(HttpStorefront, attribute))
+        for name, attribute in STOREFRONT_SETTINGS.items()
+    }
     return Services(
-        providers=[
-            ChatProvider(name, model=setting(f"{name}.model", Provider.model), **endpoint(name))
-            for name in PROVIDER_ORDER
-        ],
+        providers=[provider(name) for name in PROVIDER_ORDER],
         storefront=HttpStorefront(**shop) if shop["url"] and shop["token"] else None,
         template=setting("template", LONG_TEMPLATE),
         tasks=int(setting("tasks", "0")) or spark.sparkContext.defaultParallelism,
-        commits=int(setting("commits", "1")),
+        commits=int(setting("commits", "0")) or None,
+        review=CopyRules() if setting("review", "false").lower() == "true" else None,
     )

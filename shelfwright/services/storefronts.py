@@ -3,15 +3,30 @@
 from __future__ import annotations
 
 import json
+import operator
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
-from shelfwright.services.http import CREATED, REFUSED, Transport, post_json
+from shelfwright.services.errors import attempt
+from shelfwright.services.http import (
+    CREATED,
+    OK,
+    REFUSED,
+    Transport,
+    backing_off,
+    post_json,
+    put_json,
+)
+
+# What came of a request: the id of a new listing, the text of an error, and the status.
+Outcome = tuple[int | None, str | None, str]
 
 
 class Storefront(ABC):
-    """A shop in which listings can be created. Listings are never updated.
+    """A shop in which listings can be created. Only syncing also changes them.
 
     Every task gets its own copy, so a subclass must be picklable and should open connections
     when it is first called. ``requests_per_minute`` is the limit for the whole job.
@@ -27,24 +42,56 @@ class Storefront(ABC):
         the listing that it made before, not a second one.
         """
 
+    def update(self, listing_id: int, changes: dict[str, Any]) -> bool:
+        """Change some members of a listing; return False if that is refused; raise on an error."""
+        raise NotImplementedError("this storefront cannot change listings")
+
 
 @dataclass(frozen=True)
 class HttpStorefront(Storefront):
-    """An endpoint that takes a listing as JSON and answers 201 with its ``id``, or 422."""
+    """An endpoint that takes listings as JSON, and answers 422 to those that it refuses.
+
+    Attributes:
+        url: where a new listing is posted; the answer is 201.
+        token_header: the header that carries the token, after ``token_prefix``.
+        wrapper: if set, a body is an object with this single member.
+        id_path: the names, joined by dots, that lead to the new listing's id in the answer.
+        update_url: where changes are put, with the slots ``{url}`` and ``{id}``; the answer is 200.
+        pauses: see ``backing_off``.
+    """
 
     url: str
     token: str = field(repr=False)
     requests_per_minute: float | None = None
+    token_header: str = "Authorization"
+    token_prefix: str = "Bearer "
+    wrapper: str | None = None
+    id_path: str = "id"
+    update_url: str = "{url}/{id}"
+    pauses: Sequence[float] = ()
     transport: Transport = field(default=post_json, repr=False)
+    update_transport: Transport = field(default=put_json, repr=False)
 
     def create(self, listing: dict[str, Any], idempotency_key: str) -> int | None:
-        headers = {"Authorization": f"Bearer {self.token}", "Idempotency-Key": idempotency_key}
-        status, body = self.transport(self.url, headers, json.dumps(listing))
-        if status == CREATED:
-            return int(json.loads(body)["id"])
-        if status == REFUSED:
+        key = {"Idempotency-Key": idempotency_key}
+        if (body := self._call(self.transport, self.url, key, listing, CREATED)) is None:
             return None
-        raise RuntimeError(f"the storefront answered {status}: {body}")
+        return int(reduce(operator.getitem, self.id_path.split("."), json.loads(body)))
+
+    def update(self, listing_id: int, changes: dict[str, Any]) -> bool:
+        url = self.update_url.format(url=self.url, id=listing_id)
+        return self._call(self.update_transport, url, {}, changes, OK) is not None
+
+    def _call(
+        self, transport: Transport, url: str, headers: dict[str, str], members: dict, success: int
+    ) -> str | None:
+        """The body of the answer; None for a refusal."""
+        headers = {self.token_header: self.token_prefix + self.token, **headers}
+        request = json.dumps({self.wrapper: members} if self.wrapper else members)
+        status, body = backing_off(lambda: transport(url, headers, request), self.pauses)
+        if status not in (success, REFUSED):
+            raise RuntimeError(f"the storefront answered {status}: {body}")
+        return body if status == success else None
 
 
 @dataclass(frozen=True)
@@ -60,3 +107,18 @@ class SandboxStorefront(Storefront):
         if not 0 < len(listing["title"]) <= self.max_title_length:
             return None
         return int(idempotency_key, 16) % 2**63
+
+    def update(self, listing_id: int, changes: dict[str, Any]) -> bool:
+        return True
+
+
+def try_to_create(storefront: Storefront, listing: dict[str, Any], key: str) -> Outcome:
+    """Create a listing. The status is ``created``, ``rejected`` or ``error``."""
+    listing_id, error = attempt(storefront.create, listing, key)
+    return listing_id, error, "error" if error else "rejected" if listing_id is None else "created"
+
+
+def try_to_update(storefront: Storefront, listing_id: int, changes: dict[str, Any]) -> Outcome:
+    """Change a listing. The status is ``updated``, ``rejected`` or ``error``."""
+    accepted, error = attempt(storefront.update, listing_id, changes)
+    return None, error, "error" if error else "updated" if accepted else "rejected"

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwright.sources.parquet import replace_table
@@ -13,13 +14,13 @@ from shelfwright.workspace import scratch_folder
 
 
 def record_once(
-    rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame], path: str, commits: int = 1
+    rows: DataFrame, key: str, work: Callable[[DataFrame], list[DataFrame]], path: str
 ) -> DataFrame:
-    """Return ``work(rows)``, doing it only for rows whose ``key`` the ledger at ``path`` lacks.
+    """Do ``work`` for the rows whose ``key`` the ledger at ``path`` lacks, and give all results.
 
-    ``key`` must be unique in ``rows``, and ``work`` must keep it. Results are appended in
-    ``commits`` portions, so a stop loses at most one portion and a restart does only what is
-    left. The result is read from the ledger, so using it never does the work again.
+    ``key`` must be unique in ``rows``, and the results must keep it. ``work`` gives them as lazy
+    portions, each of which is committed before the next is begun. So a stop loses at most one, and
+    a restart does only what is left. The result is read from the ledger, so using it does no work.
     """
     spark = rows.sparkSession
     is_restart = Folder(spark, path).exists()
@@ -27,8 +28,7 @@ def record_once(
     if is_restart:
         recorded_keys = spark.read.schema(rows.select(key).schema).parquet(path)
         pending = rows.join(recorded_keys, key, "left_anti")
-    for portion in _portions(pending, key, commits):
-        results = work(portion)
+    for results in work(pending):
         results.write.mode("append").parquet(path)
     ledger = spark.read.schema(results.schema).parquet(path)
     if not is_restart:
@@ -38,13 +38,16 @@ def record_once(
     return rows.join(added, key).select(*ledger.columns)
 
 
-def _portions(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
-    """Deal the rows out by key, in one pass, to portions that can each be read on their own."""
-    if count <= 1:
-        return [rows]
-    dealt = replace_table(
-        rows.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(count))),
-        scratch_folder(rows.sparkSession, "portions"),
-        partition_by=["portion"],
-    )
-    return [dealt.where(F.col("portion") == number).drop("portion") for number in range(count)]
+def portions(rows: DataFrame, key: str, how_many: Callable[[int], int]) -> list[DataFrame]:
+    """Compute the rows once, and cut them into ``how_many(their number)`` portions, at least one.
+
+    A portion is a range of the key's hash. The rows are stored in that order, so reading a portion
+    skips the pages of the others.
+    """
+    turn, written = F.col("_turn"), Observation()
+    ordered = rows.withColumn("_turn", F.pmod(F.xxhash64(key), 2**32)).sortWithinPartitions(turn)
+    counted = ordered.observe(written, F.count("*").alias("rows"))
+    stored = replace_table(counted, scratch_folder(rows.sparkSession, "portions"))
+    count = max(1, how_many(written.get["rows"]))
+    cuts = pairwise(2**32 * number // count for number in range(count + 1))
+    return [stored.where((turn >= low) & (turn < high)).drop("_turn") for low, high in cuts]

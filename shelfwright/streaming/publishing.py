@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwright.jobs.publishing import (
-    describe_and_send,
-    publishable,
-    read_descriptions,
-    read_ledger,
-)
+from shelfwright.jobs.publishing import describe_and_send, read_descriptions, read_ledger
 from shelfwright.operators.cleaning import clean_values
+from shelfwright.operators.publishing import publishable
 from shelfwright.services.settings import Services
 from shelfwright.streaming.dedup import thin_repeats
 from shelfwright.streaming.job import StreamJob
@@ -32,7 +28,7 @@ def publish_new_products(
         describe_and_send(batch, services, folder, run_id=batch_id)
 
     def read() -> DataFrame:
-        descriptions = read_descriptions(spark, folder).drop("product_id")
+        descriptions = read_descriptions(spark, folder).drop("product_id", "prompt_key")
         return read_ledger(spark, folder).join(descriptions, ["listing_key", "run_id"])
 
     writer = products.dropDuplicates(["listing_key"]).writeStream.foreachBatch(publish)

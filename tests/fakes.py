@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark import TaskContext, cloudpickle
 
-from shelfwright.services.providers import Provider, Reply
+from shelfwright.services.providers import ChatProvider, Provider, Reply
 from shelfwright.services.storefronts import SandboxStorefront, Storefront
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,6 +37,12 @@ def reply_body(content) -> str:
     return json.dumps({"choices": [{"message": {"content": content}}]})
 
 
+def saying(name: str, status: int, content: str, **options) -> ChatProvider:
+    """A provider that gives every product the same reply. Its address and token are made up."""
+    answer = (status, reply_body(content))
+    return ChatProvider(name, "https://llm.example", "m", "t0k", transport=lambda *_: answer, **options)
+
+
 def asked_title(request_body: str) -> str:
     return re.search("Product: (.*)", json.loads(request_body)["messages"][1]["content"])[1]
 
@@ -94,3 +100,12 @@ class InterruptedStorefront(WatchedStorefront):
         if TaskContext.get().attemptNumber() == 0 and len(self.sent()) == 3:
             raise SystemExit("executor lost")
         return listing_id
+
+
+class TiringStorefront(WatchedStorefront):
+    """Every task dies once 180 listings have been created."""
+
+    def create(self, listing, idempotency_key):
+        if len(list(self.journal.folder.glob("*"))) >= 180:
+            raise SystemExit("executor lost")
+        return super().create(listing, idempotency_key)

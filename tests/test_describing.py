@@ -10,15 +10,16 @@ import urllib.request
 
 import pytest
 
+from shelfwright.functions.copy_rules import CopyRules
 from shelfwright.functions.prompts import LONG_TEMPLATE
-from shelfwright.jobs.publishing import describe_catalog
+from shelfwright.jobs.describing import describe_catalog
 from shelfwright.operators.copy_checks import score_descriptions
 from shelfwright.plans.descriptions import live_seo_descriptions
 from shelfwright.plans.providers import description_quality_review, extract_completion
 from shelfwright.services.http import Pacer, post_json
 from shelfwright.services.providers import ChatProvider, Provider, Reply, Request, ask_in_turn
 from shelfwright.services.settings import Services, configured_services
-from tests.fakes import Journal, ScriptedProvider, asked_title, reply_body
+from tests.fakes import Journal, ScriptedProvider, asked_title, reply_body, saying
 from tests.support import dicts, settings, table, tuples
 
 
@@ -47,9 +48,10 @@ def test_a_provider_is_asked_only_about_what_those_before_it_failed_on(spark, tm
 def test_products_are_asked_for_in_batches_and_never_twice(spark, tmp_path):
     provider = ScriptedProvider("item", Journal(tmp_path / "calls"))
     titles = [f"item {number:03}" for number in range(260)]
+    services = Services([provider], tasks=1, commits=1)
     for count in (250, 260):
         products = products_titled(spark, *titles[:count])
-        described = describe_catalog(products, Services([provider], tasks=1), str(tmp_path / "out"))
+        described = describe_catalog(products, services, str(tmp_path / "out"))
         assert described.count() == count
     assert sorted(map(len, provider.journal.entries())) == [10, 50, 100, 100]
     assert provider.asked() == titles
@@ -61,6 +63,33 @@ def test_a_stored_description_is_not_reused_for_a_changed_product(spark, tmp_pat
         assert [title in row.body_html for row in described.collect()] == [True]
 
 
+def test_a_template_is_replaced_once_a_provider_answers_and_that_text_is_kept(spark, tmp_path):
+    products, runs = products_titled(spark, "Mug"), []
+    for status, text in [(429, "slow down"), (200, "First."), (200, "Second.")]:
+        services = Services([saying("live", status, text)], template="Stock.")
+        described = describe_catalog(products, services, str(tmp_path))
+        runs += tuples(described, "action", "description_source", "body_html", "calls_made")
+    assert runs == [
+        ("new", "template", "Stock.", 1),
+        ("retried", "live", "First.", 1),
+        ("reused", "live", "First.", 0),
+    ]
+
+
+def test_a_provider_that_asks_to_slow_down_is_tried_after_each_pause():
+    statuses = iter([429, 429, 200, 429, 429, 429, 500])
+    provider = ChatProvider("live", "", pauses=(0, 0), transport=lambda *_: (next(statuses), ""))
+    assert [provider.complete(Request("{}")).http_status for _ in range(3)] == [200, 429, 500]
+
+
+def test_copy_of_the_wrong_length_falls_through():
+    texts = {"mute": "", "wordy": "word " * 201, "right": "word " * 150}
+    providers = [saying(name, 200, text, word_range=range(150, 201)) for name, text in texts.items()]
+    (answer,) = ask_in_turn(providers, [Pacer(None)] * 3, [[Request("{}")] * 3])
+    errors = "mute: a text of 0 words; wordy: a text of 201 words"
+    assert answer == ("right", texts["right"], 3, errors)
+
+
 def test_a_provider_that_fails_for_a_whole_batch_is_passed_over():
     class Down(Provider):
         name = "down"
@@ -122,12 +151,13 @@ def test_live_services_come_from_the_sessions_settings(spark):
         ("primary", False, None),
         ("secondary", True, 600),
     ]
+    assert all(p.pauses and p.word_range == range(150, 201) for p in services.providers)
     assert services.storefront is None and "t0k" not in repr(services)
 
 
-def test_without_credentials_every_product_gets_full_length_copy(spark, awkward):
-    rows = dicts(live_seo_descriptions(spark, awkward))
-    assert len(rows) == 200
+def test_without_credentials_every_product_gets_full_length_copy(spark, awkward, tmp_path):
+    rows = dicts(live_seo_descriptions(spark, awkward, store=str(tmp_path)))
+    assert len(rows) == spark.read.parquet(str(tmp_path)).count() == 200
     assert {(r["description_source"], r["calls_made"], r["length_ok"]) for r in rows} == {
         ("template", 0, True)
     }
@@ -159,6 +189,17 @@ def test_poor_copy_is_held_back_with_its_reasons(spark, copy, reasons, claims):
     assert scored.held_back == bool(reasons)
 
 
+def test_claims_are_the_callers_words_and_need_a_product_to_be_judged(spark):
+    body = reply_body("Aus Seide und Leder, organic.")
+    calls = [{"sku": sku, "http_status": 200, "body": body} for sku in ("known", "unknown")]
+    scored = score_descriptions(
+        table(spark, "provider_calls", calls),
+        table(spark, "stored_products", [{"sku": "known", "tags": "leder"}]),
+        CopyRules(claim_words=("leder", "seide")),
+    )
+    assert tuples(scored, "sku", "unsupported_claims") == [("known", "seide"), ("unknown", None)]
+
+
 def test_every_generated_text_gets_one_score(spark, awkward):
     scored = description_quality_review(spark, awkward)
     assert tuples(scored, "call_id") == tuples(extract_completion(spark, awkward), "call_id")

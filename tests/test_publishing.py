@@ -8,13 +8,23 @@ from datetime import datetime
 
 import pytest
 
+from shelfwright.functions.copy_rules import CopyRules
+from shelfwright.functions.prompts import LONG_TEMPLATE
 from shelfwright.jobs import cleaning
 from shelfwright.jobs.daily import Locations, run_daily
 from shelfwright.jobs.publishing import publish_products, publish_table, read_ledger
+from shelfwright.operators.storefront import unconfirmed_creations
 from shelfwright.services.settings import Services
 from shelfwright.services.storefronts import HttpStorefront
 from shelfwright.sources.parquet import IncompleteTableError, replace_table
-from tests.fakes import InterruptedStorefront, Journal, ScriptedProvider, WatchedStorefront
+from tests.fakes import (
+    InterruptedStorefront,
+    Journal,
+    ScriptedProvider,
+    TiringStorefront,
+    WatchedStorefront,
+    saying,
+)
 from tests.support import at, dicts, table, tuples
 
 
@@ -84,6 +94,57 @@ def test_a_stopped_run_resumes_from_its_ledger(spark, storefront, tmp_path):
     assert len(storefront.keys()) == len(titles)
 
 
+def test_under_default_settings_a_late_stop_loses_one_portion(spark, tmp_path):
+    journal, folder = Journal(tmp_path / "listings"), str(tmp_path / "out")
+    products = table(spark, "stored_products", [{"title": f"item {n}"} for n in range(200)])
+    with pytest.raises(Exception, match="executor lost"):
+        publish_products(products, Services(storefront=TiringStorefront(journal)), folder, 1)
+    recorded, sent = read_ledger(spark, folder).count(), len(journal.entries())
+    publish_products(products, Services(storefront=WatchedStorefront(journal)), folder, 1)
+    assert recorded >= 80 and len(journal.entries()) - sent == 200 - recorded
+
+
+def test_portions_are_bounded_by_share_by_rows_and_by_time():
+    assert [Services().commits_for(rows) for rows in (100, 101, 50_000, 10**8)] == [1, 2, 3, 100]
+    limited = Services(storefront=HttpStorefront("https://shop.example", "t0k", 120), tasks=2)
+    assert limited.commits_for(60_000) == 100
+
+
+def test_a_refused_product_is_described_again_only_if_its_prompt_changes(
+    spark, storefront, tmp_path
+):
+    provider = ScriptedProvider("item", Journal(tmp_path / "calls"))
+    services, calls = Services([provider], storefront), []
+    for run_id, features in enumerate(["round", "round", "square"]):
+        refused = {"title": "item" * 99, "features": features, "price": 1.0 + run_id}
+        products = table(spark, "stored_products", [refused])
+        run = publish_products(products, services, str(tmp_path / "out"), run_id)
+        calls += tuples(run.descriptions, "body_html", "calls_made")
+    assert calls == [("by item", 1), ("by item", 0), ("by item", 1)]
+    assert (len(provider.asked()), len(storefront.sent())) == (2, 3)
+
+
+def test_with_a_review_poor_copy_is_not_sent_and_is_written_anew(spark, storefront, tmp_path):
+    products = table(spark, "stored_products", [{"title": "Mug"}])
+    texts = ["Sorry, I am unable", LONG_TEMPLATE.format(title="Mug", vendor="A", product_type="b")]
+    outcomes = []
+    for run_id, text in enumerate(texts):
+        services = Services([saying("live", 200, text)], storefront, review=CopyRules())
+        run = publish_products(products, services, str(tmp_path / "out"), run_id)
+        outcomes += tuples(run.outcomes, "status", "error_text")
+    assert outcomes == [("held_back", "too_short,unfinished,low_score"), ("created", None)]
+    assert [entry["body_html"] for entry in storefront.journal.entries()] == texts[1:]
+
+
+def test_a_listing_from_an_unanswered_attempt_is_not_made_again(spark, storefront, tmp_path):
+    attempts = [{"title": title, "attempted_at": at()} for title in ("Mug", "Jug")]
+    listings = table(spark, "store_listings", [{"title": "Mug", "created_at": at(seconds=5)}])
+    history = unconfirmed_creations(table(spark, "publish_log", attempts), listings)
+    products = table(spark, "stored_products", attempts)
+    publish_products(products, Services(storefront=storefront), str(tmp_path / "out"), 1, history)
+    assert storefront.sent() == ["Jug"]
+
+
 def test_a_repeated_task_reuses_its_keys_and_is_recorded_once(spark, tmp_path):
     storefront, folder = InterruptedStorefront(Journal(tmp_path / "listings")), str(tmp_path / "o")
     products = table(spark, "stored_products", [{"title": title} for title in "abcde"])
