@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.jobs.syncing import sync_listings
 from shelfwright.operators import storefront
 from shelfwright.plans import sql
+from shelfwright.plans.publishing import LISTING_VARIANTS_SQL
+from shelfwright.services.settings import Services
+from shelfwright.services.storefronts import SandboxStorefront
 from shelfwright.sources.tables import read_table
+from shelfwright.workspace import scratch_folder
 
 _LISTINGS = f"""(
     SELECT *, if(isfinite(parsed), parsed, NULL) AS listed_price
@@ -55,6 +60,43 @@ GROUP BY title, vendor, product_id
 """
 
 
+def sync_storefront(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create missing listings, correct prices and unpublish surplus copies, in the sandbox."""
+    sent = sync_listings(
+        read_table(spark, data_dir, "stored_products"),
+        read_table(spark, data_dir, "publish_log"),
+        read_table(spark, data_dir, "store_listings"),
+        Services(storefront=SandboxStorefront()),
+        scratch_folder(spark, "sync"),
+    )
+    return sent.select("product_id", "listing_id", "action", "price_sent", "status")
+
+
+SYNC_STOREFRONT_SQL = f"""
+WITH products AS (
+    SELECT *, {sql.SANDBOX_STATUS} AS outcome
+    FROM stored_products JOIN ({LISTING_VARIANTS_SQL}) v(product_id, price_sent) USING (product_id)
+    QUALIFY product_id = min(product_id) OVER (PARTITION BY title, sku)),
+makers AS (
+    FROM publish_log WHERE http_status = 201
+    QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY attempt_id) = 1),
+owned AS (
+    SELECT product_id, listing_id, price, price_sent, listed_price, published,
+           row_number() OVER (PARTITION BY product_id, published ORDER BY created_at, listing_id) n
+    FROM {_LISTINGS} JOIN makers m USING (listing_id)
+    JOIN products p ON p.title IS NOT DISTINCT FROM m.title AND p.sku IS NOT DISTINCT FROM m.sku)
+SELECT product_id, listing_id, 'unpublish' AS action, NULL AS price_sent, 'updated' AS status
+FROM owned WHERE published AND n > 1
+UNION ALL
+SELECT product_id, listing_id, 'reprice', price_sent, 'updated' FROM owned
+WHERE published AND n = 1 AND {sql.REAL_PRICE} AND (abs(listed_price - price) <= 0.005) IS NOT TRUE
+UNION ALL
+SELECT product_id, NULL, 'create', price_sent, outcome
+FROM (SELECT product_id, price_sent, outcome, {_IDENTITY} FROM products)
+ANTI JOIN owned USING (product_id) ANTI JOIN store_listings USING (title, vendor)
+"""
+
+
 def listing_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each created listing's price against the supplier's price at the time it was sent."""
     return storefront.audit_listing_prices(
