@@ -1,7 +1,7 @@
 """Merging deliveries into the product table by sku.
 
-Each merge writes a new folder, ``version=N``, and readers take the newest one that is committed.
-The earlier table thus stays readable during a merge and after a stop, and is never changed.
+Each merge of a feed writes a new folder, ``version=N``, and readers take the newest one that is
+committed. The earlier table thus stays readable during a merge and after a stop.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.text import is_missing
 from shelfwright.operators.catalog import newest_per_sku, product_versions
+from shelfwright.operators.channels import all_deliveries, last_stated
 from shelfwright.operators.cleaning import clean_values
 from shelfwright.sources.parquet import IncompleteTableError, replace_table
 from shelfwright.sources.storage import Folder
+from shelfwright.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,17 @@ def merge_feed(stored: DataFrame, feed: DataFrame, output: str) -> Merged:
     return Merged(replace_table(products, f"{version}/products"), without_sku)
 
 
+def merge_channels(feed: DataFrame, files: DataFrame, records: DataFrame, output: str) -> Merged:
+    """Replace ``output/products`` with the ``last_stated`` fields of the feed, CSV files and JSON.
+
+    Deliveries without a sku, and unreadable payloads, replace ``output/without_sku``.
+    """
+    deliveries = materialize(all_deliveries(feed, files, records))
+    unusable = deliveries.where(is_missing(F.col("sku")))
+    without_sku = replace_table(unusable, f"{output}/without_sku")
+    return Merged(replace_table(last_stated(deliveries), f"{output}/products"), without_sku)
+
+
 def current_products(spark: SparkSession, output: str) -> DataFrame:
     """The product table of the last merge that finished."""
     version = _current_version(spark, output)

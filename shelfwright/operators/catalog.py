@@ -9,6 +9,7 @@ from shelfwright.functions.columns import names_where
 from shelfwright.functions.products import is_real_price
 from shelfwright.functions.text import tag_list
 from shelfwright.record import PRODUCT_KEY
+from shelfwright.workspace import materialize
 
 COMPARED_COLUMNS = ("vendor", "product_type", "tags", "price", "description")
 
@@ -131,6 +132,7 @@ def sample_per_type(products: DataFrame, count: int = 5, seed: int = 0) -> DataF
 
     Products are drawn by a seeded hash of ``row_id``, so a repeated task draws the same ones.
     """
+    products = materialize(products)
     drawn = _first_per_type(products, count, F.xxhash64(F.lit(seed), "row_id"), F.col("row_id"))
     sizes = products.groupBy("product_type").agg(F.count("*").alias("type_products"))
     return drawn.withColumnRenamed("place", "slot").join(sizes, "product_type")

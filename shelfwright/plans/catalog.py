@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfwright.functions.products import clean_type, clean_vendor
 from shelfwright.jobs.cleaning import clean_feed
-from shelfwright.jobs.merging import merge_feed
+from shelfwright.jobs.merging import merge_channels, merge_feed
 from shelfwright.operators import catalog
 from shelfwright.operators.cleaning import clean_products, clean_values
 from shelfwright.operators.dedup import first_deliveries
 from shelfwright.plans import sql
+from shelfwright.plans.uploads import SCAN_CSV_FILES_SQL
 from shelfwright.record import CORE
 from shelfwright.sources import parquet
 from shelfwright.sources.tables import read_table
@@ -97,6 +98,45 @@ QUALIFY row_number() OVER (
 """
 
 
+def consolidate_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalog from the feed, the CSV uploads and the JSON records, field by field."""
+    channels = ("product_feed", "csv_files", "product_json")
+    tables = (read_table(spark, data_dir, name) for name in channels)
+    return merge_channels(*tables, scratch_folder(spark, "consolidated")).products
+
+
+_TEXTS = ("title", "vendor", "product_type", "tags", "description")
+_JSON_TEXTS = ", ".join(
+    f"if(json_type(doc, '{name}') = 'VARCHAR', doc ->> '{name}', NULL)" for name in ("sku", *_TEXTS)
+)
+_LAST_TEXTS = ", ".join(
+    f"arg_max({name}, arrival) FILTER (trim({name}, ' ') <> '') AS {name}" for name in _TEXTS
+)
+
+CONSOLIDATE_CHANNELS_SQL = f"""
+WITH delivered AS (
+    SELECT 'feed' AS channel, [epoch_us(received_at), 2, row_id] AS arrival, price,
+           sku, {", ".join(_TEXTS)}
+    FROM product_feed
+    UNION ALL
+    SELECT 'csv', [epoch_us(landed_at), 0, file_id, record_no], {sql.as_decimal("price")},
+           sku, {", ".join(_TEXTS)}
+    FROM ({SCAN_CSV_FILES_SQL}) JOIN csv_files USING (file_id)
+    UNION ALL
+    SELECT 'json', [epoch_us(received_at), 1, record_id],
+           if(json_type(doc, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
+              try_cast(doc ->> 'price' AS DOUBLE), NULL), {_JSON_TEXTS}
+    FROM (SELECT DISTINCT *, {sql.strict_json("payload")} AS doc FROM product_json)),
+combined AS (
+    SELECT sku, {_LAST_TEXTS}, count(*) AS deliveries,
+           arg_max(channel, arrival) FILTER {sql.REAL_PRICE} AS price_channel,
+           arg_max(price, arrival) FILTER {sql.REAL_PRICE} AS price
+    FROM delivered WHERE sku <> '' GROUP BY sku)
+SELECT sku, * EXCLUDE (sku)
+FROM (SELECT {sql.CLEAN_VALUES}, price_channel, deliveries FROM combined)
+"""
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replacing the stored table with the cleaned feed would add, remove and change."""
     # Repeats need not go first: the first row of a clean key is also the first of its raw key.

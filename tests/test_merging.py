@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.jobs.merging import current_products, merge_feed
+from shelfwright.jobs.merging import current_products, merge_channels, merge_feed
 from shelfwright.sources.parquet import IncompleteTableError
 from tests.support import at, table, tuples
 
@@ -52,3 +52,22 @@ def test_a_stopped_merge_leaves_the_earlier_table_until_a_rerun(spark, stored, f
     assert tuples(current_products(spark, output)) == earlier
     merge_feed(current_products(spark, output), feed, output)
     assert current_products(spark, output).count() == 4
+
+
+def test_each_field_comes_from_the_last_channel_that_stated_it(spark, tmp_path):
+    whole = {"received_at": at(), "sku": "M", "title": " Mug ", "vendor": "Old", "price": 3.0}
+    upload = {"landed_at": at(days=1), "content": "sku,title,vendor,price\nM, ,Csv,4\n,Lost,,"}
+    payloads = ['{"sku": "M", "title": 7, "vendor": "Json", "price": 0}', '{"sku": "M"']
+    records = table(spark, "product_json", [{"received_at": at(days=1), "payload": p} for p in payloads])
+    merged = merge_channels(
+        table(spark, "product_feed", [whole]),
+        table(spark, "csv_files", [upload]),
+        records.union(records),
+        str(tmp_path),
+    )
+    columns = ("title", "vendor", "product_type", "price", "price_channel", "deliveries")
+    assert tuples(merged.products, *columns) == [("Mug", "Json", "General", 4.0, "csv", 3)]
+    assert tuples(merged.without_sku, "channel", "title", "payload") == [
+        ("csv", "Lost", None),
+        ("json", None, payloads[1]),
+    ]
