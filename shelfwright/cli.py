@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.jobs.cleaning import clean_input
 from shelfwright.jobs.daily import Locations, run_daily
-from shelfwright.jobs.merging import merge_feed
-from shelfwright.jobs.publishing import describe_catalog, publish_table
-from shelfwright.jobs.quarantine import load_json
+from shelfwright.jobs.describing import describe_catalog
+from shelfwright.jobs.merging import merge_channels, merge_feed
+from shelfwright.jobs.publishing import publish_table
+from shelfwright.jobs.quarantine import load_csv, load_json
+from shelfwright.jobs.syncing import sync_listings
+from shelfwright.operators.publishing import logged_attempts
+from shelfwright.operators.storefront import unconfirmed_creations
 from shelfwright.plans import all_plans
 from shelfwright.services.http import OK
 from shelfwright.services.settings import Services, configured_services
@@ -47,6 +51,9 @@ OPTIONS = {
     "--run-id": {"type": int, "required": True, "help": "repeat it to resume"},
     "--execution-at": {"type": datetime.fromisoformat, "required": True, "help": "in UTC"},
     "--every": {"help": "keep running at an interval such as '1 minute'; else stop when caught up"},
+    "--log": {"help": "a table of earlier attempts; what they created is not sent"},
+    "--listings": {"help": "with --log: an export, to find what unanswered attempts created"},
+    "--identity": {"nargs": "+", "default": ["product_id", "sku"], "help": "a product's key"},
     "--output": {"help": "write the result there instead of showing its start"},
 }
 
@@ -65,12 +72,15 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("shelfwright", description="Product-catalog jobs on Spark.")
     command = _subcommands(parser, "run", "command")
     command("clean", _clean, "raw", "output", "--format", "--mirror")
-    command("describe", _describe, "table", "output")
-    command("publish", _publish, "table", "folder", "--run-id", "--sandbox")
+    command("describe", _describe, "table", "output", "--identity")
+    command("publish", _publish, "table", "folder", "--run-id", "--sandbox", "--log", "--listings")
+    command("sync", _sync, "table", "log", "listings", "folder", "--sandbox")
     command("daily", _daily, "raw", "folder", "--execution-at", "--format", "--mirror", "--sandbox")
     command("ingest", _ingest, "raw", "output", "checkpoint", "--format")
     command("load-json", _load_json, "records", "output")
+    command("load-csv", _load_csv, "raw", "output")
     command("merge", _merge, "table", "feed", "output")
+    command("consolidate", _consolidate, "feed", "files", "records", "output")
     command("publish-new", _publish_new, "feed", "folder", "checkpoint", "--every", "--sandbox")
     stream = _subcommands(command("stream", _stream), "job", "job")
     for job, (streamed, static) in STREAM_INPUTS.items():
@@ -102,21 +112,29 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
 
 
 def _describe(spark: SparkSession, options: Namespace) -> None:
-    """Store a description for each product of a table that has none yet."""
-    products = spark.read.parquet(options.table)
-    described = describe_catalog(products, configured_services(spark), options.output)
-    described.groupBy("description_source").count().show()
+    """Store a description for each product that is new, changed or has only the template."""
+    products, services = spark.read.parquet(options.table), configured_services(spark)
+    described = describe_catalog(products, services, options.output, options.identity)
+    described.groupBy("action", "description_source").count().show()
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Describe and publish the products of a Parquet table."""
     services, folder = _services(spark, options), _own(options.folder, options)
-    result = publish_table(spark, options.table, services, folder, options.run_id)
+    history = _history(spark, options) if options.log else None
+    result = publish_table(spark, options.table, services, folder, options.run_id, history)
     print(json.dumps(result))
     if result["statusCode"] != OK:
         raise SystemExit(1)
 
 
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    """Create missing listings, correct prices and unpublish surplus copies."""
+    tables = map(spark.read.parquet, (options.table, options.log, options.listings))
+    sent = sync_listings(*tables, _services(spark, options), _own(options.folder, options))
+    sent.groupBy("action", "status").count().show()
+
+
 def _daily(spark: SparkSession, options: Namespace) -> None:
     """Clean, check, describe, publish and report. The same execution time resumes a run."""
     locations = Locations.under(_own(options.folder, options), options.mirror)
@@ -139,6 +157,19 @@ def _load_json(spark: SparkSession, options: Namespace) -> None:
     routed.rows.groupBy("route").count().show()
 
 
+def _load_csv(spark: SparkSession, options: Namespace) -> None:
+    """Load CSV files into a typed, clean table, and quarantine products that break the contract."""
+    load_csv(spark, options.raw, options.output).rows.groupBy("route").count().show()
+
+
+def _consolidate(spark: SparkSession, options: Namespace) -> None:
+    """Build one catalog from a feed, a table of CSV files and one of JSON records."""
+    inputs = (options.feed, options.files, options.records)
+    require_apart(spark, *inputs, options.output)
+    merged = merge_channels(*map(spark.read.parquet, inputs), options.output)
+    merged.products.groupBy("price_channel").count().show()
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a feed into a product table by sku."""
     stored, feed = spark.read.parquet(options.table), spark.read.parquet(options.feed)
@@ -182,6 +213,14 @@ def _raw(spark: SparkSession, options: Namespace, clean_table: str) -> DataFrame
     return options.raw if options.format == "csv" else spark.read.parquet(options.raw)
 
 
+def _history(spark: SparkSession, options: Namespace) -> DataFrame:
+    log = spark.read.parquet(options.log)
+    history = logged_attempts(log)
+    if options.listings:
+        history = history.union(unconfirmed_creations(log, spark.read.parquet(options.listings)))
+    return history
+
+
 def _services(spark: SparkSession, options: Namespace) -> Services:
     services = configured_services(spark)
     return replace(services, storefront=SandboxStorefront()) if options.sandbox else services
