@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -52,7 +54,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._added = [token.content.encode().lower() for token in added]
+        # Case matters in an added token, and where a letter may be composed with a mark.
+        self._unfoldable = "|".join([r"[A-Z]\pM", *(f"(?i:{re.escape(t.content)})" for t in added)])
         self._cache = np.zeros(2**CACHE_BITS, [("word", "u8"), ("start", "i4"), ("length", "i4")])
         self._pool = np.empty(cached_ids, np.uint32)
         self._used = 0
@@ -63,28 +66,15 @@ class Encoder:
         """A row of unsigned 32-bit ids for each non-null text."""
         if not self._words_suffice:
             return self._ask_library(texts.to_pylist())
-        words = split_words(texts)
-        is_special = self._holds_added_token(words)
+        is_special = np.array(pc.match_substring_regex(texts, self._unfoldable))
         if not is_special.any():
-            return self._encode_words(words)
+            return self._encode_words(split_words(texts))
         plain = self._encode_words(split_words(texts.filter(~is_special)))
         special = self._ask_library(texts.filter(is_special).to_pylist())
         lengths = np.concatenate([plain.lengths, special.lengths])
         both = Ragged(np.concatenate([plain.values, special.values]), bounds_of(lengths))
         return both.take(np.argsort(np.argsort(is_special, kind="stable")))
 
-    def _holds_added_token(self, words: Words) -> np.ndarray:
-        """Added tokens are matched before case is folded, so their texts bypass the cache."""
-        data = words.data.tobytes()
-        holds = np.zeros(len(words.text_starts) - 1, bool)
-        for token in self._added:
-            place = data.find(token)
-            while 0 <= place < words.text_starts[-1]:
-                following = np.searchsorted(words.text_starts, place, "right")
-                holds[following - 1] = True
-                place = data.find(token, words.text_starts[following])
-        return holds
-
     def _encode_words(self, words: Words) -> Ragged:
         words = _with_stops_apart(words)
         hashes = words.hashes()

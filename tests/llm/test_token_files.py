@@ -22,6 +22,8 @@ from tests import support
 from tests.llm.support import TRICKY, corpus, library_ids, odd_rows, prose, unpacked
 
 FRAGMENTS = [*TRICKY, "word", "Word.", "<|endoftext|>", "<|StartOfText|>", "'LL", "x,", "..."]
+# Only the small forms of these letters are composed with their marks.
+FRAGMENTS += ["J\N{COMBINING CARON}", "W\N{COMBINING RING ABOVE}", "j\N{COMBINING CARON}"]
 
 
 @cache
