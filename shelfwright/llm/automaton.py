@@ -23,7 +23,7 @@ class SuffixAutomaton:
                 state = self._extend(state, symbol)
 
     def follow(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each symbol: the state and length of the longest stretch of an item ending there."""
+        """After each symbol: the state and length of the longest match that ends there."""
         moves, link, length = self.moves, self.link, self.length
         state, matched = ROOT, 0
         for symbol in symbols:
@@ -50,7 +50,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, symbol: int) -> int:
-        """The state whose longest stretch is that of ``state`` and ``symbol``, split off if need be."""
+        """The state whose longest stretch is that of ``state`` plus ``symbol``; made if need be."""
         target = self.moves[state][symbol]
         if self.length[target] == self.length[state] + 1:
             return target

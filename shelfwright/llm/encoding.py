@@ -112,7 +112,7 @@ class Encoder:
 
 
 def _with_stops_apart(words: Words) -> Words:
-    """Make a word of each comma or full stop that ends a word after a letter: fewer are distinct."""
+    """Split off a comma or full stop that ends a word after a letter, so fewer words differ."""
     last, before = words.data[words.ends - 1], words.data[words.ends - 2]
     is_stop = (last == ord(",")) | (last == ord("."))
     cut = np.flatnonzero(is_stop & (before >= ord("a")) & (before <= ord("z")))

@@ -31,7 +31,7 @@ COUNTING_BYTES = 4 * 1024 * 1024
 
 
 class LanguageModel(NamedTuple):
-    """``vocabulary`` has the ``count`` of every ``token``, and ``common`` those of frequent ones."""
+    """``vocabulary`` has the ``count`` of every ``token``; ``common`` has the frequent ones."""
 
     tree: list[Level]
     vocabulary: DataFrame
@@ -50,6 +50,8 @@ def fit_language_model(
     A null text is an empty one, repeated rows count each time, and no rows give a model that knows
     no token.
     """
+    if depth < 1 or not 0 < min_share < 1:
+        raise ValueError("the depth must be at least 1, and the share must lie between 0 and 1")
     bits = math.ceil(math.log2(4 / min_share))
     sketch = corpus_counts(docs, (depth << bits) + 1, lambda *on: _sketch(*on, depth, bits))
     by_length, texts = sketch[:-1].reshape(depth, -1), int(sketch[-1])
@@ -66,7 +68,8 @@ def fit_language_model(
     )
     is_token, is_frequent = F.col("length") == 0, F.col("count") >= floor
     summed = partial_counts.groupBy(*keys).agg(F.sum("count").alias("count"))
-    counts, distinct = materialize_counted(summed.where(is_token | is_frequent), is_token.cast("int"))
+    wanted = summed.where(is_token | is_frequent)
+    counts, distinct = materialize_counted(wanted, is_token.cast("int"))
     frequent = counts.where(is_frequent).toArrow().to_pandas()
     frequent = frequent.astype(dict.fromkeys(keys[1:], np.uint64)).set_index("gram").sort_index()
     common = frequent.loc[frequent["length"] == 0, "count"]

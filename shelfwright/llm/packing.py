@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import Ragged, bounds_of, cells, ranges
+from shelfwright.llm.arrays import Ragged, cells, ranges
 from shelfwright.llm.corpus import (
     corpus_counts,
     ids_and_texts,
@@ -142,7 +142,7 @@ def term_statistics(docs: DataFrame) -> TermStatistics:
 
 
 def retrieval_order(index: Bm25Index, lengths: list[int], window: int) -> np.ndarray:
-    """The order in which a shard's documents, of the given lengths, fill one window after another."""
+    """The order in which documents of the given lengths fill one window after another."""
     used = np.zeros(len(lengths), bool)
     order, filled, window_end = [], 0, 0
     while len(order) < len(lengths):

@@ -16,7 +16,7 @@ from shelfwright.llm.words import BY_PUNCTUATION, split_words, utf8
 
 # Words are hashed to this many bits.
 WORD_BITS = 20
-# Each measure of a text's shape is cut into this many levels, and has a feature for each it reaches.
+# Each measure of a text's shape has this many levels, and a feature for each that it reaches.
 LEVELS = 16
 DIMENSION = 2**WORD_BITS + 8 * LEVELS
 # The model is fitted on at most this many rated documents.
@@ -84,7 +84,8 @@ def with_grades(docs: DataFrame, model: OrdinalModel | None, min_grade: float) -
     tables need no rule. Columns with those two names are replaced, and all others pass through.
     """
     verdict = _verdict(docs.sparkSession, model, min_grade)
-    return docs.withColumns({name: verdict[name] for name in ("expected_grade", "tail_probability")})
+    names = ("expected_grade", "tail_probability")
+    return docs.withColumns({name: verdict[name] for name in names})
 
 
 def select_by_grade(

@@ -7,6 +7,7 @@ result in DuckDB's dialect, and other constants state a part of it.
 from __future__ import annotations
 
 from fractions import Fraction
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        fields = ("kind", "start", "end")
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *map(s.getField, fields))), ",")
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
 
     return find_secrets(_documents(spark, data_dir)).select(
         "doc_id",
@@ -108,7 +109,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _SPACED_WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+')"
 
 # The view ``training`` names the documents that were learned from.

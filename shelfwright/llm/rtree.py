@@ -61,7 +61,9 @@ def count_vectors(sets: Ragged) -> np.ndarray:
     return counts.reshape(-1, 2**GROUP_BITS).astype(np.int32)
 
 
-def is_similar(overlaps: np.ndarray, size: int, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+def is_similar(
+    overlaps: np.ndarray, size: int, sizes: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """Whether overlap / union reaches the threshold, in whole numbers."""
     return overlaps * threshold.denominator >= (size + sizes - overlaps) * threshold.numerator
 

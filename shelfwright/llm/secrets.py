@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.columns import let
+from shelfwright.functions.columns import any_of, let
 from shelfwright.llm.corpus import ids_and_texts
 from shelfwright.llm.randomness import discovery_cutoffs, inferred_encoding, randomness_p_value
 from shelfwright.workspace import materialize
@@ -67,8 +67,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     suspects = F.transform(F.filter("tokens", looks_random), as_span)
     spans = let(F.sort_array(F.concat("shaped", suspects)), _without_repeats)
-    plain = F.transform(spans, lambda s: F.struct(*(s[f].alias(f) for f in ("kind", "start", "end"))))
-    return found.select("doc_id", plain.alias("spans"))
+    return found.select("doc_id", F.transform(spans, _without_rank).alias("spans"))
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -145,12 +144,16 @@ def _ranked_span(place: Column, rank: int, kind: Column) -> Column:
     return F.struct(start, F.lit(rank).alias("rank"), end, kind.alias("kind"))
 
 
+def _without_rank(span: Column) -> Column:
+    return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
+
 def _without_repeats(spans: Column) -> Column:
     """Drop each random token that a shape covers exactly; such shapes come just before it."""
 
     def is_new(span: Column, at: Column) -> Column:
-        before = F.array(*(F.get(spans, at - back) for back in range(1, len(SHAPES) + 1)))
-        covered = F.exists(before, lambda s: (s["start"] == span["start"]) & (s["end"] == span["end"]))
+        before = (F.get(spans, at - back) for back in range(1, len(SHAPES) + 1))
+        covered = any_of((s["start"] == span["start"]) & (s["end"] == span["end"]) for s in before)
         return (span["rank"] < len(SHAPES)) | ~covered.eqNullSafe(True)
 
     return F.filter(spans, is_new)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwright.llm.arrays import GOLDEN, Ragged, bounds_of, cells, mix, ranges
+from shelfwright.llm.arrays import GOLDEN, Ragged, cells, mix, ranges
 from shelfwright.llm.corpus import corpus_counts
 from shelfwright.llm.words import split_words
 
@@ -62,7 +62,7 @@ def signatures(sets: Ragged, rarity: np.ndarray, threshold: Fraction) -> Ragged:
     """Each set's signatures. The lowest bit is set in those that may hold no rare shingle.
 
     Two sets must use the same groups, so sizes are put into classes that double. A pair meets in
-    the class of its smaller set, and a set signs for every class in which a smaller partner can lie.
+    the class of its smaller set, and a set signs for each class that a smaller partner can be in.
     """
     sizes = sets.lengths
     smallest_partner = -(-sizes * threshold.numerator // threshold.denominator)

@@ -73,13 +73,13 @@ def grow_tree(counts: pd.DataFrame, root: pd.Series, texts: int) -> list[Level]:
     for nodes, grams in reversed(grown):
         nodes = nodes[nodes["diverges"] | nodes.index.isin(needed)]
         grams, needed = grams[grams["context"].isin(nodes.index)], nodes["parent"]
-        log_ratios = np.log10(grams["probability"] / grams["root"]).to_numpy()
-        levels.insert(0, Level(nodes.index, nodes["log_backoff"].to_numpy(), grams.index, log_ratios))
+        ratios = np.log10(grams["probability"] / grams["root"]).to_numpy()
+        levels.insert(0, Level(nodes.index, nodes["log_backoff"].to_numpy(), grams.index, ratios))
     return [level for level in levels if len(level.contexts)]
 
 
 def log_ratios(tree: list[Level], tokens: Ragged) -> np.ndarray:
-    """For each token: how much likelier it is in the state of its longest suffix than at the root."""
+    """How much likelier each token is in the state of its longest suffix than at the root."""
     ratios, places = np.zeros(len(tokens.values)), np.arange(len(tokens.values))
     for level, (contexts, grams) in zip(tree, contexts_and_grams(tokens, len(tree))):
         nodes = level.contexts.get_indexer(contexts[places])
@@ -98,7 +98,7 @@ def _tested_nodes(grams: pd.DataFrame) -> pd.DataFrame:
     nodes = by_context.agg({"parent": "first", "total": "first", **sums})
     backoff = (1 - nodes["probability"]) / (1 - nodes["inherited"])
     divergence = nodes["term"] + (1 - nodes["probability"]) * np.log(backoff)
-    # By chance alone, 2 * total * divergence would be chi-squared with this many degrees of freedom.
+    # By chance alone, 2 * total * divergence is chi-squared with so many degrees of freedom.
     variance = 2 / (9 * nodes["freedom"])
     critical = nodes["freedom"] * (1 - variance + SIGNIFICANCE * np.sqrt(variance)) ** 3
     diverges = 2 * nodes["total"] * divergence > critical

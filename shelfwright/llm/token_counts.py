@@ -126,7 +126,7 @@ def with_token_counts(docs: DataFrame, model_file: Path | str) -> DataFrame:
 
 
 def count_survivors(sequences: Ragged, rules: MergeRules) -> np.ndarray:
-    """How many symbols each sequence has once no pair merges. Of equal ranks the left goes first."""
+    """How many symbols each sequence keeps. Of pairs with equal ranks, the left merges first."""
     counts = sequences.lengths
     is_long = counts > LONGEST_IN_ROUNDS
     short = np.flatnonzero(~is_long & (counts > 1))

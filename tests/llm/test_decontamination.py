@@ -62,7 +62,7 @@ def test_exactly_the_words_of_occurring_windows_are_hit(items, texts, width):
 
 
 @pytest.mark.parametrize("automaton_bytes", [10**6, 300], ids=["one pass", "several passes"])
-def test_odd_documents_and_items_give_the_same_leaks_in_any_number_of_passes(spark, automaton_bytes):
+def test_odd_rows_and_items_give_the_same_leaks_in_any_number_of_passes(spark, automaton_bytes):
     random = Random(18)
     items = [(number, prose(random, 25, 2)) for number in range(5, 13)]
     items += [items[0], (5, "lazy DOG"), (20, items[1][1]), (None, "one"), (21, None), (22, "...")]

@@ -17,7 +17,8 @@ from tests.support import dicts, tuples
 
 
 def pack(docs, window, **options):
-    return packing.pack_with_neighbours(docs, tokenizer_path("word_bpe_49k.json"), window, 1, **options)
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    return packing.pack_with_neighbours(docs, tokenizer, window, 1, **options)
 
 
 def in_order(pieces):

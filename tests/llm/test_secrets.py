@@ -83,7 +83,8 @@ def test_each_test_is_calibrated_and_sees_its_own_pattern(spark, test, codes):
     random = Random(4)
     rows = enumerate([codes, *(random.choices(range(16), k=64) for _ in range(1000))])
     frame = spark.createDataFrame(list(rows), "number int, codes array<int>")
-    patterned, *others = (p for _, p in tuples(frame.select("number", test(frame.codes, F.lit(16)))))
+    tested = frame.select("number", test(frame.codes, F.lit(16)))
+    patterned, *others = (p_value for _, p_value in tuples(tested))
     assert patterned < 1e-6
     assert 0.02 < sum(p < 0.05 for p in others) / len(others) < 0.08
 
