@@ -60,7 +60,8 @@ def describe_catalog(
     latest = keep_last(stored, ["subject"], ["run"]).hint("merge")
     compared = materialize(rows.join(latest, "subject", "left").withColumn("action", action))
     is_reused = F.col("action") == "reused"
-    asked = describe_once(compared.where(~is_reused).select(*rows.columns), "subject", services, path)
+    pending = compared.where(~is_reused).select(*rows.columns)
+    asked = describe_once(pending, "subject", services, path)
     reused = compared.where(is_reused).withColumn("calls_made", F.lit(0)).select(*asked.columns)
     return asked.union(reused).drop("subject", "prompt")
 

@@ -22,7 +22,7 @@ CHANNELS = ("csv", "json", "feed")
 
 
 def all_deliveries(feed: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
-    """Every delivery's ``channel``, its core fields, and its ``arrival``, by which they are ordered.
+    """Every delivery's ``channel``, its core fields, and the ``arrival`` that orders it.
 
     A JSON record counts once, and its wrongly typed values as absent. If it is no object or has no
     sku, it keeps its ``payload``.

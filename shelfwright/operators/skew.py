@@ -152,9 +152,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataF
 
 
 def _with_salts(
-    split: DataFrame, whole: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: DataFrame
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of ``split`` one ``_salt`` of its key, and each row of ``whole`` all of them."""
+    """Give each left row one ``_salt`` of its key, and each right row all of them."""
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
@@ -163,4 +163,4 @@ def _with_salts(
 
     salts = F.coalesce("_salts", F.lit(1))
     own_salt, all_salts = F.pmod(F.xxhash64(*spread_by), salts), F.sequence(F.lit(0), salts - 1)
-    return with_salt(split, own_salt), with_salt(whole, F.explode(all_salts))
+    return with_salt(left, own_salt), with_salt(right, F.explode(all_salts))

@@ -117,7 +117,8 @@ def needed_requests(products: DataFrame, publish_log: DataFrame, listings: DataF
     names = listings.select(F.struct(*LISTING_IDENTITY).alias("name")).distinct().hint("merge")
     is_namesake = F.col("name") == F.struct(*map(listed, LISTING_IDENTITY))
     missing = catalog.where(F.col("owns").isNull()).join(names, is_namesake, "left_anti")
-    creations = request(missing, "create", nothing, price_text, listing(F.col("description"), price))
+    payload = listing(F.col("description"), price)
+    creations = request(missing, "create", nothing, price_text, payload)
 
     is_right = prices_agree(listed_price(live_variants), price).eqNullSafe(True)
     mispriced = catalog.where(live_id.isNotNull() & is_real_price(price) & ~is_right)
@@ -126,8 +127,8 @@ def needed_requests(products: DataFrame, publish_log: DataFrame, listings: DataF
     corrections = request(mispriced, "reprice", live_id, price_text, repriced)
 
     keepers = catalog.select("listing_key", "product_id", live_id.alias("live_id")).dropna()
-    copies = lookup_join(owned.where("published"), keepers, ["listing_key"], ["listing_id"], "inner")
-    surplus = copies.where(F.col("listing_id") != F.col("live_id"))
+    copies = lookup_join(owned, keepers, ["listing_key"], ["listing_id"], "inner")
+    surplus = copies.where(F.col("published") & (F.col("listing_id") != F.col("live_id")))
     hidden = F.struct(F.lit(False).alias("published"))
     removals = request(surplus, "unpublish", F.col("listing_id"), nothing, hidden)
     return creations.union(corrections).union(removals)

@@ -88,7 +88,7 @@ class _Matcher:
         return _one_per_slot(created.withColumn("slot", slots).withColumns(times))
 
     def _in_reach(self, time: str, slots: DataFrame) -> Column:
-        """True from the first of the slots to the end of the last. Parquet skips all else unread."""
+        """True from the first of the slots to the end of the last. Parquet skips all else."""
         starts = slots.toDF("slot").select(F.unix_micros("slot").alias("start"))
         extremes = starts.agg(F.min("start"), F.max("start")).first()
         first, last = (F.timestamp_micros(F.lit(start)) for start in extremes)

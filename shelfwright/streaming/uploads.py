@@ -19,7 +19,8 @@ def uploaded_products(spark: SparkSession, folder: str, staging: str) -> DataFra
     earlier call has seen, are therefore converted to Parquet under ``staging`` now, and the stream
     takes them from there. A stop in that step can stage rows twice, so remove repeats afterwards.
     """
-    texts = file_stream(spark, "value string").load(folder, "text", wholetext=True, **csv.READ_OPTIONS)
+    reader = file_stream(spark, "value string").options(**csv.READ_OPTIONS)
+    texts = reader.text(folder, wholetext=True)
     direct = csv.typed_products(csv.from_whole_files(texts.where(~csv.is_large_file())))
     staged = f"{staging}/rows"
     empty_table(spark, direct.schema).write.mode("ignore").parquet(staged)

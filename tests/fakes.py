@@ -39,8 +39,8 @@ def reply_body(content) -> str:
 
 def saying(name: str, status: int, content: str, **options) -> ChatProvider:
     """A provider that gives every product the same reply. Its address and token are made up."""
-    answer = (status, reply_body(content))
-    return ChatProvider(name, "https://llm.example", "m", "t0k", transport=lambda *_: answer, **options)
+    url, answer = "https://llm.example", (status, reply_body(content))
+    return ChatProvider(name, url, token="t0k", transport=lambda *_: answer, **options)
 
 
 def asked_title(request_body: str) -> str:

@@ -84,7 +84,7 @@ def test_a_provider_that_asks_to_slow_down_is_tried_after_each_pause():
 
 def test_copy_of_the_wrong_length_falls_through():
     texts = {"mute": "", "wordy": "word " * 201, "right": "word " * 150}
-    providers = [saying(name, 200, text, word_range=range(150, 201)) for name, text in texts.items()]
+    providers = [saying(name, 200, texts[name], word_range=range(150, 201)) for name in texts]
     (answer,) = ask_in_turn(providers, [Pacer(None)] * 3, [[Request("{}")] * 3])
     errors = "mute: a text of 0 words; wordy: a text of 201 words"
     assert answer == ("right", texts["right"], 3, errors)

@@ -77,7 +77,8 @@ def test_exactly_the_similar_pairs_are_found_at_every_length(spark, threshold):
 
 def test_the_pairs_of_one_large_family_come_from_many_tasks(spark):
     titles = (f"one two three four five six seven eight model{number}" for number in range(600))
-    pairs = similar_titles(table(spark, "product_feed", [{"vendor": "A", "title": t} for t in titles]))
+    rows = [{"vendor": "A", "title": title} for title in titles]
+    pairs = similar_titles(table(spark, "product_feed", rows))
     tasks = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(tasks) == 600 * 599 // 2 and max(tasks) < sum(tasks) / 3
 

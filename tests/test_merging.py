@@ -58,7 +58,8 @@ def test_each_field_comes_from_the_last_channel_that_stated_it(spark, tmp_path):
     whole = {"received_at": at(), "sku": "M", "title": " Mug ", "vendor": "Old", "price": 3.0}
     upload = {"landed_at": at(days=1), "content": "sku,title,vendor,price\nM, ,Csv,4\n,Lost,,"}
     payloads = ['{"sku": "M", "title": 7, "vendor": "Json", "price": 0}', '{"sku": "M"']
-    records = table(spark, "product_json", [{"received_at": at(days=1), "payload": p} for p in payloads])
+    delivered = [{"received_at": at(days=1), "payload": payload} for payload in payloads]
+    records = table(spark, "product_json", delivered)
     merged = merge_channels(
         table(spark, "product_feed", [whole]),
         table(spark, "csv_files", [upload]),

@@ -132,9 +132,8 @@ def test_uploads_are_loaded_with_their_types_and_a_rerun_replaces_them(spark, tm
     for content in ("title,sku\nOld,O\n,\n", UPLOAD):
         raw.write_bytes(gzip.compress(content.encode()))
         routed = load_csv(spark, str(raw), output)
-    assert tuples(routed.accepted, "price", "inventory_quantity", "weight", "taxable", "images") == [
-        (0.0, 8, 100.0, True, ["https://a.example/1", "https://a.example/2"])
-    ]
+    (mug,) = tuples(routed.accepted, "price", "inventory_quantity", "weight", "taxable", "images")
+    assert mug == (0.0, 8, 100.0, True, ["https://a.example/1", "https://a.example/2"])
     assert {row.sku: row.misfits for row in routed.quarantined.collect()} == {
         "J": {"price": "$5", "inventory_quantity": "8.5", "weight": "1.5d", "taxable": "yes"},
         "P": {},
