@@ -94,7 +94,8 @@ def test_a_csv_folder_with_differing_columns_replaces_table_and_mirror(spark, tm
         spark.range(3).write.parquet(str(path))
     for _ in range(2):
         clean = clean_input(spark, str(raw), str(output), mirror.as_uri())
-        assert tuples(clean.rows, "title", "sku", "tags", "price", "weight", "colour") == [
+        further = ("misfits.weight", "other_fields.colour")
+        assert tuples(clean.rows, "title", "sku", "tags", "price", *further) == [
             ("Bowl", "007", "wood,oak", 45.5, None, None),
             ("Cup", "C", "x", 0.0, None, None),
             ("Jug", "J", None, 0.0, "3 g", "red"),
