@@ -41,9 +41,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """Each row's ``doc_id`` and ``spans``: the ``kind``, ``start`` and ``end`` of its secrets.
 
     Offsets count code points from 0, ends are exclusive, and spans are ordered by start and then
-    as in ``SHAPES``. Every match of a shape is a span. Beyond those, long tokens go through the
-    randomness battery of their encoding. A token that is discovered not to be random is cleared,
-    and any other is a span of kind ``random_<encoding>`` unless a shape covers exactly it.
+    as in ``SHAPES``. Every match of a shape is a span; the part to hide begins at ``value_start``.
+    Beyond those, long tokens go through the randomness battery of their encoding. A token that is
+    discovered not to be random is cleared, and any other is a span of kind ``random_<encoding>``
+    unless it is the value of a shape.
 
     Short tokens give little evidence and long ones much, so each doubling of length gets its own
     cutoff, from all distinct tokens of the corpus. In each, the expected share of truly random
@@ -66,8 +67,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         return _ranked_span(token, len(SHAPES), F.concat(F.lit("random_"), token["encoding"]))
 
     suspects = F.transform(F.filter("tokens", looks_random), as_span)
-    spans = let(F.sort_array(F.concat("shaped", suspects)), _without_repeats)
-    return found.select("doc_id", F.transform(spans, _without_rank).alias("spans"))
+    distinct = let(F.sort_array(F.concat("shaped", suspects)), _without_repeats)
+    spans = F.sort_array(_fields(distinct, "start", "rank", "kind", "end", "value_start"))
+    spans = _fields(spans, "kind", "start", "end", "value_start")
+    return found.select("doc_id", spans.alias("spans"))
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _located(matches: Column, shape: Shape) -> Column:
-    """The ``value``, ``start`` and ``end`` of each secret among a shape's matches in ``text``.
+    """Those of a shape's matches in ``text`` that hold a secret, with its ``value`` and offsets.
 
     Spark does not tell where a match is. That follows from the lengths of the matches and of the
     gaps between them.
@@ -104,13 +107,17 @@ def _located(matches: Column, shape: Shape) -> Column:
 
     def locate(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-        start = end - F.length(value)
-        return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
+        return F.struct(
+            value.alias("value"),
+            (end - F.length(match)).alias("start"),
+            (end - F.length(value)).alias("value_start"),
+            end.alias("end"),
+        )
 
     gaps = F.slice(F.split("text", shape.pattern), 1, F.size(matches))
     steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
     secrets = F.zip_with(matches, let(steps, _running_sums), locate)
-    return F.filter(secrets, lambda secret: secret["end"] - secret["start"] >= shape.min_length)
+    return F.filter(secrets, lambda secret: F.length(secret["value"]) >= shape.min_length)
 
 
 def _running_sums(numbers: Column) -> Column:
@@ -128,8 +135,7 @@ def _tested(token: Column) -> Column:
 
     def verdict(encoding: Column) -> Column:
         return F.struct(
-            token["start"].alias("start"),
-            token["end"].alias("end"),
+            *(token[name].alias(name) for name in ("start", "value_start", "end")),
             encoding.alias("encoding"),
             F.length(F.bin(F.length(value))).alias("band"),
             F.xxhash64(value).alias("identity"),
@@ -140,20 +146,23 @@ def _tested(token: Column) -> Column:
 
 
 def _ranked_span(place: Column, rank: int, kind: Column) -> Column:
-    start, end = place["start"].alias("start"), place["end"].alias("end")
-    return F.struct(start, F.lit(rank).alias("rank"), end, kind.alias("kind"))
+    """A span that sorts by where its value starts, and then by ``rank``."""
+    value_start, *edges = (place[name].alias(name) for name in ("value_start", "start", "end"))
+    return F.struct(value_start, F.lit(rank).alias("rank"), *edges, kind.alias("kind"))
 
 
-def _without_rank(span: Column) -> Column:
-    return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+def _fields(structs: Column, *names: str) -> Column:
+    return F.transform(structs, lambda own: F.struct(*(own[name].alias(name) for name in names)))
 
 
 def _without_repeats(spans: Column) -> Column:
-    """Drop each random token that a shape covers exactly; such shapes come just before it."""
+    """Drop each random token that is the value of a shape; such shapes come just before it."""
 
     def is_new(span: Column, at: Column) -> Column:
+        def has_same_value(other: Column) -> Column:
+            return (other["value_start"] == span["value_start"]) & (other["end"] == span["end"])
+
         before = (F.get(spans, at - back) for back in range(1, len(SHAPES) + 1))
-        covered = any_of((s["start"] == span["start"]) & (s["end"] == span["end"]) for s in before)
-        return (span["rank"] < len(SHAPES)) | ~covered.eqNullSafe(True)
+        return (span["rank"] < len(SHAPES)) | ~any_of(map(has_same_value, before)).eqNullSafe(True)
 
     return F.filter(spans, is_new)

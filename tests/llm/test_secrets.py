@@ -23,7 +23,7 @@ FRAGMENTS = [
 
 def shaped_by_brute_force(text):
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -37,7 +37,7 @@ def test_shaped_secrets_are_found_at_their_code_points(spark):
     rows += [*odd_rows(), (7, "😀 token=0123456789abcdef " * 1500)]
     found = Counter()
     for row in dicts(secrets.find_secrets(corpus(spark, rows))):
-        spans = [tuple(span.values()) for span in row["spans"]]
+        spans = [tuple(span.values())[:3] for span in row["spans"]]
         assert spans == sorted(spans, key=lambda span: span[1])
         found[row["doc_id"], tuple(span for span in spans if span[0] in secrets.SHAPES)] += 1
     assert found == Counter((doc_id, shaped_by_brute_force(text)) for doc_id, text in rows)
@@ -58,8 +58,8 @@ def test_random_tokens_are_flagged_and_patterned_ones_cleared(spark):
         "usr/local/lib/python3/site-packages/library",
         "antidisestablishmentarianism",
     ]
-    hexadecimal = f"{random.getrandbits(160):040x}"
-    texts = [f"é see {token}." for token in [*keys, *patterned, hexadecimal]]
+    assigned = f"token={random.getrandbits(160):040x} here"
+    texts = [f"é see {token}." for token in [*keys, *patterned, assigned]]
     spans = [row[1] for row in tuples(secrets.find_secrets(corpus(spark, enumerate(texts))))]
     flagged = [
         any(s["kind"].startswith("random_") and text[s["start"] : s["end"]] == key for s in found)
@@ -67,7 +67,10 @@ def test_random_tokens_are_flagged_and_patterned_ones_cleared(spark):
     ]
     assert sum(flagged) >= 0.97 * len(keys)
     assert spans[len(keys) : -1] == [[]] * len(patterned)
-    assert spans[-1] == [{"kind": "hex", "start": 6, "end": 46}]
+    assert spans[-1] == [
+        {"kind": "assign", "start": 6, "end": 52, "value_start": 12},
+        {"kind": "hex", "start": 12, "end": 52, "value_start": 12},
+    ]
 
 
 @pytest.mark.parametrize(
