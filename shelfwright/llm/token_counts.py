@@ -1,6 +1,6 @@
 """Counting the tokens of a SentencePiece BPE model by rank-synchronous merging of arrays.
 
-The distinct pre-tokens of a batch lie in one ragged array of symbols. In each round every sequence
+The distinct pre-tokens of a batch lie in one ragged array of symbols. In each step every sequence
 merges its own lowest-ranked pair, all at once, and sequences without a pair to merge drop out. The
 symbols that survive are the tokens.
 """
@@ -26,8 +26,8 @@ from shelfwright.llm.words import utf8
 BLANK = "▁"
 # In a larger batch, a smaller share of the pre-tokens is distinct.
 BATCH_BYTES = 4 * 1024 * 1024
-# Rounds cost a sequence the square of its length, so a longer one than this is merged from a heap.
-LONGEST_IN_ROUNDS = 128
+# In lockstep a sequence costs the square of its length, so longer ones are merged from a heap.
+LONGEST_IN_LOCKSTEP = 128
 
 _NO_RANK = 2**31 - 1
 
@@ -128,15 +128,15 @@ def with_token_counts(docs: DataFrame, model_file: Path | str) -> DataFrame:
 def count_survivors(sequences: Ragged, rules: MergeRules) -> np.ndarray:
     """How many symbols each sequence keeps. Of pairs with equal ranks, the left merges first."""
     counts = sequences.lengths
-    is_long = counts > LONGEST_IN_ROUNDS
+    is_long = counts > LONGEST_IN_LOCKSTEP
     short = np.flatnonzero(~is_long & (counts > 1))
-    counts[short] = _merge_in_rounds(sequences.take(short), rules)
+    counts[short] = _merge_in_lockstep(sequences.take(short), rules)
     for number in np.flatnonzero(is_long):
         counts[number] = _merge_from_heap(sequences.row(number).tolist(), rules)
     return counts
 
 
-def _merge_in_rounds(sequences: Ragged, rules: MergeRules) -> np.ndarray:
+def _merge_in_lockstep(sequences: Ragged, rules: MergeRules) -> np.ndarray:
     (symbols, bounds), survivors = sequences, sequences.lengths
     # rule[i] merges symbol i with the next one of its sequence.
     rule = rules.find(symbols, np.roll(symbols, -1))
