@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -39,6 +41,7 @@ def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], T
         held = shared.value
         if "tool" not in held:
             held["tool"] = cloudpickle.loads(held["build"])()
+            del held["build"]
         return held["tool"]
 
     return tool
@@ -90,6 +93,25 @@ def map_portions(
     return map_batches(ids_and_texts(docs), apply, StructType.fromDDL(schema))
 
 
+def sorted_groups(
+    batches: ArrowBatches, keys: Sequence[str], limit: float = math.inf
+) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of equal whole-number ``keys``, or several beyond ``limit`` bytes."""
+    held, held_key, held_bytes = [], None, 0
+    for batch in in_portions(batches):
+        numbers = np.column_stack([batch[key].to_numpy() for key in keys])
+        changes = 1 + np.flatnonzero((numbers[1:] != numbers[:-1]).any(axis=1))
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            key = numbers[start].tolist()
+            if held and (key != held_key or held_bytes > limit):
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+            held.append(batch[start:end])
+            held_key, held_bytes = key, held_bytes + held[-1].nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

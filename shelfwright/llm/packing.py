@@ -9,6 +9,7 @@ next one, so only a shard's last window has room left.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,17 +17,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwright.llm.arrays import Ragged, cells, ranges
 from shelfwright.llm.corpus import (
     corpus_counts,
     ids_and_texts,
-    map_groups,
     per_worker,
+    sorted_groups,
     text_portions,
 )
 from shelfwright.llm.encoding import shared_encoder
 from shelfwright.llm.words import BY_PUNCTUATION, split_words, utf8
+from shelfwright.operators.skew import task_count
+from shelfwright.operators.tasks import ArrowBatches, map_batches
 
 # Terms are words, hashed to this many bits.
 TERM_BITS = 22
@@ -56,7 +60,7 @@ class Bm25Index:
     """An inverted index of one shard, in which each of its documents can be the query."""
 
     def __init__(self, texts: pa.Array, statistics: TermStatistics) -> None:
-        words = _terms(texts)
+        words = _by_portions(_terms, texts)
         terms, counts = words.where(statistics.rarity[words.values] > 0).distinct()
         documents = terms.owners()
         stretch = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * words.lengths / statistics.mean_length
@@ -103,18 +107,25 @@ def pack_with_neighbours(
     shared = per_worker(spark, lambda: statistics)
     encoder = shared_encoder(spark, tokenizer_file)
 
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = shard["text"].combine_chunks()
-        lists = [encoder().encode(texts[part]).to_lists() for part in text_portions(texts)]
-        ids = Ragged.from_lists(pa.concat_arrays(lists)).appended(end_id)
-        order = retrieval_order(Bm25Index(texts, shared()), ids.lengths.tolist(), window)
-        first_sequence = shard["shard"][0].as_py() << 32
-        return _cut(shard["doc_id"].take(order), ids.take(order), window, first_sequence)
-
-    shards = max(1, math.ceil(statistics.size / shard_bytes))
-    dealt = ids_and_texts(docs).withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards))
-    return map_groups(dealt, ["shard"], pack, PIECES_SCHEMA)
+    def pack(batches: ArrowBatches) -> ArrowBatches:
+        sequence_id = 0
+        # Only a row that is repeated very often makes a shard too large for one index.
+        for shard in sorted_groups(batches, ["shard"], limit=4 * shard_bytes):
+            texts = shard["text"]
+            ids = _by_portions(encoder().encode, texts).appended(end_id)
+            order = retrieval_order(Bm25Index(texts, shared()), ids.lengths.tolist(), window)
+            sequence_id = max(sequence_id, shard["shard"][0].as_py() << 32)
+            yield _cut(shard["doc_id"].take(order), ids.take(order), window, sequence_id)
+            sequence_id += math.ceil(len(ids.values) / window)
+
+    shards, tasks = max(1, math.ceil(statistics.size / shard_bytes)), task_count(spark)
+    dealt = (
+        ids_and_texts(docs)
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards).cast("int"))
+        .repartitionById(min(shards, tasks), "shard")
+        .sortWithinPartitions("shard", "doc_id", "text")
+    )
+    return map_batches(dealt, pack, StructType.fromDDL(PIECES_SCHEMA))
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -160,12 +171,18 @@ def retrieval_order(index: Bm25Index, lengths: list[int], window: int) -> np.nda
     return np.array(order)
 
 
+def _by_portions(function: Callable[[pa.Array], Ragged], texts: pa.Array) -> Ragged:
+    """``function(texts)``, with the working memory of a single portion."""
+    lists = [function(texts[portion]).to_lists() for portion in text_portions(texts)]
+    return Ragged.from_lists(pa.concat_arrays(lists))
+
+
 def _terms(texts: pa.Array) -> Ragged:
     words = split_words(texts, BY_PUNCTUATION).hashes()
     return Ragged(cells(words.values, TERM_BITS), words.bounds)
 
 
-def _cut(doc_ids: pa.ChunkedArray, ids: Ragged, window: int, first_sequence: int) -> pa.Table:
+def _cut(doc_ids: pa.Array, ids: Ragged, window: int, first_sequence: int) -> pa.RecordBatch:
     """Cut documents that lie end to end wherever one of them or a window ends."""
     cuts = np.union1d(ids.bounds, np.arange(0, ids.bounds[-1], window))
     starts = cuts[:-1]
@@ -179,4 +196,4 @@ def _cut(doc_ids: pa.ChunkedArray, ids: Ragged, window: int, first_sequence: int
         "offset": starts % window,
         "ids": Ragged(ids.values.astype("<u4", copy=False), cuts).to_binary(),
     }
-    return pa.table(columns)
+    return pa.record_batch(columns)

@@ -13,7 +13,7 @@ import pytest
 from shelfwright.llm import packing
 from shelfwright.llm.encoding import tokenizer_path
 from tests.llm.support import corpus, library_ids, odd_rows, prose, unpacked
-from tests.support import dicts, tuples
+from tests.support import dicts, settings, tuples
 
 
 def pack(docs, window, **options):
@@ -78,6 +78,15 @@ def test_windows_are_filled_from_the_seeds_topic(spark):
     assert sum(one % 8 == other % 8 for one, other in pairwise(order)) > 0.9 * len(order)
 
 
+def test_a_row_that_is_repeated_very_often_is_packed_in_several_indexes(spark):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        pieces = in_order(pack(corpus(spark, [(None, "the same")] * 500), 10**6, shard_bytes=500))
+    sequences = Counter(piece["sequence_id"] for piece in pieces)
+    assert sequences.total() == 500 and max(sequences.values()) < 100
+    offsets = [3 * place for size in sequences.values() for place in range(size)]
+    assert [piece["offset"] for piece in pieces] == offsets
+
+
 def test_tables_without_rows_or_without_words_are_packed(spark):
     assert pack(corpus(spark, []), 2).collect() == []
     pieces = pack(corpus(spark, [(3, ""), (1, None), (2, " ")]), 2)
