@@ -40,7 +40,7 @@ from shelfwright.operators.publishing import (
     track_record,
     with_result,
 )
-from shelfwright.operators.skew import measured
+from shelfwright.operators.skew import Lookup, lookup_join, measured, narrowed
 from shelfwright.services.errors import error_text
 from shelfwright.services.http import SERVER_ERROR
 from shelfwright.services.settings import Services
@@ -133,6 +133,10 @@ def describe_and_send(
     if services.storefront is None:
         raise ValueError("publishing needs a storefront")
 
+    def reuse(pending: DataFrame) -> list[DataFrame]:
+        texts = narrowed(Lookup(paid_for, is_small=False), pending, ["prompt_key"])
+        return [lookup_join(pending, texts, ["prompt_key"], ["product_id"], "inner")]
+
     def send(pending: DataFrame) -> list[DataFrame]:
         if services.review:
             pending = _reviewed(pending, services.review)
@@ -142,7 +146,7 @@ def describe_and_send(
     path = _run_path(folder, "descriptions", run_id)
     due = due.withColumn("prompt_key", digest("listing_key", product_info()))
     if paid_for is not None:
-        record_once(due, "listing_key", lambda rows: [rows.join(paid_for, "prompt_key")], path)
+        record_once(due, "listing_key", reuse, path)
     described = describe_once(due, "listing_key", services, path)
     ledger = _run_path(folder, "ledger", run_id)
     return described, record_once(described, "listing_key", send, ledger)

@@ -148,6 +148,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataF
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     large, total = materialize_counted(counts.where(F.col("count") > rows_per_salt), F.col("count"))
     salts = F.ceil(F.col("count") / max(rows_per_salt, total / TOTAL_SALTS))
+    # Told that no key is hot, Spark leaves out the joins with this list.
     return large.where((salts > 1) & F.lit(total > 0)).select("_key_hash", salts.alias("_salts"))
 
 

@@ -53,6 +53,20 @@ def test_ingest_load_and_merge_say_what_they_wrote(run, raw, awkward, tmp_path):
     assert "updated" in run("merge", *tables, tmp_path / "merged")
 
 
+def test_typed_load_consolidate_and_sync_say_what_they_did(run, raw, awkward, tmp_path):
+    def tables(*names):
+        return (f"{awkward}/{name}.parquet" for name in names)
+
+    assert "accepted" in run("load-csv", raw, tmp_path / "typed")
+    channels = tables("product_feed", "csv_files", "product_json")
+    assert "feed" in run("consolidate", *channels, tmp_path / "all")
+    stored, log, listings = tables("stored_products", "publish_log", "store_listings")
+    assert "created" in run("sync", stored, log, listings, tmp_path / "synced", "--sandbox")
+    history = ("--log", log, "--listings", listings)
+    printed = run("publish", stored, tmp_path / "sent", "--run-id", 1, "--sandbox", *history)
+    assert json.loads(printed)["statusCode"] == 200
+
+
 def test_streaming_jobs_stop_when_they_have_caught_up(run, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
