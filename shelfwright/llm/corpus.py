@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from shelfwright.functions.columns import named
 from shelfwright.llm.arrays import stretches
-from shelfwright.operators.skew import task_count
 from shelfwright.operators.tasks import ArrowBatches, map_batches, send_code_along
 
 # Texts are worked on in portions of this size, which bounds the arrays made from them.
@@ -112,15 +111,6 @@ def sorted_groups(
         yield pa.concat_batches(held)
 
 
-def map_groups(
-    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``function`` to each group, which must be of a bounded size, on all cores."""
-    send_code_along()
-    groups = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
-    return groups.applyInArrow(lambda group: function(group), schema)
-
-
 def array_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that runs on Arrow arrays. The other columns stay in the JVM."""
 

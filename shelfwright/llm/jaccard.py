@@ -16,16 +16,19 @@ proportion to its size.
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwright.llm.corpus import (
     ids_and_texts,
-    map_groups,
     per_worker,
+    sorted_groups,
     text_digest,
     text_function,
     whole_row,
@@ -34,7 +37,8 @@ from shelfwright.llm.corpus import (
 from shelfwright.llm.rtree import merge_similar
 from shelfwright.llm.shingles import shingle_rarity, shingle_sets, signatures
 from shelfwright.operators.components import connected_components, link_by_shared
-from shelfwright.operators.skew import join_on, lookup_join, salted_join
+from shelfwright.operators.skew import join_on, lookup_join, measured, salted_join, spread
+from shelfwright.operators.tasks import ArrowBatches, map_batches
 from shelfwright.workspace import materialize, materialize_counted
 
 SHINGLE_WORDS = 5
@@ -43,6 +47,8 @@ THRESHOLD = Fraction(4, 5)
 TILE_SHINGLES, NODE_SHINGLES = 400_000, 256
 # About this many nodes of a neighbourhood sit in all its tiles.
 PANEL_NODES = 16
+# Most tiles have two or three nodes, so their results leave Python together.
+TILES_PER_BATCH = 256
 
 
 class _Search(NamedTuple):
@@ -159,9 +165,14 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``text`` of each ``node`` that has a neighbour. The id in the key spreads its copies."""
+    """The ``text`` of each ``node`` that has a neighbour.
+
+    If those are measured to be few, no other text is shuffled. Otherwise the id in the key spreads
+    a text's copies.
+    """
     wanted = nodes.join(members.hint("merge"), "node", "left_semi")
-    addresses = wanted.select("node", "n_shingles", "first.doc_id", "digest").hint("merge")
+    addresses, are_few = measured(wanted.select("node", "n_shingles", "first.doc_id", "digest"))
+    addresses = addresses.hint("broadcast" if are_few else "merge")
     found = join_on(_digested(docs), addresses, ["doc_id", "digest"], "inner", nulls_match=True)
     return materialize(found.select("node", "n_shingles", "text").dropDuplicates(["node"]))
 
@@ -237,11 +248,17 @@ def _up_to(last: Column) -> Column:
 def _merge_in_tiles(seats: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
     """The ``group`` of each seated node, once the similar nodes of its tile are merged."""
 
-    def merge(tile: pa.Table) -> pa.Table:
-        sets = shingle_sets(tile["text"].combine_chunks(), search.shingle_words)
-        columns = (tile[name].to_numpy() for name in ("group", "is_probe", "is_target"))
+    def merge(tile: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(tile["text"], search.shingle_words)
+        columns = (np.array(tile[name]) for name in ("group", "is_probe", "is_target"))
         groups = merge_similar(sets, *columns, search.threshold)
-        return tile.select(["hub", "node", "tiles"]).append_column("group", [groups])
+        return tile.select(["hub", "node", "tiles"]).append_column("group", pa.array(groups))
+
+    def merge_all(batches: ArrowBatches) -> ArrowBatches:
+        merged = map(merge, sorted_groups(batches, ["hub", "tile"]))
+        while several := list(islice(merged, TILES_PER_BATCH)):
+            yield pa.concat_batches(several)
 
-    filled = seats.join(texts.hint("merge"), "node")
-    return map_groups(filled, ["hub", "tile"], merge, "hub long, node long, tiles long, group long")
+    filled = spread(seats.join(texts.hint("merge"), "node"), "hub", "tile")
+    schema = StructType.fromDDL("hub long, node long, tiles long, group long")
+    return map_batches(filled.sortWithinPartitions("hub", "tile"), merge_all, schema)
