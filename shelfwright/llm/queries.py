@@ -68,7 +68,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
-    return find_secrets(_documents(spark, data_dir)).select(
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(listed(of_kind(*SHAPES)), 256).alias("base_sha256"),
