@@ -14,13 +14,17 @@ from shelfwright.llm.corpus import ids_and_texts, per_worker, text_function, who
 from shelfwright.llm.ordinal import OrdinalModel, fit_ordinal
 from shelfwright.llm.words import BY_PUNCTUATION, split_words, utf8
 
-# Words are hashed to this many bits.
+# Words and their stems are hashed to this many bits.
 WORD_BITS = 20
+# A word's stems are its first so many bytes. Through them, its rare forms share their evidence.
+STEM_BYTES = (4, 6, 8)
 # Each measure of a text's shape has this many levels, and a feature for each that it reaches.
 LEVELS = 16
 DIMENSION = 2**WORD_BITS + 8 * LEVELS
 # The model is fitted on at most this many rated documents.
 MAX_EXAMPLES = 20_000
+# The chance that selects a document. Keeping a bad one is taken to cost four lost good ones.
+MIN_PROBABILITY = 0.8
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
@@ -89,23 +93,28 @@ def with_grades(docs: DataFrame, model: OrdinalModel | None, min_grade: float) -
 
 
 def select_by_grade(
-    docs: DataFrame, model: OrdinalModel | None, min_grade: float, min_probability: float = 0.5
+    docs: DataFrame,
+    model: OrdinalModel | None,
+    min_grade: float,
+    min_probability: float = MIN_PROBABILITY,
 ) -> DataFrame:
     """The rows that ``is_selected``, with all their columns, whatever their names."""
     tail_probability = _verdict(docs.sparkSession, model, min_grade)["tail_probability"]
     return docs.where(is_selected(tail_probability, min_probability))
 
 
-def is_selected(tail_probability: Column, min_probability: float = 0.5) -> Column:
+def is_selected(tail_probability: Column, min_probability: float = MIN_PROBABILITY) -> Column:
     """True if the wanted grade is likely enough. Without a model nothing is rejected."""
     return F.coalesce(tail_probability >= min_probability, F.lit(True))
 
 
 def text_features(texts: pa.Array) -> Ragged:
-    """The features of each text: its distinct hashed words, and the levels its shape reaches."""
+    """Each text's features: its distinct hashed words and stems, and the levels of its shape."""
     words = split_words(texts, BY_PUNCTUATION)
     hashes = words.hashes()
-    terms, _ = Ragged(cells(hashes.values, WORD_BITS).astype(np.int32), hashes.bounds).distinct()
+    forms = [hashes.values, *(words.stems(size).hashes().values for size in STEM_BYTES)]
+    by_word = np.column_stack([cells(form, WORD_BITS).astype(np.int32) for form in forms])
+    terms, _ = Ragged(by_word.ravel(), hashes.bounds * len(forms)).distinct()
     measures = _shape(utf8(texts), hashes, hashes.sums(words.ends - words.starts))
     reached = np.clip(measures * LEVELS, 0, LEVELS).astype(np.int64)
     firsts = 2**WORD_BITS + LEVELS * np.indices(reached.shape)[1]

@@ -55,6 +55,10 @@ class Words(NamedTuple):
         np.add.at(hashes, word, hashed(self.starts[word] + skipped, lengths[word] - skipped))
         return Ragged(hashes, np.searchsorted(self.starts, self.text_starts))
 
+    def stems(self, size: int) -> Words:
+        """The same words, each cut to at most ``size`` bytes."""
+        return self._replace(ends=np.minimum(self.ends, self.starts + size))
+
     def spelled(self, chosen: np.ndarray) -> list[str]:
         """The chosen words as text."""
         starts = self.starts[chosen]

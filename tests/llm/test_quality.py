@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 from statistics import mean
 
@@ -50,10 +51,29 @@ def test_held_out_documents_are_graded_in_order(spark):
         by_grade[grade].append(verdict)
     kept = [mean(tail >= 0.5 for _, tail in by_grade[grade]) for grade in range(3)]
     assert kept[0] < 0.03 and kept[1] < 0.35 and kept[2] > 0.99
+    selected = quality.select_by_grade(unseen, model, quality.CLEAN)
+    counts = Counter(grade for (grade,) in tuples(selected, "grade"))
+    junk, toxic, clean = (counts[grade] / len(by_grade[grade]) for grade in range(3))
+    assert junk < 0.02 and toxic < 0.1 and clean > 0.98
     for grade, verdicts in by_grade.items():
         assert mean(expected for expected, _ in verdicts) == pytest.approx(grade, abs=0.4)
 
 
+def test_an_insult_is_known_in_forms_that_no_example_has():
+    random = Random(3)
+
+    def features(endings):
+        words = [stem + ending for ending in endings for stem in ("grobl", "sanft")]
+        return quality.text_features(pa.array(f"{prose(random, 80)} {word}" for word in words))
+
+    endings = ["".join(letters) for letters in product("aeimnost", repeat=3)]
+    random.shuffle(endings)
+    grades = np.tile([quality.TOXIC, quality.CLEAN], 200)
+    model = fit_ordinal(features(endings[:200]), grades, quality.DIMENSION)
+    clean = model.tail_probabilities(features(endings[200:]))[:, -1]
+    assert clean[0::2].max() < 0.1 and clean[1::2].min() > 0.9
+
+
 def test_odd_rows_and_odd_ratings_are_taken_as_documented(spark):
     random = Random(5)
     rows = [(n, prose(random, 80) if n % 2 else "!!" * (n % 3)) for n in range(100, 200)]
@@ -69,7 +89,7 @@ def test_odd_rows_and_odd_ratings_are_taken_as_documented(spark):
     by_text = {row[1]: row[-2:] for row in verdicts}
     assert by_text[None] == by_text[""] and by_text[""][1] < 0.1
     assert all(by_text[text][1] > 0.9 for doc_id, text in rows if doc_id % 2)
-    selected = tuples(quality.select_by_grade(docs, model, 1))
+    selected = tuples(quality.select_by_grade(docs, model, 1, min_probability=0.5))
     assert selected == [row[:-2] for row in verdicts if row[-1] >= 0.5]
     assert quality.with_grades(corpus(spark, []), model, 1).collect() == []
 
