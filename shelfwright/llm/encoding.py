@@ -19,8 +19,8 @@ from shelfwright.llm.arrays import Ragged, bounds_of, cells, gather
 from shelfwright.llm.corpus import per_worker
 from shelfwright.llm.words import Words, split_words
 
-# The cache has 2^22 places for words and room for this many of their ids: about 100 MB in all.
-CACHE_BITS = 22
+# The cache has 2^21 places for words and room for this many of their ids: 64 MB in all.
+CACHE_BITS = 21
 CACHED_IDS = 2**23
 
 # A tokenizer gets the cache only if that changes nothing for these texts.

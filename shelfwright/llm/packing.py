@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.llm.arrays import Ragged, cells, ranges
+from shelfwright.llm.arrays import Ragged, bounds_of, cells, ranges
 from shelfwright.llm.corpus import (
     corpus_counts,
     ids_and_texts,
@@ -115,7 +115,9 @@ def pack_with_neighbours(
             ids = _by_portions(encoder().encode, texts).appended(end_id)
             order = retrieval_order(Bm25Index(texts, shared()), ids.lengths.tolist(), window)
             sequence_id = max(sequence_id, shard["shard"][0].as_py() << 32)
-            yield _cut(shard["doc_id"].take(order), ids.take(order), window, sequence_id)
+            # Copying whole rows, unlike take, needs no 64-bit index for each token.
+            ids = Ragged(np.concatenate(list(map(ids.row, order))), bounds_of(ids.lengths[order]))
+            yield _cut(shard["doc_id"].take(order), ids, window, sequence_id)
             sequence_id += math.ceil(len(ids.values) / window)
 
     shards, tasks = max(1, math.ceil(statistics.size / shard_bytes)), task_count(spark)
