@@ -128,7 +128,8 @@ def find_contamination(
     leaks but is not named. Every document row gives one row, also if it is repeated or its id is
     null. An empty benchmark hits nothing, and no documents give no rows. Other columns are ignored.
     """
-    found = _with_findings(docs.select("doc_id", "text"), benchmark, min_words, automaton_bytes)
+    searches = _searches(benchmark, min_words, automaton_bytes)
+    found = _with_findings(docs.select("doc_id", "text"), searches)
     doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
     return found.select(doc_id, "n_words", "n_hit", "longest_match", "item_ids", "spans")
 
@@ -139,14 +140,20 @@ def remove_contamination(
     min_words: int = MIN_WORDS,
     max_coverage: float = 0.5,
     length_column: str | None = None,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """Cut the spans of ``find_contamination`` out of ``text``.
 
-    A row goes altogether if more than ``max_coverage`` of its words are hit. Rows without a hit,
-    those with a null text too, stay as they are. If the table has the ``length_column``, that is
-    set to the length of a text that was cut. All other columns pass through, whatever their names.
+    A row goes altogether if more than ``max_coverage`` of its words are hit. A cut text is searched
+    again, and goes too if the words that meet across a cut form a new leak; so no row that stays
+    leaks anything.
+
+    Rows without a hit, those with a null text too, stay as they are. If the table has the
+    ``length_column``, that is set to the length of a text that was cut. All other columns pass
+    through, whatever their names.
     """
-    found = _with_findings(docs, benchmark, min_words, AUTOMATON_BYTES)
+    searches = _searches(benchmark, min_words, automaton_bytes)
+    found = _with_findings(docs, searches)
     text, spans = F.col("row.text"), F.col("spans")
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(text))
@@ -155,31 +162,36 @@ def remove_contamination(
     if length_column in docs.columns:
         length = F.length(cut["text"]).cast(docs.schema[length_column].dataType)
         cut = cut.withField(length_column, length)
-    kept = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    row = F.when(F.size(spans) > 0, cut).otherwise(F.col("row"))
-    return kept.select(row.alias("row")).select("row.*")
+    is_clean = F.col("n_hit") == 0
+    mendable = found.where(~is_clean & (F.col("n_hit") <= max_coverage * F.col("n_words")))
+    # Only the cut rows are stored. That keeps a task from running both searches at once.
+    mended = materialize(mendable.select(cut.alias("row"))).select("row.*")
+    return found.union(_with_findings(mended, searches)).where(is_clean).select("row.*")
 
 
-def _with_findings(
-    docs: DataFrame, benchmark: DataFrame, min_words: int, automaton_bytes: int
-) -> DataFrame:
-    """Each document as ``row``, beside the findings of all parts of the benchmark."""
+def _searches(benchmark: DataFrame, min_words: int, automaton_bytes: int) -> list[Column]:
+    """For each bounded part of the benchmark, what its automaton finds in ``row.text``."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     parts = math.ceil((size or 1) / automaton_bytes)
+    own_part = F.pmod(F.xxhash64("item_id", "text"), parts)
+    return [_findings(items.where(own_part == part), min_words) for part in range(parts)]
+
+
+def _with_findings(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """Each document as ``row``, beside the findings of all parts of the benchmark."""
     found = docs.select(whole_row(docs), F.array().alias("parts"))
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
+    for part, search in enumerate(searches):
         # Storing each pass keeps the automata from being in memory all at once.
         found = materialize(found) if part else found
-        found = found.withColumn("parts", F.concat("parts", F.array(_findings(own, min_words))))
+        found = found.withColumn("parts", F.concat("parts", F.array(search)))
     spans = F.flatten("parts.spans")
     found = found.select(
         "row",
         F.col("parts")[0]["n_words"].alias("n_words"),
         F.array_max("parts.longest_match").alias("longest_match"),
         F.sort_array(F.array_distinct(F.flatten("parts.item_ids"))).alias("item_ids"),
-        (_united(spans) if parts > 1 else spans).alias("spans"),
+        (_united(spans) if len(searches) > 1 else spans).alias("spans"),
     )
     hit = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end_word"] - span["first_word"])
     return found.withColumn("n_hit", hit.cast("long"))

@@ -85,6 +85,16 @@ def test_passages_are_cut_out_and_mere_copies_go(spark):
     assert [row for row in kept if row != cut] == untouched
 
 
+@pytest.mark.parametrize("automaton_bytes", [10**6, 60], ids=["one pass", "several passes"])
+def test_a_text_goes_if_its_cut_closes_up_into_another_item(spark, automaton_bytes):
+    random = Random(19)
+    head, tail, inner, filler = (prose(random, words) for words in (6, 6, 12, 40))
+    items = benchmark(spark, [(1, f"{head} {tail}"), (2, inner)])
+    docs = corpus(spark, [(1, f"{filler} {head} {inner} {tail}"), (2, f"{filler} {head} {inner}")])
+    kept = remove_contamination(docs, items, automaton_bytes=automaton_bytes)
+    assert tuples(kept, "doc_id", "text") == [(2, f"{filler} {head} ")]
+
+
 def test_empty_tables_leak_nothing(spark):
     found = find_contamination(corpus(spark, [(1, "two words")]), benchmark(spark, []))
     assert tuples(found) == [(1, 2, 0, 0, [], [])]
