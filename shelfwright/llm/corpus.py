@@ -20,6 +20,8 @@ from shelfwright.functions.columns import named
 from shelfwright.llm.arrays import stretches
 from shelfwright.operators.tasks import ArrowBatches, map_batches, send_code_along
 
+# Spark hands texts to Python in batches of about this size, unless the session sets another.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 # Texts are worked on in portions of this size, which bounds the arrays made from them.
 PORTION_BYTES = 1024 * 1024
 # A table of counts is added up in this many stripes, which different tasks can take.
@@ -78,6 +80,23 @@ def in_portions(batches: ArrowBatches, limit: int = PORTION_BYTES) -> ArrowBatch
             yield batch[portion]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own on a batch's bytes one that suits long texts.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[[ArrowBatches], ArrowBatches], schema: StructType
+) -> DataFrame:
+    """``map_batches`` for rows that hold whole texts."""
+    bound_batches(rows.sparkSession)
+    return map_batches(rows, function, schema)
+
+
 def map_portions(
     docs: DataFrame,
     function: Callable[[pa.RecordBatch], pa.RecordBatch],
@@ -89,7 +108,7 @@ def map_portions(
     def apply(batches: ArrowBatches) -> ArrowBatches:
         return map(function, in_portions(batches, limit))
 
-    return map_batches(ids_and_texts(docs), apply, StructType.fromDDL(schema))
+    return map_texts(ids_and_texts(docs), apply, StructType.fromDDL(schema))
 
 
 def sorted_groups(
@@ -131,6 +150,7 @@ def text_function(
         results = [function(*(array[part] for array in (texts, *others))) for part in portions]
         return pa.concat_arrays(results)
 
+    bound_batches(SparkSession.active())
     return array_function(apply, result_type)
 
 
@@ -157,7 +177,7 @@ def corpus_counts(
         yield _packed(totals)
 
     schema = StructType.fromDDL("stripe int, cells int, counts binary")
-    tallies = map_batches(docs.select(whole_text().alias("text")), tally, schema)
+    tallies = map_texts(docs.select(whole_text().alias("text")), tally, schema)
     sums = map_batches(tallies.repartition("stripe"), add_up, schema)
     table = np.zeros(size, np.int64)
     stripes = np.array_split(table, STRIPES)

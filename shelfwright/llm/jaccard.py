@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from shelfwright.llm.corpus import (
     ids_and_texts,
+    map_texts,
     per_worker,
     sorted_groups,
     text_digest,
@@ -38,7 +39,7 @@ from shelfwright.llm.rtree import merge_similar
 from shelfwright.llm.shingles import shingle_rarity, shingle_sets, signatures
 from shelfwright.operators.components import connected_components, link_by_shared
 from shelfwright.operators.skew import join_on, lookup_join, measured, salted_join, spread
-from shelfwright.operators.tasks import ArrowBatches, map_batches
+from shelfwright.operators.tasks import ArrowBatches
 from shelfwright.workspace import materialize, materialize_counted
 
 SHINGLE_WORDS = 5
@@ -261,4 +262,4 @@ def _merge_in_tiles(seats: DataFrame, texts: DataFrame, search: _Search) -> Data
 
     filled = spread(seats.join(texts.hint("merge"), "node"), "hub", "tile")
     schema = StructType.fromDDL("hub long, node long, tiles long, group long")
-    return map_batches(filled.sortWithinPartitions("hub", "tile"), merge_all, schema)
+    return map_texts(filled.sortWithinPartitions("hub", "tile"), merge_all, schema)

@@ -23,6 +23,7 @@ from shelfwright.llm.arrays import Ragged, bounds_of, cells, ranges
 from shelfwright.llm.corpus import (
     corpus_counts,
     ids_and_texts,
+    map_texts,
     per_worker,
     sorted_groups,
     text_portions,
@@ -30,7 +31,7 @@ from shelfwright.llm.corpus import (
 from shelfwright.llm.encoding import shared_encoder
 from shelfwright.llm.words import BY_PUNCTUATION, split_words, utf8
 from shelfwright.operators.skew import task_count
-from shelfwright.operators.tasks import ArrowBatches, map_batches
+from shelfwright.operators.tasks import ArrowBatches
 
 # Terms are words, hashed to this many bits.
 TERM_BITS = 22
@@ -127,7 +128,7 @@ def pack_with_neighbours(
         .repartitionById(min(shards, tasks), "shard")
         .sortWithinPartitions("shard", "doc_id", "text")
     )
-    return map_batches(dealt, pack, StructType.fromDDL(PIECES_SCHEMA))
+    return map_texts(dealt, pack, StructType.fromDDL(PIECES_SCHEMA))
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:

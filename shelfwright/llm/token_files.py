@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.llm.arrays import Ragged, bounds_of, stretches
-from shelfwright.llm.corpus import ids_and_texts, in_portions
+from shelfwright.llm.corpus import ids_and_texts, in_portions, map_texts
 from shelfwright.llm.elias_fano import EliasFano
 from shelfwright.llm.encoding import shared_encoder
 from shelfwright.operators.ordered import with_running_sum
@@ -136,7 +136,7 @@ def write_token_files(
     order = ("doc_id", "tie_break")
     keyed = ids_and_texts(docs).withColumn("tie_break", F.xxhash64("text"))
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    manifest = map_batches(ordered, write, StructType.fromDDL(MANIFEST_SCHEMA))
+    manifest = map_texts(ordered, write, StructType.fromDDL(MANIFEST_SCHEMA))
     manifest.write.parquet(f"{path}/manifest")
 
 

@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwright.llm.arrays import Ragged, stretches
-from shelfwright.llm.corpus import corpus_counts
+from shelfwright.llm.corpus import BATCH_BYTES, BATCH_SETTING, corpus_counts, map_texts
 from shelfwright.llm.words import BY_PUNCTUATION, BY_WHITESPACE, split_words
 from tests.llm.support import TRICKY, corpus, odd_rows, words_of
 
@@ -47,6 +49,20 @@ def test_a_large_item_ends_its_stretch():
     assert stretches(np.array([3, 3, 50, 0, 1, 2]), 10) == [slice(0, 3), slice(3, 6)]
 
 
+@pytest.mark.parametrize("own_limit", [None, 2 * BATCH_BYTES], ids=["default", "own limit"])
+def test_texts_reach_python_whole_and_in_bounded_batches(spark, own_limit):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [sum(map(len, batch["text"].to_pylist()))]})
+
+    session, limit = spark.newSession(), own_limit or BATCH_BYTES
+    if own_limit:
+        session.conf.set(BATCH_SETTING, own_limit)
+    texts = session.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    found = [size for (size,) in map_texts(texts, sizes, StructType.fromDDL("size long")).collect()]
+    assert sum(found) == 20_000_000 and max(found) == pytest.approx(limit, abs=100_000)
+
+
 def test_the_counts_of_all_tasks_are_added_up(spark):
     def count(table, texts):
         np.add.at(table, [len(text) % 1000 for text in texts.to_pylist()], 2**40)
