@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,8 @@ CACHED_IDS = 2**23
 
 # A tokenizer gets the cache only if that changes nothing for these texts.
 _PROBES = ["It's 42, Bob.  We'll\tSEE,\r\nÉcole\v(x.y)\f...", " lead and trail ", "\n", ""]
+# Plain words are handed to the library in lines of this many.
+WORDS_PER_LINE = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -53,6 +55,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        self._ends_word = _word_end_flags(self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         # Case matters in an added token, and where a letter may be composed with a mark.
         self._unfoldable = "|".join([r"[A-Z]\pM", *(f"(?i:{re.escape(t.content)})" for t in added)])
@@ -71,9 +74,7 @@ class Encoder:
             return self._encode_words(split_words(texts))
         plain = self._encode_words(split_words(texts.filter(~is_special)))
         special = self._ask_library(texts.filter(is_special).to_pylist())
-        lengths = np.concatenate([plain.lengths, special.lengths])
-        both = Ragged(np.concatenate([plain.values, special.values]), bounds_of(lengths))
-        return both.take(np.argsort(np.argsort(is_special, kind="stable")))
+        return _interleaved(plain, special, is_special)
 
     def _encode_words(self, words: Words) -> Ragged:
         words = _with_stops_apart(words)
@@ -86,7 +87,7 @@ class Encoder:
         missing = np.flatnonzero(entries["word"] != distinct)
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
-        fresh = self._ask_library(words.spelled(example[missing]))
+        fresh = self._ask_for_words(words.spelled(example[missing]))
         entries["word"][missing] = distinct[missing]
         entries["start"][missing] = self._store(fresh.values) + fresh.bounds[:-1]
         entries["length"][missing] = fresh.lengths
@@ -101,6 +102,24 @@ class Encoder:
         self._pool[start : self._used] = ids
         return start
 
+    def _ask_for_words(self, words: list[str]) -> Ragged:
+        """The ids of each word.
+
+        The library takes as long to set a text up as to encode a word. So words of letters alone go
+        in lines, and are told apart by the ids that end a word. If a line has more such ids than
+        words, its words are asked for singly, as all others are.
+        """
+        plain = np.flatnonzero([word.isalpha() for word in words])
+        lines = Ragged(plain, np.append(np.arange(0, len(plain), WORDS_PER_LINE), len(plain)))
+        spelled = np.array(words, object)
+        ids = self._ask_library([" ".join(spelled[plain[a:b]]) for a, b in pairwise(lines.bounds)])
+        sound = np.flatnonzero(ids.sums(self._ends_word[ids.values]) == lines.lengths)
+        told_apart = ids.take(sound).values
+        by_word = Ragged(told_apart, np.append(0, 1 + np.flatnonzero(self._ends_word[told_apart])))
+        is_left = np.ones(len(words), bool)
+        is_left[lines.take(sound).values] = False
+        return _interleaved(by_word, self._ask_library(spelled[is_left].tolist()), is_left)
+
     def _ask_library(self, texts: list[str]) -> Ragged:
         rows = []
         for start in range(0, len(texts), 1024):
@@ -111,6 +130,21 @@ class Encoder:
         return Ragged(np.fromiter(chain.from_iterable(rows), np.uint32), bounds_of(lengths))
 
 
+def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token carries the model's mark for the end of a word."""
+    vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    flags = np.zeros(max(vocabulary.values()) + 1, bool)
+    flags[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+    return flags
+
+
+def _interleaved(first: Ragged, second: Ragged, is_second: np.ndarray) -> Ragged:
+    """The rows of both, with those of ``second`` at the places where ``is_second`` is true."""
+    lengths = np.concatenate([first.lengths, second.lengths])
+    both = Ragged(np.concatenate([first.values, second.values]), bounds_of(lengths))
+    return both.take(np.argsort(np.argsort(is_second, kind="stable")))
+
+
 def _with_stops_apart(words: Words) -> Words:
     """Split off a comma or full stop that ends a word after a letter, so fewer words differ."""
     last, before = words.data[words.ends - 1], words.data[words.ends - 2]

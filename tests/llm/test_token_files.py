@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfwright.llm.elias_fano import EliasFano
 from shelfwright.llm.encoding import Encoder, tokenizer_path
@@ -45,6 +45,18 @@ def test_the_cache_changes_no_id(name, texts):
     assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == expected
 
 
+@pytest.mark.parametrize("split_at", [None, "e"], ids=["whole words", "words in several parts"])
+def test_many_new_words_are_told_apart(split_at):
+    random, library = Random(9), Tokenizer.from_file(str(tokenizer_path("word_bpe_49k.json")))
+    if split_at:
+        steps = [library.pre_tokenizer, pre_tokenizers.Split(split_at, "isolated")]
+        library.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    words = ("".join(random.choices("aeinrstAQz'é7", k=random.randint(1, 9))) for _ in range(3000))
+    texts = [" ".join(words), "In lower case, İzmir has a mark that splits it."]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert Encoder(library.to_str()).encode(pa.array(texts)).to_lists().to_pylist() == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 2**64 - 1), min_size=1) | st.lists(st.integers(0, 9), min_size=1))
 def test_any_value_can_be_selected(values):
