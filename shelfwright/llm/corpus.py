@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.functions.columns import named
-from shelfwright.llm.arrays import stretches
+from shelfwright.llm.arrays import cells, stretches
 from shelfwright.operators.tasks import ArrowBatches, map_batches, send_code_along
 
 # Spark hands texts to Python in batches of about this size, unless the session sets another.
@@ -26,6 +26,8 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1
 PORTION_BYTES = 1024 * 1024
 # A table of counts is added up in this many stripes, which different tasks can take.
 STRIPES = 256
+# A sieve has one bit for each of 2 ** SIEVE_BITS cells.
+SIEVE_BITS = 27
 
 Tool = TypeVar("Tool")
 
@@ -186,6 +188,45 @@ def corpus_counts(
     return table
 
 
+def hash_sieve(
+    rows: DataFrame, hashes: Callable[[ArrowBatches], Iterator[np.ndarray]], min_count: int = 1
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for tasks to call, which passes all that ``hashes`` finds ``min_count`` times or more.
+
+    Hashes are counted in shared cells, so some others pass too, and more of them the larger the
+    table is. A sieve only saves work: what passes must still be counted or looked up exactly.
+    """
+    width = 2**SIEVE_BITS // STRIPES
+
+    def deal(batches: ArrowBatches) -> ArrowBatches:
+        for found in hashes(batches):
+            hit = np.sort(cells(found, SIEVE_BITS).astype(np.int32))
+            parts = np.split(hit, np.searchsorted(hit, width * np.arange(1, STRIPES, dtype="i4")))
+            gaps = (np.diff(part % width, prepend=-1).astype(np.int64) for part in parts)
+            yield _packed(dict(enumerate(gaps)))
+
+    def mark(batches: ArrowBatches) -> ArrowBatches:
+        parts = (part for batch in batches for part in _unpacked(batch))
+        for number, own in groupby(parts, lambda part: part[0]):
+            counts = np.zeros(width, np.int64)
+            for _, gaps in own:
+                np.add.at(counts, gaps.cumsum() - 1, 1)
+            yield _packed({number: np.packbits(counts >= min_count).view(np.int64)})
+
+    schema = StructType.fromDDL("stripe int, cells int, counts binary")
+    dealt = map_texts(rows, deal, schema).repartition("stripe").sortWithinPartitions("stripe")
+    marks = np.zeros((STRIPES, width // 8), np.uint8)
+    for number, bits in _unpacked(map_batches(dealt, mark, schema).toArrow()):
+        marks[number] = bits.view(np.uint8)
+    shared = per_worker(rows.sparkSession, lambda: marks.ravel())
+
+    def passes(values: np.ndarray) -> np.ndarray:
+        hit = cells(values, SIEVE_BITS)
+        return shared()[hit >> 3] << (hit & 7).astype(np.uint8) >= 128
+
+    return passes
+
+
 def _packed(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
     """Compress the stripes that hold anything. Bytes of equal weight go together: most are zero."""
     filled = {number: counts for number, counts in stripes.items() if counts.any()}

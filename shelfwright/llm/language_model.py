@@ -1,15 +1,16 @@
 """Training a probabilistic suffix tree of words on a corpus, and scoring documents with it.
 
 A text's tokens are its runs of anything but ASCII white space, with A-Z in lower case, and then
-one end token. The root of the tree has the count of every token. That vocabulary grows with the
-corpus, so it stays a distributed table. The other nodes come from the sequences that make up at
-least ``min_share`` of all tokens, of which each length has at most ``1 / min_share``; they are
-broadcast.
+one end token. The root of the tree has the count of every token, and the other nodes come from all
+sequences seen at least ``min_count`` times. Both grow with the corpus, so they stay distributed
+tables. Their frequent parts are broadcast, and the rest is reached by joins.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,22 +19,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import Ragged, cells
-from shelfwright.llm.corpus import corpus_counts, map_portions, per_worker
-from shelfwright.llm.suffix_tree import END, Level, contexts_and_grams, grow_tree, log_ratios
+from shelfwright.llm.arrays import Ragged, mix
+from shelfwright.llm.corpus import (
+    array_function,
+    hash_sieve,
+    ids_and_texts,
+    in_portions,
+    map_portions,
+    per_worker,
+)
+from shelfwright.llm.suffix_tree import (
+    END,
+    Level,
+    collect_levels,
+    contexts_and_grams,
+    gram_hashes,
+    grow_tree,
+    log_ratios,
+)
 from shelfwright.llm.words import split_words
-from shelfwright.workspace import materialize, materialize_counted
+from shelfwright.operators.tasks import ArrowBatches
+from shelfwright.workspace import materialize, temporary_tables
 
 # At the root, this is added to the count of every known token and of one unknown token.
 PSEUDO_COUNT = 0.1
 # Counts are added up within portions of this size before they leave Python.
 COUNTING_BYTES = 4 * 1024 * 1024
+# Rare sequences meet the tree in this many joins, so that only one's shuffle is on disk at a time.
+JOIN_PASSES = 3
 
 
 class LanguageModel(NamedTuple):
-    """``vocabulary`` has the ``count`` of every ``token``; ``common`` has the frequent ones."""
+    """``vocabulary`` has the ``count`` of every ``token``; ``common`` has the frequent ones.
+
+    ``tree`` is the frequent part of the tree; ``branches`` has the ``gain`` of every other ``key``.
+    """
 
     tree: list[Level]
+    branches: DataFrame
+    depth: int
     vocabulary: DataFrame
     common: pd.Series
     tokens: int
@@ -46,50 +70,46 @@ def fit_language_model(
     """Learn from all whole texts, with contexts of up to ``depth`` tokens.
 
     A first pass counts sequences in hashed cells, which overstates but never misses one. A second
-    counts exactly all tokens, and the sequences whose cells reach ``min_share`` and ``min_count``.
+    counts exactly all tokens, and the sequences whose cells reach ``min_count``. What makes up
+    ``min_share`` of all tokens is held in memory; that share has no effect on any score.
+
     A null text is an empty one, repeated rows count each time, and no rows give a model that knows
     no token.
     """
     if depth < 1 or not 0 < min_share < 1:
         raise ValueError("the depth must be at least 1, and the share must lie between 0 and 1")
-    bits = math.ceil(math.log2(4 / min_share))
-    sketch = corpus_counts(docs, (depth << bits) + 1, lambda *on: _sketch(*on, depth, bits))
-    by_length, texts = sketch[:-1].reshape(depth, -1), int(sketch[-1])
-    tokens = int(by_length[0].sum())
-    floor = max(min_count, math.ceil(min_share * tokens))
-    packed = np.packbits(by_length >= floor, axis=1)
-    promising = per_worker(docs.sparkSession, lambda: np.unpackbits(packed, axis=1).view(bool))
-    keys = ("length", "gram", "context", "shorter")
-    partial_counts = map_portions(
-        docs,
-        lambda portion: _count_grams(_tokens(portion["text"]), promising(), bits),
-        ", ".join(f"{name} long" for name in (*keys, "count")),
-        COUNTING_BYTES,
-    )
-    is_token, is_frequent = F.col("length") == 0, F.col("count") >= floor
-    summed = partial_counts.groupBy(*keys).agg(F.sum("count").alias("count"))
-    wanted = summed.where(is_token | is_frequent)
-    counts, distinct = materialize_counted(wanted, is_token.cast("int"))
-    frequent = counts.where(is_frequent).toArrow().to_pandas()
-    frequent = frequent.astype(dict.fromkeys(keys[1:], np.uint64)).set_index("gram").sort_index()
-    common = frequent.loc[frequent["length"] == 0, "count"]
-    tree = grow_tree(frequent, _root_probability(common, tokens, distinct), texts)
-    vocabulary = counts.where(is_token).select(F.col("gram").alias("token"), "count")
-    return LanguageModel(tree, vocabulary, common, tokens, distinct)
+    count = F.col("count")
+    ends = F.when(F.col("token") == int(np.uint64(END).view(np.int64)), count)
+    with temporary_tables(docs.sparkSession) as store:
+        counts = store(_exact_counts(docs, depth, min_count))
+        vocabulary = materialize(counts.where("length = 0").selectExpr("gram AS token", "count"))
+        sizes = vocabulary.agg(F.sum(count), F.count(count), F.sum(ends)).first()
+        tokens, distinct, texts = (size or 0 for size in sizes)
+        root = _root_probability(count, tokens, distinct)
+        tree = store(grow_tree(counts.where(count >= min_count), root, texts, depth, store))
+        is_frequent = count >= max(min_count, min_share * tokens)
+        # The start of a text is no sequence of tokens, so no join would find its nodes.
+        is_held = is_frequent | (F.col("is_node") & (F.col("key") == F.col("length")))
+        levels = collect_levels(tree.where(is_held))
+        branches = materialize(tree.where(~is_held).groupBy("key").agg(F.sum("gain").alias("gain")))
+    common = vocabulary.where(is_frequent).toArrow().to_pandas()
+    common = common.astype({"token": np.uint64}).set_index("token")["count"]
+    return LanguageModel(levels, branches, depth, vocabulary, common, tokens, distinct)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is log10 of the text's probability under the tree, and ``base_score`` that under its
-    root alone. Only tokens that were rare in training are shuffled to meet their counts, each once
-    per document, in a join that Spark splits if one of them is frequent here.
+    root alone. Only tokens and sequences that were rare in training are shuffled to meet the model,
+    each once per document, in joins that Spark splits if one of them is frequent here.
 
     A null or empty text is just the end token, and a long one is scored whole. Every input row
     gives one row, also if it is repeated or its ``doc_id`` is null. An empty table gives none.
     Other columns are ignored.
     """
-    tree, vocabulary, common, *size = model
+    tree, branches, depth, _, common, *size = model
+    in_branches = hash_sieve(branches.select("key"), _two_probes)
     shared = per_worker(docs.sparkSession, lambda: (tree, common))
 
     def score(portion: pa.RecordBatch) -> pa.RecordBatch:
@@ -98,6 +118,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         found = common.index.get_indexer(tokens.values)
         known = Ragged(found, tokens.bounds).where(found >= 0)
         rare, times = tokens.where(found < 0).distinct()
+        sequences = _sequences(tokens, depth)
+        sequences = sequences.where(in_branches(sequences.values))
+        keys, repeats = sequences.where(in_branches(mix(sequences.values))).distinct()
         root = _root_probability(common.to_numpy()[known.values], *size)
         columns = {
             "doc_id": portion["doc_id"],
@@ -107,36 +130,58 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "gain": tokens.sums(log_ratios(tree, tokens)),
             "token": Ragged(rare.values.view(np.int64), rare.bounds).to_lists(),
             "times": Ragged(times.astype(np.int32), rare.bounds).to_lists(),
+            "key": Ragged(keys.values.view(np.int64), keys.bounds).to_lists(),
+            "repeats": Ragged(repeats.astype(np.int32), keys.bounds).to_lists(),
         }
         return pa.record_batch(columns)
 
     schema = (
         "doc_id long, n_tokens long, n_known long, base_score double, gain double, "
-        "token array<long>, times array<int>"
+        "token array<long>, times array<int>, key array<long>, repeats array<int>"
     )
     numbered = map_portions(docs, score, schema).withColumn("row", F.monotonically_increasing_id())
-    scored = materialize(numbered)
-    root = _root_probability(F.zeroifnull("count"), *size)
-    of_rare_tokens = (
+    with temporary_tables(docs.sparkSession) as store:
+        return materialize(_with_rare_parts(store(numbered), model, store))
+
+
+def _with_rare_parts(
+    scored: DataFrame, model: LanguageModel, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Complete each row's scores from the model's tables, one join after another."""
+    root = _root_probability(F.zeroifnull("count"), model.tokens, model.distinct_tokens)
+    of_rare_tokens = store(
         scored.select("row", F.inline(F.arrays_zip("token", "times")))
-        .join(vocabulary.hint("merge"), "token", "left")
+        .join(model.vocabulary.hint("merge"), "token", "left")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("rare_known"),
             F.sum(F.col("times") * F.log10(root)).alias("rare_score"),
         )
     )
+    gains = (
+        store(
+            scored.select("row", F.inline(F.arrays_zip("key", "repeats")))
+            .join(model.branches.hint("merge"), "key")
+            .where(F.pmod("key", JOIN_PASSES) == number)
+            .groupBy("row")
+            .agg(F.sum(F.col("repeats") * F.col("gain")).alias("part"))
+        )
+        for number in range(JOIN_PASSES)
+    )
+    by_row = reduce(DataFrame.union, gains).groupBy("row")
+    of_branches = by_row.agg(F.sum("part").alias("rare_gain"))
     base_score = F.col("base_score") + F.zeroifnull("rare_score")
-    return scored.join(of_rare_tokens.hint("merge"), "row", "left").select(
+    joined = scored.join(of_rare_tokens.hint("merge"), "row", "left")
+    return joined.join(of_branches.hint("merge"), "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
     )
 
 
-def _root_probability(count: Column | np.ndarray | pd.Series, tokens: int, distinct_tokens: int):
+def _root_probability(count: Column | np.ndarray, tokens: int, distinct_tokens: int):
     return (count + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct_tokens + 1))
 
 
@@ -144,28 +189,70 @@ def _tokens(texts: pa.Array) -> Ragged:
     return split_words(texts).hashes().appended(END)
 
 
-def _sketch(table: np.ndarray, texts: pa.Array, depth: int, bits: int) -> None:
-    """Count the grams of each length in ``2 ** bits`` cells, and the texts in one more."""
-    for number, (_, grams) in enumerate(contexts_and_grams(_tokens(texts), depth)):
-        np.add.at(table[number << bits :], cells(grams, bits), 1)
-    table[-1] += len(texts)
+def _unsigned(hashes: pa.Array) -> np.ndarray:
+    return hashes.to_numpy().view(np.uint64)
+
+
+def _two_probes(batches: ArrowBatches) -> Iterator[np.ndarray]:
+    """Two hashes for each ``key``: far fewer strangers pass a sieve twice than once."""
+    while several := list(islice(batches, 32)):
+        keys = _unsigned(pa.concat_batches(several)["key"])
+        yield np.concatenate([keys, mix(keys)])
+
+
+def _sequences(tokens: Ragged, depth: int) -> Ragged:
+    """Each text's tokens and grams. Any of them that does not end the text is a context too."""
+    grams = (grams for _, grams in contexts_and_grams(tokens, depth))
+    return Ragged(np.column_stack([tokens.values, *grams]).ravel(), tokens.bounds * (depth + 1))
+
+
+def _exact_counts(docs: DataFrame, depth: int, min_count: int) -> DataFrame:
+    """The counts of all tokens and of the grams that reach ``min_count``."""
+
+    def all_grams(batches: ArrowBatches) -> Iterator[np.ndarray]:
+        for portion in in_portions(batches, COUNTING_BYTES):
+            levels = contexts_and_grams(_tokens(portion["text"]), depth)
+            yield np.concatenate([grams for _, grams in levels])
+
+    def hashed(contexts: pa.Array, shorter: pa.Array) -> pa.Array:
+        return pa.array(gram_hashes(_unsigned(contexts), _unsigned(shorter)).view(np.int64))
+
+    promising = hash_sieve(ids_and_texts(docs), all_grams, min_count)
+    keys = ("length", "context", "shorter")
+    partial_counts = map_portions(
+        docs,
+        lambda portion: _count_grams(_tokens(portion["text"]), promising, depth),
+        ", ".join(f"{name} long" for name in (*keys, "count")),
+        COUNTING_BYTES,
+    )
+    is_token = F.col("length") == 0
+    summed = partial_counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+    wanted = summed.where(is_token | (F.col("count") >= min_count))
+    gram = F.when(is_token, F.col("shorter")).otherwise(array_function(hashed, "long")(*keys[1:]))
+    return wanted.withColumn("gram", gram)
 
 
-def _count_grams(tokens: Ragged, promising: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Count all tokens, and each gram that has a promising cell, as have all its suffixes."""
+def _count_grams(
+    tokens: Ragged, promising: Callable[[np.ndarray], np.ndarray], depth: int
+) -> pa.RecordBatch:
+    """Count all tokens, and each gram that is promising, as are all its parts."""
 
     def counted(length: int, places: np.ndarray, *hashes: np.ndarray) -> pa.RecordBatch:
         codes, distinct = pd.factorize(hashes[0][places])
         example = np.empty(len(distinct), np.int64)
         example[codes] = places
-        keys = [column[example].view(np.int64) for column in hashes]
-        columns = [np.full(len(distinct), length), *keys, np.bincount(codes)]
-        return pa.record_batch(columns, ["length", "gram", "context", "shorter", "count"])
+        # Rows compress better in the shuffle where equal contexts lie together.
+        order = np.argsort(hashes[1][example])
+        keys = [column[example[order]].view(np.int64) for column in hashes[1:]]
+        columns = [np.full(len(distinct), length), *keys, np.bincount(codes)[order]]
+        return pa.record_batch(columns, ["length", "context", "shorter", "count"])
 
     shorter, places = tokens.values, np.arange(len(tokens.values))
-    batches = [counted(0, places, shorter, *np.zeros((2, len(places)), np.uint64))]
-    for length, (contexts, grams) in enumerate(contexts_and_grams(tokens, len(promising)), 1):
-        places = places[promising[length - 1][cells(grams[places], bits)]]
+    batches = [counted(0, places, shorter, np.zeros_like(shorter), shorter)]
+    for length, (contexts, grams) in enumerate(contexts_and_grams(tokens, depth), 1):
+        has_context = np.zeros(len(grams) + 1, bool)
+        has_context[places + 1] = has_context[tokens.bounds] = True
+        places = places[has_context[places] & promising(grams[places])]
         batches.append(counted(length, places, grams, contexts, shorter))
         shorter = grams
     return pa.concat_batches(batches)

@@ -5,17 +5,21 @@ A node has smoothed probabilities of its own for the successors that were seen o
 shares out the rest as its parent does. It stays in the tree if that distribution diverges from the
 parent's by more than chance explains, or if a longer context that stays ends in it.
 
-Sequences of tokens are known by 64-bit hashes. Probabilities are held as log10 of their ratio to
-the root's, so that the tree need not hold the vocabulary.
+Sequences of tokens are known by 64-bit hashes. A probability is held as log10 of its ratio to the
+root's, split into one term for each node on the way and one for each successor such a node has of
+its own. The terms add up in any order, so parts of the tree can be kept in different places.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import GOLDEN, Ragged, mix
 
@@ -33,7 +37,12 @@ class Level(NamedTuple):
     contexts: pd.Index
     log_backoffs: np.ndarray
     grams: pd.Index
-    log_ratios: np.ndarray
+    log_lifts: np.ndarray
+
+
+def gram_hashes(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """A gram's hash, from those of the gram without its last token and without its first."""
+    return mix(contexts * GOLDEN + shorter)
 
 
 def contexts_and_grams(tokens: Ragged, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -45,37 +54,62 @@ def contexts_and_grams(tokens: Ragged, depth: int) -> Iterator[tuple[np.ndarray,
     for length in range(1, depth + 1):
         contexts = np.roll(grams, 1)
         contexts[tokens.bounds[:-1]] = length
-        grams = mix(contexts * GOLDEN + tokens.values)
+        grams = gram_hashes(contexts, grams)
         yield contexts, grams
 
 
-def grow_tree(counts: pd.DataFrame, root: pd.Series, texts: int) -> list[Level]:
-    """Build the tree from frequent grams, in which each part of a gram is a gram as well.
+def grow_tree(
+    counts: DataFrame, root: Column, texts: int, depth: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Build the tree from counted grams, in which each part of a gram is a gram as well.
+
+    ``counts`` has each ``gram``, its ``count``, its ``context`` and that one's ``length``, and the
+    gram that is ``shorter`` by its earliest token. ``root`` gives the probabilities of single
+    tokens, and ``texts`` is the number of texts that were counted. ``store`` keeps a table that
+    is read more than once.
 
-    ``counts`` is indexed by gram. It has the gram's ``count``, its ``context`` and that one's
-    ``length``, and the gram that is ``shorter`` by its earliest token. ``root`` gives the
-    probabilities of single tokens, and ``texts`` is the number of texts that were counted.
+    The result has a row for each context (``is_node``) and for each of its own grams: the
+    context's ``length``, the hash as ``key``, its ``count``, and its term as ``gain``.
     """
-    grown, above = [], counts[counts["length"] == 0].assign(probability=root, root=root)
-    for length, grams in counts[counts["length"] > 0].groupby("length"):
-        shorter = above.loc[grams["shorter"]].set_axis(grams.index)
-        total = above["count"].reindex(grams["context"], fill_value=texts).to_numpy()
-        smoothed = grams["count"] - DISCOUNT + PRIOR_WEIGHT * shorter["probability"]
-        above = grams.assign(
-            total=total,
-            probability=smoothed / (total + PRIOR_WEIGHT),
-            inherited=shorter["probability"],
-            parent=shorter["context"],
-            root=shorter["root"],
+    length, count, probability = F.col("length"), F.col("count"), F.col("probability")
+    grown, above = [], counts.where(length == 0).withColumn("probability", root)
+    for level in range(1, depth + 1):
+        parts = above.selectExpr("gram AS shorter", "probability AS inherited", "context AS parent")
+        totals = above.selectExpr("gram AS context", "count AS total")
+        smoothed = count - DISCOUNT + PRIOR_WEIGHT * F.col("inherited")
+        above = store(
+            counts.where(length == level)
+            .join(parts.hint("merge"), "shorter")
+            .join(totals.hint("merge"), "context", "left")
+            .withColumn("total", F.coalesce("total", F.lit(texts)))
+            .withColumn("probability", smoothed / (F.col("total") + PRIOR_WEIGHT))
         )
-        grown.append((_tested_nodes(above), above))
-    levels, needed = [], []
-    for nodes, grams in reversed(grown):
-        nodes = nodes[nodes["diverges"] | nodes.index.isin(needed)]
-        grams, needed = grams[grams["context"].isin(nodes.index)], nodes["parent"]
-        ratios = np.log10(grams["probability"] / grams["root"]).to_numpy()
-        levels.insert(0, Level(nodes.index, nodes["log_backoff"].to_numpy(), grams.index, ratios))
-    return [level for level in levels if len(level.contexts)]
+        grown.append(above)
+    grams = reduce(DataFrame.unionByName, grown)
+    tested = store(_tested_nodes(grams))
+    parents = tested.select("context", "parent")
+    staying = [tested.where("diverges").select("context")]
+    for _ in range(depth - 1):
+        children = parents.join(staying[-1].hint("merge"), "context", "semi")
+        staying.append(children.selectExpr("parent AS context").distinct())
+    needed = reduce(DataFrame.union, staying)
+    nodes = store(tested.join(needed.hint("merge"), "context", "semi"))
+    own = grams.join(nodes.select("context", "log_backoff").hint("merge"), "context")
+    lift = F.log10(probability / F.col("inherited")) - F.col("log_backoff")
+    terms = nodes.select(F.lit(True), length, "context", "total", "log_backoff").union(
+        own.select(F.lit(False), length, "gram", count, lift)
+    )
+    return terms.toDF("is_node", "length", "key", "count", "gain")
+
+
+def collect_levels(tree: DataFrame) -> list[Level]:
+    """Bring rows of ``grow_tree`` into memory. With each row, the nodes above it must come too."""
+    levels = []
+    for _, rows in tree.toArrow().to_pandas().astype({"key": np.uint64}).groupby("length"):
+        gains = rows.set_index("key")["gain"]
+        nodes, grams = gains[rows["is_node"].to_numpy()], gains[~rows["is_node"].to_numpy()]
+        levels.append(Level(nodes.index, nodes.to_numpy(), grams.index, grams.to_numpy()))
+    return levels
 
 
 def log_ratios(tree: list[Level], tokens: Ragged) -> np.ndarray:
@@ -85,21 +119,25 @@ def log_ratios(tree: list[Level], tokens: Ragged) -> np.ndarray:
         nodes = level.contexts.get_indexer(contexts[places])
         places, nodes = places[nodes >= 0], nodes[nodes >= 0]
         own = level.grams.get_indexer(grams[places])
-        inherited = ratios[places] + level.log_backoffs[nodes]
-        ratios[places] = np.where(own >= 0, level.log_ratios[own], inherited)
+        ratios[places] += level.log_backoffs[nodes]
+        ratios[places[own >= 0]] += level.log_lifts[own[own >= 0]]
     return ratios
 
 
-def _tested_nodes(grams: pd.DataFrame) -> pd.DataFrame:
+def _tested_nodes(grams: DataFrame) -> DataFrame:
     """Per context: the factor on its parent's other probabilities, and the divergence test."""
-    terms = grams["probability"] * np.log(grams["probability"] / grams["inherited"])
-    sums = dict.fromkeys(["probability", "inherited", "term", "freedom"], "sum")
-    by_context = grams.assign(term=terms, freedom=1).groupby("context")
-    nodes = by_context.agg({"parent": "first", "total": "first", **sums})
-    backoff = (1 - nodes["probability"]) / (1 - nodes["inherited"])
-    divergence = nodes["term"] + (1 - nodes["probability"]) * np.log(backoff)
+    probability, left, freedom = F.col("probability"), F.col("left"), F.col("freedom")
+    keys = ("length", "context", "parent", "total")
+    nodes = grams.groupBy(*keys).agg(
+        (1 - F.sum(probability)).alias("left"),
+        (1 - F.sum("inherited")).alias("left_above"),
+        F.sum(probability * F.log(probability / F.col("inherited"))).alias("term"),
+        F.count("*").alias("freedom"),
+    )
+    backoff = left / F.col("left_above")
+    divergence = F.col("term") + left * F.log(backoff)
     # By chance alone, 2 * total * divergence is chi-squared with so many degrees of freedom.
-    variance = 2 / (9 * nodes["freedom"])
-    critical = nodes["freedom"] * (1 - variance + SIGNIFICANCE * np.sqrt(variance)) ** 3
-    diverges = 2 * nodes["total"] * divergence > critical
-    return nodes.assign(log_backoff=np.log10(backoff), diverges=diverges)
+    variance = 2 / (9 * freedom)
+    critical = freedom * (1 - variance + SIGNIFICANCE * F.sqrt(variance)) ** 3
+    diverges = 2 * F.col("total") * divergence > critical
+    return nodes.select(*keys, F.log10(backoff).alias("log_backoff"), diverges.alias("diverges"))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,3 +48,26 @@ def materialize_counted(rows: DataFrame, weight: Column | int = 1) -> tuple[Data
     written = Observation()
     table = materialize(rows.observe(written, F.sum(F.lit(weight)).alias("total")))
     return table, written.get["total"] or 0
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for steps on the way: the checkpoints it wrote go when the block ends.
+
+    Within the block, Spark also frees a query's own shuffle files as soon as that query has ended.
+    """
+    written = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = materialize(rows)
+        written.append(table._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        return table
+
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, True)
+    try:
+        yield store
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

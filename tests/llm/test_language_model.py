@@ -86,5 +86,17 @@ def test_base_scores_come_from_exact_counts_of_all_tokens(spark, learned_rows):
     assert all(-math.inf < row[4] <= 0 for row in scored)
 
 
+def test_a_phrase_is_learned_however_small_its_share_of_the_corpus(spark, training):
+    phrase = "one two three four five"
+    learned = corpus(spark, enumerate([*training, *[phrase] * 8]))
+    texts = [phrase, "w1 one two w2", "", *training[:20]]
+    whole, split = (fit_language_model(learned, min_share=share) for share in (2e-6, 0.04))
+    scored = score_documents(corpus(spark, enumerate(texts)), split)
+    _, base, score = np.array(tuples(scored, "doc_id", "base_score", "score")).T
+    assert score[0] > base[0] + 10
+    tokens = split_words(pa.array(texts)).hashes().appended(END)
+    assert score - base == pytest.approx(tokens.sums(log_ratios(whole.tree, tokens)))
+
+
 def test_an_empty_table_has_no_scores(spark, model):
     assert score_documents(corpus(spark, []), model).collect() == []
