@@ -1,9 +1,9 @@
 """Packing documents into training sequences, each next to the ones that share its words.
 
-The corpus is dealt into shards of a few megabytes. Each shard gets a BM25 inverted index, with
-document frequencies from the whole corpus. A seed document opens a window, and its best unused
-neighbours fill it. The document that crosses the window's end is cut there, and is the seed of the
-next one, so only a shard's last window has room left.
+Every document asks a BM25 index of the whole corpus for its best neighbour, and the corpus is cut
+along those links into shards of a few megabytes. In a shard, a seed document opens a window, and
+its best unused neighbours there fill it. The document that crosses the window's end is cut there,
+and is the seed of the next one, so only a shard's last window has room left.
 """
 
 from __future__ import annotations
@@ -29,9 +29,17 @@ from shelfwright.llm.corpus import (
     text_portions,
 )
 from shelfwright.llm.encoding import shared_encoder
+from shelfwright.llm.neighbours import (
+    BLOCK_DOCUMENTS,
+    BLOCKS_SCHEMA,
+    Block,
+    best_neighbours,
+    neighbourly_shards,
+)
 from shelfwright.llm.words import BY_PUNCTUATION, split_words, utf8
 from shelfwright.operators.skew import task_count
 from shelfwright.operators.tasks import ArrowBatches
+from shelfwright.workspace import materialize, temporary_tables
 
 # Terms are words, hashed to this many bits.
 TERM_BITS = 22
@@ -42,6 +50,8 @@ STOP_SHARE, STOP_DOCUMENTS = 0.05, 50
 SHARD_BYTES = 4 * 1024 * 1024
 # For the size of a shard, a document counts as its text and this many bytes.
 ROW_BYTES = 512
+# Up to this many documents, their shards are broadcast, which saves one shuffle of the texts.
+BROADCAST_ROWS = 1_000_000
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, "
@@ -74,7 +84,7 @@ class Bm25Index:
         sizes = np.diff(firsts, append=len(postings))
         lists = np.empty(len(postings), np.int64)
         lists[postings] = np.repeat(np.arange(len(firsts)), sizes)
-        self._firsts, self._sizes = firsts, sizes
+        self._terms, self._firsts, self._sizes = by_term[firsts] >> 32, firsts, sizes
         self._queries = Ragged(lists, terms.bounds).where(sizes[lists] > 1)
 
     def scores(self, seed: int) -> np.ndarray:
@@ -84,6 +94,10 @@ class Bm25Index:
         size = len(self._queries.bounds) - 1
         return np.bincount(self._documents[postings], self._weights[postings], size)
 
+    def block(self, nodes: np.ndarray) -> Block:
+        """The index in the form in which other shards ask it, its documents named by ``nodes``."""
+        return Block(nodes, self._terms, self._sizes, self._documents, self._weights)
+
 
 def pack_with_neighbours(
     docs: DataFrame,
@@ -121,11 +135,10 @@ def pack_with_neighbours(
             yield _cut(shard["doc_id"].take(order), ids, window, sequence_id)
             sequence_id += math.ceil(len(ids.values) / window)
 
-    shards, tasks = max(1, math.ceil(statistics.size / shard_bytes)), task_count(spark)
+    shards = max(1, math.ceil(statistics.size / shard_bytes))
     dealt = (
-        ids_and_texts(docs)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards).cast("int"))
-        .repartitionById(min(shards, tasks), "shard")
+        _with_shards(ids_and_texts(docs), shared, shards, shard_bytes)
+        .repartitionById(min(shards, task_count(spark)), "shard")
         .sortWithinPartitions("shard", "doc_id", "text")
     )
     return map_texts(dealt, pack, StructType.fromDDL(PIECES_SCHEMA))
@@ -174,6 +187,42 @@ def retrieval_order(index: Bm25Index, lengths: list[int], window: int) -> np.nda
     return np.array(order)
 
 
+def _with_shards(
+    docs: DataFrame, statistics: Callable[[], TermStatistics], shards: int, shard_bytes: int
+) -> DataFrame:
+    """Add each row's ``shard``, which follows from its best neighbour in the whole corpus."""
+    if shards == 1:
+        return docs.withColumn("shard", F.lit(0))
+
+    def index(batches: ArrowBatches) -> ArrowBatches:
+        number = 0
+        for group in sorted_groups(batches, ["group"], limit=4 * shard_bytes):
+            number = max(number, group["group"][0].as_py() << 32)
+            step = math.ceil(len(group) / math.ceil(len(group) / BLOCK_DOCUMENTS))
+            for start in range(0, len(group), step):
+                rows = group[start : start + step]
+                block = Bm25Index(rows["text"], statistics()).block(rows["node"].to_numpy())
+                yield block.to_row(number)
+                number += 1
+
+    spark = docs.sparkSession
+    named = docs.withColumn("node", F.xxhash64("doc_id", "text"))
+    grouped = (
+        named.select("node", "text", F.pmod("node", shards).cast("int").alias("group"))
+        .repartitionById(min(shards, task_count(spark)), "group")
+        .sortWithinPartitions("group", "node")
+    )
+    # At its full size, a huge document would leave the shards after its own empty.
+    size = F.least(F.octet_length("text") + ROW_BYTES, F.lit(math.ceil(shard_bytes / 4)))
+    with temporary_tables(spark) as store:
+        blocks = store(map_texts(grouped, index, StructType.fromDDL(BLOCKS_SCHEMA)))
+        sizes = named.groupBy("node").agg(F.sum(size).alias("size"))
+        nodes = sizes.join(best_neighbours(blocks), "node", "left")
+        places = materialize(neighbourly_shards(nodes, shards, store))
+    strategy = "broadcast" if places.count() <= BROADCAST_ROWS else "merge"
+    return named.join(places.hint(strategy), "node").drop("node")
+
+
 def _by_portions(function: Callable[[pa.Array], Ragged], texts: pa.Array) -> Ragged:
     """``function(texts)``, with the working memory of a single portion."""
     lists = [function(texts[portion]).to_lists() for portion in text_portions(texts)]

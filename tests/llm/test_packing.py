@@ -7,11 +7,13 @@ from collections import Counter
 from itertools import groupby, pairwise
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfwright.llm import packing
 from shelfwright.llm.encoding import tokenizer_path
+from shelfwright.llm.neighbours import cross_scores
 from tests.llm.support import corpus, library_ids, odd_rows, prose, unpacked
 from tests.support import dicts, settings, tuples
 
@@ -78,6 +80,43 @@ def test_windows_are_filled_from_the_seeds_topic(spark):
     assert sum(one % 8 == other % 8 for one, other in pairwise(order)) > 0.9 * len(order)
 
 
+def test_documents_share_a_shard_with_their_best_neighbour_in_the_whole_corpus(spark):
+    random = Random(9)
+    texts = [
+        prose(random, 12, 30).replace("w", f"t{n % 100}x") + " " + prose(random, 8, 900)
+        for n in range(600)
+    ]
+    words = [Counter(text.split()) for text in texts]
+    holders = Counter(word for own in words for word in own)
+
+    def score(seed, other):
+        shared = ((holders[word], words[other][word]) for word in words[seed] & words[other])
+        return sum(math.log(601 / (n + 0.5)) * times * 2.2 / (times + 1.2) for n, times in shared)
+
+    pieces = dicts(pack(corpus(spark, enumerate(texts)), 512, shard_bytes=32_000))
+    shard = {piece["doc_id"]: piece["sequence_id"] >> 32 for piece in pieces}
+    sizes = Counter(shard.values())
+    assert len(sizes) >= 12 and max(sizes.values()) < 60
+    seeds = range(0, 600, 3)
+    best = {n: max(shard.keys() - {n}, key=lambda other: score(n, other)) for n in seeds}
+    assert sum(shard[n] == shard[best[n]] for n in seeds) >= 0.9 * len(seeds)
+
+
+def test_scores_between_two_blocks_are_those_of_one_index(spark):
+    random = Random(10)
+    texts = [prose(random, random.randrange(40), 800) for _ in range(150)]
+    statistics = packing.term_statistics(corpus(spark, enumerate(texts)))
+    whole = packing.Bm25Index(pa.array(texts), statistics)
+    expected = np.array([whole.scores(seed) for seed in range(150)])
+    one, other = (
+        packing.Bm25Index(pa.array(texts[part]), statistics).block(np.arange(150)[part])
+        for part in (slice(30), slice(30, None))
+    )
+    forth, back = cross_scores(one, other)
+    assert forth == pytest.approx(expected[:30, 30:], rel=1e-5)
+    assert back == pytest.approx(expected[30:, :30], rel=1e-5)
+
+
 def test_a_row_that_is_repeated_very_often_is_packed_in_several_indexes(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         pieces = in_order(pack(corpus(spark, [(None, "the same")] * 500), 10**6, shard_bytes=500))
