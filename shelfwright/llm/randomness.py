@@ -22,6 +22,8 @@ ALPHABETS = {
     "decimal": DIGITS,
     "hex": DIGITS + "abcdef",
     "upperhex": DIGITS + "ABCDEF",
+    "lower": LOWER,
+    "upper": UPPER,
     "base32": UPPER + "234567",
     "base36": DIGITS + LOWER,
     "upper36": DIGITS + UPPER,
@@ -30,6 +32,8 @@ ALPHABETS = {
     "base64url": "-_" + DIGITS + UPPER + LOWER,
     "mixed": "+/-_" + DIGITS + UPPER + LOWER,
 }
+# The vowels, and the half of the alphabet that languages in Latin script use most.
+VOWELS, COMMON_LETTERS = "aeiou", "aeioucdhlnrst"
 # For the chi-squared test, neighbouring symbols are pooled until a cell expects this many.
 EXPECTED_PER_CELL = 4
 # P-values are counted on a grid with this many steps to each halving.
@@ -46,7 +50,11 @@ def inferred_encoding(token: Column) -> Column:
 
 
 def randomness_p_value(token: Column, encoding: Column) -> Column:
-    """The three tests' p-values, combined by Fisher's method. A low one says: not random."""
+    """The three tests' p-values, combined by Fisher's method. A low one says: not random.
+
+    Those tests hardly tell a word from random letters of one case. Such tokens also take the
+    spelling test, and get twice the lower of the two p-values.
+    """
     alphabet = F.create_map(*(F.lit(text) for pair in ALPHABETS.items() for text in pair))[encoding]
     symbols = F.length(alphabet)
 
@@ -54,8 +62,12 @@ def randomness_p_value(token: Column, encoding: Column) -> Column:
         tests = (uniformity_p_value, runs_p_value, serial_p_value)
         return -sum(F.log(test(codes, symbols)) for test in tests)
 
-    total = let(F.transform(F.split(token, ""), lambda c: F.position(c, alphabet) - 1), surprise)
-    return let(total, lambda x: F.exp(-x) * (1 + x + x * x / 2))
+    def combined(codes: Column) -> Column:
+        fisher = let(surprise(codes), lambda x: F.exp(-x) * (1 + x + x * x / 2))
+        of_letters = 2 * F.least(fisher, spelling_p_value(codes), F.lit(0.5))
+        return F.when(encoding.isin("lower", "upper"), of_letters).otherwise(fisher)
+
+    return let(F.transform(F.split(token, ""), lambda c: F.position(c, alphabet) - 1), combined)
 
 
 def uniformity_p_value(codes: Column, symbols: Column) -> Column:
@@ -90,6 +102,19 @@ def serial_p_value(codes: Column, symbols: Column) -> Column:
     return 2 * _normal_tail(F.abs(products) / variance / F.sqrt(F.size(codes) - 1))
 
 
+def spelling_p_value(codes: Column) -> Column:
+    """Are common letters, and turns between vowel and consonant, more frequent than by chance?"""
+    vowels, common = (list(map(LOWER.index, letters)) for letters in (VOWELS, COMMON_LETTERS))
+    length, share = F.size(codes), len(VOWELS) / len(LOWER)
+    turns = _over_steps(codes, lambda a, b: (a.isin(vowels) != b.isin(vowels)).cast("int"))
+    surplus = 2 * F.size(F.filter(codes, lambda code: code.isin(common))) - length
+    chance = 2 * share * (1 - share)
+    # A turn depends on the next one, and on whether its two letters are common.
+    of_turns = (length - 1) * chance * (1 - chance) + (length - 2) * chance * (1 - 2 * chance)
+    variance = length + of_turns + 4 * (length - 1) * share * (1 - 2 * share)
+    return _normal_tail((surplus + turns - (length - 1) * chance) / F.sqrt(variance))
+
+
 def discovery_cutoffs(tests: DataFrame, rate: float) -> DataFrame:
     """Per ``band`` of ``tests``, the ``cutoff`` up to which a ``p_value`` is a discovery.
 

@@ -42,13 +42,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     Offsets count code points from 0, ends are exclusive, and spans are ordered by start and then
     as in ``SHAPES``. Every match of a shape is a span; the part to hide begins at ``value_start``.
-    Beyond those, long tokens go through the randomness battery of their encoding. A token that is
-    discovered not to be random is cleared, and any other is a span of kind ``random_<encoding>``
-    unless it is the value of a shape.
+    Beyond those, every match of ``TOKEN`` goes through the randomness battery of its encoding. A
+    token that is discovered not to be random is cleared, and any other is a span of kind
+    ``random_<encoding>`` unless it is the value of a shape.
 
     Short tokens give little evidence and long ones much, so each doubling of length gets its own
     cutoff, from all distinct tokens of the corpus. In each, the expected share of truly random
-    tokens among the cleared ones is at most ``false_discovery_rate``.
+    tokens among the cleared ones is at most ``false_discovery_rate``. Tokens that could be words
+    have cutoffs of their own, so that a wealth of long words does not clear more of the other keys.
 
     A null or empty text has no spans, and a long one is scanned whole. Every input row gives one
     row, also if it is repeated or its ``doc_id`` is null. An empty table gives none. Other columns
@@ -56,7 +57,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """
     found = materialize(_scan(ids_and_texts(docs)))
     tokens = found.select(F.inline("tokens")).select("band", "identity", "p_value").distinct()
-    # There is one band for each bit of a length.
+    # There are two bands for each bit of a length.
     by_band = discovery_cutoffs(tokens, false_discovery_rate).collect()
     cutoffs = F.create_map(*(F.lit(value) for row in [(0, 0.0), *by_band] for value in row))
 
@@ -89,12 +90,11 @@ def _scan(docs: DataFrame) -> DataFrame:
     matched = docs.withColumns({kind: matches(shape) for kind, shape in SHAPES.items()})
     matched = matched.withColumn("runs", matches(TOKEN))
     shaped = (only_if(F.size(kind) > 0, spans(rank, kind)) for rank, kind in enumerate(SHAPES))
-    tokens = F.filter(_located(F.col("runs"), TOKEN), lambda run: run["value"].rlike(UNLIKE_A_WORD))
-    has_tokens = F.exists("runs", lambda run: run.rlike(UNLIKE_A_WORD))
+    tokens = _located(F.col("runs"), TOKEN)
     return matched.select(
         "doc_id",
         F.concat(*shaped).alias("shaped"),
-        only_if(has_tokens, F.transform(tokens, _tested)).alias("tokens"),
+        only_if(F.size("runs") > 0, F.transform(tokens, _tested)).alias("tokens"),
     )
 
 
@@ -132,17 +132,29 @@ def _running_sums(numbers: Column) -> Column:
 
 def _tested(token: Column) -> Column:
     value = token["value"]
+    family = F.when(value.rlike(UNLIKE_A_WORD), 1).otherwise(-1)
 
-    def verdict(encoding: Column) -> Column:
+    def verdict(symbols: Column, encoding: Column) -> Column:
         return F.struct(
             *(token[name].alias(name) for name in ("start", "value_start", "end")),
             encoding.alias("encoding"),
-            F.length(F.bin(F.length(value))).alias("band"),
+            (family * F.length(F.bin(F.length(value)))).alias("band"),
             F.xxhash64(value).alias("identity"),
-            randomness_p_value(value, encoding).alias("p_value"),
+            randomness_p_value(symbols, encoding).alias("p_value"),
         )
 
-    return let(inferred_encoding(value), verdict)
+    def judged(symbols: Column) -> Column:
+        return let(inferred_encoding(symbols), lambda encoding: verdict(symbols, encoding))
+
+    return let(_telling_symbols(value), judged)
+
+
+def _telling_symbols(token: Column) -> Column:
+    """The whole token; but of what could be words, just the letters, in one case."""
+    letters = F.regexp_replace(token, "[^A-Za-z]", "")
+    like_words = ~token.rlike(UNLIKE_A_WORD) & (2 * F.length(letters) > F.length(token))
+    in_one_case = F.when(token.rlike("[a-z]"), F.lower(letters)).otherwise(letters)
+    return F.when(like_words, in_one_case).otherwise(token)
 
 
 def _ranked_span(place: Column, rank: int, kind: Column) -> Column:

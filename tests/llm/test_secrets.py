@@ -73,6 +73,19 @@ def test_random_tokens_are_flagged_and_patterned_ones_cleared(spark):
     ]
 
 
+def test_keys_of_letters_in_one_case_are_flagged_and_long_words_cleared(spark):
+    random = Random(5)
+    # These keys are made up for the test.
+    cases = (randomness.LOWER, randomness.UPPER)
+    keys = ["".join(random.choices(case, k=16)) for case in cases * 50]
+    words = ["internationalization", "RESPONSIBILITIES", "Characterization", "state-of-the-art"]
+    words += ["telecommunications", "UNCHARACTERISTICALLY", "z" * 16, "-" * 20]
+    found = tuples(secrets.find_secrets(corpus(spark, enumerate(keys))))
+    assert sum([(s["start"], s["end"]) for s in spans] == [(0, 16)] for _, spans in found) >= 97
+    found = tuples(secrets.find_secrets(corpus(spark, enumerate([*words, keys[0]]))))
+    assert [number for number, spans in found if spans] == [len(words)]
+
+
 @pytest.mark.parametrize(
     ("test", "codes"),
     [
