@@ -45,8 +45,6 @@ from shelfwright.workspace import materialize, temporary_tables
 TERM_BITS = 22
 # BM25's usual constants: k1 for the saturation of a term's count, and b for document length.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-# A stop word is in more than this share of all documents, and in more than this many.
-STOP_SHARE, STOP_DOCUMENTS = 0.05, 50
 SHARD_BYTES = 4 * 1024 * 1024
 # For the size of a shard, a document counts as its text and this many bytes.
 ROW_BYTES = 512
@@ -60,7 +58,7 @@ PIECES_SCHEMA = (
 
 
 class TermStatistics(NamedTuple):
-    """What BM25 needs to know of the whole corpus. The ``rarity`` of a stop word is zero."""
+    """What BM25 needs to know of the whole corpus."""
 
     rarity: np.ndarray
     mean_length: float
@@ -72,7 +70,7 @@ class Bm25Index:
 
     def __init__(self, texts: pa.Array, statistics: TermStatistics) -> None:
         words = _by_portions(_terms, texts)
-        terms, counts = words.where(statistics.rarity[words.values] > 0).distinct()
+        terms, counts = words.distinct()
         documents = terms.owners()
         stretch = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * words.lengths / statistics.mean_length
         saturated = counts * (SATURATION + 1) / (counts + SATURATION * stretch[documents])
@@ -162,8 +160,9 @@ def term_statistics(docs: DataFrame) -> TermStatistics:
 
     table = corpus_counts(docs, 2**TERM_BITS + 3, count)
     holders, (documents, words, text_bytes) = table[:-3], table[-3:].tolist()
-    rarity = np.log((documents + 1) / (holders.astype(np.float32) + 0.5))
-    rarity[holders > max(STOP_SHARE * documents, STOP_DOCUMENTS)] = 0
+    # This form stays above zero in 32 bits, even for a term that every document has.
+    lacking = (documents - holders).astype(np.float32)
+    rarity = np.log1p((lacking + 0.5) / (holders.astype(np.float32) + 0.5))
     mean_length = words / documents if words else 1.0
     return TermStatistics(rarity, mean_length, text_bytes + ROW_BYTES * documents)
 

@@ -69,7 +69,7 @@ def test_the_index_gives_the_bm25_scores_of_the_whole_corpus(spark):
         times, stretch = own.count(word), 0.25 + 0.75 * len(own) / mean_length
         return math.log(91 / (holders[word] + 0.5)) * times * 2.2 / (times + 1.2 * stretch)
 
-    expected = [sum(weight(word, own) for word in set(words[0]) - {"the"}) for own in words[1:20]]
+    expected = [sum(weight(word, own) for word in set(words[0])) for own in words[1:20]]
     assert index.scores(0)[1:] == pytest.approx(expected, rel=1e-5) and any(expected)
 
 
@@ -117,6 +117,12 @@ def test_scores_between_two_blocks_are_those_of_one_index(spark):
     assert back == pytest.approx(expected[30:, :30], rel=1e-5)
 
 
+def test_documents_that_share_only_frequent_words_are_neighbours(spark):
+    rows = [(n, ("red green blue", "one two three")[n % 2]) for n in range(200)]
+    order = [p["doc_id"] for p in in_order(pack(corpus(spark, rows), 101)) if p["start"] == 0]
+    assert sum(one % 2 == other % 2 for one, other in pairwise(order)) > 0.9 * len(order)
+
+
 def test_a_row_that_is_repeated_very_often_is_packed_in_several_indexes(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         pieces = in_order(pack(corpus(spark, [(None, "the same")] * 500), 10**6, shard_bytes=500))
