@@ -117,6 +117,22 @@ def test_scores_between_two_blocks_are_those_of_one_index(spark):
     assert back == pytest.approx(expected[30:, :30], rel=1e-5)
 
 
+def test_texts_of_one_vocabulary_and_length_are_indexed_together(spark):
+    random = Random(11)
+    texts = [
+        ("the the the ", "der der der ")[n % 2] + prose(random, (5, 200)[n // 2 % 2])
+        for n in range(800)
+    ]
+    docs = corpus(spark, enumerate(texts))
+    named = docs.selectExpr("xxhash64(doc_id, text) AS node", "text")
+    grouped = packing.like_with_like(named, packing.term_statistics(docs).rarity, 20, 10_000)
+    rows = tuples(grouped, "group", "text")
+    assert sorted(text for _, text in rows) == sorted(texts)
+    assert {group for group, _ in rows} == set(range(20))
+    # Only the groups at the three borders between the four kinds are mixed.
+    assert len({(group, text[:3], len(text) > 500) for group, text in rows}) <= 20 + 3
+
+
 def test_documents_that_share_only_frequent_words_are_neighbours(spark):
     rows = [(n, ("red green blue", "one two three")[n % 2]) for n in range(200)]
     order = [p["doc_id"] for p in in_order(pack(corpus(spark, rows), 101)) if p["start"] == 0]
