@@ -8,9 +8,11 @@ tables. Their frequent parts are broadcast, and the rest is reached by joins.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +20,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwright.llm.arrays import Ragged, mix
+from shelfwright.llm.arrays import Ragged, cells, mix
 from shelfwright.llm.corpus import (
-    array_function,
+    SIEVE_BITS,
     hash_sieve,
-    ids_and_texts,
-    in_portions,
     map_portions,
+    map_texts,
     per_worker,
+    whole_text,
 )
 from shelfwright.llm.suffix_tree import (
     END,
@@ -45,8 +48,12 @@ from shelfwright.workspace import materialize, temporary_tables
 PSEUDO_COUNT = 0.1
 # Counts are added up within portions of this size before they leave Python.
 COUNTING_BYTES = 4 * 1024 * 1024
+# One task adds up a stripe of the hashes, and there is a stripe for so many bytes of text.
+STRIPE_BYTES = 16 * 1024 * 1024
 # Rare sequences meet the tree in this many joins, so that only one's shuffle is on disk at a time.
 JOIN_PASSES = 3
+# Against a large tree, documents are scored in up to this many lots, one on disk at a time.
+MOST_SCORING_PASSES = 12
 
 
 class LanguageModel(NamedTuple):
@@ -69,8 +76,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all whole texts, with contexts of up to ``depth`` tokens.
 
-    A first pass counts sequences in hashed cells, which overstates but never misses one. A second
-    counts exactly all tokens, and the sequences whose cells reach ``min_count``. What makes up
+    All tokens and sequences are counted exactly. They are dealt by hash into ``depth + 1`` passes,
+    so the shuffle that is on disk holds about one entry for each token at most. What makes up
     ``min_share`` of all tokens is held in memory; that share has no effect on any score.
 
     A null text is an empty one, repeated rows count each time, and no rows give a model that knows
@@ -81,7 +88,7 @@ def fit_language_model(
     count = F.col("count")
     ends = F.when(F.col("token") == int(np.uint64(END).view(np.int64)), count)
     with temporary_tables(docs.sparkSession) as store:
-        counts = store(_exact_counts(docs, depth, min_count))
+        counts = _exact_counts(docs, depth, min_count, store)
         vocabulary = materialize(counts.where("length = 0").selectExpr("gram AS token", "count"))
         sizes = vocabulary.agg(F.sum(count), F.count(count), F.sum(ends)).first()
         tokens, distinct, texts = (size or 0 for size in sizes)
@@ -139,9 +146,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "doc_id long, n_tokens long, n_known long, base_score double, gain double, "
         "token array<long>, times array<int>, key array<long>, repeats array<int>"
     )
-    numbered = map_portions(docs, score, schema).withColumn("row", F.monotonically_increasing_id())
-    with temporary_tables(docs.sparkSession) as store:
-        return materialize(_with_rare_parts(store(numbered), model, store))
+    passes, lots = _scoring_passes(branches.count()), []
+    for number in range(passes):
+        lot = docs.where(F.pmod(F.xxhash64("doc_id", "text"), passes) == number)
+        scored = map_portions(lot, score, schema).withColumn("row", F.monotonically_increasing_id())
+        with temporary_tables(docs.sparkSession) as store:
+            lots.append(materialize(_with_rare_parts(store(scored), model, store)))
+    return reduce(DataFrame.union, lots)
 
 
 def _with_rare_parts(
@@ -206,53 +217,75 @@ def _sequences(tokens: Ragged, depth: int) -> Ragged:
     return Ragged(np.column_stack([tokens.values, *grams]).ravel(), tokens.bounds * (depth + 1))
 
 
-def _exact_counts(docs: DataFrame, depth: int, min_count: int) -> DataFrame:
+def _scoring_passes(keys: int) -> int:
+    """The more keys fill the sieve, the more of a text's sequences pass it and go to disk."""
+    filled = 1 - math.exp(-2 * keys / 2**SIEVE_BITS)
+    return max(1, round(MOST_SCORING_PASSES * filled))
+
+
+def _exact_counts(
+    docs: DataFrame, depth: int, min_count: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The counts of all tokens and of the grams that reach ``min_count``."""
+    text_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    stripes, passes = max(cores, math.ceil(text_bytes / STRIPE_BYTES)), depth + 1
+    schema = StructType.fromDDL("length long, context long, shorter long, count long, gram long")
+
+    def add_up(batches: ArrowBatches) -> ArrowBatches:
+        held = defaultdict(list)
+        for batch in batches:
+            for length, *blobs in zip(*(batch[name].to_pylist() for name in schema.names[:4])):
+                held[length].append(blobs)
+        for length in list(held):
+            columns = map(b"".join, zip(*held.pop(length)))
+            contexts, shorter, counts = map(np.frombuffer, columns, ("u8", "u8", "u4"))
+            grams = gram_hashes(contexts, shorter) if length else shorter
+            equal = _equal_hashes(grams)
+            totals = equal.sums(counts[equal.values])
+            wanted = totals >= (min_count if length else 1)
+            examples = equal.values[equal.bounds[:-1][wanted]]
+            found = contexts[examples], shorter[examples], totals[wanted], grams[examples]
+            signed = (column.view(np.int64) for column in found)
+            yield pa.record_batch([np.full(len(examples), length), *signed], schema.names)
+
+    def counted(number: int) -> DataFrame:
+        partial_counts = map_portions(
+            docs,
+            lambda portion: _count_grams(_tokens(portion["text"]), depth, stripes, passes, number),
+            "stripe int, length long, context binary, shorter binary, count binary",
+            COUNTING_BYTES,
+        )
+        return store(map_texts(partial_counts.repartitionById(stripes, "stripe"), add_up, schema))
 
-    def all_grams(batches: ArrowBatches) -> Iterator[np.ndarray]:
-        for portion in in_portions(batches, COUNTING_BYTES):
-            levels = contexts_and_grams(_tokens(portion["text"]), depth)
-            yield np.concatenate([grams for _, grams in levels])
-
-    def hashed(contexts: pa.Array, shorter: pa.Array) -> pa.Array:
-        return pa.array(gram_hashes(_unsigned(contexts), _unsigned(shorter)).view(np.int64))
-
-    promising = hash_sieve(ids_and_texts(docs), all_grams, min_count)
-    keys = ("length", "context", "shorter")
-    partial_counts = map_portions(
-        docs,
-        lambda portion: _count_grams(_tokens(portion["text"]), promising, depth),
-        ", ".join(f"{name} long" for name in (*keys, "count")),
-        COUNTING_BYTES,
-    )
-    is_token = F.col("length") == 0
-    summed = partial_counts.groupBy(*keys).agg(F.sum("count").alias("count"))
-    wanted = summed.where(is_token | (F.col("count") >= min_count))
-    gram = F.when(is_token, F.col("shorter")).otherwise(array_function(hashed, "long")(*keys[1:]))
-    return wanted.withColumn("gram", gram)
+    return reduce(DataFrame.union, map(counted, range(passes))).coalesce(stripes)
 
 
 def _count_grams(
-    tokens: Ragged, promising: Callable[[np.ndarray], np.ndarray], depth: int
+    tokens: Ragged, depth: int, stripes: int, passes: int, number: int
 ) -> pa.RecordBatch:
-    """Count all tokens, and each gram that is promising, as are all its parts."""
-
-    def counted(length: int, places: np.ndarray, *hashes: np.ndarray) -> pa.RecordBatch:
-        codes, distinct = pd.factorize(hashes[0][places])
-        example = np.empty(len(distinct), np.int64)
-        example[codes] = places
-        # Rows compress better in the shuffle where equal contexts lie together.
-        order = np.argsort(hashes[1][example])
-        keys = [column[example[order]].view(np.int64) for column in hashes[1:]]
-        columns = [np.full(len(distinct), length), *keys, np.bincount(codes)[order]]
-        return pa.record_batch(columns, ["length", "context", "shorter", "count"])
-
-    shorter, places = tokens.values, np.arange(len(tokens.values))
-    batches = [counted(0, places, shorter, np.zeros_like(shorter), shorter)]
-    for length, (contexts, grams) in enumerate(contexts_and_grams(tokens, depth), 1):
-        has_context = np.zeros(len(grams) + 1, bool)
-        has_context[places + 1] = has_context[tokens.bounds] = True
-        places = places[has_context[places] & promising(grams[places])]
-        batches.append(counted(length, places, grams, contexts, shorter))
+    """Count the tokens and grams of one pass, into a row of arrays for each stripe and length."""
+    batches, shorter = [], tokens.values
+    levels = chain([(np.zeros_like(shorter), shorter)], contexts_and_grams(tokens, depth))
+    for length, (contexts, grams) in enumerate(levels):
+        # The low bits of a hash choose its pass, and the high bits its stripe.
+        places = np.flatnonzero(grams.astype(np.uint16) // math.ceil(2**16 / passes) == number)
+        equal = _equal_hashes(grams[places])
+        examples = places[equal.values[equal.bounds[:-1]]]
+        cuts = np.searchsorted(cells(grams[examples], 32) * stripes >> 32, np.arange(stripes + 1))
+        arrays = contexts[examples], shorter[examples], equal.lengths.astype(np.uint32)
+        filled = np.flatnonzero(np.diff(cuts)).astype(np.int32)
+        blobs = (Ragged(values, np.unique(cuts)).to_binary() for values in arrays)
+        rows = [filled, np.full(len(filled), length), *blobs]
+        batches.append(pa.record_batch(rows, ["stripe", "length", "context", "shorter", "count"]))
         shorter = grams
     return pa.concat_batches(batches)
+
+
+def _equal_hashes(hashes: np.ndarray) -> Ragged:
+    """For each distinct hash, in ascending order, the places that have it."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    is_bound = np.ones(len(hashes) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_bound[1:-1])
+    return Ragged(order, np.flatnonzero(is_bound))

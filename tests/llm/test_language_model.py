@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfwright.llm import language_model
 from shelfwright.llm.language_model import fit_language_model, score_documents
-from shelfwright.llm.suffix_tree import END, log_ratios
+from shelfwright.llm.suffix_tree import END, contexts_and_grams, log_ratios
 from shelfwright.llm.words import split_words
+from shelfwright.workspace import materialize
 from tests.llm.support import corpus, odd_rows, prose, words_of
 from tests.support import dicts, tuples
 
@@ -98,5 +100,39 @@ def test_a_phrase_is_learned_however_small_its_share_of_the_corpus(spark, traini
     assert score - base == pytest.approx(tokens.sums(log_ratios(whole.tree, tokens)))
 
 
+def test_sequences_are_counted_exactly_in_passes_of_like_size(spark, training):
+    texts = [*training, *[prose(Random(2), 300)] * 5, *[prose(Random(3), 300)] * 4]
+    Random(4).shuffle(texts)
+    tokens = split_words(pa.array(texts)).hashes().appended(END)
+    levels = [tokens.values, *(grams for _, grams in contexts_and_grams(tokens, 3))]
+    expected = [
+        (length, gram, count)
+        for length, grams in enumerate(levels)
+        for gram, count in Counter(grams.view(np.int64).tolist()).items()
+        if length == 0 or count >= 5
+    ]
+    passes = []
+
+    def store(rows):
+        passes.append(materialize(rows))
+        return passes[-1]
+
+    counts = language_model._exact_counts(corpus(spark, enumerate(texts)), 3, 5, store)
+    assert sorted(tuples(counts, "length", "gram", "count")) == sorted(expected)
+    assert max(rows.count() for rows in passes) < 0.3 * len(expected)
+
+
+def test_a_large_tree_is_met_in_lots_that_change_no_score(spark, model, monkeypatch):
+    assert language_model._scoring_passes(1000) == 1 < language_model._scoring_passes(10**8)
+    docs = corpus(spark, odd_rows())
+
+    def scores():
+        return Counter(tuples(score_documents(docs, model).selectExpr("doc_id", "round(score, 4)")))
+
+    at_once = scores()
+    monkeypatch.setattr(language_model, "_scoring_passes", lambda keys: 2)
+    assert scores() == at_once
+
+
 def test_an_empty_table_has_no_scores(spark, model):
     assert score_documents(corpus(spark, []), model).collect() == []
