@@ -48,6 +48,8 @@ from shelfwright.workspace import materialize, temporary_tables
 PSEUDO_COUNT = 0.1
 # Counts are added up within portions of this size before they leave Python.
 COUNTING_BYTES = 4 * 1024 * 1024
+# Grams of one length are counted in this many passes, one on disk at a time.
+COUNTING_PASSES = 2
 # One task adds up a stripe of the hashes, and there is a stripe for so many bytes of text.
 STRIPE_BYTES = 16 * 1024 * 1024
 # Rare sequences meet the tree in this many joins, so that only one's shuffle is on disk at a time.
@@ -55,6 +57,8 @@ JOIN_PASSES = 3
 # Against a large tree, documents are scored in up to this many lots, one on disk at a time.
 MOST_SCORING_PASSES = 12
 
+Sieve = Callable[[np.ndarray], np.ndarray]
+
 
 class LanguageModel(NamedTuple):
     """``vocabulary`` has the ``count`` of every ``token``; ``common`` has the frequent ones.
@@ -76,9 +80,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all whole texts, with contexts of up to ``depth`` tokens.
 
-    All tokens and sequences are counted exactly. They are dealt by hash into ``depth + 1`` passes,
-    so the shuffle that is on disk holds about one entry for each token at most. What makes up
-    ``min_share`` of all tokens is held in memory; that share has no effect on any score.
+    All tokens, and all sequences that reach ``min_count``, are counted exactly. That is done in
+    passes, so the shuffle that is on disk holds about one entry for each token at most. What makes
+    up ``min_share`` of all tokens is held in memory; that share has no effect on any score.
 
     A null text is an empty one, repeated rows count each time, and no rows give a model that knows
     no token.
@@ -160,8 +164,10 @@ def _with_rare_parts(
 ) -> DataFrame:
     """Complete each row's scores from the model's tables, one join after another."""
     root = _root_probability(F.zeroifnull("count"), model.tokens, model.distinct_tokens)
+    # With ``row`` right behind the hash, these joins' shuffle files compress better.
     of_rare_tokens = store(
         scored.select("row", F.inline(F.arrays_zip("token", "times")))
+        .select("token", "row", "times")
         .join(model.vocabulary.hint("merge"), "token", "left")
         .groupBy("row")
         .agg(
@@ -172,6 +178,7 @@ def _with_rare_parts(
     gains = (
         store(
             scored.select("row", F.inline(F.arrays_zip("key", "repeats")))
+            .select("key", "row", "repeats")
             .join(model.branches.hint("merge"), "key")
             .where(F.pmod("key", JOIN_PASSES) == number)
             .groupBy("row")
@@ -204,10 +211,14 @@ def _unsigned(hashes: pa.Array) -> np.ndarray:
     return hashes.to_numpy().view(np.uint64)
 
 
+def _keys(batches: ArrowBatches) -> Iterator[np.ndarray]:
+    while several := list(islice(batches, 32)):
+        yield _unsigned(pa.concat_batches(several)["key"])
+
+
 def _two_probes(batches: ArrowBatches) -> Iterator[np.ndarray]:
     """Two hashes for each ``key``: far fewer strangers pass a sieve twice than once."""
-    while several := list(islice(batches, 32)):
-        keys = _unsigned(pa.concat_batches(several)["key"])
+    for keys in _keys(batches):
         yield np.concatenate([keys, mix(keys)])
 
 
@@ -226,10 +237,14 @@ def _scoring_passes(keys: int) -> int:
 def _exact_counts(
     docs: DataFrame, depth: int, min_count: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The counts of all tokens and of the grams that reach ``min_count``."""
+    """The counts of all tokens and of the grams that reach ``min_count``.
+
+    No gram is seen more often than its parts. So longer grams are counted after shorter ones, and
+    are shuffled only if both their context and their shorter gram may have reached the count.
+    """
     text_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    stripes, passes = max(cores, math.ceil(text_bytes / STRIPE_BYTES)), depth + 1
+    stripes = max(cores, math.ceil(text_bytes / STRIPE_BYTES))
     schema = StructType.fromDDL("length long, context long, shorter long, count long, gram long")
 
     def add_up(batches: ArrowBatches) -> ArrowBatches:
@@ -238,7 +253,7 @@ def _exact_counts(
             for length, *blobs in zip(*(batch[name].to_pylist() for name in schema.names[:4])):
                 held[length].append(blobs)
         for length in list(held):
-            columns = map(b"".join, zip(*held.pop(length)))
+            columns = [b"".join(column) for column in zip(*held.pop(length))]
             contexts, shorter, counts = map(np.frombuffer, columns, ("u8", "u8", "u4"))
             grams = gram_hashes(contexts, shorter) if length else shorter
             equal = _equal_hashes(grams)
@@ -249,39 +264,68 @@ def _exact_counts(
             signed = (column.view(np.int64) for column in found)
             yield pa.record_batch([np.full(len(examples), length), *signed], schema.names)
 
-    def counted(number: int) -> DataFrame:
+    def one_pass(lengths: list[int], parts: Sieve | None, number: int) -> DataFrame:
         partial_counts = map_portions(
             docs,
-            lambda portion: _count_grams(_tokens(portion["text"]), depth, stripes, passes, number),
+            lambda portion: _count_grams(_tokens(portion["text"]), lengths, parts, stripes, number),
             "stripe int, length long, context binary, shorter binary, count binary",
             COUNTING_BYTES,
         )
         return store(map_texts(partial_counts.repartitionById(stripes, "stripe"), add_up, schema))
 
-    return reduce(DataFrame.union, map(counted, range(passes))).coalesce(stripes)
+    def counted(lengths: list[int], parts: Sieve | None = None) -> DataFrame:
+        passes = (one_pass(lengths, parts, number) for number in range(COUNTING_PASSES))
+        return reduce(DataFrame.union, passes)
+
+    # Most of a corpus consists of frequent tokens, so a sieve of those would spare few pairs.
+    tables = [counted([0, 1])]
+    for length in range(2, depth + 1):
+        frequent = tables[-1].where(F.col("length") == length - 1).selectExpr("gram AS key")
+        tables.append(counted([length], hash_sieve(frequent.coalesce(stripes), _keys)))
+    return reduce(DataFrame.union, tables).coalesce(stripes)
 
 
 def _count_grams(
-    tokens: Ragged, depth: int, stripes: int, passes: int, number: int
+    tokens: Ragged, lengths: list[int], parts: Sieve | None, stripes: int, number: int
 ) -> pa.RecordBatch:
-    """Count the tokens and grams of one pass, into a row of arrays for each stripe and length."""
-    batches, shorter = [], tokens.values
-    levels = chain([(np.zeros_like(shorter), shorter)], contexts_and_grams(tokens, depth))
+    """Count the tokens and grams of one pass, into a row of arrays for each stripe and length.
+
+    If there is a sieve of ``parts``, a gram is left out unless both of its parts pass that.
+    """
+    batches, shorter, width = [], tokens.values, math.ceil(2**16 / COUNTING_PASSES)
+    levels = chain([(np.zeros_like(shorter), shorter)], contexts_and_grams(tokens, max(lengths)))
     for length, (contexts, grams) in enumerate(levels):
-        # The low bits of a hash choose its pass, and the high bits its stripe.
-        places = np.flatnonzero(grams.astype(np.uint16) // math.ceil(2**16 / passes) == number)
-        equal = _equal_hashes(grams[places])
-        examples = places[equal.values[equal.bounds[:-1]]]
-        cuts = np.searchsorted(cells(grams[examples], 32) * stripes >> 32, np.arange(stripes + 1))
-        arrays = contexts[examples], shorter[examples], equal.lengths.astype(np.uint32)
-        filled = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-        blobs = (Ragged(values, np.unique(cuts)).to_binary() for values in arrays)
-        rows = [filled, np.full(len(filled), length), *blobs]
-        batches.append(pa.record_batch(rows, ["stripe", "length", "context", "shorter", "count"]))
+        if length in lengths:
+            # The low bits of a hash choose its pass, and the high bits its stripe.
+            places = np.flatnonzero(grams.astype(np.uint16) // width == number)
+            if parts:
+                places = places[parts(shorter[places])]
+                # The start of a text is a context but no gram, so it is in no sieve.
+                places = places[parts(contexts[places]) | (contexts[places] == length)]
+            batches.append(_striped_counts(length, contexts, shorter, grams, places, stripes))
         shorter = grams
     return pa.concat_batches(batches)
 
 
+def _striped_counts(
+    length: int,
+    contexts: np.ndarray,
+    shorter: np.ndarray,
+    grams: np.ndarray,
+    places: np.ndarray,
+    stripes: int,
+) -> pa.RecordBatch:
+    """The parts and the count of each distinct gram at ``places``, in a row for each stripe."""
+    equal = _equal_hashes(grams[places])
+    examples = places[equal.values[equal.bounds[:-1]]]
+    cuts = np.searchsorted(cells(grams[examples], 32) * stripes >> 32, np.arange(stripes + 1))
+    arrays = contexts[examples], shorter[examples], equal.lengths.astype(np.uint32)
+    filled = np.flatnonzero(np.diff(cuts)).astype(np.int32)
+    blobs = (Ragged(values, np.unique(cuts)).to_binary() for values in arrays)
+    rows = [filled, np.full(len(filled), length), *blobs]
+    return pa.record_batch(rows, ["stripe", "length", "context", "shorter", "count"])
+
+
 def _equal_hashes(hashes: np.ndarray) -> Ragged:
     """For each distinct hash, in ascending order, the places that have it."""
     order = np.argsort(hashes)

@@ -122,6 +122,42 @@ def test_sequences_are_counted_exactly_in_passes_of_like_size(spark, training):
     assert max(rows.count() for rows in passes) < 0.3 * len(expected)
 
 
+def all_counts(texts, depth):
+    tokens = split_words(pa.array([text or "" for text in texts])).hashes().appended(END)
+    levels = [tokens.values, *(grams for _, grams in contexts_and_grams(tokens, depth))]
+    return [Counter(grams.view(np.int64).tolist()) for grams in levels]
+
+
+def test_sequences_with_a_rare_part_are_not_shuffled(spark, monkeypatch):
+    once = [" ".join(f"w{row}-{place}" for place in range(50)) for row in range(20)]
+    texts = [*once, *["one two three four"] * 5]
+    shuffled, map_portions = Counter(), language_model.map_portions
+
+    def watched(*arguments):
+        partial_counts = map_portions(*arguments)
+        for row in partial_counts.collect():
+            shuffled[row["length"]] += np.frombuffer(row["count"], np.uint32).sum()
+        return partial_counts
+
+    monkeypatch.setattr(language_model, "map_portions", watched)
+    language_model._exact_counts(corpus(spark, enumerate(texts)), 3, 5, materialize)
+    assert shuffled[0] == 20 * 51 + 5 * 5
+    assert shuffled[2] == shuffled[3] == 5 * 5
+
+
+@pytest.mark.parametrize(("depth", "min_count"), [(1, 2), (4, 2), (3, 1)])
+def test_null_empty_and_repeated_rows_are_counted_at_any_depth(spark, depth, min_count):
+    rows = [*odd_rows(), *[(1, None), (None, ""), (2, "a"), (2, "a b a b a b a")] * 2]
+    expected = [
+        (length, gram, count)
+        for length, counts in enumerate(all_counts((text for _, text in rows), depth))
+        for gram, count in counts.items()
+        if length == 0 or count >= min_count
+    ]
+    counts = language_model._exact_counts(corpus(spark, rows), depth, min_count, materialize)
+    assert sorted(tuples(counts, "length", "gram", "count")) == sorted(expected)
+
+
 def test_a_large_tree_is_met_in_lots_that_change_no_score(spark, model, monkeypatch):
     assert language_model._scoring_passes(1000) == 1 < language_model._scoring_passes(10**8)
     docs = corpus(spark, odd_rows())
