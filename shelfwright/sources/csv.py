@@ -29,6 +29,8 @@ RECORD_ORDER = ("file_id", "record_no")
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 # The endings of files that Spark decompresses, and how much larger they are assumed to get.
 COMPRESSED, EXPANSION = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", 64
+# Files up to this size on disk are tiny, and a task takes so many of Spark's shares of them.
+TINY_FILE_BYTES, TINY_FILE_SHARES = 16 * 1024, 32
 # The records of a file that lies in a table's cell are dealt out to the tasks in such bundles.
 RECORDS_PER_BUNDLE = 1000
 
@@ -60,9 +62,10 @@ def read_uniform_csv(spark: SparkSession, path: str, schema: str | None = None)
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file, or of all files under a folder. A file's id is its path."""
-    reader = spark.read.options(**READ_OPTIONS)
-    small = from_whole_files(reader.text(path, wholetext=True).where(~is_large_file()))
-    if reader.load(path, "binaryFile").where(is_large_file()).select("path").isEmpty():
+    scan = spark.read.options(**READ_OPTIONS).text(path, wholetext=True)
+    small = from_whole_files(scan.where(~is_large_file()))
+    # Planning a scan opens no file, and does not list the folder again.
+    if scan.where(is_large_file()).rdd.getNumPartitions() == 0:
         return small
     return small.union(read_by_line(spark, path, is_large_file()))
 
@@ -76,7 +79,7 @@ def is_large_file() -> Column:
 def from_whole_files(scan: DataFrame) -> DataFrame:
     """The records of a scan, or a stream, that gives each file as one text."""
     records = F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
-    files = _with_header(use_all_cores(_with_file(scan)), "content")
+    files = _with_header(use_all_cores(_in_filled_tasks(scan)), "content")
     return _as_records(files.select("file_id", "header", "names", records))
 
 
@@ -161,6 +164,23 @@ def _inferred_schema(records: DataFrame) -> StructType:
     return StructType([StructField(name, DataType.fromDDL(kind)) for _, name, kind in columns])
 
 
+def _in_filled_tasks(scan: DataFrame) -> DataFrame:
+    """``_with_file``, in fewer tasks if there are many tiny files.
+
+    Spark counts every file as 4 MB or more, so a task gets few, and setting up its expressions
+    costs more than their records do. Other files stay apart, so that no task gathers large ones.
+    """
+    if scan.isStreaming:
+        return _with_file(scan)
+    is_tiny = F.col("_metadata.file_size") <= TINY_FILE_BYTES
+    tiny, others = _with_file(scan.where(is_tiny)), _with_file(scan.where(~is_tiny))
+    shares = tiny.rdd.getNumPartitions()
+    fewest = 2 * scan.sparkSession.sparkContext.defaultParallelism
+    if shares <= fewest:
+        return _with_file(scan)
+    return others.union(tiny.coalesce(max(fewest, shares // TINY_FILE_SHARES)))
+
+
 def _with_file(scan: DataFrame, *further: Column) -> DataFrame:
     """What a text scan read, as ``content``, with the ``file_id`` of its file."""
     content = F.make_valid_utf8("value").alias("content")

@@ -79,6 +79,41 @@ def test_size_and_compression_change_no_row(spark, tmp_path, monkeypatch, whole_
     assert [row[2] for row in rows] == ["Mug", '"Jug', *["Cup"] * 100] * 2
 
 
+def test_tiny_files_share_tasks_and_larger_ones_do_not(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(10 * cores):
+        (tmp_path / f"tiny{number}.csv").write_text(f"title\nMug {number}\n")
+    for number in range(3):
+        (tmp_path / f"larger{number}.csv").write_text("title\n" + "Cup\n" * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        rows = csv.product_rows(csv.read_files(spark, str(tmp_path)))
+        placed = tuples(rows.withColumn("task", F.spark_partition_id()), "title", "task")
+    assert len(placed) == 10 * cores + 3 * 5000
+    assert len({task for title, task in placed if title != "Cup"}) == 2 * cores
+    assert len({task for title, task in placed if title == "Cup"}) == 3
+
+
+def test_odd_files_give_the_same_rows_when_they_share_tasks(spark, tmp_path):
+    # Made up for the test: empty files, bare headers, null keys, repeats and an unclosed quote.
+    odd = ["", "title,sku", "title,sku\n,\n,\n", "sku,price\nA,$5\nA,$5\n\n", 'title\n"Jug\nCup,1']
+    contents = odd * spark.sparkContext.defaultParallelism
+    for number, content in enumerate(contents):
+        ending, pack = ("csv.gz", gzip.compress) if number % 2 else ("csv", bytes)
+        (tmp_path / f"{number}.{ending}").write_bytes(pack(content.encode()))
+    columns = ("record_no", "title", "sku", "price", "malformed")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        rows = tuples(csv.product_rows(csv.read_files(spark, str(tmp_path))), *columns)
+    assert rows == tuples(csv.product_rows(records_of(spark, *contents)), *columns)
+
+
+def test_a_folder_of_uploads_is_listed_once(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("title\nMug\n")
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    assert csv.read_files(spark, str(tmp_path)).count() == 2
+    assert listed.getCount() - before == 1
+
+
 def test_a_file_that_was_cut_off_fails_the_read(spark, tmp_path):
     (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(b"title\n" + b"Mug\n" * 99)[:-12])
     with pytest.raises(Exception, match="cut.csv.gz"):
