daily_catalog_run: stop reading and computing the same rows again

Symptom: A run over 560,000 feed rows read 4,728,216 rows and shuffled 352 MB in 28 stages.
Evidence: The portions of describing and sending read 1,263,490 rows to get their 543,490, because a page held 20,000; the search for hot skus removed repeats a second time (61 MB); the figures read all 282,732 outcomes again.
Fix: Store portions in pages of 1000 rows, look for hot skus in the clean table's sku column, and count the outcomes while they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 977 -> 1031 s, shuffle 3.56 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.02 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 320 -> 320 MB; at 6 GB of input CPU 3788 -> 3727 s, shuffle 21.53 -> 17.77 GB, spill 0.00 -> 0.00 GB, read 39.75 -> 23.83 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 941 -> 1032 s, shuffle 3.55 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.02 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 320 -> 320 MB.

@@ -92,11 +92,9 @@ def _figures(
 ) -> DataFrame:
     sources = [*(provider.name for provider in services.providers), "template"]
     by_source = {f"from_{s}": F.count_if(F.col("description_source") == s) for s in sources}
-    counts = (
-        run.outcomes.select("status")
-        .unionByName(run.descriptions.select("description_source"), allowMissingColumns=True)
-        .agg(*outcome_counts(), *(count.alias(name) for name, count in by_source.items()))
-    )
+    described = run.descriptions.agg(*(count.alias(name) for name, count in by_source.items()))
+    outcomes = {name: F.lit(count).cast("bigint") for name, count in run.counts.items()}
+    counts = described.withColumns(outcomes)
     total = F.col("total_products")
     return counts.select(
         report_key(F.lit(execution_at)).alias("report_key"),

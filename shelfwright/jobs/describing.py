@@ -66,13 +66,18 @@ def describe_catalog(
     return asked.union(reused).drop("subject", "prompt")
 
 
-def describe_once(products: DataFrame, key: str, services: Services, path: str) -> DataFrame:
-    """Describe the products whose ``key`` the table at ``path`` lacks, and commit as that goes."""
+def describe_once(
+    products: DataFrame, key: str, services: Services, path: str, census: DataFrame | None = None
+) -> DataFrame:
+    """Describe the products whose ``key`` the table at ``path`` lacks, and commit as that goes.
+
+    ``census`` is a cheaper table in which the same skus are hot. It changes only the speed.
+    """
 
     def describe(pending: DataFrame) -> list[DataFrame]:
         if not services.usable_providers():
             return [describe_products(pending, services)]
-        parts = portions(with_context(pending, services), key, services.commits_for)
+        parts = portions(with_context(pending, services, census), key, services.commits_for)
         return [describe_products(part, services) for part in parts]
 
     return record_once(products, key, describe, path)

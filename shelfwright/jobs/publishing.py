@@ -19,7 +19,7 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,11 +63,16 @@ OUTCOME_SCHEMA = (
 
 @dataclass(frozen=True)
 class PublishRun:
-    """The written tables of one run. Reading them calls no service."""
+    """The written tables of one run. Reading them calls no service.
+
+    ``counts`` holds the ``outcome_counts`` taken while ``outcomes`` was written. A run that is read
+    back later has none.
+    """
 
     descriptions: DataFrame
     outcomes: DataFrame
     dead_letters: DataFrame
+    counts: dict[str, int] | None = None
 
     def result(self) -> dict:
         """The ``statusCode`` and JSON ``body`` of a run that reached its end."""
@@ -114,21 +119,28 @@ def publish_products(
         earlier.table.where("was_created"), "listing_key", "left_anti"
     )
     paid_for = _paid_for(products.sparkSession, folder, run_id)
-    descriptions, attempts = describe_and_send(due, services, folder, run_id, paid_for)
-    outcomes = replace_table(
-        product_outcomes(keyed, earlier, attempts), _run_path(folder, "outcomes", run_id)
-    )
+    descriptions, attempts = describe_and_send(due, services, folder, run_id, paid_for, keyed)
+    # The counts are observed after the shuffle, where a repeated task is not counted twice.
+    written = Observation()
+    observed = product_outcomes(keyed, earlier, attempts).observe(written, *outcome_counts())
+    outcomes = replace_table(observed, _run_path(folder, "outcomes", run_id))
     failed = outcomes.where(F.col("status").isin(*FAILED_STATUSES))
     dead_letters = replace_table(failed, _run_path(folder, "dead_letters", run_id))
-    return PublishRun(descriptions, outcomes, dead_letters)
+    return PublishRun(descriptions, outcomes, dead_letters, written.get)
 
 
 def describe_and_send(
-    due: DataFrame, services: Services, folder: str, run_id: int, paid_for: DataFrame | None = None
+    due: DataFrame,
+    services: Services,
+    folder: str,
+    run_id: int,
+    paid_for: DataFrame | None = None,
+    census: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Describe and send ``publishable`` products with distinct keys; give both written tables.
 
     A product whose ``prompt_key`` is in ``paid_for`` gets that answer, and no provider is asked.
+    If ``due`` is costly to compute, pass the table that it was picked from as ``census``.
     """
     if services.storefront is None:
         raise ValueError("publishing needs a storefront")
@@ -147,7 +159,7 @@ def describe_and_send(
     due = due.withColumn("prompt_key", digest("listing_key", product_info()))
     if paid_for is not None:
         record_once(due, "listing_key", reuse, path)
-    described = describe_once(due, "listing_key", services, path)
+    described = describe_once(due, "listing_key", services, path, census)
     ledger = _run_path(folder, "ledger", run_id)
     return described, record_once(described, "listing_key", send, ledger)
 

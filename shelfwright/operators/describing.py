@@ -68,11 +68,16 @@ def describe_products(products: DataFrame, services: Services) -> DataFrame:
     )
 
 
-def with_context(products: DataFrame, services: Services) -> DataFrame:
-    """Add the ``context`` for each product's sku. Describing does so unless it has been done."""
+def with_context(
+    products: DataFrame, services: Services, census: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``context`` for each product's sku. Describing does so unless it has been done.
+
+    Hot skus are looked for in ``census`` if there is one, so that the products are computed once.
+    """
     if services.context is None:
         return products.withColumn("context", F.lit(None).cast("string"))
-    return lookup_join(products, services.context, ["sku"], ["product_id"])
+    return lookup_join(products, services.context, ["sku"], ["product_id"], census=census)
 
 
 def plan_requests(products: DataFrame, batch_size: int = Services.batch_size) -> DataFrame:

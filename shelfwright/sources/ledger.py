@@ -12,6 +12,9 @@ from shelfwright.sources.parquet import replace_table
 from shelfwright.sources.storage import Folder
 from shelfwright.workspace import scratch_folder
 
+# A portion reads whole pages of every file, so small pages spare it the rows of its neighbours.
+ROWS_PER_PAGE = 1000
+
 
 def record_once(
     rows: DataFrame, key: str, work: Callable[[DataFrame], list[DataFrame]], path: str
@@ -47,7 +50,8 @@ def portions(rows: DataFrame, key: str, how_many: Callable[[int], int]) -> list[
     turn, written = F.col("_turn"), Observation()
     ordered = rows.withColumn("_turn", F.pmod(F.xxhash64(key), 2**32)).sortWithinPartitions(turn)
     counted = ordered.observe(written, F.count("*").alias("rows"))
-    stored = replace_table(counted, scratch_folder(rows.sparkSession, "portions"))
+    folder = scratch_folder(rows.sparkSession, "portions")
+    stored = replace_table(counted, folder, rows_per_page=ROWS_PER_PAGE)
     count = max(1, how_many(written.get["rows"]))
     cuts = pairwise(2**32 * number // count for number in range(count + 1))
     return [stored.where((turn >= low) & (turn < high)).drop("_turn") for low, high in cuts]

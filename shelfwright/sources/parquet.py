@@ -33,9 +33,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace all that ``path`` holds with ``rows``, and return the written table."""
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_page: int | None = None
+) -> DataFrame:
+    """Replace all that ``path`` holds with ``rows``, and return the written table.
+
+    A page is the least that a filtered scan can skip. By default one has up to 20,000 rows.
+    """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if rows_per_page:
+        writer = writer.option("parquet.page.row.count.limit", rows_per_page)
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

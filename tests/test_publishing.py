@@ -11,11 +11,15 @@ import pytest
 from shelfwright.functions.copy_rules import CopyRules
 from shelfwright.functions.prompts import LONG_TEMPLATE
 from shelfwright.jobs import cleaning
-from shelfwright.jobs.daily import Locations, run_daily
-from shelfwright.jobs.publishing import publish_products, publish_table, read_ledger
+from shelfwright.jobs.daily import Locations, run_daily, run_id_for
+from shelfwright.jobs.publishing import publish_products, publish_table, read_ledger, read_run
+from shelfwright.operators import skew
+from shelfwright.operators.provider_log import rehearsal_services
+from shelfwright.operators.publishing import outcome_counts
 from shelfwright.operators.storefront import unconfirmed_creations
 from shelfwright.services.settings import Services
 from shelfwright.services.storefronts import HttpStorefront
+from shelfwright.sources.ledger import portions
 from shelfwright.sources.parquet import IncompleteTableError, replace_table
 from tests.fakes import (
     InterruptedStorefront,
@@ -214,6 +218,53 @@ def test_a_stop_is_reported_and_a_rerun_replaces_only_its_date(spark, storefront
     assert [title for title in storefront.sent() if title] == ["Jug", "Mug"]
 
 
+def test_a_portion_reads_few_rows_of_the_others(spark):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("string(id) AS key")
+    keys, scanned = [], 0
+    for part in portions(rows, "key", lambda count: 5):
+        keys += part.collect()
+        scan = part._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned += scan.metrics().apply("numOutputRows").value()
+    assert len(keys) == len(set(keys)) == 30_000
+    assert scanned < 1.2 * 30_000
+
+
+def test_hot_skus_are_found_without_removing_repeats_again(spark, tmp_path, monkeypatch):
+    searched, hot_keys = [], skew._hot_keys
+
+    def watched(rows, *arguments):
+        searched.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        searched.append(tuples(found := hot_keys(rows, *arguments), "_salts"))
+        return found
+
+    monkeypatch.setattr(skew, "_hot_keys", watched)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    products = table(spark, "stored_products", [{"title": f"M{n}", "sku": "M"} for n in range(9)])
+    calls = table(spark, "provider_calls", [{"sku": "M", "provider": "primary"}])
+    run = publish_products(products, rehearsal_services(calls), str(tmp_path), 1)
+    plan, salts = searched
+    assert "Aggregate" not in plan and salts == [(3,)]
+    assert tuples(run.outcomes, "status") == [("created",)] * 9
+
+
+ODD_FEED = [
+    *[{"title": None, "sku": None}, {"title": "", "sku": "E"}, {"title": "Mug", "sku": None}] * 2,
+    {"title": " Mug", "sku": None},
+    *({"row_id": 50, "title": title, "sku": "J"} for title in ("Jug", "Jug", "Cup")),
+]
+
+
+@pytest.mark.parametrize("rows", [[], ODD_FEED], ids=["no rows", "nulls and repeated ids"])
+def test_the_figures_match_the_outcomes_without_reading_them(spark, storefront, tmp_path, rows):
+    feed, locations = table(spark, "product_feed", rows), Locations.under(str(tmp_path))
+    figures = run_daily(spark, feed, locations, Services(storefront=storefront), at())
+    outcomes = read_run(spark, locations.publishing, run_id_for(at())).outcomes
+    counts = outcomes.agg(*outcome_counts())
+    assert dicts(figures.select(counts.columns)) == dicts(counts)
+    assert not set(figures.inputFiles()) & set(outcomes.inputFiles())
+
+
 def test_nothing_is_published_if_the_gate_fails(spark, storefront, tmp_path, monkeypatch):
     def write_with_a_stray_row(rows, path):
         written = replace_table(rows, path)
